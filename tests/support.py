@@ -1,16 +1,24 @@
 """Helpers for building small source tables and comparing results."""
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tillwatch.plans.staging import StagedStar
 from tillwatch.sources import layouts
+from tillwatch.sources.tables import Sources
+from tillwatch.warehouse.load import Load
+from tillwatch.warehouse.store import Warehouse
 
 ALL_LAYOUTS = (*layouts.WAREHOUSE_SOURCES, layouts.REVIEWS, layouts.DELIVERIES)
 
@@ -23,11 +31,15 @@ _ARROW_TYPES = {
 }
 
 
-def arrow_table(layout: layouts.Layout, rows: Sequence[tuple]) -> pa.Table:
-    schema = pa.schema((field.name, _ARROW_TYPES[field.type]) for field in layout.fields)
+def _from_tuples(schema: pa.Schema, rows: Iterable[tuple]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
+def arrow_table(layout: layouts.Layout, rows: Iterable[tuple]) -> pa.Table:
+    schema = pa.schema((field.name, _ARROW_TYPES[field.type]) for field in layout.fields)
+    return _from_tuples(schema, rows)
+
+
 def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
     """Write all source tables, empty unless given, and return the folder as a ``data_dir``."""
     assert set(tables) <= {layout.name for layout in ALL_LAYOUTS}
@@ -38,6 +50,32 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
     return str(folder)
 
 
+def frame(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of literal rows. Going through Arrow spares starting Python workers."""
+    schema = StructType.fromDDL(ddl)
+    return spark.createDataFrame(_from_tuples(to_arrow_schema(schema), rows), schema)
+
+
+def read_table(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def read_sales(data_dir: str) -> list[SimpleNamespace]:
+    """Every transaction once, with the columns of all six fragments."""
+    blank = dict.fromkeys(field.name for layout in layouts.FRAGMENTS for field in layout.fields)
+    sales = defaultdict(blank.copy)
+    for layout in layouts.FRAGMENTS:
+        for row in read_table(data_dir, layout.name):
+            sales[row["transaction_id"]].update(row)
+    return [SimpleNamespace(**sale) for sale in sales.values()]
+
+
+def loaded_warehouse(spark: SparkSession, data_dir: str, location: str | None = None) -> Warehouse:
+    warehouse = Warehouse(spark, location)
+    Load.prepare(StagedStar.of(Sources.parquet(spark, data_dir))).write(warehouse)
+    return warehouse
+
+
 def duckdb_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for layout in ALL_LAYOUTS:

@@ -1,5 +1,7 @@
 """Money, scores and percentages."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,9 +34,16 @@ def to_score(score: Column | str) -> Column:
     return as_column(score).try_cast(SCORE)
 
 
+def fits(value: Column | str, decimal_type: str) -> Column:
+    """Whether a double has a value of ``decimal_type`` once rounded; far cheaper than the cast."""
+    precision, scale = (int(digits) for digits in re.findall(r"\d+", decimal_type))
+    first_to_round_over = float(f"{'9' * (precision - scale)}.{'9' * scale}5")
+    return F.coalesce(F.abs(value) < first_to_round_over, F.lit(False))
+
+
 def overflows(value: Column | str, decimal_type: str) -> Column:
     """True for a number, infinities included, that doesn't fit ``decimal_type`` once rounded."""
-    return nan_to_null(value).isNotNull() & as_column(value).try_cast(decimal_type).isNull()
+    return nan_to_null(value).isNotNull() & ~fits(value, decimal_type)
 
 
 def total(value: Column | str) -> Column:

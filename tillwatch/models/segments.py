@@ -35,11 +35,12 @@ def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5) ->
         ),
         "behaviour",
     )
-    if customers.isEmpty():
-        return customers.withColumn("segment", F.lit(0))
-
     logarithms = {"log_purchases": F.ln("purchases"), "log_amount": F.ln("mean_amount")}
     traits = customers.withColumns(logarithms)
+    point = F.struct(*logarithms, "night_share")
+    if not traits.agg(F.min(point) < F.max(point)).first()[0]:
+        return customers.withColumn("segment", F.lit(0))
+
     standardize = Pipeline(
         stages=[
             VectorAssembler(inputCols=[*logarithms, "night_share"], outputCol="traits"),

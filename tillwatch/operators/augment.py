@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import epoch_micros, periods_between, shift_days
+from tillwatch.session import shuffle_partitions
 
 # The standard volume run: number of copies, unit of the id offset, and amount growth per copy.
 COPIES = 15
@@ -29,8 +30,8 @@ class Augmentation:
     amount_step: float = AMOUNT_STEP
 
     def __post_init__(self) -> None:
-        if self.copies < 1 or self.day_step < 1:
-            raise ValueError("copies and day_step must be at least 1")
+        if self.copies < 1 or self.day_step < 1 or self.amount_step < 0:
+            raise ValueError("copies and day_step must be at least 1, and amount_step at least 0")
         if self.stride % 2:
             raise ValueError(f"stride {self.stride} is odd: copies would change their card token")
 
@@ -81,10 +82,13 @@ class Augmentation:
             return times
         step = timedelta(days=self.day_step)
         phase = F.pmod(epoch_micros(time), F.lit(step // timedelta(microseconds=1)))
-        next_time = F.lead(time).over(Window.partitionBy(phase).orderBy(time))
+        next_time = F.lead(time).over(Window.partitionBy("_phase").orderBy(time))
         shifts = F.least(periods_between(time, next_time, step), F.lit(self.copies)).cast("int")
+        # A stated number of tasks, because adaptive execution cannot foresee the expansion.
         return (
-            times.withColumn("_shifts", shifts)
+            times.withColumn("_phase", phase)
+            .repartition(shuffle_partitions(rows.sparkSession), "_phase")
+            .withColumn("_shifts", shifts)
             .withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.col("_shifts") - 1)))
             .select(shift_days(time, F.col("copy_no") * self.day_step).alias(time))
         )

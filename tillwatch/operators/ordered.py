@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from tillwatch.functions.numbers import as_column
 from tillwatch.scratch import materialize
@@ -22,7 +22,6 @@ from tillwatch.session import shuffle_partitions
 _SLICES_PER_TASK = 4
 _MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 16
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -108,6 +107,18 @@ def _neighbour(
     )
 
 
+def _constant_structs(rows: list[list[str | None]], struct: StructType) -> Column:
+    """An array literal of structs, from their fields as text.
+
+    Each field goes to the JVM as one piece of SQL, in hexadecimal so that nothing needs escaping.
+    """
+    fields = []
+    for texts in zip(*rows):
+        items = ",".join("NULL" if text is None else f"X'{text.encode().hex()}'" for text in texts)
+        fields.append(F.expr(f"array({items})").cast("array<string>"))
+    return F.arrays_zip(*fields).cast(ArrayType(struct))
+
+
 class OrderedGroups:
     """Rows grouped ``by`` some columns (or none) and sorted ascending by ``order``.
 
@@ -134,50 +145,52 @@ class OrderedGroups:
                 {name: s.combine(s.within(window), F.lit(None)) for name, s in scans.items()}
             )
 
-        sliced = self._slice(cuts)
         is_cut = self._group.isin(sorted({cut.group for cut in cuts}))
+        sliced = self._slice(cuts, is_cut)
         # At most two rows per cut, so _MAX_SLICES bounds the broadcast.
         carried = F.broadcast(self._carry(sliced.where(is_cut), scans))
+        own_slice = F.when(is_cut, F.struct(*self._by, "_slice"))
         window = Window.partitionBy(*self._by, "_slice").orderBy(*self._order)
         return (
             sliced.withColumns({name: s.within(window) for name, s in scans.items()})
-            .join(carried, F.struct(*self._by, "_slice") == F.col("_carried_to"), "left")
+            .join(carried, own_slice == F.col("_carried_to"), "left")
             .withColumns({n: s.combine(F.col(n), F.col(f"_across.{n}")) for n, s in scans.items()})
-            .drop("_slice", "_carried_to", "_across")
+            .drop("_position", "_slice", "_carried_to", "_across")
         )
 
     def _sample_cuts(self) -> list[Row]:
         """Evenly spaced positions inside the groups that fill more than one slice, in order."""
         tasks = shuffle_partitions(self._rows.sparkSession)
         wanted = min(tasks * _SLICES_PER_TASK, _MAX_SLICES) * _SAMPLES_PER_SLICE
+        as_text = (F.col("at")[name].cast("string") for name in ("_group", *self._order))
         sample = (
             self._rows.sample(wanted / max(self._rows.count(), wanted), seed=0)
             .select(self._position.alias("at"))
             .orderBy("at")
             .limit(2 * wanted)
-            .select(F.col("at._group").alias("group"), F.to_json("at", _JSON_OPTIONS).alias("json"))
+            .select(F.col("at._group").alias("group"), F.array(*as_text).alias("position"))
             .collect()
         )
         sampled = Counter(row.group for row in sample)
         spaced = sample[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
         return [row for row in spaced if sampled[row.group] > _SAMPLES_PER_SLICE]
 
-    def _slice(self, cuts: list[Row]) -> DataFrame:
-        """Add ``_slice``, the number of cuts at or before each row, by bisection."""
-        positions = ArrayType(self._rows.select(self._position).schema[0].dataType)
-        rows = self._rows.withColumn("_slice", F.lit(0))
+    def _slice(self, cuts: list[Row], is_cut: Column) -> DataFrame:
+        """Add ``_slice``: in a group that is cut, the number of cuts up to the row, by bisection."""
+        position_type = self._rows.select(self._position).schema[0].dataType.toNullable()
+        rows = self._rows.withColumns(
+            {"_position": F.when(is_cut, self._position.cast(position_type)), "_slice": F.lit(0)}
+        )
         for bit in reversed(range(len(cuts).bit_length())):
-            midpoints = ",".join(cut.json for cut in cuts[2**bit - 1 :: 2 ** (bit + 1)])
-            midpoint = F.get(
-                F.from_json(F.lit(f"[{midpoints}]"), positions, _JSON_OPTIONS), F.col("_slice")
-            )
-            upper_half = F.when(self._position >= midpoint, 1).otherwise(0)
+            midpoints = [cut.position for cut in cuts[2**bit - 1 :: 2 ** (bit + 1)]]
+            midpoint = F.get(_constant_structs(midpoints, position_type), F.col("_slice"))
+            upper_half = F.when(F.col("_position") >= midpoint, 1).otherwise(0)
             rows = rows.withColumn("_slice", F.col("_slice") * 2 + upper_half)
         return rows
 
     def _carry(self, cut_groups: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         summaries = cut_groups.groupBy(*self._by, "_slice").agg(
-            *(s.summary(self._position).alias(name) for name, s in scans.items())
+            *(s.summary(F.col("_position")).alias(name) for name, s in scans.items())
         )
         slices = Window.partitionBy(*self._by).orderBy("_slice")
         across = (s.across(F.col(name), slices).alias(name) for name, s in scans.items())

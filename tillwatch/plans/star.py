@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.fraud import is_fraud
-from tillwatch.functions.numbers import MONEY_TOTAL, to_money, to_score, total
+from tillwatch.functions.numbers import MONEY, MONEY_TOTAL, fits, to_money, to_score, total
 from tillwatch.functions.times import date_parts
 from tillwatch.jobs import job
 from tillwatch.operators.columns import rename_aliases
@@ -54,8 +54,8 @@ class SourceStar:
         customers = sources.customers.dropDuplicates(["customer_id"])
         loadable = (
             staged_transactions(sources)
+            .where(F.col("fecha_completa").isNotNull() & fits("monto", MONEY))
             .withColumns({"monto": to_money("monto"), "anomaly_score": to_score("anomaly_score")})
-            .where(F.col("fecha_completa").isNotNull() & F.col("monto").isNotNull())
         )
         self._sales = lookup(loadable, rename_aliases(customers, WAREHOUSE_NAMES), "customer_id")
         self._merchants = rename_aliases(distinct_merchants(sources), WAREHOUSE_NAMES)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.filesystem import Folder
 from tillwatch.operators.columns import union_labelled
 from tillwatch.operators.joins import lookup, unseen, value_range
 from tillwatch.plans.transactions import transactions
@@ -59,12 +60,11 @@ class StreamJob(ABC):
 
     def start(self, inbox: str, max_files: int = 1000, **trigger: str | bool) -> StreamingQuery:
         """Follow the Parquet files in ``<inbox>/<feed name>``, from where the last run stopped."""
-        streams = {
-            feed.name: self.spark.readStream.schema(feed.ddl)
-            .option("maxFilesPerTrigger", max_files)
-            .parquet(f"{inbox}/{feed.name}")
-            for feed in self.feeds
-        }
+        streams = {}
+        for feed in self.feeds:
+            Folder(self.spark, f"{inbox}/{feed.name}").create()
+            reader = self.spark.readStream.schema(feed.ddl).option("maxFilesPerTrigger", max_files)
+            streams[feed.name] = reader.parquet(f"{inbox}/{feed.name}")
         return (
             union_labelled(streams, "feed")
             .writeStream.foreachBatch(self._process_in_scope)

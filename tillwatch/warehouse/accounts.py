@@ -17,6 +17,19 @@ from tillwatch.warehouse.incremental import new_members
 from tillwatch.warehouse.schema import CUSTOMER_MERGES, CUSTOMERS
 from tillwatch.warehouse.store import Warehouse
 
+# What upsert_customer_dim returns apart from the keys, in DuckDB's SQL.
+LATEST_SNAPSHOTS_SQL = """
+SELECT customer_id::VARCHAR AS customer_id, customer_name AS nombre,
+       TRY_CAST(account_balance::VARCHAR AS DECIMAL(12, 2)) AS saldo_cuenta,
+       last_login AS ultimo_login,
+       CASE WHEN customer_data.customer_id IS NULL THEN 'inserted'
+            WHEN account_activity.customer_id IS NULL THEN 'untouched' ELSE 'updated' END AS outcome
+FROM customer_data FULL JOIN account_activity USING (customer_id)
+QUALIFY row_number() OVER (
+    PARTITION BY customer_id ORDER BY last_login DESC NULLS LAST, saldo_cuenta DESC NULLS LAST
+) = 1
+"""
+
 
 def merge_snapshots(warehouse: Warehouse, activity: DataFrame) -> None:
     """Upsert a batch of account snapshots into the customer dimension.

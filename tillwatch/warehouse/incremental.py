@@ -14,7 +14,7 @@ from tillwatch.plans.staging import StagedStar
 from tillwatch.scratch import materialize
 from tillwatch.sources.tables import Sources
 from tillwatch.warehouse.keys import keyed_dimension, keyed_facts, with_time_key
-from tillwatch.warehouse.load import screen
+from tillwatch.warehouse.load import rejected_facts, screen
 from tillwatch.warehouse.schema import (
     CUSTOMERS,
     FACTS,
@@ -57,10 +57,8 @@ def append_increment(warehouse: Warehouse, offered: StagedStar, load_no: int) ->
         warehouse.key_map(CUSTOMERS),
         warehouse.key_map(MERCHANTS),
     )
-    rejected = new.transactions.where(F.col("reason").isNotNull())
-    warehouse.append(
-        QUARANTINE, unseen(rejected, warehouse.read(QUARANTINE), ["transaction_id", "reason"])
-    )
+    rejected = unseen(rejected_facts(new), warehouse.read(QUARANTINE), ["transaction_id", "reason"])
+    warehouse.append(QUARANTINE, rejected)
     if new.transactions.where(F.col("reason").isNull()).isEmpty():
         return
 

@@ -8,6 +8,7 @@ dimension is as large as the fact table, and a computed key needs neither number
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.numbers import MONEY, fits
 from tillwatch.functions.times import epoch_micros, timestamp_text
 from tillwatch.jobs import job
 from tillwatch.operators.columns import union_labelled
@@ -34,14 +35,14 @@ def keyed_facts(screened: StagedStar, after: int = 0) -> DataFrame:
     """Expand the accepted transactions into facts numbered ``after + 1, after + 2, ...``.
 
     Each transaction reserves a run of keys for its repeats and copies, so it is the compact
-    transactions that are sorted, not the facts.
+    transactions that are sorted, not the facts. A copy whose amount outgrows its column is left out.
     """
     accepted = screened.transactions.where(F.col("reason").isNull())
     reserved = OrderedGroups(accepted, by=[], order=["transaction_id"], stored=True).scan(
         rows_before=running_sum("repeats")
     )
     reserved = reserved.withColumn("rows_before", F.col("rows_before") - F.col("repeats"))
-    facts = screened.multiply(expand_repeats(reserved, numbered=True))
+    facts = screened.multiply(expand_repeats(reserved, numbered=True)).where(fits("monto", MONEY))
     row = (F.col("rows_before") + F.col("repeat_no")) * screened.augmentation.copies
     return with_time_key(facts).withColumn("transaccion_key", row + F.col("copy_no") + (after + 1))
 

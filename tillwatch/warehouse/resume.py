@@ -38,9 +38,9 @@ def load_in_steps(
     load_id = _fingerprint({**load.rows, FACTS: facts})
 
     steps: dict[str, Callable[[], None]] = {"dimensions": partial(load.write_dimensions, warehouse)}
-    count = facts.count()
+    keys = facts.agg(F.max("transaccion_key")).first()[0] or 0
     for part in range(fact_parts):
-        first, last = count * part // fact_parts + 1, count * (part + 1) // fact_parts
+        first, last = keys * part // fact_parts + 1, keys * (part + 1) // fact_parts
         steps[f"facts {first}-{last}"] = partial(_append_missing, warehouse, facts, first, last)
     steps["verification"] = partial(_verify, warehouse)
 
