@@ -29,7 +29,8 @@ _AMOUNTS = [0.5, 1.0, 1.005, 1.99, 1.995, 2.0, 20.0, 20.0, 20.0, 21.0, 49.995, 5
 _ODD_AMOUNTS = [None, NAN, INF, -INF, 0.0, 0.004, -1.005, -50.0, 9.6e9, 9999999999.995, 1e11]
 _ODD_SCORES = [None, NAN, INF, -1.0, 999.0, 0.0, 1.0, 0.75, 0.75004, 0.29, 0.57, 0.12345, 99.99995]
 _CATEGORIES = ["Web", "Web", "Web", "Trips", "Fuel", "Fuel", "Cafetería", "Cafetería"]
-_ODD_TEXT = [None, "", " ", "WEB", "Web ", "NULL", 'say "hi", twice', "two\r\nlines", "#1", "𝔸" * 100]
+_ODD_TEXT = [None, "", " ", "WEB", "Web ", "NULL", 'a, "b"', "two\r\nlines", "#1", "𝔸" * 100]
+_AGES = [None, -1, 17, 18, 29, 30, 65, 120, 121]
 _TOWNS = ["North", " north ", "NORTH", "South", "South", "", None, "x" * 151]
 # Includes a payday, a month's end, and the hour that New York skipped on 10 March 2024.
 _BUSY_HOURS = [
@@ -92,9 +93,7 @@ def awkward_tables(seed: int = 0, sales: int = 1500) -> dict[str, list[tuple]]:
         "fraud_indicators": export((n, flag(n)) for n in ids),
         "transaction_category_labels": export((n, text(_CATEGORIES)) for n in ids),
         "customer_data": export(
-            (n, text(["Ann", "z" * 101]), rng.choice([None, -1, 17, 18, 29, 30, 65, 120, 121]),
-             text(addresses))
-            for n in customers
+            (n, text(["Ann", "z" * 101]), rng.choice(_AGES), text(addresses)) for n in customers
         ),
         "account_activity": export(
             (party(customers) or 0, amount(), moment()) for _ in range(sales // 6)

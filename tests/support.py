@@ -72,7 +72,7 @@ def read_sales(data_dir: str) -> list[SimpleNamespace]:
 
 def loaded_warehouse(spark: SparkSession, data_dir: str, location: str | None = None) -> Warehouse:
     warehouse = Warehouse(spark, location)
-    Load.prepare(StagedStar.of(Sources.parquet(spark, data_dir))).write(warehouse)
+    Load.prepare(StagedStar.of(Sources.open(spark, data_dir))).write(warehouse)
     return warehouse
 
 
@@ -109,7 +109,8 @@ def assert_matches_sql(result: DataFrame, database: duckdb.DuckDBPyConnection, s
     for name in actual.schema.names:
         if actual[name].equals(expected[name]):
             continue
-        for row, (got, want) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
+        pairs = zip(actual[name].to_pylist(), expected[name].to_pylist())
+        for row, (got, want) in enumerate(pairs):
             are_doubles = isinstance(got, float) and isinstance(want, float)
             same = math.isclose(got, want, rel_tol=1e-11) if are_doubles else got == want
             assert same, (name, actual.take([row]).to_pylist(), expected.take([row]).to_pylist())

@@ -23,8 +23,9 @@ def run(spark, capsys):
 
 def test_from_csv_files_to_reports(spark, run, five_sales_dir, tmp_path):
     exports, warehouse = tmp_path / "exports", tmp_path / "warehouse"
-    export_sources(Sources.parquet(spark, five_sales_dir), str(exports))
+    export_sources(Sources.open(spark, five_sales_dir), str(exports))
 
+    assert "|Food|3|2|66.67|" in run("run", "fraud_rate_by_category", exports, "--format", "csv")
     assert "fact_transacciones:5rows" in run("etl", warehouse, "--from", exports, "--copies", 1)
     assert "|Food|3|2|66.67|" in run("report", warehouse, "categories")
     assert "|32.02|3|2|" in run("dashboard", warehouse, "--category", "Food")
@@ -40,7 +41,8 @@ def test_a_job_takes_parameters_and_writes_its_result(spark, run, five_sales_dir
     job, output = "impossible_travel_alerts", tmp_path / "alerts"
     assert "south" not in run("run", job, five_sales_dir, "--set", "within=89")
     run("run", job, five_sales_dir, "--set", "within=90", "--output", output)
-    assert rows_of(spark.read.parquet(str(output)).select("town", "gap_minutes")) == [("south", 1.5)]
+    alerts = spark.read.parquet(str(output))
+    assert rows_of(alerts.select("town", "gap_minutes")) == [("south", 1.5)]
     with pytest.raises(SystemExit, match="no parameter speed"):
         run("run", job, five_sales_dir, "--set", "speed=1")
 

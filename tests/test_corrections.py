@@ -3,9 +3,13 @@
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
 from tests.support import assert_matches_sql, duckdb_tables, frame, loaded_warehouse, rows_of
 from tillwatch.sources import layouts
-from tillwatch.sources.batch_tables import KeyedTable
+from tillwatch.sources.batch_tables import BatchTable, KeyedTable
 from tillwatch.sources.tables import Sources
 from tillwatch.warehouse.accounts import (
     LATEST_SNAPSHOTS_SQL,
@@ -30,6 +34,15 @@ def test_a_batch_can_be_applied_again_without_effect(spark, tmp_path):
     assert rows_of(totals.batch(1)) == [(None, 6), ("b", 5)]
 
 
+def test_a_batch_that_fails_halfway_leaves_no_rows(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "id bigint")
+    with pytest.raises(PySparkException):
+        table.write(spark.range(100).where(F.assert_true(F.col("id") < 99).isNull()), 0)
+    assert table.read().isEmpty() and table.next_batch_no() == 0
+    table.write(spark.range(100), 0)
+    assert table.read().count() == 100
+
+
 def test_every_customer_ends_with_the_latest_snapshot(spark, awkward_dir):
     merged = upsert_customer_dim(spark, awkward_dir)
     assert_matches_sql(merged.drop("cliente_key"), duckdb_tables(awkward_dir), LATEST_SNAPSHOTS_SQL)
@@ -51,9 +64,9 @@ def test_an_older_snapshot_overwrites_nothing_and_keys_stay(spark, five_sales_di
 
 def test_late_snapshots_split_and_join_versions(spark, tmp_path):
     history = BalanceHistory(spark, str(tmp_path))
-    first = [(1, 5.0, day(1)), (1, 5.0, day(3)), (2, 8.0, day(1)), (2, 4.0, day(2)), (3, 1.0, day(1))]
-    history.merge(frame(spark, layouts.ACTIVITY.ddl, first), 0)
-    history.merge(frame(spark, layouts.ACTIVITY.ddl, [(1, 6.0, day(2)), (2, 8.0, day(2))]), 1)
+    first = [(1, 5, day(1)), (1, 5, day(3)), (2, 8, day(1)), (2, 4, day(2)), (3, 1, day(1))]
+    history.merge(frame(spark, layouts.ACTIVITY.ddl, first))
+    history.merge(frame(spark, layouts.ACTIVITY.ddl, [(1, 6.0, day(2)), (2, 8.0, day(2))]))
     assert rows_of(history.read()) == [
         (1, 1, 5, day(1), day(2), False),
         (1, 2, 6, day(2), day(3), False),
@@ -65,14 +78,15 @@ def test_late_snapshots_split_and_join_versions(spark, tmp_path):
 
 def test_only_later_verdicts_on_known_sales_are_written(spark, five_sales_dir, tmp_path):
     stored = FraudFlags(spark, str(tmp_path))
-    stored.initialize(Sources.parquet(spark, five_sales_dir))
+    stored.initialize(Sources.open(spark, five_sales_dir))
     stray = (99, 12345, 1, None)
     batches = [
         [(5, 1, 0, day(9)), (6, 4, 1, day(9)), stray, stray],
         [(7, 1, 1, day(8)), (8, 4, 0, day(9)), (9, 2, None, day(9)), stray],
     ]
-    for batch_no, reviews in enumerate(batches, start=1):
-        stored.merge(frame(spark, layouts.REVIEWS.ddl, reviews), batch_no)
+    for reviews in (*batches, batches[0]):
+        stored.merge(frame(spark, layouts.REVIEWS.ddl, reviews))
+    assert stored.flags.batch(3).isEmpty()
     assert rows_of(stored.flags.batch(2)) == [(4, 10, 0, 0, 8, day(9))]
     assert rows_of(stored.flags.read())[:2] == [(1, 9, 1, 0, 5, day(9)), (2, 9, 1, 1, None, None)]
     assert rows_of(stored.quarantine.read()) == [stray]

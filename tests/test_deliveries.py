@@ -39,12 +39,15 @@ UNTIDY_FILES = [
         ",,,\n"
         "1234567890123456789,-1.5e-7,,",
     ),
-    ("transaction_metadata", "TransactionID\n1\n1\n\"\"\n"),
-    ("customer_data", 'Address,CustomerID,Name\n"1 Test Rd\nFlat ""𝔸""",1, Ann \n"' + 'x,""' * 50_000 + '",2\n'),
+    ("transaction_metadata", 'TransactionID\n1\n1\n""\n'),
+    ("customer_data", 'Address,CustomerID,Name\n"1 Test Rd\nFlat ""𝔸""",1, Ann \n'),
+    ("customer_data", 'Address,CustomerID\n"' + 'x,""' * 50_000 + '",2\n'),
     ("account_activity", "customerid,AccountBalance,LastLogin\n1, -5 ,soon\n1,2E+3\n"),
     ("suspicious_activity", "CustomerID,Suspiciousflag\n1,1,1\n2,0\n"),
-    ("transaction_records", "TransactionID,CustomerID\nTXA,7\nTXA,7\nTXb,7\nTXz,7\n2,07\n4,7\n6,\n8,7\n"),
-    ("anomaly_scores", "TransactionID,AnomalyScore\nTXA,0.1\nTXA,7.6e-1\nTXb,1\n2,0.75\n4,high\n8, 1 \n"),
+    ("transaction_records", "TransactionID,CustomerID\nTXA,7\nTXA,7\nTXb,7\nTXz,7\n"),
+    ("transaction_records", "TransactionID,CustomerID\nTXA,7\n2,07\n4,7\n6,\n8,7\n"),
+    ("anomaly_scores", "TransactionID,AnomalyScore\nTXA,0.1\nTXA,7.6e-1\nTXb,1\n"),
+    ("anomaly_scores", "TransactionID,AnomalyScore\n2,0.75\n4,high\n8, 1 \n"),
 ]
 
 
@@ -68,7 +71,7 @@ def parsed_files(data_dir, *source_names):
         lines = [line for line in csv.reader(io.StringIO(text, newline="")) if line]
         if lines and (not source_names or file["source_name"] in source_names):
             missing = {"", "NA", "N/A", "NULL", "NaN"}
-            records = [[None if field in missing else field for field in line] for line in lines[1:]]
+            records = [[None if text in missing else text for text in line] for line in lines[1:]]
             yield file, lines[0], records
 
 

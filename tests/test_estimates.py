@@ -20,10 +20,10 @@ from tillwatch.estimates.volumes import approx_amount_quantiles, sampled_dashboa
 @pytest.fixture(scope="module")
 def crowd_dir(tmp_path_factory):
     """So many customers at one merchant that the sketches cannot hold them exactly."""
-    sales = range(60_000)
+    sales, start = range(60_000), datetime(2024, 1, 1)
     tables = {
         "transaction_records": [(n, 1.0, n % 40_000) for n in sales],
-        "transaction_metadata": [(n, datetime(2024, 1, 1) + timedelta(minutes=n), 1) for n in sales],
+        "transaction_metadata": [(n, start + timedelta(minutes=n), 1) for n in sales],
         "amount_data": [(n, n * 7919 % 60_013 / 100) for n in sales],
         "fraud_indicators": [(n, int(n > 30_000 and n % 4 == 0)) for n in sales],
     }
@@ -46,7 +46,8 @@ def test_customers_per_merchant(spark, data_dir):
             month = sale.transaction_ts.date().replace(day=1)
             groups[sale.merchant_id, month].append(sale.customer_id)
     assert rows_of(approx_customers_per_merchant(spark, data_dir)) == [
-        (*key, len(ids), pytest.approx(len(set(ids)), rel=0.05)) for key, ids in sorted(groups.items())
+        (*key, len(ids), pytest.approx(len(set(ids)), rel=0.05))
+        for key, ids in sorted(groups.items())
     ]
 
 
@@ -91,7 +92,8 @@ def test_sampled_totals(spark, data_dir):
     values = {
         "volumen_operaciones": [1] * len(population),
         "capital_auditado": [
-            float(Decimal(str(s.transaction_amount)).quantize(cent, ROUND_HALF_UP)) for s in population
+            float(Decimal(str(s.transaction_amount)).quantize(cent, ROUND_HALF_UP))
+            for s in population
         ],
         "incidentes_confirmados": [s.fraud_indicator or 0 for s in population],
     }

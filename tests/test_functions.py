@@ -28,14 +28,17 @@ def test_money_rounds_the_printed_value_half_away_from_zero(evaluate):
     assert evaluate(numbers.to_money("x"), "double", values) == expected
 
 
-@pytest.mark.parametrize("type_, edge", [(numbers.MONEY, 9999999999.995), (numbers.SCORE, 99.99995)])
+@pytest.mark.parametrize(
+    "type_, edge", [(numbers.MONEY, 9999999999.995), (numbers.SCORE, 99.99995)]
+)
 def test_fits_agrees_with_the_cast_on_both_sides_of_the_limit(evaluate, type_, edge):
     near = [math.nextafter(edge, 0), edge, math.nextafter(edge, INF)]
     values = [*near, *(-value for value in near), 0.0, INF, -INF, NAN, None]
     fits = evaluate(numbers.fits("x", type_), "double", values)
     assert fits == evaluate(F.col("x").try_cast(type_).isNotNull(), "double", values)
     assert fits[:3] == [True, False, False]
-    assert evaluate(numbers.overflows("x", type_), "double", [INF, NAN, None]) == [True, False, False]
+    overflows = evaluate(numbers.overflows("x", type_), "double", [INF, NAN, None])
+    assert overflows == [True, False, False]
 
 
 def test_rounded_percentage_is_exact(spark):
@@ -74,7 +77,8 @@ def test_only_well_formed_real_times_are_parsed(evaluate):
 
 def test_time_arithmetic_ignores_daylight_saving(spark):
     skipped = datetime(2024, 3, 10, 2, 30, 0, 250_000)
-    rows = frame(spark, "a timestamp_ntz, b timestamp_ntz", [(skipped - timedelta(days=1), skipped)])
+    day_before = skipped - timedelta(days=1)
+    rows = frame(spark, "a timestamp_ntz, b timestamp_ntz", [(day_before, skipped)])
     assert in_order(
         rows.select(
             times.shift_days("a", F.lit(1)),
@@ -103,7 +107,8 @@ def test_paydays(evaluate):
 
 def test_card_token_changes_only_for_a_high_score_on_an_even_id(spark):
     plain, attempt = (
-        hashlib.md5(seed).hexdigest()[:16].upper() for seed in (b"CARD_10", b"CARD_10_FRAUD_ATTEMPT")
+        hashlib.md5(seed).hexdigest()[:16].upper()
+        for seed in (b"CARD_10", b"CARD_10_FRAUD_ATTEMPT")
     )
     cases = {
         (4, 10, 0.75004): attempt,

@@ -69,7 +69,8 @@ def reachable(start, neighbours):
 
 
 def test_rings(spark, data_dir):
-    customers = {row["customer_id"]: row["address"] for row in read_table(data_dir, "customer_data")}
+    profiles = read_table(data_dir, "customer_data")
+    customers = {row["customer_id"]: row["address"] for row in profiles}
     traits = [
         (customer, re.sub(r"\s+", " ", (address or "").lower(), flags=re.ASCII).strip(" "))
         for customer, address in customers.items()
@@ -84,7 +85,7 @@ def test_rings(spark, data_dir):
             neighbours[customer].add(trait)
             neighbours[trait].add(customer)
     rings = {customer: reachable(customer, neighbours) & set(customers) for customer in customers}
-    expected = [(customer, min(ring), len(ring)) for customer, ring in rings.items() if len(ring) > 1]
+    expected = [(member, min(ring), len(ring)) for member, ring in rings.items() if len(ring) > 1]
     assert rows_of(fraud_rings(spark, data_dir)) == sorted(expected)
 
 
@@ -105,7 +106,8 @@ def test_risk_propagation(spark, data_dir):
             for node, around in neighbours.items()
         }
     assert rows_of(propagate_risk(spark, data_dir)) == [
-        (*node, len(neighbours[node]), pytest.approx(risk[node], rel=1e-10)) for node in sorted(risk)
+        (*node, len(neighbours[node]), pytest.approx(risk[node], rel=1e-10))
+        for node in sorted(risk)
     ]
 
 

@@ -63,8 +63,10 @@ def test_the_classifier_beats_the_upstream_score(spark, sample_dir, tmp_path):
 
 def test_later_labels_affect_no_prediction(spark, awkward_dir, tables):
     altered = awkward_tables()
-    later = {n for n, moment, _ in altered["transaction_metadata"] if not moment or moment >= CUTOFF}
-    flipped = [(n, int(flag == 0) if n in later else flag) for n, flag in altered["fraud_indicators"]]
+    later = {n for n, moment, _ in altered["transaction_metadata"] if (moment or CUTOFF) >= CUTOFF}
+    flipped = [
+        (n, int(flag == 0) if n in later else flag) for n, flag in altered["fraud_indicators"]
+    ]
     renamed = [
         (n, "Other" if n in later and category else category)
         for n, category in altered["transaction_category_labels"]
@@ -174,7 +176,7 @@ def test_the_forecast_beats_a_flat_one(spark, sample_dir):
     history = [day for day in sold if day < CUTOFF.date()]
     forecast = rows_of(forecast_daily_fraud(spark, sample_dir))
     assert [row[0] for row in forecast] == [date(2024, 3, day) for day in range(1, 32)]
-    assert all(0 <= expected_frauds <= expected_sales for _, expected_sales, expected_frauds in forecast)
+    assert all(0 <= fraudulent <= expected for _, expected, fraudulent in forecast)
     for column, actual, allowed in ((1, sold, 0.85), (2, frauds, 1.25)):
         flat = np.mean([actual[day] for day in history])
         error = sum(abs(row[column] - actual[row[0]]) for row in forecast)
@@ -189,7 +191,8 @@ def test_planted_oddities_are_the_unusual_merchants(spark, tables):
         category, typical = ("Trips", 5.5) if merchant % 2 else ("Fuel", 3.5)
         at_night = rng.random() < (0.6 if merchant == owl else 0.08) or merchant == newcomer
         sign = -1 if rng.random() < (0.4 if merchant == refunder else 0.02) else 1
-        metadata.append((n, datetime(2024, 1, 1, 3 if at_night else 12) + timedelta(n % 60), merchant))
+        moment = datetime(2024, 1, 1, 3 if at_night else 12) + timedelta(days=n % 60)
+        metadata.append((n, moment, merchant))
         amounts.append((n, sign * rng.lognormvariate(5.5 if merchant == dear else typical, 0.8)))
         categories.append((n, category))
     data_dir = tables(

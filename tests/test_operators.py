@@ -13,7 +13,12 @@ from tillwatch.operators.columns import rename_aliases, union_batches
 from tillwatch.operators.fragments import assemble, expand_repeats
 from tillwatch.operators.joins import lookup, unseen
 from tillwatch.operators.ordered import OrderedGroups
-from tillwatch.operators.ranking import number_rows, order_statistics, rank_descending, top_per_group
+from tillwatch.operators.ranking import (
+    number_rows,
+    order_statistics,
+    rank_descending,
+    top_per_group,
+)
 
 
 def largest_task_share(rows) -> float:
@@ -30,8 +35,10 @@ def test_repeats_multiply_across_fragments(spark):
 def test_a_heavily_repeated_row_is_expanded_by_many_tasks(spark):
     rows = frame(spark, "id int, repeats bigint", [(1, 320_001), (2, 10_000), (3, 1)])
     expanded = expand_repeats(rows, numbered=True)
-    numbers = expanded.groupBy("id").agg(F.count("*"), F.count_distinct("repeat_no"), F.max("repeat_no"))
-    assert rows_of(numbers) == [(1, 320_001, 320_001, 320_000), (2, 10_000, 10_000, 9_999), (3, 1, 1, 0)]
+    numbers = expanded.groupBy("id").agg(
+        F.count("*"), F.count_distinct("repeat_no"), F.max("repeat_no")
+    )
+    assert rows_of(numbers) == [(key, n, n, n - 1) for key, n in rows_of(rows)]
     assert largest_task_share(expanded) < 0.3
 
 
@@ -77,9 +84,9 @@ def test_unseen_scans_only_the_range_of_the_new_keys(spark, tmp_path):
 def test_sliced_windows_equal_a_plain_loop(spark, tasks):
     rng = random.Random(1)
     texts = [None, "", "it's", "\\", "é", "𝔸", "z"]
+    groups = [rng.choice(["hot", "hot", None, f"g{n % 300}"]) for n in range(4000)]
     rows = [
-        (rng.choice(["hot", "hot", None, f"g{n % 300}"]), rng.choice(texts), n, rng.choice([None, n % 97]))
-        for n in range(4000)
+        (group, rng.choice(texts), n, rng.choice([None, n % 97])) for n, group in enumerate(groups)
     ]
     expected = []
     for _, group in itertools.groupby(sort_rows(rows), key=lambda row: row[0]):
@@ -93,8 +100,8 @@ def test_sliced_windows_equal_a_plain_loop(spark, tasks):
             expected.append((*row, position, so_far, whole, greatest, *neighbours))
 
     with settings(spark, {"spark.sql.shuffle.partitions": tasks}):
-        groups = OrderedGroups(frame(spark, "g string, t string, n int, v int", rows), ["g"], ["t", "n"])
-        scanned = groups.scan(
+        table = frame(spark, "g string, t string, n int, v int", rows)
+        scanned = OrderedGroups(table, by=["g"], order=["t", "n"]).scan(
             position=ordered.row_number(),
             so_far=ordered.running_sum("n"),
             whole=ordered.group_sum("n"),
@@ -112,11 +119,17 @@ def test_a_group_at_one_instant_is_still_spread_over_tasks(spark):
         assert largest_task_share(scanned) < 0.33
 
 
+def test_the_cuts_are_not_rebuilt_for_every_row(spark):
+    plan = executed_plan(number_rows(spark.range(3000), "key", ["id"]))
+    assert "_slice" in plan and "as array<" not in plan
+
+
 def test_numbering_is_dense_whatever_the_partitioning(spark):
     ids = spark.range(3000).select(F.col("id").cast("string"))
     expected = [(text, n) for n, text in enumerate(sorted(map(str, range(3000))), start=101)]
     for partitions in (1, 7):
-        assert rows_of(number_rows(ids.repartition(partitions), "key", ["id"], after=100)) == expected
+        numbered = number_rows(ids.repartition(partitions), "key", ["id"], after=100)
+        assert rows_of(numbered) == expected
 
 
 def test_ties_share_their_rank_and_running_total(spark):

@@ -13,15 +13,9 @@ def first_file(rows) -> Path:
     return Path(urlparse(rows.inputFiles()[0]).path)
 
 
-def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):
-    cluster = SimpleNamespace(
-        conf={"spark.checkpoint.dir": str(tmp_path)},
-        sparkContext=spark.sparkContext,
-        _jvm=spark._jvm,
-        _jsc=spark._jsc,
-    )
-    assert str(tmp_path) in scratch_path(cluster, "rows")
-    assert first_file(materialize(spark.range(3))).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
+    stored = first_file(materialize(spark.range(3)))
+    assert stored.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
@@ -44,6 +38,8 @@ def test_a_scope_reclaims_only_its_own_tables(spark):
     assert outside.exists() and not any(file.exists() for file in inside)
 
 
-def test_an_existing_folder_cannot_be_claimed_for_removal(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        OwnFolder(spark, str(tmp_path))
+def test_a_given_folder_is_never_the_one_removed(spark, tmp_path):
+    given = tmp_path / "given"
+    given.mkdir()
+    OwnFolder(spark, str(given)).remove()
+    assert list(tmp_path.iterdir()) == [given]

@@ -1,6 +1,9 @@
 """Every job that has a plain-SQL definition returns exactly what that definition does."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_matches_sql, duckdb_tables
 from tillwatch.jobs import all_jobs
@@ -10,6 +13,23 @@ JOBS = all_jobs()
 DEFINITIONS = sql_definitions()
 
 
+def assert_scalable(rows):
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+
+
+@pytest.fixture
+def only_scalable_writes(monkeypatch):
+    """Also holds the intermediate tables of a job to ``assert_scalable``."""
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer, *arguments, **options):
+        assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", checked_write)
+
+
 def test_every_definition_belongs_to_a_job():
     assert set(DEFINITIONS) <= set(JOBS)
 
@@ -22,8 +42,10 @@ def test_job_matches_its_definition(spark, request, dataset, name):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_empty_tables(spark, empty_dir, name):
+@pytest.mark.usefixtures("only_scalable_writes")
+def test_job_runs_on_empty_tables_without_cross_joins_or_python(spark, empty_dir, name):
     result = JOBS[name](spark, empty_dir)
+    assert_scalable(result)
     if name in DEFINITIONS:
         assert_matches_sql(result, duckdb_tables(empty_dir), DEFINITIONS[name])
     else:

@@ -37,7 +37,7 @@ class Harness:
     """Drops files into an inbox, and runs a new instance of the job on them each time."""
 
     def __init__(self, spark, kind, data_dir, folder):
-        self._new_job = lambda: kind(Sources.parquet(spark, data_dir), str(folder / "job"))
+        self._new_job = lambda: kind(Sources.open(spark, data_dir), str(folder / "job"))
         self._inbox = folder / "inbox"
 
     def deliver(self, feed, rows):
@@ -107,7 +107,10 @@ def test_a_late_sale_joins_two_sessions(spark, tables, tmp_path):
     harness.deliver(layouts.METADATA, [(0, at(9, 0), 1), (1, at(10, 0), 1), (2, at(10, 31), 1)])
     assert harness.run().result().count() == 3
     harness.deliver(layouts.METADATA, [(3, at(9, 30), None)])
-    assert rows_of(harness.run().result()) == [(9, at(9, 0), at(10, 0), 3), (9, at(10, 31), at(10, 31), 1)]
+    assert rows_of(harness.run().result()) == [
+        (9, at(9, 0), at(10, 0), 3),
+        (9, at(10, 31), at(10, 31), 1),
+    ]
 
 
 def test_a_late_sale_raises_an_alert_on_one_that_came_before(spark, tables, tmp_path):

@@ -19,7 +19,7 @@ from tillwatch.warehouse.strict import load_strictly
 
 
 def staged(spark, data_dir):
-    return StagedStar.of(Sources.parquet(spark, data_dir))
+    return StagedStar.of(Sources.open(spark, data_dir))
 
 
 def content(warehouse):
@@ -31,7 +31,7 @@ def five_sales_and(**more):
 
 
 @pytest.fixture(scope="module")
-def five_sales_content(spark, five_sales_dir):
+def five_sales_star(spark, five_sales_dir):
     return content(loaded_warehouse(spark, five_sales_dir))
 
 
@@ -41,14 +41,14 @@ def test_staging_writes_all_four_tables(spark, five_sales_dir, tmp_path):
     assert counts == [2, 3, 4, 5]
 
 
-def test_a_load_stores_the_expected_star(five_sales_content):
-    assert five_sales_content["dim_clientes"] == [
+def test_a_load_stores_the_expected_star(five_sales_star):
+    assert five_sales_star["dim_clientes"] == [
         (1, "10", "Ten", 40, "10 Test Road", None, None, 1),
         (2, "9", "Nine", 30, "9 Test Road", Decimal("12.35"), datetime(2021, 12, 31), 0),
     ]
-    weekdays = [row[-2:] for row in five_sales_content["dim_tiempo"]]
+    weekdays = [row[-2:] for row in five_sales_star["dim_tiempo"]]
     assert weekdays == [(6, True), (6, True), (7, True), (1, False)]
-    assert [(*row[:4], row[-1]) for row in five_sales_content["fact_transacciones"]] == [
+    assert [(*row[:4], row[-1]) for row in five_sales_star["fact_transacciones"]] == [
         (1, "1", 2, 1, "5A93603C1203A4CB"),
         (2, "2", 2, 2, "5A93603C1203A4CB"),
         (3, "4", 1, 3, "753064C9989FCEDB"),
@@ -56,9 +56,9 @@ def test_a_load_stores_the_expected_star(five_sales_content):
     ]
 
 
-def test_a_reload_discards_the_earlier_content(spark, awkward_dir, five_sales_dir, five_sales_content):
+def test_a_reload_discards_the_earlier_content(spark, awkward_dir, five_sales_dir, five_sales_star):
     location = loaded_warehouse(spark, awkward_dir).location
-    assert content(loaded_warehouse(spark, five_sales_dir, location)) == five_sales_content
+    assert content(loaded_warehouse(spark, five_sales_dir, location)) == five_sales_star
 
 
 def test_a_load_reports_issues_and_quarantines_facts(spark, tables):
@@ -80,7 +80,7 @@ def test_a_load_reports_issues_and_quarantines_facts(spark, tables):
 
 
 def test_the_etl_accounts_for_every_staged_fact(spark, awkward_dir, tmp_path):
-    export_sources(Sources.parquet(spark, awkward_dir), str(tmp_path / "csv"))
+    export_sources(Sources.open(spark, awkward_dir), str(tmp_path / "csv"))
     warehouse = Warehouse(spark, str(tmp_path / "it's a warehouse"))
     counts = etl(str(tmp_path / "csv"), warehouse)
     quarantined = warehouse.read(schema.QUARANTINE).agg(F.sum("repeats")).first()[0]
@@ -127,46 +127,47 @@ def test_rows_are_appended_by_column_name(spark):
 
 def test_merchants_are_not_renumbered_under_stored_facts(spark, five_sales_dir):
     with pytest.raises(ValueError, match="reload the whole star"):
-        load_merchants(loaded_warehouse(spark, five_sales_dir), Sources.parquet(spark, five_sales_dir))
+        load_merchants(loaded_warehouse(spark, five_sales_dir), Sources.open(spark, five_sales_dir))
 
 
-def test_a_strict_load_is_all_or_nothing(spark, five_sales_dir, tables, five_sales_content):
+def test_a_strict_load_is_all_or_nothing(spark, five_sales_dir, tables, five_sales_star):
     warehouse = Warehouse(spark)
-    assert all(row.loaded for row in load_strictly(staged(spark, five_sales_dir), warehouse).collect())
-    assert content(warehouse) == five_sales_content
+    report = load_strictly(staged(spark, five_sales_dir), warehouse)
+    assert [row.loaded for row in report.collect()] == [True] * 8
+    assert content(warehouse) == five_sales_star
 
     broken = tables(**five_sales_and(transaction_category_labels=[(4, "x" * 101)]))
     report = load_strictly(staged(spark, broken), warehouse)
     assert in_order(report.where("violations > 0")) == [("category_bounds", 1, False)]
-    assert content(warehouse) == five_sales_content
+    assert content(warehouse) == five_sales_star
 
 
 @pytest.mark.parametrize("steps", [1, 3])
-def test_an_interrupted_load_is_continued(spark, five_sales_dir, five_sales_content, steps):
+def test_an_interrupted_load_is_continued(spark, five_sales_dir, five_sales_star, steps):
     warehouse = Warehouse(spark)
     assert not load_in_steps(staged(spark, five_sales_dir), warehouse, max_steps=steps)
     assert warehouse.read(schema.FACTS).count() == steps - 1
     dimension_files = warehouse.read(schema.TIMES).inputFiles()
 
     assert load_in_steps(staged(spark, five_sales_dir), warehouse)
-    assert content(warehouse) == five_sales_content
+    assert content(warehouse) == five_sales_star
     assert warehouse.read(schema.TIMES).inputFiles() == dimension_files
 
 
-def test_a_crash_within_a_step_doubles_nothing(spark, five_sales_dir, five_sales_content):
+def test_a_crash_within_a_step_doubles_nothing(spark, five_sales_dir, five_sales_star):
     warehouse = Warehouse(spark)
     load_in_steps(staged(spark, five_sales_dir), warehouse, max_steps=1)
-    half_of_a_part = five_sales_content["fact_transacciones"][-1:]
+    half_of_a_part = five_sales_star["fact_transacciones"][-1:]
     warehouse.append(schema.FACTS, frame(spark, schema.FACTS.ddl, half_of_a_part))
     load_in_steps(staged(spark, five_sales_dir), warehouse)
-    assert content(warehouse) == five_sales_content
+    assert content(warehouse) == five_sales_star
 
 
-def test_changed_sources_start_a_load_afresh(spark, awkward_dir, five_sales_dir, five_sales_content):
+def test_changed_sources_start_a_load_afresh(spark, awkward_dir, five_sales_dir, five_sales_star):
     warehouse = Warehouse(spark)
     load_in_steps(staged(spark, awkward_dir), warehouse, max_steps=2)
     load_in_steps(staged(spark, five_sales_dir), warehouse)
-    assert content(warehouse) == five_sales_content
+    assert content(warehouse) == five_sales_star
 
 
 def test_a_resumed_load_notices_a_lost_dimension(spark, five_sales_dir):
@@ -177,7 +178,7 @@ def test_a_resumed_load_notices_a_lost_dimension(spark, five_sales_dir):
         load_in_steps(staged(spark, five_sales_dir), warehouse)
 
 
-def test_an_increment_keeps_stored_rows_and_keys(spark, five_sales_dir, tables, five_sales_content):
+def test_an_increment_keeps_stored_rows_and_keys(spark, five_sales_dir, tables, five_sales_star):
     warehouse = loaded_warehouse(spark, five_sales_dir)
     later = tables(
         **five_sales_and(
@@ -189,8 +190,11 @@ def test_an_increment_keeps_stored_rows_and_keys(spark, five_sales_dir, tables,
         append_increment(warehouse, staged(spark, later), load_no=2)
 
     for name, rows in content(warehouse).items():
-        assert set(five_sales_content[name]) <= set(rows)
-    assert rows_of(warehouse.key_map(schema.CUSTOMERS)) == [(1, "10"), (2, "9"), (3, "1"), (4, "77")]
-    facts = warehouse.joined_star().select("transaccion_key", "transaction_id", storing_load(warehouse))
+        assert set(five_sales_star[name]) <= set(rows)
+    customer_keys = warehouse.key_map(schema.CUSTOMERS)
+    assert rows_of(customer_keys) == [(1, "10"), (2, "9"), (3, "1"), (4, "77")]
+    facts = warehouse.joined_star().select(
+        "transaccion_key", "transaction_id", storing_load(warehouse)
+    )
     assert rows_of(facts)[3:] == [(4, "6", None), (5, "8", 2)]
     assert warehouse.read(schema.QUARANTINE).where("transaction_id = 10").count() == 1

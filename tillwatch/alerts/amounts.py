@@ -1,4 +1,4 @@
-"""Charges that are suspect because of their amount."""
+"""Charges and refunds that are suspect because of their amount."""
 
 from datetime import timedelta
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.fraud import TINY_AMOUNT
+from tillwatch.functions.nulls import filled
+from tillwatch.functions.numbers import MONEY, MONEY_TOTAL
 from tillwatch.functions.times import duration, seconds_between, time_cell
 from tillwatch.jobs import job
 from tillwatch.operators.columns import union_batches
@@ -15,12 +17,23 @@ from tillwatch.operators.ranking import order_statistics
 from tillwatch.plans.dimensions import dated_balances
 from tillwatch.plans.transactions import PURCHASE_ORDER, purchases, transactions
 from tillwatch.scratch import materialize
-from tillwatch.sources.tables import Sources
+from tillwatch.sources.tables import Data, Sources
+
+# Card testing: at least this many tiny charges, within this time before a charge this large.
+MIN_PROBES = 2
+PROBE_WINDOW = timedelta(minutes=60)
+CASH_OUT_AMOUNT = 50
+
+DOUBLE_CHARGE_WINDOW = timedelta(seconds=120)
+
+# An outlier lies this many interquartile ranges above a customer with this many purchases.
+OUTLIER_SPREADS = 3
+MIN_HISTORY = 8
 
 _PURCHASE = ("transaction_id", "customer_id", "transaction_ts", "monto")
 
 
-def recent_probes(charges: DataFrame, probes: DataFrame, within: timedelta) -> DataFrame:
+def _count_probes(charges: DataFrame, probes: DataFrame, within: timedelta) -> DataFrame:
     """The charges that follow ``probes`` of their customer, with their number and the first time.
 
     Probes are counted in time order, and the count is read at both ends of each charge's window.
@@ -34,13 +47,12 @@ def recent_probes(charges: DataFrame, probes: DataFrame, within: timedelta) -> D
         "moment", F.explode(F.array(charged - duration(within), charged))
     ).withColumn("probes_now", F.lit(0))
     # A reading adds no probes, so it sorts before the probes of the same instant.
-    order = ["moment", "probes_now", "transaction_id"]
-    counted = materialize(
-        OrderedGroups(union_batches(window_ends, instants), ["customer_id"], order).scan(
-            so_far=running_sum("probes_now")
-        ),
-        "probes",
+    timeline = OrderedGroups(
+        union_batches(window_ends, instants),
+        by=["customer_id"],
+        order=["moment", "probes_now", "transaction_id"],
     )
+    counted = materialize(timeline.scan(so_far=running_sum("probes_now")))
     windows = (
         counted.where(F.col("probes_now") == 0)
         .groupBy(*charges.columns)
@@ -55,22 +67,11 @@ def recent_probes(charges: DataFrame, probes: DataFrame, within: timedelta) -> D
     return lookup(windows, numbered, ["customer_id", "before"]).drop("before")
 
 
-@job
-def card_testing_alerts(
-    spark: SparkSession,
-    data_dir: str,
-    probe_below: int = TINY_AMOUNT,
-    charge_from: int = 50,
-    min_probes: int = 2,
-    within: timedelta = timedelta(minutes=60),
-) -> DataFrame:
-    """Flag large purchases that follow several tiny trial charges on the same account."""
-    sources = Sources.parquet(spark, data_dir)
+def charges_after_probes(bought: DataFrame, within: timedelta = PROBE_WINDOW) -> DataFrame:
+    """The large purchases whose customer made several tiny ones just before."""
     amount = F.col("monto")
-    is_probe, is_charge = (amount > 0) & (amount < probe_below), amount >= charge_from
-    relevant = materialize(
-        purchases(sources, sources.amounts).where(is_probe | is_charge).select(*_PURCHASE), "charges"
-    )
+    is_probe, is_charge = (amount > 0) & (amount < TINY_AMOUNT), amount >= CASH_OUT_AMOUNT
+    relevant = materialize(bought.where(is_probe | is_charge).select(*_PURCHASE))
     probes = relevant.where(is_probe)
 
     # Probes are rare: a charge without one in its own or the previous cell needs no sorting.
@@ -78,22 +79,14 @@ def card_testing_alerts(
     probed = probes.select("customer_id", F.explode(F.array(cell, cell + 1)).alias("cell"))
     charges = relevant.where(is_charge).withColumn("cell", cell)
     suspects = lookup(charges, probed.distinct(), ["customer_id", "cell"], "semi").drop("cell")
-    return recent_probes(suspects, probes, within).where(F.col("probes") >= min_probes)
+    return _count_probes(suspects, probes, within).where(F.col("probes") >= MIN_PROBES)
 
 
-@job
-def double_charges(
-    spark: SparkSession, data_dir: str, within: timedelta = timedelta(seconds=120)
-) -> DataFrame:
-    """Find sales charged again under a new id: same customer, merchant and amount, moments later."""
-    sources = Sources.parquet(spark, data_dir)
+def repeated_charges(bought: DataFrame, within: timedelta = DOUBLE_CHARGE_WINDOW) -> DataFrame:
+    """The purchases that closely follow one with the same customer, merchant and amount."""
     charge = ["customer_id", "merchant_id", "monto"]
-    charges = (
-        purchases(sources, sources.amounts)
-        .where(F.col("merchant_id").isNotNull() & (F.col("monto") > 0))
-        .select(*charge, *PURCHASE_ORDER)
-    )
-    chained = OrderedGroups(charges, charge, PURCHASE_ORDER).scan(
+    charges = bought.where(filled("merchant_id") & (F.col("monto") > 0))
+    chained = OrderedGroups(charges.select(*charge, *PURCHASE_ORDER), charge, PURCHASE_ORDER).scan(
         previous_transaction_id=previous("transaction_id"), previous_ts=previous("transaction_ts")
     )
     return chained.where(F.col("transaction_ts") <= F.col("previous_ts") + duration(within)).select(
@@ -104,37 +97,54 @@ def double_charges(
     )
 
 
-@job
-def amount_outliers(
-    spark: SparkSession, data_dir: str, min_history: int = 8, spreads: int = 3
-) -> DataFrame:
-    """Flag purchases several interquartile ranges above the same customer's upper quartile."""
-    sources = Sources.parquet(spark, data_dir)
-    spending = materialize(
-        transactions(sources.records.dropna(subset="customer_id"), sources.amounts)
-        .where(F.col("monto") > 0)
-        .select("transaction_id", "customer_id", "monto"),
-        "spending",
-    )
+def outlying_amounts(sales: DataFrame, spreads: int = OUTLIER_SPREADS) -> DataFrame:
+    """The sales far above their customer's exact quartiles, which are returned beside them."""
+    charges = sales.where(filled("customer_id") & (F.col("monto") > 0))
+    spending = materialize(charges.select("transaction_id", "customer_id", "monto"))
     quartiles = order_statistics(
         spending,
         ["customer_id"],
         "monto",
-        lower_quartile=lambda n: F.when(n >= min_history, F.ceil(n / 4)),
+        lower_quartile=lambda n: F.when(n >= MIN_HISTORY, F.ceil(n / 4)),
         upper_quartile=lambda n: F.ceil(n * 3 / 4),
-    ).dropna()
+    )
     lower, upper = F.col("lower_quartile"), F.col("upper_quartile")
     is_outlier = F.col("monto") > upper + (upper - lower) * spreads
     return lookup(spending, quartiles, "customer_id", where=is_outlier)
 
 
 @job
-def balance_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_testing_alerts(
+    spark: SparkSession, data: Data, within: timedelta = PROBE_WINDOW
+) -> DataFrame:
+    """Flag large purchases that follow several tiny trial charges on the same account."""
+    sources = Sources.open(spark, data)
+    return charges_after_probes(purchases(sources, sources.amounts), within)
+
+
+@job
+def double_charges(
+    spark: SparkSession, data: Data, within: timedelta = DOUBLE_CHARGE_WINDOW
+) -> DataFrame:
+    """Find sales that were charged again under a new id, moments later."""
+    sources = Sources.open(spark, data)
+    return repeated_charges(purchases(sources, sources.amounts), within)
+
+
+@job
+def amount_outliers(spark: SparkSession, data: Data, spreads: int = OUTLIER_SPREADS) -> DataFrame:
+    """Flag purchases far above what the same customer usually spends."""
+    sources = Sources.open(spark, data)
+    return outlying_amounts(transactions(sources.records, sources.amounts), spreads)
+
+
+@job
+def balance_at_purchase(spark: SparkSession, data: Data) -> DataFrame:
     """Attach the balance known at the time of each purchase, and flag spending beyond it.
 
     Snapshots and purchases share one timeline, along which the latest snapshot is carried forward.
     """
-    sources = Sources.parquet(spark, data_dir)
+    sources = Sources.open(spark, data)
     snapshots = dated_balances(sources.activity).select(
         "customer_id",
         F.col("last_login").alias("transaction_ts"),
@@ -145,7 +155,33 @@ def balance_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         OrderedGroups(timeline, ["customer_id"], PURCHASE_ORDER)
         .scan(snapshot=running_max("snapshot"))
-        .dropna(subset="transaction_id")
+        .where(filled("transaction_id"))
         .select(*_PURCHASE, "snapshot.*")
         .withColumn("exceeds_balance", F.col("monto") > F.col("saldo_cuenta"))
     )
+
+
+@job
+def uncovered_refunds(spark: SparkSession, data: Data) -> DataFrame:
+    """Flag refunds of more than the customer has paid that merchant, a common theft at the till.
+
+    ``paid_before`` is the customer's earlier purchases there less earlier refunds, and
+    ``uncovered`` the part of this refund that exceeds it.
+    """
+    sources = Sources.open(spark, data)
+    account = ["customer_id", "merchant_id"]
+    movements = purchases(sources, sources.amounts).where(filled("merchant_id", "monto"))
+    ledger = OrderedGroups(movements.select(*_PURCHASE, "merchant_id"), account, PURCHASE_ORDER)
+    amount, net = F.col("monto"), F.col("net")
+    return (
+        ledger.scan(net=running_sum("monto"))
+        .where((amount < 0) & (net < 0))
+        .select(
+            "transaction_id",
+            *account,
+            "transaction_ts",
+            (-amount).alias("refund"),
+            (net - amount).cast(MONEY_TOTAL).alias("paid_before"),
+            (-F.greatest(amount, net)).cast(MONEY).alias("uncovered"),
+        )
+    )

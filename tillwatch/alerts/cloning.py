@@ -6,29 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.fraud import is_fraud
-from tillwatch.functions.times import duration, minutes_between
+from tillwatch.functions.nulls import filled
+from tillwatch.functions.times import duration, minutes_between, time_cell
 from tillwatch.functions.tokens import card_token
 from tillwatch.jobs import job
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.ordered import OrderedGroups, previous
-from tillwatch.operators.ranking import order_statistics
+from tillwatch.operators.ranking import order_statistics, top_per_group
 from tillwatch.plans.transactions import PURCHASE_ORDER, fraud_flags, purchases
 from tillwatch.scratch import materialize
-from tillwatch.sources.tables import Sources
+from tillwatch.sources.tables import Data, Sources
 
+# Nobody reaches another town, or another shop's till, faster than this.
+TRAVEL_WINDOW = timedelta(minutes=10)
+SWITCH_WINDOW = timedelta(minutes=5)
 
-@job
-def impossible_travel_alerts(
-    spark: SparkSession, data_dir: str, within: timedelta = timedelta(minutes=10)
+
+def impossible_trips(
+    bought: DataFrame, merchants: DataFrame, within: timedelta = TRAVEL_WINDOW
 ) -> DataFrame:
-    """Flag a purchase made minutes after the same customer's last one, in another town."""
-    sources = Sources.parquet(spark, data_dir)
+    """The purchases made just after the customer's last in a known town, in a different town."""
     towns = (
-        sources.merchants.select("merchant_id", F.lower(F.trim("merchant_location")).alias("town"))
+        merchants.select("merchant_id", F.lower(F.trim("merchant_location")).alias("town"))
         .where(F.col("town") != "")
         .distinct()
     )
-    located = lookup(purchases(sources), towns, "merchant_id").select(
+    located = lookup(bought, towns, "merchant_id").select(
         "transaction_id", "customer_id", "transaction_ts", "town"
     )
     chained = OrderedGroups(located, ["customer_id"], PURCHASE_ORDER).scan(
@@ -44,12 +47,44 @@ def impossible_travel_alerts(
     )
 
 
+def rapid_switches(bought: DataFrame, within: timedelta = SWITCH_WINDOW) -> DataFrame:
+    """The purchases made at most ``within`` after one of the same customer at another merchant.
+
+    Time is cut into cells of that width. If there is such a purchase in the same cell, one of the
+    two merchants visited first there will do; if in the cell before, one of the two visited last.
+    So a purchase is compared with four others at most, however busy its customer.
+    """
+    cell = ["customer_id", "cell"]
+    located = bought.where(filled("merchant_id"))
+    in_cells = located.withColumn("cell", time_cell("transaction_ts", within))
+    visits = in_cells.groupBy(*cell, F.col("merchant_id").alias("other_merchant")).agg(
+        F.min("transaction_ts").alias("first"), F.max("transaction_ts").alias("last")
+    )
+    earliest = top_per_group(visits, cell, ["first"], 2).select(*cell, "other_merchant", "first")
+    latest = top_per_group(visits, cell, [F.desc("last")], 2).select(
+        "customer_id", F.col("cell") + 1, "other_merchant", "last"
+    )
+    others = earliest.union(latest).withColumnRenamed("first", "other_ts")
+    made = F.col("transaction_ts")
+    is_switch = (F.col("other_merchant") != F.col("merchant_id")) & F.col("other_ts").between(
+        made - duration(within), made
+    )
+    return lookup(in_cells, others, cell, "semi", where=is_switch).drop("cell")
+
+
 @job
-def card_velocity_summary(
-    spark: SparkSession, data_dir: str, rapid_minutes: float = 10
+def impossible_travel_alerts(
+    spark: SparkSession, data: Data, within: timedelta = TRAVEL_WINDOW
 ) -> DataFrame:
+    """Flag likely cloned cards: one customer buying in two towns within ten minutes."""
+    sources = Sources.open(spark, data)
+    return impossible_trips(purchases(sources), sources.merchants, within)
+
+
+@job
+def card_velocity_summary(spark: SparkSession, data: Data, rapid_minutes: float = 10) -> DataFrame:
     """Summarize each card token: how fast it is reused, how widely, and with how much fraud."""
-    sources = Sources.parquet(spark, data_dir)
+    sources = Sources.open(spark, data)
     card = ["customer_id", "tarjeta_simulada_hash"]
     uses = purchases(sources, sources.scores, fraud_flags(sources)).select(
         "customer_id",
@@ -60,7 +95,7 @@ def card_velocity_summary(
     )
     chained = OrderedGroups(uses, card, PURCHASE_ORDER).scan(before=previous("transaction_ts"))
     gap = minutes_between("before", "transaction_ts").alias("gap")
-    gaps = materialize(chained.select(*card, "merchant_id", "fraud_indicator", gap), "gaps")
+    gaps = materialize(chained.select(*card, "merchant_id", "fraud_indicator", gap))
 
     middle = order_statistics(
         gaps, card, "gap", lower=lambda n: F.ceil(n / 2), upper=lambda n: F.floor(n / 2) + 1
@@ -86,17 +121,16 @@ def card_velocity_summary(
 @job
 def common_point_of_purchase(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     lookback: timedelta = timedelta(days=30),
     min_victims: int = 3,
 ) -> DataFrame:
     """Find the merchants that several victims visited shortly before their first fraud."""
-    sources = Sources.parquet(spark, data_dir)
+    sources = Sources.open(spark, data)
     visits = materialize(
         purchases(sources, fraud_flags(sources)).select(
             "customer_id", "merchant_id", "transaction_ts", "fraud_indicator"
-        ),
-        "visits",
+        )
     )
     first_frauds = (
         visits.where(is_fraud()).groupBy("customer_id").agg(F.min("transaction_ts").alias("struck"))
@@ -104,7 +138,7 @@ def common_point_of_purchase(
     visited, struck = F.col("transaction_ts"), F.col("struck")
     shortly_before = (visited >= struck - duration(lookback)) & (visited < struck)
     return (
-        lookup(visits.dropna(subset="merchant_id"), first_frauds, "customer_id", "left")
+        lookup(visits.where(filled("merchant_id")), first_frauds, "customer_id", "left")
         .groupBy("merchant_id", "customer_id")
         .agg(F.bool_or(shortly_before).alias("is_later_victim"))
         .groupBy("merchant_id")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.fraud import is_fraud
+from tillwatch.functions.nulls import filled
 from tillwatch.functions.numbers import MONEY_TOTAL, money_total
 from tillwatch.functions.times import calendar_date, duration, time_cell
 from tillwatch.jobs import job
@@ -15,7 +16,7 @@ from tillwatch.operators.ordered import OrderedGroups, running_sum
 from tillwatch.operators.sessions import as_spans, session_cells
 from tillwatch.plans.transactions import confirmed_frauds, fraud_flags, purchases
 from tillwatch.scratch import materialize
-from tillwatch.sources.tables import Sources
+from tillwatch.sources.tables import Data, Sources
 
 _HOUR = timedelta(hours=1)
 _DAY = timedelta(hours=24)
@@ -27,7 +28,7 @@ def _merchant_presence(bought: DataFrame) -> DataFrame:
     Visits within one clock hour keep the merchant present throughout, so they are merged first.
     """
     visits = (
-        bought.dropna(subset="merchant_id")
+        bought.where(filled("merchant_id"))
         .groupBy("customer_id", "merchant_id", time_cell("transaction_ts", _HOUR).alias("cell"))
         .agg(
             F.min("transaction_ts").alias("since"),
@@ -44,19 +45,18 @@ def _change(rows: DataFrame, moment: Column, **by: Column) -> DataFrame:
 
 
 @job
-def rolling_customer_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_customer_velocity(spark: SparkSession, data: Data) -> DataFrame:
     """For every purchase, how often, how much and how widely the customer has just bought.
 
     A sliding window frame costs the square of a busy customer's rate. Instead, each purchase raises
     the measures when it is made and lowers them when it leaves the window, and a running sum of
     these changes is read off at every purchase.
     """
-    sources = Sources.parquet(spark, data_dir)
+    sources = Sources.open(spark, data)
     bought = materialize(
         purchases(sources, sources.amounts).select(
             "transaction_id", "customer_id", "merchant_id", "transaction_ts", "monto"
-        ),
-        "purchases",
+        )
     )
     presence = _merchant_presence(bought)
     made, amount, one = F.col("transaction_ts"), F.col("monto"), F.lit(1)
@@ -78,7 +78,7 @@ def rolling_customer_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         OrderedGroups(timeline, ["customer_id"], ["transaction_ts", "transaction_id"])
         .scan(**{measure: running_sum(measure) for measure in measures})
-        .dropna(subset="transaction_id")
+        .where(filled("transaction_id"))
         .withColumn("amount_24h", F.col("amount_24h").cast(MONEY_TOTAL))
     )
 
@@ -86,17 +86,16 @@ def rolling_customer_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def purchase_bursts(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     gap: timedelta = timedelta(minutes=10),
     min_purchases: int = 3,
 ) -> DataFrame:
     """Chain each customer's rapid purchases into bursts, and show the fraud in each."""
-    sources = Sources.parquet(spark, data_dir)
+    sources = Sources.open(spark, data)
     bought = materialize(
         purchases(sources, sources.amounts, fraud_flags(sources)).select(
             "customer_id", "merchant_id", "transaction_ts", "monto", "fraud_indicator"
-        ),
-        "purchases",
+        )
     )
     burst = Window.partitionBy("customer_id", "session_start")
     burst_cells = (
@@ -123,16 +122,16 @@ def purchase_bursts(
 @job
 def merchant_fraud_spikes(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     baseline_days: int = 28,
     factor: float = 4,
     min_frauds: int = 3,
 ) -> DataFrame:
     """Alert on the days when a merchant's frauds jump far above its own recent daily mean."""
-    sources = Sources.parquet(spark, data_dir)
+    sources = Sources.open(spark, data)
     daily = (
         confirmed_frauds(sources, sources.metadata)
-        .dropna(subset=["merchant_id", "transaction_ts"])
+        .where(filled("merchant_id", "transaction_ts"))
         .groupBy("merchant_id", calendar_date("transaction_ts").alias("sale_date"))
         .agg(F.count("*").alias("frauds"))
     )

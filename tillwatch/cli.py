@@ -17,6 +17,7 @@ from tillwatch.reports.dashboard import Dashboard
 from tillwatch.reports.merchants import most_vulnerable_merchants, ranked_merchant_losses
 from tillwatch.reports.velocity import first_purchase_gaps, purchase_gaps
 from tillwatch.session import build_session
+from tillwatch.sources.csv_files import extract
 from tillwatch.sources.jdbc import Database
 from tillwatch.sources.tables import Sources
 from tillwatch.streaming.behaviour import CustomerSessions, VelocityAlerts
@@ -51,6 +52,8 @@ STREAMS = {
     "sessions": CustomerSessions,
 }
 
+SOURCE_FORMATS = {"parquet": Sources.open, "csv": extract, "catalog": Sources.catalog}
+
 # How a job parameter of each type is written; a duration is a number of seconds.
 _PARAMETER_READERS: dict[type, Callable[[str], object]] = {
     str: str,
@@ -70,6 +73,10 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(_session(args), args.warehouse, args.namespace)
 
 
+def _sources(args: argparse.Namespace) -> Sources:
+    return SOURCE_FORMATS[args.format](_session(args), args.data)
+
+
 def _emit(result: DataFrame, output: str | None = None) -> None:
     if output:
         result.write.parquet(output)
@@ -122,7 +129,7 @@ def _publish(args: argparse.Namespace) -> None:
 
 
 def _stream(args: argparse.Namespace) -> None:
-    stream_job = STREAMS[args.stream](Sources.parquet(_session(args), args.data_dir), args.folder)
+    stream_job = STREAMS[args.stream](_sources(args), args.folder)
     if args.once:
         stream_job.catch_up(args.inbox)
         _emit(stream_job.result(), args.output)
@@ -133,7 +140,11 @@ def _stream(args: argparse.Namespace) -> None:
 def _run(args: argparse.Namespace) -> None:
     job = all_jobs()[args.job]
     arguments = _job_arguments(job, args.set)
-    _emit(job(_session(args), args.data_dir, **arguments), args.output)
+    _emit(job(_session(args), _sources(args), **arguments), args.output)
+
+
+def _bucket(args: argparse.Namespace) -> None:
+    _sources(args).save_bucketed(args.namespace, args.buckets)
 
 
 def _jobs(args: argparse.Namespace) -> None:
@@ -148,6 +159,11 @@ def _setting(text: str) -> tuple[str, str]:
     return name.strip(), value
 
 
+def _add_source_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("data", help="the folder or catalog namespace of the source tables")
+    parser.add_argument("--format", choices=SOURCE_FORMATS, default="parquet")
+
+
 def _parser() -> argparse.ArgumentParser:
     settings = {"action": "append", "default": [], "type": _setting, "metavar": "NAME=VALUE"}
     parser = argparse.ArgumentParser(prog="tillwatch", description="Retail fraud analytics.")
@@ -191,16 +207,21 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = command("stream", _stream, "run a streaming job", emitting)
     stream.add_argument("stream", choices=STREAMS)
-    stream.add_argument("data_dir", help="the folder of the static Parquet tables")
+    _add_source_arguments(stream)
     stream.add_argument("inbox", help="holds a folder of arriving Parquet files for each feed")
     stream.add_argument("folder", help="where the job keeps its tables and progress")
     stream.add_argument("--once", action="store_true", help="catch up, emit the result and stop")
 
-    run = command("run", _run, "run any job on a folder of Parquet source tables", emitting)
+    run = command("run", _run, "run any job on the source tables", emitting)
     run.add_argument("job", choices=all_jobs(), metavar="job")
-    run.add_argument("data_dir")
+    _add_source_arguments(run)
     run.add_argument("--set", help="a parameter of the job", **settings)
 
+    bucket = command("bucket", _bucket, "copy the sources into the catalog, bucketed by key")
+    _add_source_arguments(bucket)
+    bucket.add_argument("namespace")
+    bucket.add_argument("--buckets", type=int, required=True)
+
     command("jobs", _jobs, "list the jobs")
     return parser
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.jobs import job
 from tillwatch.sources.csv_text import present, split_fields, split_files
 from tillwatch.sources.layouts import WAREHOUSE_SOURCES
-from tillwatch.sources.tables import Sources
+from tillwatch.sources.tables import Data, Sources
 
 # From narrowest to widest: a column has the widest type among its values.
 _TYPES = ("empty", "bigint", "double", "string")
@@ -24,7 +24,7 @@ def _type_width(value: Column) -> Column:
 
 
 @job
-def check_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_deliveries(spark: SparkSession, data: Data) -> DataFrame:
     """Decide which deliveries can be extracted: each of the ten sources must be there once."""
     required = sorted(layout.name for layout in WAREHOUSE_SOURCES)
     source = F.when(F.col("csv_text") != "", F.col("source_name"))
@@ -32,7 +32,7 @@ def check_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     missing = (F.when(count == 0, name) for name, count in files.items())
     repeated = (F.when(count > 1, name) for name, count in files.items())
     return (
-        Sources.parquet(spark, data_dir)
+        Sources.open(spark, data)
         .deliveries.groupBy("delivery_id")
         .agg(
             F.count_if(source.isin(required)).alias("file_count"),
@@ -44,9 +44,9 @@ def check_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_csv_types(spark: SparkSession, data: Data) -> DataFrame:
     """Infer each delivered file's column types from all its records, to spot drifting exports."""
-    files = split_files(Sources.parquet(spark, data_dir).deliveries)
+    files = split_files(Sources.open(spark, data).deliveries)
     # The outer explode gives a file without records one row, so that its columns are listed.
     records = files.select("file_id", "header", F.explode_outer("raw_records").alias("raw_record"))
     cells = (

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.nulls import filled
 from tillwatch.functions.times import parse_timestamp
 from tillwatch.functions.tokens import card_seed, short_md5, text_id_is_even
 from tillwatch.jobs import job
@@ -11,7 +12,7 @@ from tillwatch.scratch import scratch_path, store
 from tillwatch.sources import layouts
 from tillwatch.sources.csv_text import parse_records
 from tillwatch.sources.layouts import WAREHOUSE_NAMES, Layout
-from tillwatch.sources.tables import Sources
+from tillwatch.sources.tables import Data, Sources
 
 _NUMERIC_ID = r"\A *([0-9]{1,18})(\.0)? *\z"
 _NUMBER = r"\A *[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)? *\z"
@@ -32,20 +33,20 @@ def canonical_id(raw_id: Column | str) -> Column:
 
 
 @job
-def csv_scan(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def csv_scan(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Parse delivered metadata files into typed rows with a status.
 
     The records that aren't ok also go to ``<target>/quarantine``, with their raw text.
     """
     target = target or scratch_path(spark, "csv-scan")
     records = parse_records(
-        _files(Sources.parquet(spark, data_dir), layouts.METADATA),
+        _files(Sources.open(spark, data), layouts.METADATA),
         **{field.name: field.header for field in layouts.METADATA.fields},
     ).withColumn("parsed_ts", parse_timestamp("transaction_ts"))
     is_sound = ~F.col("has_extra_fields")
     status = (
         F.when(~is_sound, "extra_fields")
-        .when(F.col("transaction_ts").isNotNull() & F.col("parsed_ts").isNull(), "bad_timestamp")
+        .when(filled("transaction_ts") & F.col("parsed_ts").isNull(), "bad_timestamp")
         .otherwise("ok")
     )
     typed = records.select(
@@ -64,7 +65,7 @@ def csv_scan(spark: SparkSession, data_dir: str, target: str | None = None) -> D
 
 
 @job
-def union_aliased_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def union_aliased_files(spark: SparkSession, data: Data) -> DataFrame:
     """Union the three kinds of delivered customer file by column, under the warehouse's names."""
     kinds = (layouts.CUSTOMERS, layouts.ACTIVITY, layouts.SUSPICIOUS)
     headers = {
@@ -72,14 +73,14 @@ def union_aliased_files(spark: SparkSession, data_dir: str) -> DataFrame:
         for layout in kinds
         for field in layout.fields
     }
-    records = _sound_records(_files(Sources.parquet(spark, data_dir), *kinds), **headers)
+    records = _sound_records(_files(Sources.open(spark, data), *kinds), **headers)
     return records.select("file_id", "record_no", "source_name", *headers)
 
 
 @job
-def harmonize_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def harmonize_keys(spark: SparkSession, data: Data) -> DataFrame:
     """Map every delivered spelling of a merchant id to one form, and say whether it is known."""
-    sources = Sources.parquet(spark, data_dir)
+    sources = Sources.open(spark, data)
     spellings = (
         _sound_records(_files(sources, layouts.METADATA), raw_id="MerchantID")
         .groupBy("raw_id")
@@ -92,18 +93,18 @@ def harmonize_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "raw_id",
         F.col("merchant_id").cast("string"),
         "record_count",
-        F.col("is_known").isNotNull().alias("is_known"),
+        filled("is_known").alias("is_known"),
     )
 
 
 @job
-def tokenize_text_ids(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def tokenize_text_ids(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Tokenize the cards of delivered sales, whose ids can be text ending in a hexadecimal digit.
 
     An id with another ending gets no token and is listed in ``<target>/unreadable_ids``.
     """
     target = target or scratch_path(spark, "text-tokens")
-    sources = Sources.parquet(spark, data_dir)
+    sources = Sources.open(spark, data)
     sale = ["delivery_id", "transaction_id"]
     sales = _sound_records(
         _files(sources, layouts.RECORDS), transaction_id="TransactionID", customer_id="CustomerID"
@@ -120,9 +121,8 @@ def tokenize_text_ids(spark: SparkSession, data_dir: str, target: str | None = N
     )
     is_even = text_id_is_even("transaction_id")
     token = F.when(is_even.isNotNull(), short_md5(card_seed("customer_id", is_even, "score")))
-    tokens = store(
-        scored.select(*sale, "customer_id", token.alias("tarjeta_simulada_hash")), f"{target}/tokens"
-    )
+    tokenized = scored.select(*sale, "customer_id", token.alias("tarjeta_simulada_hash"))
+    tokens = store(tokenized, f"{target}/tokens")
     unreadable = tokens.where(F.col("tarjeta_simulada_hash").isNull()).select(*sale).distinct()
     store(unreadable, f"{target}/unreadable_ids")
     return tokens

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.fraud import is_fraud
+from tillwatch.functions.nulls import filled
 from tillwatch.functions.times import calendar_date, month_start
 from tillwatch.jobs import job
 from tillwatch.plans.transactions import fraud_flags, purchases
 from tillwatch.scratch import scratch_path, store
-from tillwatch.sources.tables import Sources
+from tillwatch.sources.tables import Data, Sources
 
 # 2**13 registers: at most 8 KB a sketch, and a standard error of 1.2%. Small sets are kept exactly.
 _PRECISION = 13
@@ -50,11 +51,11 @@ def rolling_estimates(daily: DataFrame, days: int) -> DataFrame:
 
 
 @job
-def approx_customers_per_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_customers_per_merchant(spark: SparkSession, data: Data) -> DataFrame:
     """Estimate how many distinct customers each merchant exposes per month."""
     return (
-        purchases(Sources.parquet(spark, data_dir))
-        .dropna(subset="merchant_id")
+        purchases(Sources.open(spark, data))
+        .where(filled("merchant_id"))
         .groupBy("merchant_id", month_start("transaction_ts").alias("month_start"))
         .agg(
             F.count("*").alias("purchases"),
@@ -65,10 +66,10 @@ def approx_customers_per_merchant(spark: SparkSession, data_dir: str) -> DataFra
 
 @job
 def approx_rolling_customers(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data: Data, target: str | None = None
 ) -> DataFrame:
     """Store daily sketches at ``target``, and estimate 30-day customers and victims from them."""
-    sources = Sources.parquet(spark, data_dir)
+    sources = Sources.open(spark, data)
     sketches = daily_sketches(purchases(sources, fraud_flags(sources)))
     daily = store(sketches, target or scratch_path(spark, "daily-sketches"))
     return rolling_estimates(daily, days=30).withColumnRenamed("purchases", "purchases_30d")

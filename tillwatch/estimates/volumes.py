@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.fraud import is_fraud
+from tillwatch.functions.nulls import filled
 from tillwatch.functions.numbers import is_finite, total
 from tillwatch.jobs import job
 from tillwatch.operators.columns import union_labelled
 from tillwatch.plans.transactions import fraud_flags, transactions
-from tillwatch.sources.tables import Sources
+from tillwatch.sources.tables import Data, Sources
 
 QUANTILE_PERCENTS = (25, 50, 75, 95, 99)
 
@@ -32,15 +33,15 @@ def heavy_hitters(rows: DataFrame, key: str, min_share: float) -> DataFrame:
             F.collect_list(F.struct("*")).alias("counts"), F.sum("rows_estimate").alias("feed_rows")
         )
         .select(F.inline("counts"), "feed_rows")
-        .dropna(subset="key_value")
+        .where(filled("key_value"))
         .where(F.col("rows_estimate") / F.col("feed_rows") >= min_share)
     )
 
 
 @job
-def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_amount_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """Estimate typical and extreme amounts of fraudulent and other sales in each category."""
-    sources = Sources.parquet(spark, data_dir)
+    sources = Sources.open(spark, data)
     amounts = sources.amounts.where(is_finite("transaction_amount"))
     shares = [percent / 100 for percent in QUANTILE_PERCENTS]
     return (
@@ -62,9 +63,9 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def approx_heavy_hitters(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
+def approx_heavy_hitters(spark: SparkSession, data: Data, min_share: float = 0.005) -> DataFrame:
     """Spot the customers and merchants that dominate the raw feed, such as shared accounts."""
-    sources = Sources.parquet(spark, data_dir)
+    sources = Sources.open(spark, data)
     feeds = {
         "customer": heavy_hitters(sources.records, "customer_id", min_share),
         "merchant": heavy_hitters(sources.metadata, "merchant_id", min_share),
@@ -74,13 +75,13 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str, min_share: float =
 
 @job
 def sampled_dashboard_kpis(
-    spark: SparkSession, data_dir: str, one_in: int = 10, seed: int = 0
+    spark: SparkSession, data: Data, one_in: int = 10, seed: int = 0
 ) -> DataFrame:
     """Preview the dashboard's totals from a repeatable sample of the sales.
 
     A hash of the id decides, so both tables keep the same sales and are thinned before they meet.
     """
-    sources = Sources.parquet(spark, data_dir)
+    sources = Sources.open(spark, data)
     is_sampled = F.xxhash64("transaction_id", F.lit(seed)) <= (2**64 - 1) // one_in - 2**63
     sample = transactions(sources.amounts.where(is_sampled), sources.flags.where(is_sampled))
     totals = {
@@ -90,7 +91,7 @@ def sampled_dashboard_kpis(
     }
     estimates = ((value * one_in).cast("double").alias(kpi) for kpi, value in totals.items())
     return (
-        sample.dropna(subset="monto")
+        sample.where(filled("monto"))
         .agg(*estimates, F.count("*").alias("sample_size"))
         .unpivot("sample_size", list(totals), "kpi", "estimate")
         .select("kpi", "estimate", "sample_size")

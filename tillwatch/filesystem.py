@@ -1,8 +1,14 @@
 """Folder operations on whichever file system a path names (HDFS, object store or local disk)."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
+def unique_path(prefix: str) -> str:
+    return f"{prefix}-{uuid.uuid4().hex}"
+
+
 class Folder:
     """A path as Spark's own readers and writers resolve it."""
 
@@ -17,19 +23,24 @@ class Folder:
     def exists(self) -> bool:
         return self._filesystem.exists(self._path)
 
+    def children(self) -> list[str]:
+        return [status.getPath().getName() for status in self._filesystem.listStatus(self._path)]
+
     def create(self) -> None:
         self._filesystem.mkdirs(self._path)
 
 
 class OwnFolder(Folder):
-    """A folder that this run creates, and is therefore allowed to remove."""
+    """A new folder with a unique name. Only these, which this run made, are moved or removed."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        if self.exists():
-            raise FileExistsError(path)
+    def __init__(self, spark: SparkSession, prefix: str):
+        super().__init__(spark, unique_path(prefix))
         self.create()
 
+    def rename(self, destination: Folder) -> None:
+        if not self._filesystem.rename(self._path, destination._path):
+            raise OSError(f"cannot rename {self.uri} to {destination.uri}")
+
     def remove(self) -> None:
         self._filesystem.delete(self._path, True)
 

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import as_column, money_total, nan_to_null
+from tillwatch.functions.nulls import nan_to_null
+from tillwatch.functions.numbers import as_column, money_total
 
 # Anomaly scores strictly above this mark a sale as risky.
 HIGH_SCORE = 0.75

@@ -5,6 +5,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillwatch.functions.nulls import nan_to_null
+
 MONEY = "decimal(12,2)"
 MONEY_TOTAL = "decimal(22,2)"
 MONEY_RUNNING_TOTAL = "decimal(32,2)"
@@ -15,11 +17,6 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def nan_to_null(value: Column | str) -> Column:
-    """Exports mark a missing number as NaN, which Spark would order above every real one."""
-    return F.nanvl(value, F.lit(None).cast("double"))
-
-
 def is_finite(value: Column | str) -> Column:
     return F.abs(value) < float("inf")
 

@@ -20,7 +20,7 @@ from tillwatch.operators.joins import lookup
 from tillwatch.plans.dimensions import suspicious_customers, with_suspicion
 from tillwatch.plans.transactions import transactions
 from tillwatch.scratch import Generations, materialize, scratch_path, store
-from tillwatch.sources.tables import Sources
+from tillwatch.sources.tables import Data, Sources
 
 _STEPS_PER_PLAN = 4
 
@@ -41,7 +41,7 @@ def spread_risk(links: DataFrame, seeds: DataFrame, steps: int, damping: float)
     for side, nodes in traits.items():
         named = nodes.withColumnsRenamed({"degree": f"{side}_degree", "seed": f"{side}_seed"})
         links = lookup(links, named, side)
-    links = materialize(links, "weighted-links")
+    links = materialize(links)
 
     def send(risks: DataFrame, side: str) -> DataFrame:
         other = OTHER_SIDE[side]
@@ -99,10 +99,10 @@ def distances(links: DataFrame, origins: DataFrame) -> DataFrame:
 
 @job
 def propagate_risk(
-    spark: SparkSession, data_dir: str, steps: int = 20, damping: float = 0.85
+    spark: SparkSession, data: Data, steps: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """Spread risk from suspicious customers to the merchants they use, and onward."""
-    sources = Sources.parquet(spark, data_dir)
+    sources = Sources.open(spark, data)
     links = links_of(transactions(sources.records, sources.metadata))
     seeds = with_suspicion(degrees(links, CUSTOMER), sources).select(
         CUSTOMER, "degree", F.col("is_suspicious").cast("double").alias("seed")
@@ -111,10 +111,10 @@ def propagate_risk(
 
 
 @job
-def hops_from_suspicious(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the confirmed frauds that lie between each party and the nearest suspicious customer."""
-    sources = Sources.parquet(spark, data_dir)
+def hops_from_suspicious(spark: SparkSession, data: Data) -> DataFrame:
+    """Count the confirmed frauds between each party and the nearest suspicious customer."""
+    sources = Sources.open(spark, data)
     links = fraud_links(sources)
     node = ["node_type", "node_id"]
-    reached = distances(links, suspicious_customers(sources))
-    return all_nodes(links).join(reached, node, "left").select(*node, "hops", "nearest_suspicious_id")
+    traced = all_nodes(links).join(distances(links, suspicious_customers(sources)), node, "left")
+    return traced.select(*node, "hops", "nearest_suspicious_id")

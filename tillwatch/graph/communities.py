@@ -8,7 +8,7 @@ from tillwatch.jobs import job
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.ranking import number_rows, top_per_group
 from tillwatch.scratch import Generations, materialize
-from tillwatch.sources.tables import Sources
+from tillwatch.sources.tables import Data, Sources
 
 
 def find_communities(links: DataFrame, max_size: int) -> DataFrame:
@@ -19,7 +19,7 @@ def find_communities(links: DataFrame, max_size: int) -> DataFrame:
     so passes get cheaper, until no such move is left. Someone whose only tie is to a community
     that is full, like most victims of a web shop, stays alone.
     """
-    nodes = materialize(number_rows(all_nodes(links), "community", ["node_type", "node_id"]), "nodes")
+    nodes = materialize(number_rows(all_nodes(links), "community", ["node_type", "node_id"]))
     total_volume = 2 * links.count()
     tie_generations, member_generations = Generations("ties"), Generations("members")
     move_generations = Generations("moves")
@@ -117,6 +117,6 @@ def _contract(ties: DataFrame, moves: DataFrame, members: DataFrame, max_size: i
 
 
 @job
-def fraud_communities(spark: SparkSession, data_dir: str, max_size: int = 50) -> DataFrame:
+def fraud_communities(spark: SparkSession, data: Data, max_size: int = 50) -> DataFrame:
     """Split the web of defrauded customers and merchants into communities small enough to probe."""
-    return find_communities(fraud_links(Sources.parquet(spark, data_dir)), max_size)
+    return find_communities(fraud_links(Sources.open(spark, data)), max_size)

@@ -7,7 +7,7 @@ from tillwatch.graph.network import CUSTOMER, MERCHANT, OTHER_SIDE, as_nodes, de
 from tillwatch.jobs import job
 from tillwatch.operators.joins import lookup
 from tillwatch.scratch import Generations
-from tillwatch.sources.tables import Sources
+from tillwatch.sources.tables import Data, Sources
 
 
 def _tighten(links: DataFrame, bounds: DataFrame, side: str) -> DataFrame:
@@ -50,6 +50,6 @@ def core_numbers(links: DataFrame) -> DataFrame:
 
 
 @job
-def dense_fraud_core(spark: SparkSession, data_dir: str) -> DataFrame:
+def dense_fraud_core(spark: SparkSession, data: Data) -> DataFrame:
     """Find the customers and merchants that share frauds again and again, by their core number."""
-    return core_numbers(fraud_links(Sources.parquet(spark, data_dir)))
+    return core_numbers(fraud_links(Sources.open(spark, data)))

@@ -19,7 +19,7 @@ OTHER_SIDE = {CUSTOMER: MERCHANT, MERCHANT: CUSTOMER}
 
 def links_of(sales: DataFrame) -> DataFrame:
     """The distinct pairs of customer and merchant, stored for repeated reading."""
-    return materialize(sales.select(CUSTOMER, MERCHANT).dropna().distinct(), "links")
+    return materialize(sales.select(CUSTOMER, MERCHANT).dropna().distinct())
 
 
 def fraud_links(sources: Sources) -> DataFrame:

@@ -9,7 +9,7 @@ from tillwatch.operators.fragments import merge_by_key
 from tillwatch.operators.joins import lookup
 from tillwatch.plans.transactions import confirmed_frauds
 from tillwatch.scratch import Generations, materialize
-from tillwatch.sources.tables import Sources
+from tillwatch.sources.tables import Data, Sources
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
 
 def _link_sharers(traits: DataFrame) -> DataFrame:
     """Edges among the customers who agree in all other columns: one each, to the smallest id."""
-    traits = materialize(traits.dropna().distinct(), "traits")
+    traits = materialize(traits.dropna().distinct())
     trait = [name for name in traits.columns if name != "customer_id"]
     smallest = traits.groupBy(*trait).agg(F.min("customer_id").alias("low"))
     return (
@@ -72,9 +72,9 @@ def normalized_address() -> Column:
 
 
 @job
-def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_rings(spark: SparkSession, data: Data) -> DataFrame:
     """Group customers who share an address, or a fraud at one merchant on one day, into rings."""
-    sources = Sources.parquet(spark, data_dir)
+    sources = Sources.open(spark, data)
     incidents = confirmed_frauds(sources, sources.records, sources.metadata).select(
         "customer_id", "merchant_id", calendar_date("transaction_ts").alias("sale_date")
     )

@@ -1,7 +1,7 @@
 """The catalogue of runnable jobs.
 
-A job is a function ``(spark, data_dir, ...) -> DataFrame`` that reads the Parquet source tables
-in ``data_dir``. Marking it with ``@job`` makes it available on the command line under its name.
+A job is a function ``(spark, data, ...) -> DataFrame``, where ``data`` is a folder of Parquet
+source tables, or any ``Sources``. Marking it with ``@job`` puts it on the command line.
 """
 
 import importlib

@@ -5,74 +5,84 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.nulls import filled
 from tillwatch.jobs import job
 from tillwatch.models.features import TRAINING_ENDS, charged_amount, is_before
 from tillwatch.operators.joins import lookup
 from tillwatch.plans.transactions import transactions
 from tillwatch.scratch import materialize
-from tillwatch.sources.tables import Sources
+from tillwatch.sources.tables import Data, Sources
 
+# Amounts are told apart by their nearest power of two, from 1 to 4,096.
+_AMOUNT_BANDS = range(13)
+_NO_AMOUNT = -1
 # Keeps a category that was seen with one amount only from looking certain of that amount.
-_MIN_SPREAD = 0.5
+_MIN_SPREAD = 0.75
+
+
+def _amount_band() -> Column:
+    nearest = F.rint("log2_amount").cast("int")
+    clamped = F.least(F.greatest(nearest, F.lit(_AMOUNT_BANDS[0])), F.lit(_AMOUNT_BANDS[-1]))
+    return F.when(nearest.isNull(), _NO_AMOUNT).otherwise(clamped)
+
+
+def _likeliest(options: DataFrame, *by: str) -> DataFrame:
+    """Per group and amount band, the category with the best product of sales and amount density."""
+    deviation = (F.col("band") - F.col("centre")) / F.col("spread")
+    log_density = -F.ln("spread") - deviation * deviation / 2
+    likelihood = F.ln("sales") + F.when(F.col("band") == _NO_AMOUNT, 0).otherwise(log_density)
+    return (
+        options.withColumn("band", F.explode(F.lit([_NO_AMOUNT, *_AMOUNT_BANDS])))
+        .groupBy(*by, "band")
+        .agg(F.max(F.struct(likelihood, "category"))["category"].alias("guess"))
+    )
 
 
 class CategoryModel:
-    """Naive Bayes: a merchant's mix of categories, times each one's log-normal amounts.
+    """Naive Bayes: a merchant's mix of categories, times each category's log-normal amounts.
 
-    Merchants are too many for a feature vector, so the model is a table that sales are joined to.
-    It learns from rows with ``merchant_id``, ``log_amount`` and ``category``.
+    Merchants are too many for a feature vector, so the model is a table of best guesses that sales
+    are joined to. It learns from rows with ``merchant_id``, ``log2_amount`` and ``category``.
     """
 
     def __init__(self, training: DataFrame):
         categories = materialize(
             training.groupBy("category").agg(
                 F.count("*").alias("sales"),
-                F.coalesce(F.avg("log_amount"), F.lit(0.0)).alias("centre"),
-                F.greatest(F.stddev_pop("log_amount"), F.lit(_MIN_SPREAD)).alias("spread"),
-            ),
-            "categories",
+                F.coalesce(F.avg("log2_amount"), F.lit(0.0)).alias("centre"),
+                F.greatest(F.stddev_pop("log2_amount"), F.lit(_MIN_SPREAD)).alias("spread"),
+            )
         )
-        mix = F.collect_list(F.struct(*categories.columns)).alias("mix")
         sold = training.groupBy("merchant_id", "category").agg(F.count("*").alias("sales"))
-        self._merchant_mixes = (
-            lookup(sold, categories.drop("sales"), "category").groupBy("merchant_id").agg(mix)
-        )
-        self._overall_mix = categories.agg(mix).scalar()
+        mixes = lookup(sold, categories.drop("sales"), "category")
+        self._per_merchant = _likeliest(mixes, "merchant_id")
+        self._overall = _likeliest(categories).withColumnRenamed("guess", "overall_guess")
 
     def predict(self, sales: DataFrame) -> DataFrame:
         """Add ``predicted_category``. A merchant without history gets the mix of all merchants."""
-
-        def likelihood(option: Column) -> Column:
-            deviation = (F.col("log_amount") - option["centre"]) / option["spread"]
-            of_amount = -F.ln(option["spread"]) - deviation * deviation / 2
-            overall = F.ln(option["sales"]) + F.coalesce(of_amount, F.lit(0.0))
-            return F.struct(overall.alias("likelihood"), option["category"].alias("category"))
-
-        return (
-            lookup(sales, self._merchant_mixes, "merchant_id", "left")
-            .withColumn("mix", F.coalesce("mix", self._overall_mix))
-            .withColumn("predicted_category", F.array_max(F.transform("mix", likelihood))["category"])
-            .drop("mix")
+        banded = sales.withColumn("band", _amount_band())
+        guessed = lookup(banded, self._per_merchant, ["merchant_id", "band"], "left")
+        return lookup(guessed, self._overall, "band", "left").select(
+            *sales.columns, F.coalesce("guess", "overall_guess").alias("predicted_category")
         )
 
 
 @job
 def predict_missing_categories(
-    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_ENDS
+    spark: SparkSession, data: Data, cutoff: date = TRAINING_ENDS
 ) -> DataFrame:
     """Predict a category for unlabelled sales and, as a check, for labelled ones not trained on."""
-    sources = Sources.parquet(spark, data_dir)
+    sources = Sources.open(spark, data)
     labels = sources.categories.where(F.col("category") != "")
-    has_label = F.col("category").isNotNull()
+    has_label = filled("category")
     sales = materialize(
         transactions(sources.metadata, sources.amounts, labels).select(
             "transaction_id",
             "merchant_id",
             "category",
-            F.ln(charged_amount()).alias("log_amount"),
+            F.log2(charged_amount()).alias("log2_amount"),
             (has_label & is_before(cutoff)).eqNullSafe(True).alias("is_training"),
-        ),
-        "sales",
+        )
     )
     model = CategoryModel(sales.where("is_training"))
     others = sales.where(~F.col("is_training")).withColumn("is_holdout", has_label).drop("category")

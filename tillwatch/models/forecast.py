@@ -13,7 +13,7 @@ from tillwatch.jobs import job
 from tillwatch.models.features import TRAINING_ENDS, is_before
 from tillwatch.plans.transactions import fraud_flags, transactions
 from tillwatch.scratch import materialize
-from tillwatch.sources.tables import Sources
+from tillwatch.sources.tables import Data, Sources
 
 # With less history than two of each weekday, patterns would be noise and the mean is used.
 _MIN_DAYS = 14
@@ -31,7 +31,7 @@ def _calendar_features() -> list[Column]:
 
 
 def _poisson_fit(days: DataFrame, count: str, features: list[Column]) -> Column:
-    """Regress a daily count on ``features``; returns the expected count as an expression of them."""
+    """Regress a daily count on ``features``, and return the expected count as an expression."""
     history = days.agg(F.count("*").alias("days"), F.avg(count).alias("mean")).first()
     if history.days < _MIN_DAYS or not history.mean:
         return F.lit(history.mean or 0.0)
@@ -45,18 +45,17 @@ def _poisson_fit(days: DataFrame, count: str, features: list[Column]) -> Column:
 
 @job
 def forecast_daily_fraud(
-    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_ENDS, days_ahead: int = 31
+    spark: SparkSession, data: Data, cutoff: date = TRAINING_ENDS, days_ahead: int = 31
 ) -> DataFrame:
     """Forecast daily sales from weekdays, paydays and Christmas, and daily frauds from those sales.
 
     Fraud comes in waves that the calendar doesn't explain, so it gets a single slope to fit.
     """
-    sources = Sources.parquet(spark, data_dir)
+    sources = Sources.open(spark, data)
     days = materialize(
         transactions(sources.metadata.where(is_before(cutoff)), fraud_flags(sources))
         .groupBy(calendar_date("transaction_ts").alias("sale_date"))
-        .agg(F.count("*").alias("transactions"), F.count_if(is_fraud()).alias("frauds")),
-        "days",
+        .agg(F.count("*").alias("transactions"), F.count_if(is_fraud()).alias("frauds"))
     )
     sales = _poisson_fit(days, "transactions", _calendar_features())
     frauds = _poisson_fit(days, "frauds", [F.ln(sales)])

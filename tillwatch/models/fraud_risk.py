@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.fraud import TINY_AMOUNT, is_fraud, is_labelled, is_valid_score
+from tillwatch.functions.nulls import filled
 from tillwatch.functions.numbers import to_score
 from tillwatch.functions.times import is_night, is_weekend, minutes_between
 from tillwatch.jobs import job
@@ -19,7 +20,7 @@ from tillwatch.operators.ordered import OrderedGroups, previous
 from tillwatch.plans.dimensions import with_suspicion
 from tillwatch.plans.transactions import PURCHASE_ORDER, dated_sales, labelled_scores, purchases
 from tillwatch.scratch import materialize, scratch_path
-from tillwatch.sources.tables import Sources
+from tillwatch.sources.tables import Data, Sources
 
 _CATEGORY_BUCKETS = 256
 _NOT_FEATURES = ("transaction_id", "transaction_ts", "fraud_indicator", "category")
@@ -33,7 +34,7 @@ def classifier_inputs(sources: Sources) -> DataFrame:
     chained = OrderedGroups(sales, ["customer_id"], PURCHASE_ORDER).scan(
         previous_ts=previous("transaction_ts"), previous_amount=previous(charged_amount())
     )
-    gap = F.when(F.col("customer_id").isNotNull(), minutes_between("previous_ts", "transaction_ts"))
+    gap = F.when(filled("customer_id"), minutes_between("previous_ts", "transaction_ts"))
     score = F.when(is_valid_score(), F.col("anomaly_score"))
     amount = charged_amount()
     features = {
@@ -79,10 +80,10 @@ def score_sales(inputs: DataFrame, model_path: str) -> DataFrame:
 
 @job
 def fraud_classifier(
-    spark: SparkSession, data_dir: str, target: str | None = None, cutoff: date = TRAINING_ENDS
+    spark: SparkSession, data: Data, target: str | None = None, cutoff: date = TRAINING_ENDS
 ) -> DataFrame:
     """Learn fraud from the sales before the cutoff, save the model, and score the later ones."""
-    inputs = materialize(classifier_inputs(Sources.parquet(spark, data_dir)), "features")
+    inputs = materialize(classifier_inputs(Sources.open(spark, data)))
     training = inputs.where(is_before(cutoff) & is_labelled())
     recent = inputs.where(~is_before(cutoff)).drop("fraud_indicator")
     if training.isEmpty():
@@ -95,16 +96,15 @@ def fraud_classifier(
 
 
 @job
-def calibrate_anomaly_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibrate_anomaly_score(spark: SparkSession, data: Data) -> DataFrame:
     """Turn the anomaly score into a fraud probability that never falls as the score rises.
 
     The fit sees one weighted point per stored score, of which there are at most 10,001.
     """
     levels = materialize(
-        labelled_scores(Sources.parquet(spark, data_dir))
+        labelled_scores(Sources.open(spark, data))
         .groupBy(to_score("anomaly_score").alias("anomaly_score"))
-        .agg(F.count("*").alias("transactions"), F.count_if(is_fraud()).alias("frauds")),
-        "score-levels",
+        .agg(F.count("*").alias("transactions"), F.count_if(is_fraud()).alias("frauds"))
     )
     points = levels.withColumns(
         {"x": F.col("anomaly_score").cast("double"), "y": F.col("frauds") / F.col("transactions")}
@@ -116,9 +116,9 @@ def calibrate_anomaly_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def fraud_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate by how much score, amount, night, weekend and suspicion multiply the odds of fraud."""
-    sources = Sources.parquet(spark, data_dir)
+def fraud_risk_factors(spark: SparkSession, data: Data) -> DataFrame:
+    """Estimate how score, amount, night, weekend and suspicion multiply the odds of fraud."""
+    sources = Sources.open(spark, data)
     terms = {
         "anomaly_score": F.col("anomaly_score"),
         "log_amount": F.log1p(charged_amount()),
@@ -130,7 +130,7 @@ def fraud_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
         is_labelled() & is_valid_score() & charged_amount().isNotNull()
     )
     sales = materialize(
-        with_suspicion(usable, sources).withColumns(terms).select("fraud_indicator", *terms), "terms"
+        with_suspicion(usable, sources).withColumns(terms).select("fraud_indicator", *terms)
     )
     outcomes = sales.agg(F.count_distinct("fraud_indicator")).first()[0]
     coefficients = [None] * (len(terms) + 1)

@@ -13,16 +13,16 @@ from tillwatch.models.features import charged_amount
 from tillwatch.parallel import map_concurrently
 from tillwatch.plans.transactions import fraud_flags, purchases
 from tillwatch.scratch import materialize
-from tillwatch.sources.tables import Sources
+from tillwatch.sources.tables import Data, Sources
 
 # K-means finds only a local optimum, so the best of several starts is kept.
 _STARTS = 3
 
 
 @job
-def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
+def customer_segments(spark: SparkSession, data: Data, segments: int = 5) -> DataFrame:
     """Cluster customers by how often, how dearly and how late they buy, beside their frauds."""
-    sources = Sources.parquet(spark, data_dir)
+    sources = Sources.open(spark, data)
     customers = materialize(
         purchases(sources, sources.amounts, fraud_flags(sources))
         .where(charged_amount().isNotNull())
@@ -32,8 +32,7 @@ def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5) ->
             F.avg("transaction_amount").alias("mean_amount"),
             F.avg(is_night("transaction_ts").cast("int")).alias("night_share"),
             F.count_if(is_fraud()).alias("frauds"),
-        ),
-        "behaviour",
+        )
     )
     logarithms = {"log_purchases": F.ln("purchases"), "log_amount": F.ln("mean_amount")}
     traits = customers.withColumns(logarithms)

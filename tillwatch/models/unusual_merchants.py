@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.fraud import TINY_AMOUNT
+from tillwatch.functions.nulls import filled
 from tillwatch.functions.times import is_night
 from tillwatch.jobs import job
 from tillwatch.models.features import charged_amount
@@ -14,7 +15,7 @@ from tillwatch.operators.joins import lookup
 from tillwatch.plans.dimensions import distinct_merchants
 from tillwatch.plans.transactions import dated_sales
 from tillwatch.scratch import materialize
-from tillwatch.sources.tables import Sources
+from tillwatch.sources.tables import Data, Sources
 
 _MIN_PEERS = 8
 _IQR_PER_SIGMA = 1.349
@@ -48,7 +49,7 @@ def merchant_habits(sales: DataFrame) -> DataFrame:
     def mean(name: str, power: int) -> Column:
         return F.sum(f"{name}_{power}") / F.sum(f"{name}_0")
 
-    labelled = F.when(F.col("category").isNotNull(), F.struct("sales", "category"))
+    labelled = F.when(filled("category"), F.struct("sales", "category"))
     return per_category.groupBy("merchant_id").agg(
         F.max(labelled)["category"].alias("main_category"),
         F.sum("sales").alias("transactions"),
@@ -79,19 +80,15 @@ def _deviation(habit: str) -> Column:
 
 
 @job
-def detect_unusual_merchants(
-    spark: SparkSession, data_dir: str, threshold: float = 4.0
-) -> DataFrame:
+def detect_unusual_merchants(spark: SparkSession, data: Data, threshold: float = 4.0) -> DataFrame:
     """Score how unlike its peers each merchant is in hours, amounts and refunds.
 
     Peers mostly sell the same category; where there are too few, all merchants are. The score is
     the length of the vector of robust z-scores, and ``main_reason`` names its largest part.
     """
-    sources = Sources.parquet(spark, data_dir)
+    sources = Sources.open(spark, data)
     sales = dated_sales(sources, sources.amounts, sources.categories)
-    merchants = materialize(
-        distinct_merchants(sources).join(merchant_habits(sales), "merchant_id"), "habits"
-    )
+    merchants = materialize(distinct_merchants(sources).join(merchant_habits(sales), "merchant_id"))
     peer_norms = (
         merchants.groupBy("main_category")
         .agg(_norms(), F.count("*").alias("peers"))

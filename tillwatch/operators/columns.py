@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import nan_to_null
+from tillwatch.functions.nulls import nan_to_null
 
 
 def single_row(spark: SparkSession, **values: int | str | None) -> DataFrame:

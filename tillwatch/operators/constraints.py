@@ -10,7 +10,7 @@ from tillwatch.operators.fragments import merge_by_key
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    """Each ``key_value`` that occurs more than once: its ``row_count`` and distinct ``variants``."""
+    """Each repeated ``key_value``, with its ``row_count`` and number of ``variants``."""
     return (
         rows.groupBy(*rows.columns)
         .agg(F.count("*").alias("_copies"))

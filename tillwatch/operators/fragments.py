@@ -45,20 +45,21 @@ def assemble(base: DataFrame, *others: DataFrame, key: str = "transaction_id") -
     )
 
 
-def expand_repeats(rows: DataFrame, numbered: bool = False) -> DataFrame:
+def most_repeats(rows: DataFrame) -> int:
+    return rows.agg(F.max("repeats")).first()[0] or 1
+
+
+def expand_repeats(rows: DataFrame, numbered: bool = False, most: int | None = None) -> DataFrame:
     """Emit every row ``repeats`` times; with ``numbered``, ``repeat_no`` counts them from 0.
 
-    Repeats are dealt to tasks in blocks, so a key with millions of them is expanded everywhere.
+    Repeats are dealt to tasks in blocks, so that a key with millions of them is expanded
+    everywhere. That shuffle is left out if the ``most_repeats`` are known to fit one block.
     """
-    last = F.col("repeats") - 1
-    block = F.col("_block_start")
-    in_block = F.sequence(block, F.least(block + (_REPEATS_PER_BLOCK - 1), last))
-    expanded = (
-        rows.withColumn(
-            "_block_start", F.explode(F.sequence(F.lit(0), last, F.lit(_REPEATS_PER_BLOCK)))
-        )
-        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, block)
-        .withColumn("repeat_no", F.explode(in_block))
-        .drop("_block_start", "repeats")
-    )
+    start, last = F.col("_block_start"), F.col("repeats") - 1
+    starts = F.sequence(F.lit(0), last, F.lit(_REPEATS_PER_BLOCK))
+    blocks = rows.withColumn("_block_start", F.explode(starts))
+    if most is None or most > _REPEATS_PER_BLOCK:
+        blocks = blocks.repartition(shuffle_partitions(rows.sparkSession), *blocks.columns)
+    in_block = F.sequence(start, F.least(start + (_REPEATS_PER_BLOCK - 1), last))
+    expanded = blocks.withColumn("repeat_no", F.explode(in_block)).drop("_block_start", "repeats")
     return expanded if numbered else expanded.drop("repeat_no")

@@ -44,7 +44,15 @@ def value_range(rows: DataFrame, column: str) -> tuple[Column, Column]:
     return low, high
 
 
-def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys ``stored`` lacks. Only the first key's range in ``rows`` is scanned."""
-    nearby = stored.where(F.col(keys[0]).between(*value_range(rows, keys[0])))
-    return rows.join(nearby.select(*keys), list(keys), "anti")
+def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose keys occur in a batch.
+
+    Only the first key's range is scanned and, if the batch measures as small, nothing is shuffled.
+    """
+    nearby = stored.where(F.col(keys[0]).between(*value_range(batch, keys[0])))
+    return lookup(nearby, batch.select(*keys).distinct(), keys, "semi")
+
+
+def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a batch whose keys a large table lacks."""
+    return batch.join(matching(stored, batch, keys).select(*keys).distinct(), list(keys), "anti")

@@ -108,15 +108,16 @@ def _neighbour(
 
 
 def _constant_structs(rows: list[list[str | None]], struct: StructType) -> Column:
-    """An array literal of structs, from their fields as text.
+    """An array of structs, from their fields as text, that the optimizer folds into one literal.
 
-    Each field goes to the JVM as one piece of SQL, in hexadecimal so that nothing needs escaping.
+    It goes to the JVM as a single piece of SQL, in hexadecimal so that nothing needs escaping.
     """
-    fields = []
-    for texts in zip(*rows):
-        items = ",".join("NULL" if text is None else f"X'{text.encode().hex()}'" for text in texts)
-        fields.append(F.expr(f"array({items})").cast("array<string>"))
-    return F.arrays_zip(*fields).cast(ArrayType(struct))
+
+    def field(text: str | None) -> str:
+        return "NULL" if text is None else f"CAST(X'{text.encode().hex()}' AS STRING)"
+
+    items = ",".join(f"STRUCT({','.join(map(field, row))})" for row in rows)
+    return F.expr(f"ARRAY({items})").cast(ArrayType(struct))
 
 
 class OrderedGroups:
@@ -130,7 +131,7 @@ class OrderedGroups:
     def __init__(
         self, rows: DataFrame, by: Sequence[str], order: Sequence[str], stored: bool = False
     ):
-        self._rows = rows if stored else materialize(rows, "ordered")
+        self._rows = rows if stored else materialize(rows)
         self._by = list(by)
         self._order = list(order)
         self._group = F.xxhash64(F.lit(0), *by)
@@ -176,7 +177,7 @@ class OrderedGroups:
         return [row for row in spaced if sampled[row.group] > _SAMPLES_PER_SLICE]
 
     def _slice(self, cuts: list[Row], is_cut: Column) -> DataFrame:
-        """Add ``_slice``: in a group that is cut, the number of cuts up to the row, by bisection."""
+        """Add ``_slice``: in a cut group, the number of cuts up to the row, found by bisection."""
         position_type = self._rows.select(self._position).schema[0].dataType.toNullable()
         rows = self._rows.withColumns(
             {"_position": F.when(is_cut, self._position.cast(position_type)), "_slice": F.lit(0)}
@@ -189,10 +190,10 @@ class OrderedGroups:
         return rows
 
     def _carry(self, cut_groups: DataFrame, scans: dict[str, Scan]) -> DataFrame:
-        summaries = cut_groups.groupBy(*self._by, "_slice").agg(
+        summaries = cut_groups.groupBy("_position._group", *self._by, "_slice").agg(
             *(s.summary(F.col("_position")).alias(name) for name, s in scans.items())
         )
-        slices = Window.partitionBy(*self._by).orderBy("_slice")
+        slices = Window.partitionBy("_group", *self._by).orderBy("_slice")
         across = (s.across(F.col(name), slices).alias(name) for name, s in scans.items())
         return summaries.select(
             F.struct(*self._by, "_slice").alias("_carried_to"), F.struct(*across).alias("_across")

@@ -22,7 +22,7 @@ def rank_descending(rows: DataFrame, measure: str) -> DataFrame:
     Adds ``rank``, which ties share, and ``cumulative``, the sum of the measure over all rows of
     that rank or better.
     """
-    rows = materialize(rows, "ranked")
+    rows = materialize(rows)
     levels = rows.groupBy(measure).agg(
         (-F.col(measure)).alias("_descending"),
         F.count("*").alias("_ties"),

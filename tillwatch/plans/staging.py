@@ -17,7 +17,7 @@ from tillwatch.plans.dimensions import current_customers, join_customer_profile
 from tillwatch.plans.transactions import transaction_core
 from tillwatch.scratch import materialize, scratch_path, store
 from tillwatch.sources.layouts import WAREHOUSE_NAMES
-from tillwatch.sources.tables import Sources
+from tillwatch.sources.tables import Data, Sources
 
 
 def staged_transactions(sources: Sources) -> DataFrame:
@@ -97,33 +97,33 @@ class StagedStar:
 
 @job
 def stage_star(
-    spark: SparkSession, data_dir: str, target: str | None = None, copies: int = COPIES
+    spark: SparkSession, data: Data, target: str | None = None, copies: int = COPIES
 ) -> DataFrame:
     """Stage the fact and its three dimensions under ``target``, and return the staged fact."""
     target = target or scratch_path(spark, "staging")
-    staged = StagedStar.of(Sources.parquet(spark, data_dir), copies)
-    tables = staged.with_transactions(materialize(staged.transactions, "transactions")).tables()
+    staged = StagedStar.of(Sources.open(spark, data), copies)
+    tables = staged.with_transactions(materialize(staged.transactions)).tables()
     stored = map_concurrently(spark, lambda name: store(tables[name], f"{target}/{name}"), tables)
     return dict(zip(tables, stored))["fact_transacciones"]
 
 
 @job
-def build_customer_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_customer_dim(spark: SparkSession, data: Data) -> DataFrame:
     """Stage the customer dimension: every combination of profile, snapshot and audit flag."""
-    customers = join_customer_profile(Sources.parquet(spark, data_dir))
+    customers = join_customer_profile(Sources.open(spark, data))
     return customers.withColumn("customer_id", F.col("customer_id").cast("string"))
 
 
 @job
-def build_time_dim(spark: SparkSession, data_dir: str, copies: int = COPIES) -> DataFrame:
+def build_time_dim(spark: SparkSession, data: Data, copies: int = COPIES) -> DataFrame:
     """Stage the time dimension: each distinct time of the multiplied sales, with its calendar."""
-    sources = Sources.parquet(spark, data_dir)
+    sources = Sources.open(spark, data)
     sales = rename_aliases(assemble(sources.records, sources.metadata), WAREHOUSE_NAMES)
     return time_dimension(sales, Augmentation(copies))
 
 
 @job
-def etl_row_counts(spark: SparkSession, data_dir: str, copies: int = COPIES) -> DataFrame:
+def etl_row_counts(spark: SparkSession, data: Data, copies: int = COPIES) -> DataFrame:
     """Summarize a run: the row counts of the four staged tables."""
-    sources = Sources.parquet(spark, data_dir)
+    sources = Sources.open(spark, data)
     return StagedStar(sources, staged_transactions(sources), Augmentation(copies)).row_counts()

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.fraud import is_fraud
+from tillwatch.functions.nulls import filled
 from tillwatch.functions.numbers import MONEY, MONEY_TOTAL, fits, to_money, to_score, total
 from tillwatch.functions.times import date_parts
 from tillwatch.jobs import job
@@ -15,14 +16,17 @@ from tillwatch.operators.joins import lookup
 from tillwatch.plans.dimensions import distinct_merchants
 from tillwatch.plans.staging import staged_transactions
 from tillwatch.sources.layouts import WAREHOUSE_NAMES
-from tillwatch.sources.tables import Sources
+from tillwatch.sources.tables import Data, Sources
 
 
 class Star(Protocol):
     """What a report needs. ``SourceStar`` and ``Warehouse`` give the same answers."""
 
     def flat_facts(self) -> DataFrame:
-        """The facts with all attributes of their dimensions; a row stands for ``repeats`` facts."""
+        """The facts with all attributes of their dimensions.
+
+        A row stands for ``repeats`` equal facts, and has a ``transaccion_key`` of its own.
+        """
 
     def merchant_totals(self, *by: str) -> DataFrame:
         """``fact_measures`` per merchant and fact columns ``by``, with name and location."""
@@ -48,26 +52,29 @@ def fact_measures(repeats: Column) -> list[Column]:
 
 
 class SourceStar:
-    """The facts that a load would store, read straight from the sources and without keys."""
+    """The facts that a load would store, read straight from the sources."""
 
     def __init__(self, sources: Sources):
         customers = sources.customers.dropDuplicates(["customer_id"])
         loadable = (
             staged_transactions(sources)
-            .where(F.col("fecha_completa").isNotNull() & fits("monto", MONEY))
+            .where(filled("fecha_completa") & fits("monto", MONEY))
             .withColumns({"monto": to_money("monto"), "anomaly_score": to_score("anomaly_score")})
         )
         self._sales = lookup(loadable, rename_aliases(customers, WAREHOUSE_NAMES), "customer_id")
         self._merchants = rename_aliases(distinct_merchants(sources), WAREHOUSE_NAMES)
 
     @classmethod
-    def parquet(cls, spark: SparkSession, folder: str) -> "SourceStar":
-        return cls(Sources.parquet(spark, folder))
+    def open(cls, spark: SparkSession, data: Data) -> "SourceStar":
+        return cls(Sources.open(spark, data))
 
     def flat_facts(self) -> DataFrame:
         ids = ("transaction_id", "customer_id", "merchant_id")
-        return lookup(self._sales, self._merchants, "merchant_id").withColumns(
-            {**{name: F.col(name).cast("string") for name in ids}, **date_parts("fecha_completa")}
+        return (
+            lookup(self._sales, self._merchants, "merchant_id")
+            .withColumn("transaccion_key", F.col("transaction_id"))
+            .withColumns({name: F.col(name).cast("string") for name in ids})
+            .withColumns(date_parts("fecha_completa"))
         )
 
     def merchant_totals(self, *by: str) -> DataFrame:
@@ -99,6 +106,6 @@ def audit_table(star: Star) -> DataFrame:
 
 
 @job
-def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_join(spark: SparkSession, data: Data) -> DataFrame:
     """Flatten the star for auditors: every fact with its customer, merchant and calendar."""
-    return audit_table(SourceStar.parquet(spark, data_dir))
+    return audit_table(SourceStar.open(spark, data))

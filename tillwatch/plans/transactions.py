@@ -1,9 +1,9 @@
 """Transactions, rebuilt from the fragments in which the operational systems export them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwatch.functions.fraud import is_fraud, is_labelled, is_valid_score
+from tillwatch.functions.nulls import filled
 from tillwatch.functions.numbers import to_money
 from tillwatch.functions.tokens import card_token
 from tillwatch.jobs import job
@@ -11,7 +11,7 @@ from tillwatch.operators.augment import COPIES, Augmentation
 from tillwatch.operators.columns import without_nans
 from tillwatch.operators.fragments import assemble, expand_repeats
 from tillwatch.sources.layouts import FRAGMENTS
-from tillwatch.sources.tables import Sources
+from tillwatch.sources.tables import Data, Sources
 
 # The order of one customer's purchases; the id settles equal times.
 PURCHASE_ORDER = ("transaction_ts", "transaction_id")
@@ -27,12 +27,12 @@ def transactions(base: DataFrame, *others: DataFrame) -> DataFrame:
 
 def dated_sales(sources: Sources, *others: DataFrame) -> DataFrame:
     """The transactions that have a time."""
-    return transactions(sources.metadata.dropna(subset="transaction_ts"), *others)
+    return transactions(sources.metadata.where(filled("transaction_ts")), *others)
 
 
 def purchases(sources: Sources, *others: DataFrame) -> DataFrame:
     """The transactions that have a time and a customer."""
-    return dated_sales(sources, sources.records, *others).where(F.col("customer_id").isNotNull())
+    return dated_sales(sources, sources.records, *others).where(filled("customer_id"))
 
 
 def labelled_scores(sources: Sources, *others: DataFrame) -> DataFrame:
@@ -57,17 +57,17 @@ def transaction_core(sources: Sources) -> DataFrame:
 
 
 @job
-def join_transaction_core(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_transaction_core(spark: SparkSession, data: Data) -> DataFrame:
     """Left-join the six fragments of each sale, with source values and every repeat kept."""
-    return expand_repeats(transaction_core(Sources.parquet(spark, data_dir)))
+    return expand_repeats(transaction_core(Sources.open(spark, data)))
 
 
 @job
 def augment_transactions(
-    spark: SparkSession, data_dir: str, copies: int = COPIES, stride: int | None = None
+    spark: SparkSession, data: Data, copies: int = COPIES, stride: int | None = None
 ) -> DataFrame:
     """Multiply the sales with shifted ids, days and amounts; customers and merchants stay valid."""
-    sources = Sources.parquet(spark, data_dir)
+    sources = Sources.open(spark, data)
     augmentation = Augmentation.fitting(sources.records, copies, stride)
     joined = assemble(sources.records.drop("amount"), sources.metadata, sources.amounts)
     return augmentation.apply(
@@ -83,9 +83,9 @@ def augment_transactions(
 
 
 @job
-def tokenize_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def tokenize_cards(spark: SparkSession, data: Data) -> DataFrame:
     """Give every sale the token that stands in for its card."""
-    sources = Sources.parquet(spark, data_dir)
+    sources = Sources.open(spark, data)
     joined = expand_repeats(assemble(sources.records.drop("amount"), sources.scores))
     token = card_token().alias("tarjeta_simulada_hash")
     return joined.select("transaction_id", "customer_id", token)

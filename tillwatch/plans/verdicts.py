@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.nulls import filled
+
 
 def latest_verdicts(reviews: DataFrame) -> DataFrame:
-    """Per transaction, the ``verdict`` of its latest decided review; the greater id breaks a tie."""
+    """Per transaction, the ``verdict`` of its last decided review, by time and then id."""
     review = F.struct("reviewed_at", "review_id", F.col("fraud_indicator").alias("verdict"))
     return (
-        reviews.dropna(subset=["fraud_indicator", "reviewed_at"])
+        reviews.where(filled("fraud_indicator", "reviewed_at"))
         .groupBy("transaction_id")
         .agg(F.max(review).alias("latest"))
         .select("transaction_id", "latest.*")

@@ -9,7 +9,7 @@ from tillwatch.operators.columns import union_batches, union_labelled, without_n
 from tillwatch.operators.constraints import dangling_keys, out_of_bounds, repeated_keys
 from tillwatch.operators.fragments import assemble
 from tillwatch.sources import layouts
-from tillwatch.sources.tables import Sources
+from tillwatch.sources.tables import Data, Sources
 from tillwatch.warehouse import schema
 
 # Each referenced table with the tables that refer to its key.
@@ -45,9 +45,9 @@ COLUMN_LIMITS = {
 
 
 @job
-def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_unique(spark: SparkSession, data: Data) -> DataFrame:
     """Find repeated keys in the ten sources, telling plain repeats from conflicting rows."""
-    sources = Sources.parquet(spark, data_dir)
+    sources = Sources.open(spark, data)
     repeated = {
         layout.name: repeated_keys(sources[layout], layout.key)
         for layout in layouts.WAREHOUSE_SOURCES
@@ -56,9 +56,9 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_not_null(spark: SparkSession, data: Data) -> DataFrame:
     """Count the staged rows that miss each fact column, by absent fragment and by empty field."""
-    sources = Sources.parquet(spark, data_dir)
+    sources = Sources.open(spark, data)
     marked = (sources[layout].withColumn(layout.name, F.lit(True)) for layout in layouts.FRAGMENTS)
     repeats = F.col("repeats")
     counts = [
@@ -76,9 +76,9 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_foreign_keys(spark: SparkSession, data: Data) -> DataFrame:
     """List the ids that refer to no customer, merchant or sale, and how many rows use each."""
-    sources = Sources.parquet(spark, data_dir)
+    sources = Sources.open(spark, data)
     return union_batches(
         *(
             dangling_keys({c.name: sources[c] for c in children}, sources[parent], parent.key)
@@ -88,9 +88,9 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def check_column_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_column_bounds(spark: SparkSession, data: Data) -> DataFrame:
     """Find text too long and numbers too large for their warehouse columns."""
-    sources = Sources.parquet(spark, data_dir)
+    sources = Sources.open(spark, data)
     violations = {
         layout.name: out_of_bounds(sources[layout], layout.key, limits)
         for layout, limits in COLUMN_LIMITS.items()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.fraud import is_fraud
+from tillwatch.functions.nulls import filled
 from tillwatch.functions.numbers import money_total, to_money
 from tillwatch.functions.times import duration, hours_between
 from tillwatch.jobs import job
@@ -14,16 +15,34 @@ from tillwatch.operators.ordered import OrderedGroups, running_max
 from tillwatch.plans.screening import match_to_sources, rejection_reason
 from tillwatch.plans.staging import staged_transactions
 from tillwatch.plans.transactions import dated_sales
-from tillwatch.sources.tables import Sources
+from tillwatch.sources.tables import Data, Sources
+
+
+def _screened(sources: Sources) -> DataFrame:
+    matched = match_to_sources(staged_transactions(sources), sources.customers, sources.merchants)
+    return matched.withColumn("reason", rejection_reason())
 
 
 @job
-def reconcile_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every staged row: loaded, loaded again as a repeat, or lost, and why."""
-    sources = Sources.parquet(spark, data_dir)
-    screened = match_to_sources(staged_transactions(sources), sources).select(
-        rejection_reason().alias("reason"), to_money("monto").alias("monto"), "es_fraude", "repeats"
+def rejected_transactions(spark: SparkSession, data: Data) -> DataFrame:
+    """List the sales that a load would leave out, and why, for repair at the source."""
+    rejected = _screened(Sources.open(spark, data)).where(filled("reason"))
+    return rejected.select(
+        "transaction_id",
+        "reason",
+        "customer_id",
+        "merchant_id",
+        "fecha_completa",
+        "monto",
+        "es_fraude",
+        F.col("repeats").alias("row_count"),
     )
+
+
+@job
+def reconcile_load(spark: SparkSession, data: Data) -> DataFrame:
+    """Account for every staged row: loaded, loaded again as a repeat, or lost, and why."""
+    screened = _screened(Sources.open(spark, data)).withColumn("monto", to_money("monto"))
     is_accepted, repeats = F.col("reason").isNull(), F.col("repeats")
     first = F.struct(
         F.coalesce("reason", F.lit("loaded")).alias("outcome"),
@@ -47,9 +66,9 @@ def reconcile_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def reconcile_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_amounts(spark: SparkSession, data: Data) -> DataFrame:
     """List the sales whose till amount and settled amount disagree or lack their counterpart."""
-    sources = Sources.parquet(spark, data_dir)
+    sources = Sources.open(spark, data)
     both = merge_by_key(
         {"records": sources.records, "settlements": sources.amounts}, "transaction_id"
     )
@@ -64,16 +83,17 @@ def reconcile_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
         both.withColumns({"till_amount": till, "settled_amount": settled})
         .withColumn("difference", F.col("settled_amount") - F.col("till_amount"))
         .where(~F.col("difference").eqNullSafe(0))
-        .select("transaction_id", issue.alias("issue"), "till_amount", "settled_amount", "difference")
+        .withColumn("issue", issue)
+        .select("transaction_id", "issue", "till_amount", "settled_amount", "difference")
     )
 
 
 @job
 def late_bookings(
-    spark: SparkSession, data_dir: str, tolerance: timedelta = timedelta(hours=24)
+    spark: SparkSession, data: Data, tolerance: timedelta = timedelta(hours=24)
 ) -> DataFrame:
     """Find sales booked long after later ones, to size the overlap that incremental loads need."""
-    sales = dated_sales(Sources.parquet(spark, data_dir))
+    sales = dated_sales(Sources.open(spark, data))
     # A sale that raises the running maximum isn't late, so its own time may as well count.
     booked = OrderedGroups(sales, by=[], order=["transaction_id"]).scan(
         latest_booked_ts=running_max("transaction_ts")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numbers import rounded_percentage
 from tillwatch.jobs import job
 from tillwatch.plans.star import SourceStar, Star
+from tillwatch.sources.tables import Data
 
 
 def category_fraud_rates(star: Star) -> DataFrame:
@@ -24,6 +25,6 @@ def category_fraud_rates(star: Star) -> DataFrame:
 
 
 @job
-def fraud_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_rate_by_category(spark: SparkSession, data: Data) -> DataFrame:
     """Report the share of each category's sales that are confirmed fraud, highest first."""
-    return category_fraud_rates(SourceStar.parquet(spark, data_dir))
+    return category_fraud_rates(SourceStar.open(spark, data))

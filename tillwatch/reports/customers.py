@@ -8,7 +8,7 @@ from tillwatch.functions.numbers import money_total, total
 from tillwatch.jobs import job
 from tillwatch.plans.dimensions import with_suspicion
 from tillwatch.plans.transactions import fraud_flags, transactions
-from tillwatch.sources.tables import Sources
+from tillwatch.sources.tables import Data, Sources
 
 AGE_BANDS = ((18, 29), (30, 44), (45, 64), (65, 120))
 
@@ -24,9 +24,9 @@ def _all_customers_with(activity: DataFrame, sources: Sources) -> DataFrame:
 
 
 @job
-def customer_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_risk_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Give every customer one record of activity, confirmed fraud, mean score and audit flag."""
-    sources = Sources.parquet(spark, data_dir)
+    sources = Sources.open(spark, data)
     valid_scores = sources.scores.where(is_valid_score())
     sales = transactions(
         sources.records, sources.metadata, sources.amounts, valid_scores, fraud_flags(sources)
@@ -58,9 +58,9 @@ def customer_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def fraud_by_customer_group(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_by_customer_group(spark: SparkSession, data: Data) -> DataFrame:
     """Report victims, fraud rate and loss by age band and audit flag."""
-    sources = Sources.parquet(spark, data_dir)
+    sources = Sources.open(spark, data)
     sales = transactions(sources.records, sources.amounts, fraud_flags(sources))
     return (
         _all_customers_with(sales.groupBy("customer_id").agg(*fraud_measures()), sources)

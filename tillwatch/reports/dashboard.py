@@ -9,6 +9,7 @@ from collections.abc import Callable, Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.nulls import filled
 from tillwatch.functions.numbers import float_percentage, money_total, total
 from tillwatch.jobs import job
 from tillwatch.operators.columns import union_labelled
@@ -17,7 +18,7 @@ from tillwatch.plans.staging import StagedStar
 from tillwatch.plans.star import SourceStar, Star
 from tillwatch.scratch import materialize, scratch_path, store
 from tillwatch.sources import layouts
-from tillwatch.sources.tables import Sources
+from tillwatch.sources.tables import Data, Sources
 from tillwatch.warehouse.load import Load
 from tillwatch.warehouse.schema import FACTS
 from tillwatch.warehouse.store import Warehouse
@@ -52,7 +53,7 @@ class Dashboard:
         self.refresh()
 
     def refresh(self) -> None:
-        self._totals = materialize(self._star.merchant_totals("categoria"), "dashboard")
+        self._totals = materialize(self._star.merchant_totals("categoria"))
 
     def categories(self) -> DataFrame:
         """The values that the filter offers, null included."""
@@ -75,7 +76,7 @@ class Dashboard:
         """The bar chart: the merchant names with the largest fraud loss."""
         return (
             filter_categories(self._totals, selection)
-            .dropna(subset=["nombre_comercio", "fraud_loss"])
+            .where(filled("nombre_comercio", "fraud_loss"))
             .groupBy("nombre_comercio")
             .agg(money_total("fraud_loss").alias("monto"))
             .orderBy(F.desc("monto"), "nombre_comercio")
@@ -86,7 +87,7 @@ class Dashboard:
         """The pie chart: each category's fraud rate, and its slice of the sum of those rates."""
         rates = (
             self._per_category(selection, "facts", "incidents")
-            .dropna(subset="categoria")
+            .where(filled("categoria"))
             .toDF("categoria", "total", "fraudes")
             .withColumn("pct_fraude", float_percentage("fraudes", "total"))
         )
@@ -111,7 +112,7 @@ class WideView:
     def refresh(self) -> None:
         columns = (*FACTS.types, "nombre_comercio", "ubicacion", "fecha_completa")
         self._version = self._warehouse.version()
-        self._rows = materialize(self._warehouse.wide_facts().select(*columns), "wide-view")
+        self._rows = materialize(self._warehouse.wide_facts().select(*columns))
 
     def select(self, selection: Selection = None) -> DataFrame:
         if self._version != self._warehouse.version():
@@ -128,9 +129,9 @@ def for_selections(
 
 
 @job
-def dashboard_base(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_base(spark: SparkSession, data: Data) -> DataFrame:
     """Open the dashboard's wide view on a warehouse, load that, and return the refreshed view."""
-    sources = Sources.parquet(spark, data_dir).without(layouts.ACTIVITY, layouts.SUSPICIOUS)
+    sources = Sources.open(spark, data).without(layouts.ACTIVITY, layouts.SUSPICIOUS)
     warehouse = Warehouse(spark)
     view = WideView(warehouse)
     Load.prepare(StagedStar.of(sources)).write(warehouse)
@@ -138,10 +139,10 @@ def dashboard_base(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def dashboard_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write all dashboard tiles for the standard selections to ``target``; return the indicators."""
+def dashboard_report(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
+    """Store every dashboard tile for the standard selections, and return the indicators."""
     target = target or scratch_path(spark, "dashboard-report")
-    dashboard = Dashboard(SourceStar.parquet(spark, data_dir))
+    dashboard = Dashboard(SourceStar.open(spark, data))
     tiles = {
         "indicators": for_selections(dashboard.indicators),
         "top_merchants": for_selections(dashboard.top_merchants),
@@ -153,12 +154,12 @@ def dashboard_report(spark: SparkSession, data_dir: str, target: str | None = No
 
 
 @job
-def dashboard_top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_top_merchants(spark: SparkSession, data: Data) -> DataFrame:
     """The dashboard's bar chart for each standard selection: the five names that lose most."""
-    return for_selections(Dashboard(SourceStar.parquet(spark, data_dir)).top_merchants)
+    return for_selections(Dashboard(SourceStar.open(spark, data)).top_merchants)
 
 
 @job
-def dashboard_category_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_category_rates(spark: SparkSession, data: Data) -> DataFrame:
     """The dashboard's pie chart for each standard selection: fraud rates and their shares."""
-    return for_selections(Dashboard(SourceStar.parquet(spark, data_dir)).category_rates)
+    return for_selections(Dashboard(SourceStar.open(spark, data)).category_rates)

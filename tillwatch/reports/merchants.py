@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwatch.functions.nulls import filled
 from tillwatch.functions.numbers import MONEY_RUNNING_TOTAL, MONEY_TOTAL, money_total
 from tillwatch.functions.times import month_start
 from tillwatch.jobs import job
@@ -11,7 +12,7 @@ from tillwatch.operators.ranking import rank_descending, top_per_group
 from tillwatch.plans.dimensions import distinct_merchants
 from tillwatch.plans.star import SourceStar, Star
 from tillwatch.plans.transactions import confirmed_frauds
-from tillwatch.sources.tables import Sources
+from tillwatch.sources.tables import Data, Sources
 
 _SHOP = ("nombre_comercio", "ubicacion")
 _LOSS = "total_perdido_fraude"
@@ -50,24 +51,24 @@ def ranked_merchant_losses(star: Star) -> DataFrame:
 
 
 @job
-def top_vulnerable_merchants(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
+def top_vulnerable_merchants(spark: SparkSession, data: Data, limit: int = 5) -> DataFrame:
     """Rank the five shops that lose most money to confirmed fraud."""
-    return most_vulnerable_merchants(SourceStar.parquet(spark, data_dir), limit)
+    return most_vulnerable_merchants(SourceStar.open(spark, data), limit)
 
 
 @job
-def merchant_loss_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def merchant_loss_ranking(spark: SparkSession, data: Data) -> DataFrame:
     """Rank all shops by fraud loss; the running total shows how few audits cover most of it."""
-    return ranked_merchant_losses(SourceStar.parquet(spark, data_dir))
+    return ranked_merchant_losses(SourceStar.open(spark, data))
 
 
 @job
-def monthly_audit_list(spark: SparkSession, data_dir: str, per_town: int = 3) -> DataFrame:
+def monthly_audit_list(spark: SparkSession, data: Data, per_town: int = 3) -> DataFrame:
     """List each month's worst merchants in every town, with their loss the month before."""
-    sources = Sources.parquet(spark, data_dir)
+    sources = Sources.open(spark, data)
     monthly = (
         confirmed_frauds(sources, sources.metadata, sources.amounts)
-        .dropna(subset=["transaction_ts", "merchant_id"])
+        .where(filled("transaction_ts", "merchant_id"))
         .groupBy("merchant_id", month_start("transaction_ts").alias("month_start"))
         .agg(money_total("monto").alias("fraud_loss"))
     )
@@ -76,7 +77,7 @@ def monthly_audit_list(spark: SparkSession, data_dir: str, per_town: int = 3) ->
     previous_loss = F.when(is_consecutive, F.lag("fraud_loss").over(by_month)).otherwise(0)
     candidates = lookup(
         monthly.withColumn("previous_loss", previous_loss).where(F.col("fraud_loss") > 0),
-        distinct_merchants(sources).dropna(subset="merchant_location"),
+        distinct_merchants(sources).where(filled("merchant_location")),
         "merchant_id",
     )
     town_month = ("merchant_location", "month_start")

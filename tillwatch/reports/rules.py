@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.fraud import TINY_AMOUNT, is_fraud, is_high_score
+from tillwatch.functions.nulls import filled
 from tillwatch.functions.numbers import is_finite
 from tillwatch.functions.times import is_night
 from tillwatch.jobs import job
 from tillwatch.plans.transactions import labelled_scores
 from tillwatch.scratch import materialize
-from tillwatch.sources.tables import Sources
+from tillwatch.sources.tables import Data, Sources
 
 LARGE_AMOUNT = 200
 
@@ -48,7 +49,7 @@ def minimal_rules(
     )
     counts = [F.sum(name).alias(name) for name in ("transactions", "frauds")]
     supported = materialize(
-        cells.cube(*attributes).agg(*counts).where(F.col("frauds") >= min_frauds), "rules"
+        cells.cube(*attributes).agg(*counts).where(F.col("frauds") >= min_frauds)
     )
 
     # A subset matches at least as many frauds, so every subset of a supported rule is supported.
@@ -82,10 +83,10 @@ def minimal_rules(
 
 @job
 def mine_prevention_rules(
-    spark: SparkSession, data_dir: str, min_frauds: int = 10, min_lift: int = 3
+    spark: SparkSession, data: Data, min_frauds: int = 10, min_lift: int = 3
 ) -> DataFrame:
     """Propose rules over category, night, score and amount, none with a needless condition."""
-    sources = Sources.parquet(spark, data_dir)
+    sources = Sources.open(spark, data)
     amount = F.col("transaction_amount")
     attributes = {
         "category": F.col("category"),
@@ -95,7 +96,7 @@ def mine_prevention_rules(
     }
     sales = (
         labelled_scores(sources, sources.metadata, sources.amounts, sources.categories)
-        .dropna(subset=["transaction_ts", "category"])
+        .where(filled("transaction_ts", "category"))
         .where(is_finite(amount) & (amount > 0))
         .withColumns(attributes)
     )

@@ -11,7 +11,7 @@ from tillwatch.operators.columns import union_batches
 from tillwatch.operators.ordered import OrderedGroups, running_sum
 from tillwatch.plans.transactions import dated_sales, labelled_scores
 from tillwatch.scratch import materialize
-from tillwatch.sources.tables import Sources
+from tillwatch.sources.tables import Data, Sources
 
 _DRIFT_BINS = 10
 
@@ -23,12 +23,12 @@ def _highest_percent_below(score: Column) -> Column:
 
 
 @job
-def score_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_threshold_curve(spark: SparkSession, data: Data) -> DataFrame:
     """Show what each threshold from 0.00 to 1.00 would flag and catch, to tune the alert rule.
 
     Sales are first counted into the 101 steps between thresholds; the rest works on those.
     """
-    sources = Sources.parquet(spark, data_dir)
+    sources = Sources.open(spark, data)
     steps = (
         labelled_scores(sources, sources.amounts)
         .groupBy(_highest_percent_below(F.col("anomaly_score")).alias("step"))
@@ -74,17 +74,17 @@ def area_under_curve(labelled: DataFrame, score: str, by: list[str]) -> DataFram
 
 
 @job
-def score_auc_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_auc_by_category(spark: SparkSession, data: Data) -> DataFrame:
     """Measure how well the score separates fraud from legitimate sales in each category."""
-    sources = Sources.parquet(spark, data_dir)
+    sources = Sources.open(spark, data)
     labelled = labelled_scores(sources, sources.categories)
     return area_under_curve(labelled, "anomaly_score", by=["category"])
 
 
 @job
-def score_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_drift_by_month(spark: SparkSession, data: Data) -> DataFrame:
     """Compare each month's score distribution with the first's (population stability index)."""
-    sources = Sources.parquet(spark, data_dir)
+    sources = Sources.open(spark, data)
     score_bin = F.least(F.floor(F.col("anomaly_score") * _DRIFT_BINS), F.lit(_DRIFT_BINS - 1))
     scored = F.count("*")
     # One pseudo-count per bin keeps the logarithm finite.
@@ -98,8 +98,7 @@ def score_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
             F.avg("anomaly_score").alias("mean_score"),
             (F.count_if(is_high_score()) / scored).alias("high_share"),
             F.array(*shares).alias("shares"),
-        ),
-        "score-months",
+        )
     )
     first_shares = months.agg(F.min_by("shares", "month_start")).scalar()
     terms = F.zip_with("shares", "first_shares", lambda p, q: (p - q) * F.ln(p / q))

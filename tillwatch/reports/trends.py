@@ -12,7 +12,7 @@ from tillwatch.operators.joins import lookup
 from tillwatch.plans.dimensions import distinct_merchants
 from tillwatch.plans.transactions import dated_sales, fraud_flags
 from tillwatch.scratch import materialize, scratch_path, store
-from tillwatch.sources.tables import Sources
+from tillwatch.sources.tables import Data, Sources
 
 
 def _on_grid(measures: DataFrame, grid: DataFrame) -> DataFrame:
@@ -29,9 +29,9 @@ def _on_grid(measures: DataFrame, grid: DataFrame) -> DataFrame:
 
 
 @job
-def fraud_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_by_weekday_hour(spark: SparkSession, data: Data) -> DataFrame:
     """Report sales, frauds, loss and fraud rate for each of the week's 168 hours."""
-    sources = Sources.parquet(spark, data_dir)
+    sources = Sources.open(spark, data)
     measures = (
         dated_sales(sources, sources.amounts, fraud_flags(sources))
         .groupBy(
@@ -48,14 +48,13 @@ def fraud_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def daily_fraud_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_fraud_trend(spark: SparkSession, data: Data) -> DataFrame:
     """Report each category's fraud for every calendar day, with a 7-day rate and a running loss."""
-    sources = Sources.parquet(spark, data_dir)
+    sources = Sources.open(spark, data)
     daily = materialize(
         dated_sales(sources, sources.amounts, fraud_flags(sources), sources.categories)
         .groupBy("category", calendar_date("transaction_ts").alias("sale_date"))
-        .agg(*fraud_measures()),
-        "daily",
+        .agg(*fraud_measures())
     )
     all_days = daily.agg(F.sequence(F.min("sale_date"), F.max("sale_date"))).scalar()
     calendar = daily.select("category").distinct().withColumn("sale_date", F.explode(all_days))
@@ -74,13 +73,13 @@ def daily_fraud_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def fraud_cube(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def fraud_cube(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Store totals for every combination of town, category and payday, and return that table.
 
     ``rolled_up`` has a bit for each omitted dimension: 4 for town, 2 for category, 1 for payday.
     Sales are summed per merchant first, so the join and the eightfold expansion see few rows.
     """
-    sources = Sources.parquet(spark, data_dir)
+    sources = Sources.open(spark, data)
     per_merchant = (
         dated_sales(sources, sources.amounts, fraud_flags(sources), sources.categories)
         .groupBy("merchant_id", "category", is_payday("transaction_ts").alias("is_payday"))

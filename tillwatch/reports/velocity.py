@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.times import minutes_between
 from tillwatch.jobs import job
-from tillwatch.operators.fragments import expand_repeats
+from tillwatch.operators.fragments import expand_repeats, most_repeats
 from tillwatch.operators.ordered import OrderedGroups, previous
 from tillwatch.plans.star import SourceStar, Star
+from tillwatch.scratch import materialize
+from tillwatch.sources.tables import Data
 
 _COLUMNS = ("transaction_id", "customer_id", "nombre_comercio", "fecha_completa", "monto")
-_TIME_ORDER = ("fecha_completa", "transaction_id")
+_TIME_ORDER = ("fecha_completa", "transaction_id", "transaccion_key")
 _PREVIOUS = "fecha_transaccion_anterior"
 
 
@@ -21,13 +23,14 @@ def _with_minutes(facts: DataFrame) -> DataFrame:
 
 def purchase_gaps(star: Star) -> DataFrame:
     """Every fact with the time of its customer's previous one and the minutes since."""
-    facts = star.flat_facts().select(*_COLUMNS, "repeats")
-    chained = OrderedGroups(facts, ["customer_id"], _TIME_ORDER).scan(
+    facts = materialize(star.flat_facts().select(*_COLUMNS, "transaccion_key", "repeats"))
+    chained = OrderedGroups(facts, ["customer_id"], _TIME_ORDER, stored=True).scan(
         earlier=previous("fecha_completa")
     )
+    repeated = expand_repeats(chained, numbered=True, most=most_repeats(facts))
     # A repeat follows the fact that it repeats.
     earlier = F.when(F.col("repeat_no") == 0, F.col("earlier")).otherwise(F.col("fecha_completa"))
-    return _with_minutes(expand_repeats(chained, numbered=True).withColumn(_PREVIOUS, earlier))
+    return _with_minutes(repeated.withColumn(_PREVIOUS, earlier))
 
 
 def first_purchase_gaps(star: Star, limit: int = 100) -> DataFrame:
@@ -40,7 +43,7 @@ def first_purchase_gaps(star: Star, limit: int = 100) -> DataFrame:
     repeats_needed = F.sequence(F.lit(1), F.least("repeats", F.lit(limit)))
     first = (
         star.flat_facts()
-        .select(*_COLUMNS, "repeats")
+        .select(*_COLUMNS, "transaccion_key", "repeats")
         .orderBy(*order)
         .limit(limit)
         .withColumn("repeat_no", F.explode(repeats_needed))
@@ -51,12 +54,12 @@ def first_purchase_gaps(star: Star, limit: int = 100) -> DataFrame:
 
 
 @job
-def purchase_velocity(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
+def purchase_velocity(spark: SparkSession, data: Data, limit: int = 100) -> DataFrame:
     """The card-cloning report: the first page of minutes between each customer's purchases."""
-    return first_purchase_gaps(SourceStar.parquet(spark, data_dir), limit)
+    return first_purchase_gaps(SourceStar.open(spark, data), limit)
 
 
 @job
-def purchase_velocity_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_velocity_all(spark: SparkSession, data: Data) -> DataFrame:
     """The minutes since the previous purchase for every fact, as a feed for cloning rules."""
-    return purchase_gaps(SourceStar.parquet(spark, data_dir))
+    return purchase_gaps(SourceStar.open(spark, data))

@@ -7,7 +7,6 @@ and it gives the optimizer a true size to choose join strategies by.
 
 import tempfile
 import threading
-import uuid
 from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,7 +14,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.filesystem import OwnFolder
+from tillwatch.filesystem import OwnFolder, unique_path
 
 _run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = threading.Lock()
@@ -37,21 +36,25 @@ def _run_folder(spark: SparkSession) -> str:
     run = (spark.sparkContext.applicationId, shared)
     with _run_folders_lock:
         if run not in _run_folders:
-            folder = OwnFolder(spark, f"{shared}/tillwatch-{uuid.uuid4().hex}")
+            folder = OwnFolder(spark, f"{shared}/tillwatch")
             folder.remove_at_exit()
             _run_folders[run] = folder.uri
         return _run_folders[run]
 
 
+def _prefix(spark: SparkSession, label: str) -> str:
+    return f"{_scope_folder.get() or _run_folder(spark)}/{label}"
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that all executors can reach, valid until the scope or application ends."""
-    return f"{_scope_folder.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    return unique_path(_prefix(spark, label))
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Reclaim the scratch tables of a block as it ends, so that a long-lived job doesn't grow."""
-    folder = OwnFolder(spark, scratch_path(spark, "scope"))
+    folder = OwnFolder(spark, _prefix(spark, "scope"))
     outer = _scope_folder.set(folder.uri)
     try:
         yield
@@ -61,14 +64,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as a new Parquet table and return a scan of it. An existing path is an error."""
+    """Write ``rows`` as Parquet to a path that must be new, and return a scan of it."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a scratch table."""
-    return store(rows, scratch_path(rows.sparkSession, label))
+    return store(rows, scratch_path(rows.sparkSession, "rows"))
 
 
 class Generations:
@@ -80,7 +83,7 @@ class Generations:
 
     def advance(self, state: DataFrame) -> DataFrame:
         spark = state.sparkSession
-        folder = OwnFolder(spark, scratch_path(spark, self._label))
+        folder = OwnFolder(spark, _prefix(spark, self._label))
         stored = store(state, f"{folder.uri}/state")
         self._folders.append(folder)
         if len(self._folders) > 2:

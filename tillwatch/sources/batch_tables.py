@@ -1,8 +1,9 @@
 """Parquet tables that grow batch by batch.
 
-Each batch writes the partition ``batch_no=N`` and reads only earlier ones. Running a batch again
-replaces its own partition with the same rows, which is all that streams and merges need in order
-to lose and double nothing after a crash. A batch writes only what it changes.
+A batch is written aside and then renamed to the partition ``batch_no=N``, so it appears whole or
+not at all, and it is never rewritten. A step that is run again after a crash finds its batch there
+and skips it, which is all that streams and merges need in order to lose and double nothing. Like
+Structured Streaming's own progress log, this relies on the file system renaming atomically.
 """
 
 from collections.abc import Sequence
@@ -11,12 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.filesystem import Folder
+from tillwatch.filesystem import Folder, OwnFolder
 from tillwatch.operators.columns import single_row
 
+_PARTITION = "batch_no="
+
 
 def split_into_batches(rows: DataFrame, count: int) -> list[DataFrame]:
-    """Deal all rows into ``count`` batches by a hash of their content, which ignores their order."""
+    """Deal all rows into ``count`` batches by a hash of their content, regardless of order."""
     batch = F.width_bucket(F.hash(*rows.columns), F.lit(-(2.0**31)), F.lit(2.0**31), count)
     return [rows.where(batch == number) for number in range(1, count + 1)]
 
@@ -32,18 +35,24 @@ class BatchTable:
         Folder(spark, path).create()
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
-        """Make ``rows``, matched by column name, the content of one batch."""
+        """Store ``rows``, matched by column name, as a batch, unless that batch is stored."""
+        destination = Folder(self._spark, self._batch_path(batch_no))
+        if destination.exists():
+            return
         columns = (F.col(field.name).cast(field.dataType) for field in self._schema)
-        (
-            rows.select(*columns, F.lit(batch_no).alias("batch_no"))
-            .write.partitionBy("batch_no")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite")
-        )
+        # Readers skip folders whose names begin with an underscore.
+        draft = OwnFolder(self._spark, f"{self.path}/_draft")
+        rows.select(*columns).write.parquet(draft.uri, mode="append")
+        draft.rename(destination)
 
     def write_row(self, batch_no: int, **values: int | str) -> None:
         self.write(single_row(self._spark, **values), batch_no)
 
+    def next_batch_no(self) -> int:
+        names = Folder(self._spark, self.path).children()
+        stored = (int(n.removeprefix(_PARTITION)) for n in names if n.startswith(_PARTITION))
+        return max(stored, default=-1) + 1
+
     def history(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before one, with their ``batch_no``."""
         rows = self._spark.read.schema(f"{self._ddl}, batch_no bigint").parquet(self.path)
@@ -53,7 +62,13 @@ class BatchTable:
         return self.history(before).drop("batch_no")
 
     def batch(self, batch_no: int) -> DataFrame:
-        return self.history().where(F.col("batch_no") == batch_no).drop("batch_no")
+        """The rows of one batch; none if it isn't stored."""
+        path = self._batch_path(batch_no)
+        paths = [path] if Folder(self._spark, path).exists() else []
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def _batch_path(self, batch_no: int) -> str:
+        return f"{self.path}/{_PARTITION}{batch_no}"
 
 
 class KeyedTable(BatchTable):
@@ -73,7 +88,7 @@ class KeyedTable(BatchTable):
         rows = self.history(before)
         if within is not None:
             rows = rows.where(within)
-        wanted = batch.select(F.struct(*self._keys).alias("_wanted"))
+        wanted = batch.select(F.struct(*self._keys).alias("_wanted")).distinct()
         return self._newest(rows.join(wanted, F.struct(*self._keys) == F.col("_wanted"), "semi"))
 
     def add(self, deltas: DataFrame, batch_no: int, within: Column | None = None) -> None:

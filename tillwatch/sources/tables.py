@@ -1,6 +1,6 @@
 """The bundle of source tables that every job starts from."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from tillwatch.sources import layouts
 from tillwatch.sources.layouts import Layout
 
+# One task sorts this many rows in moments, so a key with fewer never overloads its bucket.
+_HARMLESS_REPEATS = 100_000
+
 
 def _table(layout: Layout) -> property:
     return property(lambda sources: sources[layout], doc=f"The {layout.name} table.")
 
 
 class Sources:
-    """The source tables, each opened only when a job asks for it."""
+    """The source tables, each opened by ``open_table`` when a job first asks for it."""
 
     records = _table(layouts.RECORDS)
     metadata = _table(layouts.METADATA)
@@ -35,18 +38,36 @@ class Sources:
         self._opened: dict[Layout, DataFrame] = {}
 
     @classmethod
-    def parquet(cls, spark: SparkSession, folder: str) -> "Sources":
-        """The tables stored as ``<folder>/<table name>.parquet``, each a file or a folder."""
-        return cls(
-            spark,
-            lambda layout: spark.read.schema(layout.ddl).parquet(f"{folder}/{layout.name}.parquet"),
-        )
+    def open(cls, spark: SparkSession, data: "Data") -> "Sources":
+        """``data`` itself or, if it is a path, the tables ``<data>/<table name>.parquet``."""
+        if isinstance(data, Sources):
+            return data
+
+        def open_table(layout: Layout) -> DataFrame:
+            return spark.read.schema(layout.ddl).parquet(f"{data}/{layout.name}.parquet")
+
+        return cls(spark, open_table)
+
+    @classmethod
+    def catalog(cls, spark: SparkSession, namespace: str) -> "Sources":
+        """The catalog tables ``<namespace>.<table name>``."""
+
+        def open_table(layout: Layout) -> DataFrame:
+            # The aliases shed the table's name, with which a union would forget the bucketing.
+            columns = (F.col(field.name).alias(field.name) for field in layout.fields)
+            return spark.table(f"{namespace}.{layout.name}").select(*columns)
+
+        return cls(spark, open_table)
 
     def __getitem__(self, layout: Layout) -> DataFrame:
         if layout not in self._opened:
             self._opened[layout] = self._open_table(layout)
         return self._opened[layout]
 
+    def refresh(self) -> None:
+        """Open the tables anew from now on, to see files that have been added since."""
+        self._opened.clear()
+
     def without(self, *unused: Layout) -> "Sources":
         """The same sources with some tables empty, for a job that shows none of their columns."""
 
@@ -54,6 +75,30 @@ class Sources:
             if layout not in unused:
                 return self[layout]
             columns = (F.lit(None).cast(field.type).alias(field.name) for field in layout.fields)
-            return self.spark.range(0).select(*columns).limit(0)
+            return self.spark.range(0).select(*columns)
 
         return Sources(self.spark, open_table)
+
+    def save_bucketed(
+        self, namespace: str, buckets: int, tables: Sequence[Layout] = layouts.WAREHOUSE_SOURCES
+    ) -> "Sources":
+        """Copy tables into the catalog, bucketed by key, for a series of jobs to read.
+
+        The shuffle that brings a sale's fragments together is then paid once, here, instead of by
+        every job. A bucket cannot be split, so a key that would overfill its own is refused.
+        """
+        for layout in tables:
+            per_key = self[layout].groupBy(layout.key).count()
+            most, rows = per_key.agg(F.max("count"), F.sum("count")).first()
+            if rows and most > max(rows / buckets, _HARMLESS_REPEATS):
+                raise ValueError(f"one {layout.key} has {most} of the {rows} rows of {layout.name}")
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [namespace])
+        for layout in tables:
+            writer = self[layout].repartition(buckets, layout.key).write.format("parquet")
+            writer.bucketBy(buckets, layout.key).sortBy(layout.key)
+            writer.saveAsTable(f"{namespace}.{layout.name}")
+        return Sources.catalog(self.spark, namespace)
+
+
+# What a job reads: a folder of Parquet tables, or tables from anywhere else.
+Data = str | Sources

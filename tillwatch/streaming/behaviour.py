@@ -5,15 +5,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.alerts.cloning import SWITCH_WINDOW, rapid_switches
+from tillwatch.functions.nulls import filled
 from tillwatch.functions.times import duration, time_cell
 from tillwatch.jobs import job
 from tillwatch.operators.joins import lookup, value_range
-from tillwatch.operators.ranking import top_per_group
 from tillwatch.operators.sessions import as_spans, merge_sessions
 from tillwatch.scratch import materialize
 from tillwatch.sources import layouts
 from tillwatch.sources.batch_tables import BatchTable
-from tillwatch.sources.tables import Sources
+from tillwatch.sources.tables import Data, Sources
 from tillwatch.streaming.runner import Ledger, StreamJob, enrich
 
 _PURCHASE = (
@@ -22,35 +23,11 @@ _PURCHASE = (
 _SESSION = ("customer_id", "started_at", "ended_at", "purchases")
 
 
-def rapid_switches(bought: DataFrame, within: timedelta) -> DataFrame:
-    """The purchases made at most ``within`` after one of the same customer at another merchant.
-
-    Time is cut into cells of that width. If there is such a purchase in the same cell, one of the
-    two merchants visited first there will do; if in the cell before, one of the two visited last.
-    So a purchase is compared with four others at most, however busy its customer.
-    """
-    cell = ["customer_id", "cell"]
-    in_cells = bought.withColumn("cell", time_cell("transaction_ts", within))
-    visits = in_cells.groupBy(*cell, F.col("merchant_id").alias("other_merchant")).agg(
-        F.min("transaction_ts").alias("first"), F.max("transaction_ts").alias("last")
-    )
-    earliest = top_per_group(visits, cell, ["first"], 2).select(*cell, "other_merchant", "first")
-    latest = top_per_group(visits, cell, [F.desc("last")], 2).select(
-        "customer_id", F.col("cell") + 1, "other_merchant", "last"
-    )
-    others = earliest.union(latest).withColumnRenamed("first", "other_ts")
-    made = F.col("transaction_ts")
-    is_switch = (F.col("other_merchant") != F.col("merchant_id")) & F.col("other_ts").between(
-        made - duration(within), made
-    )
-    return lookup(in_cells, others, cell, "semi", where=is_switch).drop("cell")
-
-
 class VelocityAlerts(StreamJob):
     """Stores each of the ``rapid_switches`` once, as soon as both of its purchases are there."""
 
     feeds = (layouts.METADATA,)
-    within = timedelta(minutes=5)
+    within = SWITCH_WINDOW
 
     def __init__(self, sources: Sources, folder: str):
         super().__init__(sources, folder)
@@ -98,8 +75,9 @@ class CustomerSessions(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        new = self._seen.admit(batch.dropna(subset="transaction_ts"), batch_no, "transaction_id")
-        spans = materialize(as_spans(enrich(new, self.sources.records).dropna(subset="customer_id")))
+        new = self._seen.admit(batch.where(filled("transaction_ts")), batch_no, "transaction_id")
+        bought = enrich(new, self.sources.records).where(filled("customer_id"))
+        spans = materialize(as_spans(bought))
 
         earliest, latest = value_range(spans, "started_at")
         within_reach = self._sessions.read(before=batch_no).where(
@@ -109,8 +87,8 @@ class CustomerSessions(StreamJob):
         customers = spans.select("customer_id").distinct()
         before = materialize(self._net(lookup(within_reach, customers, "customer_id", "semi")))
         after = merge_sessions(before.drop("sign").unionByName(spans), self.gap)
-        changes = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
-        self._sessions.write(self._net(changes), batch_no)
+        issued, withdrawn = after.withColumn("sign", F.lit(1)), before.withColumn("sign", F.lit(-1))
+        self._sessions.write(self._net(issued.unionByName(withdrawn)), batch_no)
 
     def result(self) -> DataFrame:
         return self._net(self._sessions.read()).drop("sign")
@@ -121,16 +99,14 @@ class CustomerSessions(StreamJob):
 
 
 @job
-def stream_velocity_alerts(
-    spark: SparkSession, data_dir: str, target: str | None = None
-) -> DataFrame:
+def stream_velocity_alerts(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Alert, from a stream, when one customer buys at different merchants within five minutes."""
-    return VelocityAlerts.replay(spark, data_dir, target)
+    return VelocityAlerts.replay(spark, data, target)
 
 
 @job
 def stream_customer_sessions(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data: Data, target: str | None = None
 ) -> DataFrame:
     """Maintain shopping sessions from a stream, merging those that a late sale connects."""
-    return CustomerSessions.replay(spark, data_dir, target)
+    return CustomerSessions.replay(spark, data, target)

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import MONEY
+from tillwatch.functions.nulls import filled
+from tillwatch.functions.numbers import MONEY, to_money
 from tillwatch.jobs import job
 from tillwatch.operators.columns import default_flags, rename_aliases, without_nans
-from tillwatch.operators.joins import value_range
+from tillwatch.operators.joins import matching
 from tillwatch.plans.screening import match_to_sources, rejection_reason
 from tillwatch.scratch import materialize
 from tillwatch.sources import layouts
 from tillwatch.sources.batch_tables import BatchTable
-from tillwatch.sources.tables import Sources
+from tillwatch.sources.tables import Data, Sources
 from tillwatch.streaming.runner import Ledger, StreamJob, enrich
 
 _FACT = (
@@ -31,7 +32,7 @@ class FactLoader(StreamJob):
 
     def __init__(self, sources: Sources, folder: str):
         super().__init__(sources, folder)
-        self._seen = Ledger(self.spark, f"{folder}/seen", "transaction_id bigint, customer_id bigint")
+        self._seen = Ledger(self.spark, f"{folder}/seen", layouts.RECORDS.ddl)
         self.facts = BatchTable(self.spark, f"{folder}/facts", _FACT)
         self.quarantine = BatchTable(self.spark, f"{folder}/quarantine", f"reason string, {_FACT}")
 
@@ -39,11 +40,18 @@ class FactLoader(StreamJob):
         sources = self.sources
         new = self._seen.admit(batch, batch_no, "transaction_id")
         sales = enrich(new, sources.metadata, sources.amounts, sources.flags)
-        named = rename_aliases(sales.drop("transaction_amount"), layouts.WAREHOUSE_NAMES)
-        matched = match_to_sources(default_flags(named, "es_fraude"), sources)
-        screened = materialize(matched.withColumn("reason", rejection_reason()))
+        named = rename_aliases(sales.drop("monto"), layouts.WAREHOUSE_NAMES)
+        staged = materialize(default_flags(named, "es_fraude"))
+        matched = match_to_sources(
+            staged,
+            matching(sources.customers, staged, ["customer_id"]),
+            matching(sources.merchants, staged, ["merchant_id"]),
+        )
+        screened = materialize(
+            matched.withColumns({"reason": rejection_reason(), "monto": to_money("monto")})
+        )
         self.facts.write(screened.where(F.col("reason").isNull()), batch_no)
-        self.quarantine.write(screened.where(F.col("reason").isNotNull()), batch_no)
+        self.quarantine.write(screened.where(filled("reason")), batch_no)
 
     def result(self) -> DataFrame:
         return self.facts.read()
@@ -61,12 +69,9 @@ class FragmentJoiner(StreamJob):
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         new = self._fragments.admit(batch, batch_no, "transaction_id", "feed")
-        nearby = F.col("transaction_id").between(*value_range(new, "transaction_id"))
         values = [name for name in new.columns if name not in ("feed", "transaction_id")]
         completed = (
-            self._fragments.read(before=batch_no + 1)
-            .where(nearby)
-            .join(new, "transaction_id", "semi")
+            matching(self._fragments.read(), new, ["transaction_id"])
             .groupBy("transaction_id")
             .agg(*(F.max(name).alias(name) for name in values), F.count("*").alias("fragments"))
             .where(F.col("fragments") == len(self.feeds))
@@ -78,14 +83,12 @@ class FragmentJoiner(StreamJob):
 
 
 @job
-def stream_load_facts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_load_facts(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Load sales from a stream: enrich, validate and store each exactly once."""
-    return FactLoader.replay(spark, data_dir, target)
+    return FactLoader.replay(spark, data, target)
 
 
 @job
-def stream_join_fragments(
-    spark: SparkSession, data_dir: str, target: str | None = None
-) -> DataFrame:
+def stream_join_fragments(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Assemble transactions from three streams of fragments that arrive independently."""
-    return FragmentJoiner.replay(spark, data_dir, target)
+    return FragmentJoiner.replay(spark, data, target)

@@ -13,7 +13,7 @@ from tillwatch.plans.transactions import transactions
 from tillwatch.scratch import scratch_path, scratch_scope
 from tillwatch.sources.batch_tables import BatchTable
 from tillwatch.sources.layouts import Layout
-from tillwatch.sources.tables import Sources
+from tillwatch.sources.tables import Data, Sources
 
 
 class Ledger(BatchTable):
@@ -37,7 +37,7 @@ def enrich(arrivals: DataFrame, *fragments: DataFrame) -> DataFrame:
 class StreamJob(ABC):
     """A job that follows the ``feeds`` and keeps its tables and progress under ``folder``.
 
-    The other tables of ``sources`` are static.
+    The other tables of ``sources`` are looked up as they stand when a batch begins.
     """
 
     feeds: tuple[Layout, ...]
@@ -78,23 +78,25 @@ class StreamJob(ABC):
         self.start(inbox, availableNow=True).awaitTermination()
 
     def _process_in_scope(self, batch: DataFrame, batch_no: int) -> None:
+        self.sources.refresh()
         with scratch_scope(self.spark):
             self.process(batch, batch_no)
 
     @classmethod
     def replay(
-        cls, spark: SparkSession, data_dir: str, target: str | None, portions: int = 3
+        cls, spark: SparkSession, data: Data, target: str | None, portions: int = 3
     ) -> DataFrame:
         """Backfill the job from stored tables, and return its result.
 
         The feeds are delivered in booking order, in ``portions``, each feed lagging behind the one
         before it. After every portion the job is started from its saved progress and stopped again.
         """
-        sources = Sources.parquet(spark, data_dir)
+        sources = Sources.open(spark, data)
         stream_job = cls(sources, target or scratch_path(spark, "stream"))
         inbox = f"{stream_job.folder}/inbox"
         schedules = [
-            _in_portions(sources[feed], feed.key, portions, lag) for lag, feed in enumerate(cls.feeds)
+            _in_portions(sources[feed], feed.key, portions, lag)
+            for lag, feed in enumerate(cls.feeds)
         ]
         for deliveries in zip(*schedules):
             for feed, rows in zip(cls.feeds, deliveries):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.fraud import fraud_measures, is_fraud
+from tillwatch.functions.nulls import filled
 from tillwatch.functions.numbers import MONEY, MONEY_TOTAL, money_total, to_score, total
 from tillwatch.functions.times import calendar_date, duration
 from tillwatch.jobs import job
@@ -17,10 +18,11 @@ from tillwatch.plans.verdicts import latest_verdicts, supersedes
 from tillwatch.scratch import materialize
 from tillwatch.sources import layouts
 from tillwatch.sources.batch_tables import BatchTable, KeyedTable
-from tillwatch.sources.tables import Sources
+from tillwatch.sources.tables import Data, Sources
 from tillwatch.streaming.runner import Ledger, StreamJob, enrich
 
 _FRAUD_MEASURES = f"transactions bigint, frauds bigint, fraud_loss {MONEY_TOTAL}"
+_DAY_TOTALS = f"merchant_id bigint, sale_date date, total_amount {MONEY_TOTAL}, {_FRAUD_MEASURES}"
 
 
 class CategoryIndicators(StreamJob):
@@ -114,7 +116,6 @@ class ReviewedLosses(StreamJob):
             f"{folder}/ranking",
             f"merchant_id bigint, frauds bigint, fraud_loss {MONEY_TOTAL}, loss_rank bigint",
         )
-        self._editions = BatchTable(self.spark, f"{folder}/editions", "edition bigint")
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         self._upsert_verdicts(latest_verdicts(batch), batch_no)
@@ -126,7 +127,7 @@ class ReviewedLosses(StreamJob):
         losses = (
             self._ranking.batch(batch_no - 1)
             .drop("loss_rank")
-            .unionByName(deltas.dropna(subset="merchant_id"))
+            .unionByName(deltas.where(filled("merchant_id")))
             .groupBy("merchant_id")
             .agg(F.sum("frauds").alias("frauds"), money_total("fraud_loss").alias("fraud_loss"))
             .where(F.col("frauds") > 0)
@@ -134,7 +135,6 @@ class ReviewedLosses(StreamJob):
         # One loss can move every rank, so each batch publishes a whole new edition.
         ranked = rank_descending(losses, "fraud_loss").withColumnRenamed("rank", "loss_rank")
         self._ranking.write(ranked, batch_no)
-        self._editions.write_row(batch_no, edition=batch_no)
 
     def _upsert_verdicts(self, offered: DataFrame, batch_no: int) -> None:
         offered = materialize(offered)
@@ -150,14 +150,14 @@ class ReviewedLosses(StreamJob):
         self.verdicts.write(newer, batch_no)
 
     def result(self) -> DataFrame:
-        return self._ranking.batch(self._editions.read().agg(F.max("edition")).first()[0] or 0)
+        return self._ranking.batch(self._ranking.next_batch_no() - 1)
 
 
 class DailyClose(StreamJob):
     """Merchant totals that are published once per day and never restated.
 
     A day closes when a sale has been seen that is ``grace`` later than the day's end. Sales that
-    arrive for a closed day go to ``corrections``. Sales without merchant or time belong to no total.
+    arrive for a closed day go to ``corrections``. Those without merchant or time count nowhere.
     """
 
     feeds = (layouts.METADATA,)
@@ -165,11 +165,10 @@ class DailyClose(StreamJob):
 
     def __init__(self, sources: Sources, folder: str):
         super().__init__(sources, folder)
-        totals = f"merchant_id bigint, sale_date date, total_amount {MONEY_TOTAL}, {_FRAUD_MEASURES}"
         self._seen = Ledger(self.spark, f"{folder}/seen", layouts.METADATA.ddl)
         self._clock = BatchTable(self.spark, f"{folder}/clock", "open_from date")
-        self._accrued = BatchTable(self.spark, f"{folder}/accrued", totals)
-        self.published = BatchTable(self.spark, f"{folder}/published", totals)
+        self._accrued = BatchTable(self.spark, f"{folder}/accrued", _DAY_TOTALS)
+        self.published = BatchTable(self.spark, f"{folder}/published", _DAY_TOTALS)
         self.corrections = BatchTable(
             self.spark,
             f"{folder}/corrections",
@@ -180,7 +179,7 @@ class DailyClose(StreamJob):
         new = self._seen.admit(batch.dropna(), batch_no, "transaction_id")
         sales = enrich(new, self.sources.amounts, self.sources.flags)
         sales = materialize(sales.withColumn("sale_date", calendar_date("transaction_ts")))
-        was_open_from = self._open_from(before=batch_no)
+        was_open_from = self._open_from(batch_no)
         was_open = F.col("sale_date") >= was_open_from.isoformat()
         self.corrections.write(sales.where(~was_open), batch_no)
         self._accrued.write(self._totals(sales.where(was_open)), batch_no)
@@ -194,8 +193,8 @@ class DailyClose(StreamJob):
         self._clock.write_row(batch_no, open_from=open_from.isoformat())
 
     def result(self) -> DataFrame:
-        """Totals by ``status``: published, correction or still open. Each sale is in exactly one."""
-        is_open = F.col("sale_date") >= self._open_from().isoformat()
+        """Totals by ``status``: published, correction or open. Each sale is in exactly one."""
+        is_open = F.col("sale_date") >= self._open_from(self._clock.next_batch_no()).isoformat()
         parts = {
             "published": self.published.read(),
             "correction": self._totals(self.corrections.read()),
@@ -203,8 +202,10 @@ class DailyClose(StreamJob):
         }
         return union_labelled(parts, "status")
 
-    def _open_from(self, before: int | None = None) -> date:
-        return self._clock.read(before).agg(F.max("open_from")).first()[0] or date.min
+    def _open_from(self, batch_no: int) -> date:
+        """The first day that is still open when a batch begins."""
+        clock = self._clock.batch(batch_no - 1).first()
+        return clock.open_from if clock else date.min
 
     @staticmethod
     def _totals(sales: DataFrame) -> DataFrame:
@@ -226,32 +227,28 @@ class DailyClose(StreamJob):
 
 
 @job
-def stream_dashboard_kpis(
-    spark: SparkSession, data_dir: str, target: str | None = None
-) -> DataFrame:
+def stream_dashboard_kpis(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Keep the dashboard's four indicators current per category as sales arrive."""
-    return CategoryIndicators.replay(spark, data_dir, target)
+    return CategoryIndicators.replay(spark, data, target)
 
 
 @job
 def stream_merchant_windows(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data: Data, target: str | None = None
 ) -> DataFrame:
     """Watch each merchant's fraud in sliding one-hour windows, to catch an attack while it runs."""
-    return MerchantWindows.replay(spark, data_dir, target)
+    return MerchantWindows.replay(spark, data, target)
 
 
 @job
-def stream_reviewed_losses(
-    spark: SparkSession, data_dir: str, target: str | None = None
-) -> DataFrame:
+def stream_reviewed_losses(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Keep a live ranking of reviewed fraud losses, taking back those that are overturned."""
-    return ReviewedLosses.replay(spark, data_dir, target)
+    return ReviewedLosses.replay(spark, data, target)
 
 
 @job
 def stream_close_daily_totals(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data: Data, target: str | None = None
 ) -> DataFrame:
-    """Publish each day's merchant totals once, 24 hours on, and divert later sales to corrections."""
-    return DailyClose.replay(spark, data_dir, target)
+    """Publish each day's merchant totals once, and divert late sales to corrections."""
+    return DailyClose.replay(spark, data, target)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.nulls import filled
 from tillwatch.functions.numbers import MONEY
 from tillwatch.jobs import job
 from tillwatch.operators.columns import default_flags, union_batches
@@ -12,7 +13,7 @@ from tillwatch.plans.dimensions import account_snapshot, current_customers, date
 from tillwatch.scratch import materialize, scratch_path
 from tillwatch.sources import layouts
 from tillwatch.sources.batch_tables import BatchTable, split_into_batches
-from tillwatch.sources.tables import Sources
+from tillwatch.sources.tables import Data, Sources
 from tillwatch.warehouse.incremental import new_members
 from tillwatch.warehouse.schema import CUSTOMER_MERGES, CUSTOMERS
 from tillwatch.warehouse.store import Warehouse
@@ -47,8 +48,8 @@ def merge_snapshots(warehouse: Warehouse, activity: DataFrame) -> None:
         {"ultimo_login": winner["ultimo_login"], "saldo_cuenta": winner["saldo_cuenta"]}
     )
     # Stored aside first, because the table that it replaces is also its input.
-    merged = materialize(merged.fillna({"inserted": False}), CUSTOMERS.name)
-    warehouse.append(CUSTOMER_MERGES, merged.where(F.col("offered").isNotNull()))
+    merged = materialize(merged.fillna({"inserted": False}))
+    warehouse.append(CUSTOMER_MERGES, merged.where(filled("offered")))
     warehouse.replace(CUSTOMERS, merged)
 
 
@@ -96,12 +97,13 @@ class BalanceHistory:
             "valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean",
         )
 
-    def merge(self, activity: DataFrame, batch_no: int) -> None:
+    def merge(self, activity: DataFrame) -> None:
         """Add a batch of snapshots, and rewrite the versions of the customers in it."""
+        batch_no = self._snapshots.next_batch_no()
         self._snapshots.write(dated_balances(activity), batch_no)
         touched = self._snapshots.batch(batch_no).select("customer_id").distinct()
         balances = (
-            lookup(self._snapshots.read(before=batch_no + 1), touched, "customer_id", "semi")
+            lookup(self._snapshots.read(), touched, "customer_id", "semi")
             .groupBy("customer_id", "last_login")
             .agg(F.max("saldo_cuenta").alias("saldo_cuenta"))
         )
@@ -116,11 +118,11 @@ class BalanceHistory:
 
 @job
 def upsert_customer_dim(
-    spark: SparkSession, data_dir: str, target: str | None = None, batches: int = 3
+    spark: SparkSession, data: Data, target: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Store the customers without balances, then merge their snapshots in, batch by batch."""
     warehouse = Warehouse(spark, target)
-    sources = Sources.parquet(spark, data_dir)
+    sources = Sources.open(spark, data)
     profiles = current_customers(sources.without(layouts.ACTIVITY, layouts.SUSPICIOUS))
     warehouse.append(CUSTOMERS, new_members(warehouse, CUSTOMERS, profiles))
     for batch in split_into_batches(sources.activity, batches):
@@ -132,11 +134,11 @@ def upsert_customer_dim(
 
 @job
 def account_balance_history(
-    spark: SparkSession, data_dir: str, target: str | None = None, batches: int = 2
+    spark: SparkSession, data: Data, target: str | None = None, batches: int = 2
 ) -> DataFrame:
     """Keep each balance as dated versions, merging snapshots that arrive out of time order."""
     history = BalanceHistory(spark, target or scratch_path(spark, "balances"))
-    activity = Sources.parquet(spark, data_dir).activity
-    for batch_no, batch in enumerate(split_into_batches(activity, batches)):
-        history.merge(batch, batch_no)
+    activity = Sources.open(spark, data).activity
+    for batch in split_into_batches(activity, batches):
+        history.merge(batch)
     return history.read()

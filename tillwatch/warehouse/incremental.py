@@ -12,7 +12,7 @@ from tillwatch.parallel import map_concurrently
 from tillwatch.plans.dimensions import current_customers, current_merchants
 from tillwatch.plans.staging import StagedStar
 from tillwatch.scratch import materialize
-from tillwatch.sources.tables import Sources
+from tillwatch.sources.tables import Data, Sources
 from tillwatch.warehouse.keys import keyed_dimension, keyed_facts, with_time_key
 from tillwatch.warehouse.load import rejected_facts, screen
 from tillwatch.warehouse.schema import (
@@ -51,7 +51,9 @@ def append_increment(warehouse: Warehouse, offered: StagedStar, load_no: int) ->
     )
 
     stored_ids = warehouse.read(FACTS).select(F.col("transaction_id").alias("stored_id"))
-    as_stored = offered.transactions.withColumn("stored_id", F.col("transaction_id").cast("string"))
+    as_stored = materialize(
+        offered.transactions.withColumn("stored_id", F.col("transaction_id").cast("string"))
+    )
     new = screen(
         offered.with_transactions(unseen(as_stored, stored_ids, ["stored_id"]).drop("stored_id")),
         warehouse.key_map(CUSTOMERS),
@@ -62,7 +64,8 @@ def append_increment(warehouse: Warehouse, offered: StagedStar, load_no: int) ->
     if new.transactions.where(F.col("reason").isNull()).isEmpty():
         return
 
-    warehouse.append(TIMES, unseen(with_time_key(new.times()), warehouse.read(TIMES), ["tiempo_key"]))
+    times = with_time_key(new.times())
+    warehouse.append(TIMES, unseen(times, warehouse.read(TIMES), ["tiempo_key"]))
     last_key = warehouse.last_key(FACTS)
     warehouse.append_row(INCREMENTS, load_no=load_no, after_key=last_key)
     warehouse.append(FACTS, keyed_facts(new, after=last_key))
@@ -81,15 +84,15 @@ def storing_load(warehouse: Warehouse) -> Column:
 @job
 def append_new_transactions(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     target: str | None = None,
     first_load_ends: date = date(2024, 3, 1),
     second_load_starts: date = date(2024, 2, 15),
 ) -> DataFrame:
     """Load the sales as two overlapping increments, replay the second, and return the facts."""
     warehouse = Warehouse(spark, target)
-    staged = StagedStar.of(Sources.parquet(spark, data_dir))
-    sales = materialize(staged.transactions, "transactions")
+    staged = StagedStar.of(Sources.open(spark, data))
+    sales = materialize(staged.transactions)
     first = sales.where(F.col("fecha_completa") < wall_clock(first_load_ends))
     second = sales.where(F.col("fecha_completa") >= wall_clock(second_load_starts))
     for load_no, offered in ((1, first), (2, second), (2, second)):

@@ -8,15 +8,16 @@ dimension is as large as the fact table, and a computed key needs neither number
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.nulls import filled
 from tillwatch.functions.numbers import MONEY, fits
 from tillwatch.functions.times import epoch_micros, timestamp_text
 from tillwatch.jobs import job
 from tillwatch.operators.columns import union_labelled
-from tillwatch.operators.fragments import expand_repeats
+from tillwatch.operators.fragments import expand_repeats, most_repeats
 from tillwatch.operators.ordered import OrderedGroups, row_number, running_sum
 from tillwatch.operators.ranking import number_rows
 from tillwatch.plans.staging import StagedStar
-from tillwatch.sources.tables import Sources
+from tillwatch.sources.tables import Data, Sources
 from tillwatch.warehouse.schema import CUSTOMERS, MERCHANTS, TIMES, Table
 
 
@@ -35,30 +36,31 @@ def keyed_facts(screened: StagedStar, after: int = 0) -> DataFrame:
     """Expand the accepted transactions into facts numbered ``after + 1, after + 2, ...``.
 
     Each transaction reserves a run of keys for its repeats and copies, so it is the compact
-    transactions that are sorted, not the facts. A copy whose amount outgrows its column is left out.
+    transactions that are sorted, not the facts. A copy whose amount overflows is left out.
     """
     accepted = screened.transactions.where(F.col("reason").isNull())
-    reserved = OrderedGroups(accepted, by=[], order=["transaction_id"], stored=True).scan(
-        rows_before=running_sum("repeats")
+    reserved = (
+        OrderedGroups(accepted, by=[], order=["transaction_id"], stored=True)
+        .scan(rows_through=running_sum("repeats"))
+        .withColumn("rows_before", F.col("rows_through") - F.col("repeats"))
     )
-    reserved = reserved.withColumn("rows_before", F.col("rows_before") - F.col("repeats"))
-    facts = screened.multiply(expand_repeats(reserved, numbered=True)).where(fits("monto", MONEY))
+    repeated = expand_repeats(reserved, numbered=True, most=most_repeats(accepted))
+    facts = screened.multiply(repeated).where(fits("monto", MONEY))
     row = (F.col("rows_before") + F.col("repeat_no")) * screened.augmentation.copies
     return with_time_key(facts).withColumn("transaccion_key", row + F.col("copy_no") + (after + 1))
 
 
 @job
-def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_surrogate_keys(spark: SparkSession, data: Data) -> DataFrame:
     """Number each dimension's natural keys 1..n in text order, the same way on every run."""
-    sources = Sources.parquet(spark, data_dir)
+    sources = Sources.open(spark, data)
     natural_keys = {
         CUSTOMERS.name: sources.customers.select(F.col("customer_id").cast("string")),
         MERCHANTS.name: sources.merchants.select(F.col("merchant_id").cast("string")),
-        TIMES.name: sources.metadata.dropna(subset="transaction_ts").select(
+        TIMES.name: sources.metadata.where(filled("transaction_ts")).select(
             timestamp_text("transaction_ts")
         ),
     }
-    keys = union_labelled({name: k.toDF("natural_key") for name, k in natural_keys.items()}, "tabla")
-    return OrderedGroups(keys.distinct(), ["tabla"], ["natural_key"]).scan(
-        surrogate_key=row_number()
-    )
+    named = {table: keys.toDF("natural_key") for table, keys in natural_keys.items()}
+    members = union_labelled(named, "tabla").distinct()
+    return OrderedGroups(members, ["tabla"], ["natural_key"]).scan(surrogate_key=row_number())

@@ -14,7 +14,7 @@ from tillwatch.jobs import job
 from tillwatch.operators.columns import union_labelled
 from tillwatch.plans.staging import StagedStar
 from tillwatch.scratch import materialize
-from tillwatch.sources.tables import Sources
+from tillwatch.sources.tables import Data, Sources
 from tillwatch.warehouse.load import Load
 from tillwatch.warehouse.schema import FACTS, LOAD_PROGRESS, STAR, Table
 from tillwatch.warehouse.store import Warehouse
@@ -34,7 +34,7 @@ def load_in_steps(
     complete.
     """
     load = Load.prepare(staged)
-    facts = materialize(FACTS.conform(load.rows[FACTS]), "facts")
+    facts = materialize(FACTS.conform(load.rows[FACTS]))
     load_id = _fingerprint({**load.rows, FACTS: facts})
 
     steps: dict[str, Callable[[], None]] = {"dimensions": partial(load.write_dimensions, warehouse)}
@@ -94,10 +94,10 @@ def daily_control_totals(warehouse: Warehouse) -> DataFrame:
 
 @job
 def resume_interrupted_load(
-    spark: SparkSession, data_dir: str, target: str | None = None, stop_after: int = 2
+    spark: SparkSession, data: Data, target: str | None = None, stop_after: int = 2
 ) -> DataFrame:
     """Recovery drill: stop a load after some steps, run it again, and total the stored star."""
-    staged = StagedStar.of(Sources.parquet(spark, data_dir))
+    staged = StagedStar.of(Sources.open(spark, data))
     warehouse = Warehouse(spark, target)
     load_in_steps(staged, warehouse, max_steps=stop_after)
     load_in_steps(staged, warehouse)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.fraud import is_fraud
+from tillwatch.functions.nulls import filled
 from tillwatch.functions.numbers import money_total
 from tillwatch.functions.times import calendar_date
 from tillwatch.jobs import job
@@ -14,7 +15,7 @@ from tillwatch.plans.verdicts import latest_verdicts, supersedes
 from tillwatch.scratch import materialize, scratch_path
 from tillwatch.sources.batch_tables import BatchTable, KeyedTable, split_into_batches
 from tillwatch.sources.layouts import REVIEWS
-from tillwatch.sources.tables import Sources
+from tillwatch.sources.tables import Data, Sources
 
 
 class FraudFlags:
@@ -31,7 +32,7 @@ class FraudFlags:
         self.quarantine = BatchTable(spark, f"{folder}/unmatched_reviews", REVIEWS.ddl)
 
     def initialize(self, sources: Sources) -> None:
-        """Store the flags as booked, as batch 0."""
+        """Store the flags as booked, unless the table has been initialized before."""
         booked = default_flags(transactions(sources.records, sources.flags), "fraud_indicator")
         unreviewed = {
             "original_flag": F.col("fraud_indicator"),
@@ -41,10 +42,11 @@ class FraudFlags:
         }
         self.flags.write(booked.withColumns(unreviewed), batch_no=0)
 
-    def merge(self, reviews: DataFrame, batch_no: int) -> None:
+    def merge(self, reviews: DataFrame) -> None:
         """Apply the verdicts that are later than the stored ones; set aside unknown sales."""
+        batch_no = self.flags.next_batch_no()
         nearby = F.col("transaction_id").between(*value_range(reviews, "transaction_id"))
-        stored = materialize(self.flags.matching(reviews, batch_no, nearby), "reviewed")
+        stored = materialize(self.flags.matching(reviews, batch_no, nearby))
         corrected = (
             stored.alias("stored")
             .join(latest_verdicts(reviews).alias("offered"), "transaction_id")
@@ -60,31 +62,31 @@ class FraudFlags:
         )
         self.flags.write(corrected, batch_no)
         unknown = lookup(reviews, stored.select("transaction_id"), "transaction_id", "anti")
-        self.quarantine.write(unknown.subtract(self.quarantine.read(before=batch_no)), batch_no)
+        self.quarantine.write(unknown.subtract(self.quarantine.read()), batch_no)
 
 
 @job
 def merge_fraud_reviews(
-    spark: SparkSession, data_dir: str, target: str | None = None, batches: int = 3
+    spark: SparkSession, data: Data, target: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Store the booked fraud flags, then correct them with the reviews, batch by batch."""
-    sources = Sources.parquet(spark, data_dir)
+    sources = Sources.open(spark, data)
     stored = FraudFlags(spark, target or scratch_path(spark, "fraud-flags"))
     stored.initialize(sources)
-    for batch_no, batch in enumerate(split_into_batches(sources.reviews, batches), start=1):
-        stored.merge(batch, batch_no)
+    for batch in split_into_batches(sources.reviews, batches):
+        stored.merge(batch)
     return stored.flags.read()
 
 
 @job
-def restate_daily_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+def restate_daily_losses(spark: SparkSession, data: Data) -> DataFrame:
     """List the merchant days whose published fraud count or loss changes once reviews apply."""
-    sources = Sources.parquet(spark, data_dir)
+    sources = Sources.open(spark, data)
     verdicts = latest_verdicts(sources.reviews).select("transaction_id", "verdict")
     before, after = is_fraud(), is_fraud(F.coalesce("verdict", "fraud_indicator"))
     return (
         dated_sales(sources, sources.amounts, fraud_flags(sources), verdicts)
-        .where(F.col("merchant_id").isNotNull() & (before | after))
+        .where(filled("merchant_id") & (before | after))
         .groupBy("merchant_id", calendar_date("transaction_ts").alias("sale_date"))
         .agg(
             F.count_if(before).alias("frauds_before"),

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.nulls import filled
 from tillwatch.functions.numbers import MONEY, SCORE, overflows, total
 from tillwatch.jobs import job
 from tillwatch.operators.columns import union_batches
@@ -12,7 +13,7 @@ from tillwatch.plans.dimensions import current_merchants
 from tillwatch.plans.screening import match_to_sources
 from tillwatch.plans.staging import StagedStar
 from tillwatch.scratch import materialize
-from tillwatch.sources.tables import Sources
+from tillwatch.sources.tables import Data, Sources
 from tillwatch.warehouse.load import Load
 from tillwatch.warehouse.schema import CUSTOMERS, FACTS, MERCHANTS, Table
 from tillwatch.warehouse.store import Warehouse
@@ -23,8 +24,8 @@ def _has_long_text(table: Table) -> Column:
 
 
 def _count_violations(rows: DataFrame, weight: Column, **rules: Column) -> DataFrame:
-    counts = rows.agg(*(total(F.when(broken, weight)).alias(name) for name, broken in rules.items()))
-    return counts.unpivot([], list(rules), "rule_name", "violations")
+    counts = (total(F.when(is_broken, weight)).alias(name) for name, is_broken in rules.items())
+    return rows.agg(*counts).unpivot([], list(rules), "rule_name", "violations")
 
 
 def constraint_violations(staged: StagedStar) -> DataFrame:
@@ -46,9 +47,10 @@ def constraint_violations(staged: StagedStar) -> DataFrame:
         merchant_unique=F.col("repeats") > 1,
         merchant_bounds=_has_long_text(MERCHANTS),
     )
-    matched = F.col("cliente_key").isNotNull() & F.col("comercio_key").isNotNull()
+    matched = filled("cliente_key", "comercio_key")
+    keyed = match_to_sources(staged.transactions, sources.customers, sources.merchants)
     facts = _count_violations(
-        staged.multiply(match_to_sources(staged.transactions, sources)),
+        staged.multiply(keyed),
         F.col("repeats"),
         time_required=F.col("fecha_completa").isNull(),
         amount_required=matched & F.col("monto").isNull(),
@@ -60,7 +62,7 @@ def constraint_violations(staged: StagedStar) -> DataFrame:
 
 def load_strictly(staged: StagedStar, warehouse: Warehouse) -> DataFrame:
     """Reload the warehouse only if no rule is broken. Returns the counts, and whether it loaded."""
-    report = materialize(constraint_violations(staged), "violations")
+    report = materialize(constraint_violations(staged))
     is_clean = report.where(F.col("violations") > 0).isEmpty()
     if is_clean:
         Load.prepare(staged).write(warehouse)
@@ -68,8 +70,6 @@ def load_strictly(staged: StagedStar, warehouse: Warehouse) -> DataFrame:
 
 
 @job
-def load_warehouse_strict(
-    spark: SparkSession, data_dir: str, target: str | None = None
-) -> DataFrame:
+def load_warehouse_strict(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Check every warehouse constraint, and leave the old star untouched if one is broken."""
-    return load_strictly(StagedStar.of(Sources.parquet(spark, data_dir)), Warehouse(spark, target))
+    return load_strictly(StagedStar.of(Sources.open(spark, data)), Warehouse(spark, target))
