@@ -22,9 +22,8 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone with daylight saving exposes any step that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
-            # Thousands of tiny jobs gain nothing from checksum files or the optimizing compiler.
+            # Thousands of tiny jobs gain nothing from checksum files.
             "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         },
     )
     session.sparkContext.setLogLevel("OFF")

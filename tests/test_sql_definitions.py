@@ -1,6 +1,7 @@
 """Every job that has a plain-SQL definition returns exactly what that definition does."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -11,42 +12,52 @@ from tillwatch.sql_definitions import sql_definitions
 
 JOBS = all_jobs()
 DEFINITIONS = sql_definitions()
+CASES = [
+    *((name, dataset) for name in DEFINITIONS for dataset in ("awkward_dir", "sample_dir")),
+    *((name, "empty_dir") for name in JOBS),
+]
 
 
-def assert_scalable(rows):
+def assert_no_cross_join_or_python(rows):
     plan = rows._jdf.queryExecution().sparkPlan().toString()
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
 
 
-@pytest.fixture
-def only_scalable_writes(monkeypatch):
-    """Also holds the intermediate tables of a job to ``assert_scalable``."""
+def run_and_compare(spark, name, data_dir):
+    result = JOBS[name](spark, data_dir)
+    assert_no_cross_join_or_python(result)
+    if name in DEFINITIONS:
+        assert_matches_sql(result, duckdb_tables(data_dir), DEFINITIONS[name])
+    else:
+        result.collect()
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark):
+    """Starts the selected cases, several at a time: a job on small tables mostly waits."""
     write = DataFrameWriter.parquet
 
     def checked_write(writer, *arguments, **options):
-        assert_scalable(writer._df)
+        assert_no_cross_join_or_python(writer._df)
         write(writer, *arguments, **options)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", checked_write)
+    tests = request.session.items
+    selected = [test.callspec.params for test in tests if "runs" in test.fixturenames]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        yield {
+            (case["name"], case["dataset"]): pool.submit(
+                run_and_compare, spark, case["name"], request.getfixturevalue(case["dataset"])
+            )
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 def test_every_definition_belongs_to_a_job():
     assert set(DEFINITIONS) <= set(JOBS)
 
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-@pytest.mark.parametrize("dataset", ["awkward_dir", "sample_dir"])
-def test_job_matches_its_definition(spark, request, dataset, name):
-    data_dir = request.getfixturevalue(dataset)
-    assert_matches_sql(JOBS[name](spark, data_dir), duckdb_tables(data_dir), DEFINITIONS[name])
-
-
-@pytest.mark.parametrize("name", JOBS)
-@pytest.mark.usefixtures("only_scalable_writes")
-def test_job_runs_on_empty_tables_without_cross_joins_or_python(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    assert_scalable(result)
-    if name in DEFINITIONS:
-        assert_matches_sql(result, duckdb_tables(empty_dir), DEFINITIONS[name])
-    else:
-        result.collect()
+@pytest.mark.parametrize("name, dataset", CASES)
+def test_job(runs, name, dataset):
+    runs[name, dataset].result()

@@ -17,7 +17,7 @@ from tillwatch.reports.dashboard import Dashboard
 from tillwatch.reports.merchants import most_vulnerable_merchants, ranked_merchant_losses
 from tillwatch.reports.velocity import first_purchase_gaps, purchase_gaps
 from tillwatch.session import build_session
-from tillwatch.sources.csv_files import extract
+from tillwatch.sources.csv_files import SourceError, extract
 from tillwatch.sources.jdbc import Database
 from tillwatch.sources.tables import Sources
 from tillwatch.streaming.behaviour import CustomerSessions, VelocityAlerts
@@ -228,4 +228,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    args.action(args)
+    try:
+        args.action(args)
+    except SourceError as error:
+        raise SystemExit(f"tillwatch: {error}") from error
