@@ -53,10 +53,10 @@ def test_the_classifier_beats_the_upstream_score(spark, sample_dir, tmp_path):
     assert set(probability) == {sale.transaction_id for sale in recent}
     assert all(0 <= p <= 1 for p in probability.values())
 
-    judged = labelled(recent)
-    flags = [sale.fraud_indicator for sale in judged]
-    predicted = [probability[sale.transaction_id] for sale in judged]
-    assert auc(predicted, flags) > auc([sale.anomaly_score for sale in judged], flags) + 0.02
+    held_out = labelled(recent)
+    flags = [sale.fraud_indicator for sale in held_out]
+    predicted = [probability[sale.transaction_id] for sale in held_out]
+    assert auc(predicted, flags) > auc([sale.anomaly_score for sale in held_out], flags) + 0.02
     assert 0.5 < np.mean(predicted) / np.mean(flags) < 2
     assert (tmp_path / "model" / "stages").is_dir()
 

@@ -15,7 +15,7 @@ from tillwatch.sources.tables import Data, Sources
 
 
 def score_detectors(bought: DataFrame, alerts: dict[str, DataFrame]) -> DataFrame:
-    """Judge each detector's alerts, and all of them together as ``any``, by the known outcomes.
+    """Score each detector's alerts, and all of them together as ``any``, by the known outcomes.
 
     ``sole_catches`` counts the frauds that exactly one detector caught.
     """
@@ -39,8 +39,8 @@ def score_detectors(bought: DataFrame, alerts: dict[str, DataFrame]) -> DataFram
                 F.try_divide(caught, F.count_if(is_fraud())).alias("fraud_recall"),
             )
         )
-    judged = merge_by_key(fragments, "transaction_id").where(is_labelled())
-    return judged.agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
+    labelled = merge_by_key(fragments, "transaction_id").where(is_labelled())
+    return labelled.agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
 
 
 @job

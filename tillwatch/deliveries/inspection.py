@@ -1,4 +1,4 @@
-"""Judge deliveries before they are used: are they complete, and do their types still fit?"""
+"""Inspect deliveries before they are used: are they complete, and do their types still fit?"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

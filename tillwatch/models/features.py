@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.times import wall_clock
 
-# Models learn from the sales before this date, and are judged on those from it on.
+# Models learn from the sales before this date, and are applied to those from it on.
 TRAINING_ENDS = date(2024, 3, 1)
 
 # Anything larger is a bar code that was scanned into the amount field.

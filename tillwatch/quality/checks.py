@@ -12,7 +12,7 @@ from tillwatch.sources import layouts
 from tillwatch.sources.tables import Data, Sources
 from tillwatch.warehouse import schema
 
-# Each referenced table with the tables that refer to its key.
+# Each parent table with the tables that point to its key.
 FOREIGN_KEYS = {
     layouts.CUSTOMERS: (layouts.RECORDS, layouts.ACTIVITY, layouts.SUSPICIOUS),
     layouts.MERCHANTS: (layouts.METADATA,),

@@ -31,13 +31,15 @@ class VelocityAlerts(StreamJob):
 
     def __init__(self, sources: Sources, folder: str):
         super().__init__(sources, folder)
-        self._purchases = Ledger(self.spark, f"{folder}/purchases", _PURCHASE)
+        self._seen = Ledger(self.spark, f"{folder}/seen", layouts.METADATA.ddl)
+        self._purchases = BatchTable(self.spark, f"{folder}/purchases", _PURCHASE)
         self.alerts = Ledger(self.spark, f"{folder}/alerts", _PURCHASE)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        arrivals = materialize(batch.drop("feed").dropna().distinct())
-        bought = enrich(arrivals, self.sources.records.drop("amount")).dropna()
-        new = self._purchases.admit(materialize(bought), batch_no, "transaction_id")
+        arrivals = self._seen.admit(batch.dropna(), batch_no, "transaction_id")
+        bought = enrich(arrivals, self.sources.records).where(filled("customer_id"))
+        self._purchases.write(bought, batch_no)
+        new = self._purchases.batch(batch_no)
 
         # A new purchase can be alerted by the cell before its own, and can alert the cell after.
         cell, reach = time_cell("transaction_ts", self.within), duration(self.within)
