@@ -183,6 +183,15 @@ def test_the_forecast_beats_a_flat_one(spark, sample_dir):
         assert error <= allowed * sum(abs(flat - actual[row[0]]) for row in forecast)
 
 
+def test_a_freak_day_does_not_bend_the_forecast(spark, tables):
+    days = [CUTOFF - timedelta(days=n) for n in range(1, 57)]
+    moments = [day for day in days for _ in range(20 if day.isoweekday() == 6 else 10)]
+    moments += [days[20]] * 1000
+    data_dir = tables(transaction_metadata=[(n, moment, 1) for n, moment in enumerate(moments)])
+    for day, sales, frauds in rows_of(forecast_daily_fraud(spark, data_dir)):
+        assert (sales, frauds) == (pytest.approx(20 if day.isoweekday() == 6 else 10, rel=0.05), 0)
+
+
 def test_planted_oddities_are_the_unusual_merchants(spark, tables):
     rng = random.Random(0)
     owl, refunder, dear, newcomer = 1, 2, 4, 41

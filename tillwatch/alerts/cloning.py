@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.fraud import is_fraud
@@ -125,22 +125,35 @@ def common_point_of_purchase(
     lookback: timedelta = timedelta(days=30),
     min_victims: int = 3,
 ) -> DataFrame:
-    """Find the merchants that several victims visited shortly before their first fraud."""
+    """Find the merchants that several victims visited shortly before their first fraud.
+
+    Visits are summed up per calendar cell as long as the lookback. The period before a fraud then
+    covers the start of one cell and the end of another, so each cell's first and last visit decide.
+    """
     sources = Sources.open(spark, data)
+    made, struck = F.col("transaction_ts"), F.col("struck")
     visits = materialize(
-        purchases(sources, fraud_flags(sources)).select(
-            "customer_id", "merchant_id", "transaction_ts", "fraud_indicator"
+        purchases(sources, fraud_flags(sources))
+        .groupBy("customer_id", "merchant_id", time_cell(made, lookback).alias("cell"))
+        .agg(
+            F.min(made).alias("first"),
+            F.max(made).alias("last"),
+            F.min(F.when(is_fraud(), made)).alias("first_fraud"),
         )
     )
     first_frauds = (
-        visits.where(is_fraud()).groupBy("customer_id").agg(F.min("transaction_ts").alias("struck"))
+        visits.where(filled("first_fraud"))
+        .groupBy("customer_id")
+        .agg(F.min("first_fraud").alias("struck"))
     )
-    visited, struck = F.col("transaction_ts"), F.col("struck")
-    shortly_before = (visited >= struck - duration(lookback)) & (visited < struck)
+
+    def in_lookback(visit: str) -> Column:
+        return (F.col(visit) >= struck - duration(lookback)) & (F.col(visit) < struck)
+
     return (
         lookup(visits.where(filled("merchant_id")), first_frauds, "customer_id", "left")
         .groupBy("merchant_id", "customer_id")
-        .agg(F.bool_or(shortly_before).alias("is_later_victim"))
+        .agg(F.bool_or(in_lookback("first") | in_lookback("last")).alias("is_later_victim"))
         .groupBy("merchant_id")
         .agg(F.count("*").alias("customers"), F.count_if("is_later_victim").alias("later_victims"))
         .where(F.col("later_victims") >= min_victims)

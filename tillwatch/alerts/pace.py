@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.fraud import is_fraud
+from tillwatch.functions.fraud import fraud_measures
 from tillwatch.functions.nulls import filled
 from tillwatch.functions.numbers import MONEY_TOTAL, money_total
 from tillwatch.functions.times import calendar_date, duration, time_cell
@@ -13,7 +13,7 @@ from tillwatch.jobs import job
 from tillwatch.operators.columns import union_batches
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.ordered import OrderedGroups, running_sum
-from tillwatch.operators.sessions import as_spans, session_cells
+from tillwatch.operators.sessions import session_cells
 from tillwatch.plans.transactions import confirmed_frauds, fraud_flags, purchases
 from tillwatch.scratch import materialize
 from tillwatch.sources.tables import Data, Sources
@@ -92,29 +92,35 @@ def purchase_bursts(
 ) -> DataFrame:
     """Chain each customer's rapid purchases into bursts, and show the fraud in each."""
     sources = Sources.open(spark, data)
-    bought = materialize(
-        purchases(sources, sources.amounts, fraud_flags(sources)).select(
-            "customer_id", "merchant_id", "transaction_ts", "monto", "fraud_indicator"
+    cell = time_cell("transaction_ts", gap).alias("cell")
+    visits = materialize(
+        purchases(sources, sources.amounts, fraud_flags(sources))
+        .groupBy("customer_id", cell, "merchant_id")
+        .agg(
+            F.min("transaction_ts").alias("started_at"),
+            F.max("transaction_ts").alias("ended_at"),
+            money_total("monto").alias("total_amount"),
+            *fraud_measures(),
         )
+        .withColumnRenamed("transactions", "purchases")
     )
     burst = Window.partitionBy("customer_id", "session_start")
     burst_cells = (
-        session_cells(as_spans(bought), gap)
+        session_cells(visits, gap)
         .withColumn("size", F.sum("purchases").over(burst))
         .where(F.col("size") >= min_purchases)
-        .select("customer_id", "cell", F.col("session_start").alias("started_at"))
+        .select("customer_id", "cell", "session_start")
     )
-    in_cells = bought.withColumn("cell", time_cell("transaction_ts", gap))
     return (
-        lookup(in_cells, burst_cells, ["customer_id", "cell"])
-        .groupBy("customer_id", "started_at")
+        lookup(visits, burst_cells, ["customer_id", "cell"])
+        .groupBy("customer_id", F.col("session_start").alias("started_at"))
         .agg(
-            F.max("transaction_ts").alias("ended_at"),
-            F.count("*").alias("purchases"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("purchases").alias("purchases"),
             F.count_distinct("merchant_id").alias("merchants"),
-            money_total("monto").alias("total_amount"),
-            F.count_if(is_fraud()).alias("frauds"),
-            money_total(F.when(is_fraud(), F.col("monto"))).alias("fraud_loss"),
+            money_total("total_amount").alias("total_amount"),
+            F.sum("frauds").alias("frauds"),
+            money_total("fraud_loss").alias("fraud_loss"),
         )
     )
 

@@ -17,6 +17,8 @@ from tillwatch.sources.tables import Data, Sources
 
 # With less history than two of each weekday, patterns would be noise and the mean is used.
 _MIN_DAYS = 14
+# A day this many times above or below the median is a bulk booking or an outage, not a pattern.
+_FREAK_FACTOR = 4
 
 
 def _calendar_features() -> list[Column]:
@@ -57,6 +59,8 @@ def forecast_daily_fraud(
         .groupBy(calendar_date("transaction_ts").alias("sale_date"))
         .agg(F.count("*").alias("transactions"), F.count_if(is_fraud()).alias("frauds"))
     )
+    median = days.agg(F.median("transactions")).first()[0] or 0.0
+    days = days.where(F.col("transactions").between(median / _FREAK_FACTOR, median * _FREAK_FACTOR))
     sales = _poisson_fit(days, "transactions", _calendar_features())
     frauds = _poisson_fit(days, "frauds", [F.ln(sales)])
     ahead = F.date_add(F.lit(cutoff.isoformat()).cast("date"), F.col("id").cast("int"))

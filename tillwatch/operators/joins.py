@@ -44,15 +44,20 @@ def value_range(rows: DataFrame, column: str) -> tuple[Column, Column]:
     return low, high
 
 
-def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose keys occur in a batch.
+def in_range_of(batch: DataFrame, column: str) -> Column:
+    return F.col(column).between(*value_range(batch, column))
 
-    Only the first key's range is scanned and, if the batch measures as small, nothing is shuffled.
+
+def known_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys of a batch that a large table has. Only the first key's range is scanned.
+
+    If the batch measures as small, Spark moves the join below the ``distinct``, and just the
+    matches are shuffled. Otherwise the repeats of a key collapse before they are.
     """
-    nearby = stored.where(F.col(keys[0]).between(*value_range(batch, keys[0])))
-    return lookup(nearby, batch.select(*keys).distinct(), keys, "semi")
+    nearby = stored.where(in_range_of(batch, keys[0])).select(*keys).distinct()
+    return nearby.join(batch.select(*keys).distinct(), list(keys), "semi")
 
 
 def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a batch whose keys a large table lacks."""
-    return batch.join(matching(stored, batch, keys).select(*keys).distinct(), list(keys), "anti")
+    """The rows of a batch, one per key, whose keys a large table lacks."""
+    return batch.join(known_keys(stored, batch, keys), list(keys), "anti")

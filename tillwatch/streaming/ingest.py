@@ -7,7 +7,7 @@ from tillwatch.functions.nulls import filled
 from tillwatch.functions.numbers import MONEY, to_money
 from tillwatch.jobs import job
 from tillwatch.operators.columns import default_flags, rename_aliases, without_nans
-from tillwatch.operators.joins import matching
+from tillwatch.operators.joins import in_range_of, known_keys
 from tillwatch.plans.screening import match_to_sources, rejection_reason
 from tillwatch.scratch import materialize
 from tillwatch.sources import layouts
@@ -44,8 +44,8 @@ class FactLoader(StreamJob):
         staged = materialize(default_flags(named, "es_fraude"))
         matched = match_to_sources(
             staged,
-            matching(sources.customers, staged, ["customer_id"]),
-            matching(sources.merchants, staged, ["merchant_id"]),
+            known_keys(sources.customers, staged, ["customer_id"]),
+            known_keys(sources.merchants, staged, ["merchant_id"]),
         )
         screened = materialize(
             matched.withColumns({"reason": rejection_reason(), "monto": to_money("monto")})
@@ -71,7 +71,9 @@ class FragmentJoiner(StreamJob):
         new = self._fragments.admit(batch, batch_no, "transaction_id", "feed")
         values = [name for name in new.columns if name not in ("feed", "transaction_id")]
         completed = (
-            matching(self._fragments.read(), new, ["transaction_id"])
+            self._fragments.read()
+            .where(in_range_of(new, "transaction_id"))
+            .join(new, "transaction_id", "semi")
             .groupBy("transaction_id")
             .agg(*(F.max(name).alias(name) for name in values), F.count("*").alias("fragments"))
             .where(F.col("fragments") == len(self.feeds))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.filesystem import Folder
 from tillwatch.operators.columns import union_labelled
-from tillwatch.operators.joins import lookup, unseen, value_range
+from tillwatch.operators.joins import in_range_of, unseen
 from tillwatch.plans.transactions import transactions
 from tillwatch.scratch import scratch_path, scratch_scope
 from tillwatch.sources.batch_tables import BatchTable
@@ -21,17 +21,17 @@ class Ledger(BatchTable):
 
     def admit(self, rows: DataFrame, batch_no: int, *keys: str) -> DataFrame:
         """Store and return the rows whose keys are new. Rows with equal keys must be copies."""
-        self.write(unseen(rows.distinct(), self.read(before=batch_no), keys), batch_no)
+        offered = rows.dropDuplicates(list(keys))
+        self.write(unseen(offered, self.read(before=batch_no), keys), batch_no)
         return self.batch(batch_no)
 
 
 def enrich(arrivals: DataFrame, *fragments: DataFrame) -> DataFrame:
-    """Complete a batch of transactions from static fragments, shuffling only the matching rows."""
-    nearby = F.col("transaction_id").between(*value_range(arrivals, "transaction_id"))
-    ids = arrivals.select("transaction_id")
-    return transactions(
-        arrivals, *(lookup(rows.where(nearby), ids, "transaction_id", "semi") for rows in fragments)
-    )
+    """Complete a batch of transactions from static fragments, scanning only its range of ids."""
+    key = "transaction_id"
+    nearby, ids = in_range_of(arrivals, key), arrivals.select(key)
+    wanted = (rows.where(nearby).dropDuplicates([key]).join(ids, key, "semi") for rows in fragments)
+    return transactions(arrivals, *wanted)
 
 
 class StreamJob(ABC):

@@ -11,7 +11,7 @@ from tillwatch.functions.numbers import MONEY, MONEY_TOTAL, money_total, to_scor
 from tillwatch.functions.times import calendar_date, duration
 from tillwatch.jobs import job
 from tillwatch.operators.columns import union_labelled
-from tillwatch.operators.joins import value_range
+from tillwatch.operators.joins import in_range_of
 from tillwatch.operators.ranking import rank_descending
 from tillwatch.plans.transactions import fraud_flags
 from tillwatch.plans.verdicts import latest_verdicts, supersedes
@@ -90,7 +90,7 @@ class MerchantWindows(StreamJob):
             .groupBy("merchant_id", F.col("window.start").alias("window_start"))
             .agg(*fraud_measures())
         )
-        nearby = F.col("window_start").between(*value_range(deltas, "window_start"))
+        nearby = in_range_of(deltas, "window_start")
         self._windows.add(deltas, batch_no, nearby)
 
     def result(self) -> DataFrame:
@@ -138,7 +138,7 @@ class ReviewedLosses(StreamJob):
 
     def _upsert_verdicts(self, offered: DataFrame, batch_no: int) -> None:
         offered = materialize(offered)
-        nearby = F.col("transaction_id").between(*value_range(offered, "transaction_id"))
+        nearby = in_range_of(offered, "transaction_id")
         stored = self.verdicts.matching(offered, batch_no, nearby)
         change = is_fraud("offered.verdict").cast("int") - is_fraud("stored.verdict").cast("int")
         newer = (

@@ -9,7 +9,7 @@ from tillwatch.functions.numbers import money_total
 from tillwatch.functions.times import calendar_date
 from tillwatch.jobs import job
 from tillwatch.operators.columns import default_flags
-from tillwatch.operators.joins import lookup, value_range
+from tillwatch.operators.joins import in_range_of, lookup
 from tillwatch.plans.transactions import dated_sales, fraud_flags, transactions
 from tillwatch.plans.verdicts import latest_verdicts, supersedes
 from tillwatch.scratch import materialize, scratch_path
@@ -45,7 +45,7 @@ class FraudFlags:
     def merge(self, reviews: DataFrame) -> None:
         """Apply the verdicts that are later than the stored ones; set aside unknown sales."""
         batch_no = self.flags.next_batch_no()
-        nearby = F.col("transaction_id").between(*value_range(reviews, "transaction_id"))
+        nearby = in_range_of(reviews, "transaction_id")
         stored = materialize(self.flags.matching(reviews, batch_no, nearby))
         corrected = (
             stored.alias("stored")
@@ -61,7 +61,7 @@ class FraudFlags:
             )
         )
         self.flags.write(corrected, batch_no)
-        unknown = lookup(reviews, stored.select("transaction_id"), "transaction_id", "anti")
+        unknown = lookup(reviews.distinct(), stored, "transaction_id", "anti")
         self.quarantine.write(unknown.subtract(self.quarantine.read()), batch_no)
 
 
