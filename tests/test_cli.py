@@ -37,6 +37,19 @@ def test_from_csv_files_to_reports(spark, run, five_sales_dir, tmp_path):
     assert "|0|" in run("sql", warehouse, "SELECT count(*) FROM dim_clientes")
 
 
+@pytest.mark.parametrize("mode", [(), ("--strict",), ("--resumable", "monday"), ("--increment", 1)])
+def test_every_kind_of_load_fills_an_empty_warehouse(run, five_sales_dir, tmp_path, mode):
+    run("load", tmp_path, five_sales_dir, *mode)
+    assert "|52.02|" in run("sql", tmp_path, "SELECT sum(monto) FROM fact_transacciones")
+
+
+def test_bad_sources_end_a_command_with_a_message(run, awkward_dir, tmp_path):
+    with pytest.raises(SystemExit, match="unchanged"):
+        run("load", tmp_path, awkward_dir, "--strict")
+    with pytest.raises(SystemExit, match="missing from .*transaction_records"):
+        run("etl", tmp_path, "--from", tmp_path / "nowhere")
+
+
 def test_a_job_takes_parameters_and_writes_its_result(spark, run, five_sales_dir, tmp_path):
     job, output = "impossible_travel_alerts", tmp_path / "alerts"
     assert "south" not in run("run", job, five_sales_dir, "--set", "within=89")

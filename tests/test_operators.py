@@ -11,7 +11,7 @@ from tillwatch.operators import ordered
 from tillwatch.operators.augment import Augmentation
 from tillwatch.operators.columns import rename_aliases, union_batches
 from tillwatch.operators.fragments import assemble, expand_repeats
-from tillwatch.operators.joins import lookup, unseen
+from tillwatch.operators.joins import known_keys, lookup, unseen
 from tillwatch.operators.ordered import OrderedGroups
 from tillwatch.operators.ranking import (
     number_rows,
@@ -80,6 +80,12 @@ def test_unseen_scans_only_the_range_of_the_new_keys(spark, tmp_path):
     assert "GreaterThanOrEqual(id,998)" in executed_plan(new)
 
 
+def test_a_small_batch_thins_the_stored_keys_before_they_are_shuffled(spark):
+    stored = spark.range(1000).select(F.floor(F.col("id") / 2).alias("id"))
+    plan = executed_plan(known_keys(stored, spark.range(5), ["id"]))
+    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+
+
 @pytest.mark.parametrize("tasks", ["1", "8", "50"])
 def test_sliced_windows_equal_a_plain_loop(spark, tasks):
     rng = random.Random(1)

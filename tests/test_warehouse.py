@@ -1,5 +1,6 @@
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tillwatch.warehouse import schema
 from tillwatch.warehouse.etl import etl
 from tillwatch.warehouse.incremental import append_increment, storing_load
 from tillwatch.warehouse.load import create_star_schema, load_merchants
-from tillwatch.warehouse.resume import BrokenStarError, load_in_steps
+from tillwatch.warehouse.resume import PENDING, BrokenStarError, load_in_steps
 from tillwatch.warehouse.store import Warehouse
 from tillwatch.warehouse.strict import load_strictly
 
@@ -142,40 +143,51 @@ def test_a_strict_load_is_all_or_nothing(spark, five_sales_dir, tables, five_sal
     assert content(warehouse) == five_sales_star
 
 
-@pytest.mark.parametrize("steps", [1, 3])
-def test_an_interrupted_load_is_continued(spark, five_sales_dir, five_sales_star, steps):
-    warehouse = Warehouse(spark)
-    assert not load_in_steps(staged(spark, five_sales_dir), warehouse, max_steps=steps)
-    assert warehouse.read(schema.FACTS).count() == steps - 1
-    dimension_files = warehouse.read(schema.TIMES).inputFiles()
+def sources_are_gone():
+    raise AssertionError("a restart must not read the sources again")
 
-    assert load_in_steps(staged(spark, five_sales_dir), warehouse)
-    assert content(warehouse) == five_sales_star
-    assert warehouse.read(schema.TIMES).inputFiles() == dimension_files
+
+@pytest.mark.parametrize("steps, facts", [(1, 0), (2, 0), (4, 2)])
+def test_an_interrupted_load_is_continued(spark, five_sales_dir, five_sales_star, steps, facts):
+    warehouse, stage = Warehouse(spark), partial(staged, spark, five_sales_dir)
+    assert not load_in_steps(stage, warehouse, "monday", max_steps=steps)
+    assert warehouse.read(schema.FACTS).count() == facts
+    written = set(warehouse.read(schema.FACTS).inputFiles())
+
+    for _ in range(2):
+        assert load_in_steps(sources_are_gone, warehouse, "monday")
+        assert content(warehouse) == five_sales_star
+    assert written <= set(warehouse.read(schema.FACTS).inputFiles())
+    assert warehouse.read(PENDING[schema.FACTS]).isEmpty()
 
 
 def test_a_crash_within_a_step_doubles_nothing(spark, five_sales_dir, five_sales_star):
     warehouse = Warehouse(spark)
-    load_in_steps(staged(spark, five_sales_dir), warehouse, max_steps=1)
+    load_in_steps(partial(staged, spark, five_sales_dir), warehouse, "monday", max_steps=2)
+    with pytest.raises(ValueError, match="finish the interrupted load"):
+        append_increment(warehouse, staged(spark, five_sales_dir), load_no=1)
     half_of_a_part = five_sales_star["fact_transacciones"][-1:]
     warehouse.append(schema.FACTS, frame(spark, schema.FACTS.ddl, half_of_a_part))
-    load_in_steps(staged(spark, five_sales_dir), warehouse)
+    load_in_steps(sources_are_gone, warehouse, "monday")
     assert content(warehouse) == five_sales_star
 
 
-def test_changed_sources_start_a_load_afresh(spark, awkward_dir, five_sales_dir, five_sales_star):
-    warehouse = Warehouse(spark)
-    load_in_steps(staged(spark, awkward_dir), warehouse, max_steps=2)
-    load_in_steps(staged(spark, five_sales_dir), warehouse)
+def test_a_load_that_another_overtook_starts_afresh(
+    spark, awkward_dir, five_sales_dir, five_sales_star
+):
+    warehouse, stage = Warehouse(spark), partial(staged, spark, five_sales_dir)
+    load_in_steps(stage, warehouse, "monday", max_steps=3)
+    load_in_steps(partial(staged, spark, awkward_dir), warehouse, "tuesday", max_steps=1)
+    load_in_steps(stage, warehouse, "monday")
     assert content(warehouse) == five_sales_star
 
 
 def test_a_resumed_load_notices_a_lost_dimension(spark, five_sales_dir):
     warehouse = Warehouse(spark)
-    load_in_steps(staged(spark, five_sales_dir), warehouse, max_steps=1)
+    load_in_steps(partial(staged, spark, five_sales_dir), warehouse, "monday", max_steps=2)
     warehouse.truncate(schema.TIMES)
     with pytest.raises(BrokenStarError, match="tiempo_key"):
-        load_in_steps(staged(spark, five_sales_dir), warehouse)
+        load_in_steps(sources_are_gone, warehouse, "monday")
 
 
 def test_an_increment_keeps_stored_rows_and_keys(spark, five_sales_dir, tables, five_sales_star):

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.jobs import Job, all_jobs
 from tillwatch.operators.augment import COPIES
+from tillwatch.plans.staging import StagedStar
 from tillwatch.plans.star import audit_table
 from tillwatch.reports.categories import category_fraud_rates
 from tillwatch.reports.dashboard import Dashboard
@@ -29,9 +30,13 @@ from tillwatch.streaming.totals import (
     ReviewedLosses,
 )
 from tillwatch.warehouse.etl import etl
+from tillwatch.warehouse.incremental import append_increment
+from tillwatch.warehouse.load import Load
 from tillwatch.warehouse.publish import publish, published_totals
+from tillwatch.warehouse.resume import load_in_steps
 from tillwatch.warehouse.schema import STAR
 from tillwatch.warehouse.store import Warehouse
+from tillwatch.warehouse.strict import load_strictly
 
 REPORTS = {
     "velocity": first_purchase_gaps,
@@ -102,6 +107,25 @@ def _etl(args: argparse.Namespace) -> None:
         print(f"{table}: {rows} rows staged")
 
 
+def _load(args: argparse.Namespace) -> None:
+    warehouse = _warehouse(args)
+
+    def stage() -> StagedStar:
+        return StagedStar.of(_sources(args))
+
+    if args.strict:
+        report = load_strictly(stage(), warehouse)
+        _emit(report)
+        if not report.first().loaded:
+            raise SystemExit("tillwatch: rules are broken; the warehouse is unchanged")
+    elif args.resumable:
+        load_in_steps(stage, warehouse, args.resumable)
+    elif args.increment is not None:
+        append_increment(warehouse, stage(), args.increment)
+    else:
+        Load.prepare(stage()).write(warehouse)
+
+
 def _reset(args: argparse.Namespace) -> None:
     _warehouse(args).reset()
 
@@ -184,10 +208,17 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(action=action)
         return subparser
 
-    load = command("etl", _etl, "reload a warehouse from ten CSV exports", stored)
-    load.add_argument("--from", dest="csv_folder", required=True, help="the exports' folder")
-    load.add_argument("--copies", type=int, default=COPIES, help="1 loads the sales as they are")
-    load.add_argument("--stride", type=int, help="the id offset between copies")
+    batch = command("etl", _etl, "reload a warehouse from ten CSV exports", stored)
+    batch.add_argument("--from", dest="csv_folder", required=True, help="the exports' folder")
+    batch.add_argument("--copies", type=int, default=COPIES, help="1 loads the sales as they are")
+    batch.add_argument("--stride", type=int, help="the id offset between copies")
+
+    load = command("load", _load, "load the sales as they are; a full reload by default", stored)
+    _add_source_arguments(load)
+    mode = load.add_mutually_exclusive_group()
+    mode.add_argument("--strict", action="store_true", help="refuse sources that break a rule")
+    mode.add_argument("--resumable", metavar="ID", help="continue the load of this name, if begun")
+    mode.add_argument("--increment", metavar="NO", type=int, help="append only the new sales")
 
     command("reset", _reset, "drop a warehouse's star and create it empty", stored)
 

@@ -9,11 +9,13 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A fragment takes some ten bytes a row on disk and over a hundred in a task's hash table.
+    "spark.sql.files.maxPartitionBytes": "32m",
     # Above 2,000 partitions Spark averages block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Hash a lookup table whose partitions turn out small instead of sorting the facts.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Recording the Python call site of every column triples the time spent building plans.
+    # Recording the Python call site of every column slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -55,9 +55,8 @@ def merge_snapshots(warehouse: Warehouse, activity: DataFrame) -> None:
 
 def merge_outcomes(warehouse: Warehouse) -> DataFrame:
     """The customer dimension with what the merges did to each row."""
-    merges = warehouse.read(CUSTOMER_MERGES).groupBy("customer_id").agg(
-        F.when(F.bool_or("inserted"), "inserted").otherwise("updated").alias("outcome")
-    )
+    outcome = F.when(F.bool_or("inserted"), "inserted").otherwise("updated")
+    merges = warehouse.read(CUSTOMER_MERGES).groupBy("customer_id").agg(outcome.alias("outcome"))
     customers = warehouse.read(CUSTOMERS).join(merges, "customer_id", "left")
     return customers.fillna({"outcome": "untouched"})
 

@@ -15,6 +15,7 @@ from tillwatch.scratch import materialize
 from tillwatch.sources.tables import Data, Sources
 from tillwatch.warehouse.keys import keyed_dimension, keyed_facts, with_time_key
 from tillwatch.warehouse.load import rejected_facts, screen
+from tillwatch.warehouse.resume import has_unfinished_load
 from tillwatch.warehouse.schema import (
     CUSTOMERS,
     FACTS,
@@ -35,14 +36,7 @@ def new_members(warehouse: Warehouse, dimension: Table, rows: DataFrame) -> Data
     return keyed_dimension(new, dimension, after=warehouse.last_key(dimension))
 
 
-def append_increment(warehouse: Warehouse, offered: StagedStar, load_no: int) -> None:
-    """Store the offered transactions whose ids are new. Offering them again changes nothing.
-
-    Dimension rows are written before the facts that need them, so the star is sound throughout.
-    """
-    if offered.augmentation.copies > 1:
-        raise ValueError("increments cannot be multiplied: their copies' ids could collide")
-    sources = offered.sources
+def _append_members(warehouse: Warehouse, sources: Sources) -> None:
     members = {CUSTOMERS: current_customers(sources), MERCHANTS: current_merchants(sources)}
     map_concurrently(
         warehouse.spark,
@@ -50,12 +44,25 @@ def append_increment(warehouse: Warehouse, offered: StagedStar, load_no: int) ->
         members,
     )
 
-    stored_ids = warehouse.read(FACTS).select(F.col("transaction_id").alias("stored_id"))
-    as_stored = materialize(
-        offered.transactions.withColumn("stored_id", F.col("transaction_id").cast("string"))
-    )
+
+def _unstored(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
+    stored_id = F.col("transaction_id").cast("string").alias("stored_id")
+    offered = materialize(transactions.select("*", stored_id))
+    return unseen(offered, warehouse.read(FACTS).select(stored_id), ["stored_id"]).drop("stored_id")
+
+
+def append_increment(warehouse: Warehouse, offered: StagedStar, load_no: int) -> None:
+    """Store the offered transactions whose ids are new. Offering them again changes nothing.
+
+    Dimension rows are written before the facts that need them, so the star is sound throughout.
+    """
+    if offered.augmentation.copies > 1:
+        raise ValueError("increments cannot be multiplied: their copies' ids could collide")
+    if has_unfinished_load(warehouse):
+        raise ValueError("finish the interrupted load first: it has reserved the next keys")
+    _append_members(warehouse, offered.sources)
     new = screen(
-        offered.with_transactions(unseen(as_stored, stored_ids, ["stored_id"]).drop("stored_id")),
+        offered.with_transactions(_unstored(warehouse, offered.transactions)),
         warehouse.key_map(CUSTOMERS),
         warehouse.key_map(MERCHANTS),
     )

@@ -1,8 +1,10 @@
 """A full reload in steps, which a later run continues if it was cut short."""
 
-import hashlib
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from dataclasses import replace
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,64 +13,81 @@ from tillwatch.functions.fraud import is_fraud
 from tillwatch.functions.numbers import money_total
 from tillwatch.functions.times import calendar_date
 from tillwatch.jobs import job
-from tillwatch.operators.columns import union_labelled
+from tillwatch.parallel import map_concurrently
 from tillwatch.plans.staging import StagedStar
-from tillwatch.scratch import materialize
 from tillwatch.sources.tables import Data, Sources
-from tillwatch.warehouse.load import Load
-from tillwatch.warehouse.schema import FACTS, LOAD_PROGRESS, STAR, Table
+from tillwatch.warehouse.load import Load, replace_dimensions
+from tillwatch.warehouse.schema import FACTS, ISSUES, LOAD_PROGRESS, QUARANTINE, STAR
 from tillwatch.warehouse.store import Warehouse
 
+# Where a prepared load waits, inside the warehouse, until all of it has been put in place.
+PENDING = {t: replace(t, name=f"pending_{t.name}") for t in (*STAR, QUARANTINE, ISSUES)}
+
+_LAST_STEP = "verification"
+
 
 class BrokenStarError(Exception):
     """A stored fact refers to a dimension row that doesn't exist."""
 
 
 def load_in_steps(
-    staged: StagedStar, warehouse: Warehouse, fact_parts: int = 3, max_steps: int | None = None
+    stage: Callable[[], StagedStar],
+    warehouse: Warehouse,
+    load_id: str,
+    fact_parts: int = 3,
+    max_steps: int | None = None,
 ) -> bool:
-    """Write the dimensions, then the facts in parts, skipping what an earlier attempt finished.
+    """Run the steps of a reload that no earlier attempt under this ``load_id`` has finished.
 
-    An attempt is recognized by a fingerprint of the content, so changed sources start afresh.
-    ``max_steps`` stops early, say when a maintenance window closes. Returns whether the load is
-    complete.
+    Only the first step calls ``stage`` and reads the sources, so a restart repeats none of that
+    work and ends with the content of the first attempt. ``max_steps`` stops early, say when a
+    maintenance window closes. Returns whether the load is complete.
     """
-    load = Load.prepare(staged)
-    facts = materialize(FACTS.conform(load.rows[FACTS]))
-    load_id = _fingerprint({**load.rows, FACTS: facts})
-
-    steps: dict[str, Callable[[], None]] = {"dimensions": partial(load.write_dimensions, warehouse)}
-    keys = facts.agg(F.max("transaccion_key")).first()[0] or 0
-    for part in range(fact_parts):
-        first, last = keys * part // fact_parts + 1, keys * (part + 1) // fact_parts
-        steps[f"facts {first}-{last}"] = partial(_append_missing, warehouse, facts, first, last)
-    steps["verification"] = partial(_verify, warehouse)
-
     progress = warehouse.read(LOAD_PROGRESS).where(F.col("load_id") == load_id)
     finished = {row.step for row in progress.collect()}
-    pending = [step for step in steps if step not in finished]
-    for step in pending[:max_steps]:
-        steps[step]()
-        warehouse.append_row(LOAD_PROGRESS, load_id=load_id, step=step)
-    return max_steps is None or len(pending) <= max_steps
+    if _LAST_STEP not in finished:
+        steps = (step for step in _steps(stage, warehouse, fact_parts) if step[0] not in finished)
+        for name, action in islice(steps, max_steps):
+            action()
+            warehouse.append_row(LOAD_PROGRESS, load_id=load_id, step=name)
+            finished.add(name)
+    is_complete = _LAST_STEP in finished
+    if is_complete:
+        map_concurrently(warehouse.spark, warehouse.truncate, PENDING.values())
+    return is_complete
+
+
+def has_unfinished_load(warehouse: Warehouse) -> bool:
+    finished = {row.step for row in warehouse.read(LOAD_PROGRESS).collect()}
+    return bool(finished) and _LAST_STEP not in finished
+
+
+def _steps(
+    stage: Callable[[], StagedStar], warehouse: Warehouse, fact_parts: int
+) -> Iterator[tuple[str, Callable[[], None]]]:
+    """The named steps. Each is worked out only once those before it have run."""
+    yield "preparation", lambda: _prepare(stage(), warehouse)
+    prepared = {table: warehouse.read(pending) for table, pending in PENDING.items()}
+    yield "dimensions", partial(replace_dimensions, warehouse, prepared)
+    keys = warehouse.last_key(PENDING[FACTS])
+    for part in range(fact_parts):
+        first, last = keys * part // fact_parts + 1, keys * (part + 1) // fact_parts
+        yield f"facts {first}-{last}", partial(_append_missing, warehouse, first, last)
+    yield _LAST_STEP, partial(_verify, warehouse)
 
 
-def _fingerprint(rows: dict[Table, DataFrame]) -> str:
-    checksums = {
-        table.name: table.conform(rows[table]).agg(
-            F.count("*").alias("rows"), F.bit_xor(F.xxhash64(*table.types)).alias("checksum")
-        )
-        for table in STAR
-    }
-    summary = sorted(tuple(row) for row in union_labelled(checksums, "tabla").collect())
-    return hashlib.sha256(repr(summary).encode()).hexdigest()
+def _prepare(staged: StagedStar, warehouse: Warehouse) -> None:
+    rows = Load.prepare(staged).rows
+    # Any other unfinished load is given up, as its pending tables are about to be replaced.
+    warehouse.truncate(LOAD_PROGRESS)
+    map_concurrently(warehouse.spark, lambda t: warehouse.replace(PENDING[t], rows[t]), PENDING)
 
 
-def _append_missing(warehouse: Warehouse, facts: DataFrame, first: int, last: int) -> None:
-    """Keys are repeatable, so a part that was stored in whole or in half is simply topped up."""
+def _append_missing(warehouse: Warehouse, first: int, last: int) -> None:
+    """Top up a range of keys, of which a crashed attempt may have stored some or all."""
     in_part = F.col("transaccion_key").between(first, last)
-    stored = warehouse.read(FACTS).where(in_part).select("transaccion_key")
-    warehouse.append(FACTS, facts.where(in_part).join(stored, "transaccion_key", "anti"))
+    wanted, stored = (warehouse.read(table).where(in_part) for table in (PENDING[FACTS], FACTS))
+    warehouse.append(FACTS, wanted.join(stored, "transaccion_key", "anti"))
 
 
 def _verify(warehouse: Warehouse) -> None:
@@ -94,11 +113,14 @@ def daily_control_totals(warehouse: Warehouse) -> DataFrame:
 
 @job
 def resume_interrupted_load(
-    spark: SparkSession, data: Data, target: str | None = None, stop_after: int = 2
+    spark: SparkSession, data: Data, target: str | None = None, stop_after: int = 3
 ) -> DataFrame:
-    """Recovery drill: stop a load after some steps, run it again, and total the stored star."""
-    staged = StagedStar.of(Sources.open(spark, data))
-    warehouse = Warehouse(spark, target)
-    load_in_steps(staged, warehouse, max_steps=stop_after)
-    load_in_steps(staged, warehouse)
+    """Recovery drill: stop a load after some steps, run it again, and total the stored star.
+
+    Three steps leave the dimensions and a third of the facts written.
+    """
+    stage = partial(StagedStar.of, Sources.open(spark, data))
+    warehouse, load_id = Warehouse(spark, target), uuid.uuid4().hex
+    load_in_steps(stage, warehouse, load_id, max_steps=stop_after)
+    load_in_steps(stage, Warehouse(spark, warehouse.location), load_id)
     return daily_control_totals(warehouse)

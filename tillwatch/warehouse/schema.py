@@ -119,8 +119,10 @@ ISSUES = Table(
 )
 STAGED_COUNTS = Table("staged_row_counts", {"tabla": "string", "filas": "bigint"})
 
-# How the star's present content came about. Whatever replaces the star empties these.
+# The steps that a resumable load has finished.
 LOAD_PROGRESS = Table("load_progress", {"load_id": "string", "step": "string"})
+
+# What has been changed since the last full load.
 INCREMENTS = Table("fact_increments", {"load_no": "int", "after_key": "bigint"})
 CUSTOMER_MERGES = Table("customer_merges", {"customer_id": "string", "inserted": "boolean"})
-LOGS = (LOAD_PROGRESS, INCREMENTS, CUSTOMER_MERGES)
+CHANGE_LOGS = (INCREMENTS, CUSTOMER_MERGES)
