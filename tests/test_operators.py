@@ -11,7 +11,7 @@ from tillwatch.operators import ordered
 from tillwatch.operators.augment import Augmentation
 from tillwatch.operators.columns import rename_aliases, union_batches
 from tillwatch.operators.fragments import assemble, expand_repeats
-from tillwatch.operators.joins import known_keys, lookup, unseen
+from tillwatch.operators.joins import HotKeys, known_keys, lookup, unseen
 from tillwatch.operators.ordered import OrderedGroups
 from tillwatch.operators.ranking import (
     number_rows,
@@ -72,6 +72,26 @@ def test_lookup_splits_a_hot_key_between_aggregations(spark, how):
         assert "skew=true" in executed_plan(lookup(rows, table, "k", how).groupBy("k").sum("id"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_salting_spreads_hot_and_null_keys_and_changes_no_row(spark, how):
+    number = F.col("id")
+    key = F.when(number < 20_000, 7).when(number >= 40_000, number).alias("k")
+    rows = spark.range(60_000).select("id", key)
+    table = spark.range(1, 60_000, 2).select(number.cast("int").alias("k"), (-number).alias("v"))
+    expected = rows_of(lookup(rows, table, "k", how))
+    unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, unaided):
+        salted = lookup(rows, table, "k", how, hot=HotKeys(rows, spread_by="id"))
+        assert rows_of(salted) == expected
+        assert largest_task_share(salted) < 0.3
+
+
+def test_nothing_is_salted_for_a_table_that_is_broadcast(spark):
+    rows = spark.range(10_000).withColumn("k", F.lit(1).cast("bigint"))
+    joined = lookup(rows, spark.range(5).toDF("k"), "k", hot=HotKeys(rows, spread_by="id"))
+    assert "_salt" not in executed_plan(joined)
+
+
 def test_unseen_scans_only_the_range_of_the_new_keys(spark, tmp_path):
     spark.range(1000).write.parquet(str(tmp_path / "stored"))
     stored = spark.read.parquet(str(tmp_path / "stored"))

@@ -41,16 +41,19 @@ def runs(request, spark):
         assert_no_cross_join_or_python(writer._df)
         write(writer, *arguments, **options)
 
+    # The awkward tables take the paths of a large cluster, where no table fits a broadcast.
+    as_if_large = spark.newSession()
+    as_if_large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def start(pool, name, dataset):
+        session = as_if_large if dataset == "awkward_dir" else spark
+        return pool.submit(run_and_compare, session, name, request.getfixturevalue(dataset))
+
     tests = request.session.items
     selected = [test.callspec.params for test in tests if "runs" in test.fixturenames]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
         patch.setattr(DataFrameWriter, "parquet", checked_write)
-        yield {
-            (case["name"], case["dataset"]): pool.submit(
-                run_and_compare, spark, case["name"], request.getfixturevalue(case["dataset"])
-            )
-            for case in selected
-        }
+        yield {(case["name"], case["dataset"]): start(pool, **case) for case in selected}
         pool.shutdown(cancel_futures=True)
 
 

@@ -11,7 +11,7 @@ from tillwatch.functions.numbers import MONEY, MONEY_TOTAL
 from tillwatch.functions.times import duration, seconds_between, time_cell
 from tillwatch.jobs import job
 from tillwatch.operators.columns import union_batches
-from tillwatch.operators.joins import lookup
+from tillwatch.operators.joins import HotKeys, lookup
 from tillwatch.operators.ordered import OrderedGroups, previous, running_max, running_sum
 from tillwatch.operators.ranking import order_statistics
 from tillwatch.plans.dimensions import dated_balances
@@ -78,7 +78,9 @@ def charges_after_probes(bought: DataFrame, within: timedelta = PROBE_WINDOW) ->
     cell = time_cell("transaction_ts", within)
     probed = probes.select("customer_id", F.explode(F.array(cell, cell + 1)).alias("cell"))
     charges = relevant.where(is_charge).withColumn("cell", cell)
-    suspects = lookup(charges, probed.distinct(), ["customer_id", "cell"], "semi").drop("cell")
+    suspects = lookup(
+        charges, probed.distinct(), ["customer_id", "cell"], "semi", hot=HotKeys(charges)
+    ).drop("cell")
     return _count_probes(suspects, probes, within).where(F.col("probes") >= MIN_PROBES)
 
 
@@ -110,7 +112,7 @@ def outlying_amounts(sales: DataFrame, spreads: int = OUTLIER_SPREADS) -> DataFr
     )
     lower, upper = F.col("lower_quartile"), F.col("upper_quartile")
     is_outlier = F.col("monto") > upper + (upper - lower) * spreads
-    return lookup(spending, quartiles, "customer_id", where=is_outlier)
+    return lookup(spending, quartiles, "customer_id", where=is_outlier, hot=HotKeys(spending))
 
 
 @job

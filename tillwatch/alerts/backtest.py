@@ -51,7 +51,7 @@ def alert_backtest(spark: SparkSession, data: Data) -> DataFrame:
     bought = materialize(bought.drop("amount", "transaction_amount"))
     alerts = {
         "high_score": bought.where(is_valid_score() & is_high_score()),
-        "impossible_travel": impossible_trips(bought, sources.merchants),
+        "impossible_travel": impossible_trips(bought, sources),
         "rapid_switch": rapid_switches(bought),
         "card_testing": charges_after_probes(bought),
         "double_charge": repeated_charges(bought),

@@ -10,10 +10,10 @@ from tillwatch.functions.nulls import filled
 from tillwatch.functions.times import duration, minutes_between, time_cell
 from tillwatch.functions.tokens import card_token
 from tillwatch.jobs import job
-from tillwatch.operators.joins import lookup
+from tillwatch.operators.joins import HotKeys, lookup
 from tillwatch.operators.ordered import OrderedGroups, previous
 from tillwatch.operators.ranking import order_statistics, top_per_group
-from tillwatch.plans.transactions import PURCHASE_ORDER, fraud_flags, purchases
+from tillwatch.plans.transactions import PURCHASE_ORDER, busy_parties, fraud_flags, purchases
 from tillwatch.scratch import materialize
 from tillwatch.sources.tables import Data, Sources
 
@@ -23,15 +23,12 @@ SWITCH_WINDOW = timedelta(minutes=5)
 
 
 def impossible_trips(
-    bought: DataFrame, merchants: DataFrame, within: timedelta = TRAVEL_WINDOW
+    bought: DataFrame, sources: Sources, within: timedelta = TRAVEL_WINDOW
 ) -> DataFrame:
     """The purchases made just after the customer's last in a known town, in a different town."""
-    towns = (
-        merchants.select("merchant_id", F.lower(F.trim("merchant_location")).alias("town"))
-        .where(F.col("town") != "")
-        .distinct()
-    )
-    located = lookup(bought, towns, "merchant_id").select(
+    town = F.lower(F.trim("merchant_location")).alias("town")
+    towns = sources.merchants.select("merchant_id", town).where(F.col("town") != "").distinct()
+    located = lookup(bought, towns, "merchant_id", hot=busy_parties(sources)).select(
         "transaction_id", "customer_id", "transaction_ts", "town"
     )
     chained = OrderedGroups(located, ["customer_id"], PURCHASE_ORDER).scan(
@@ -53,6 +50,7 @@ def rapid_switches(bought: DataFrame, within: timedelta = SWITCH_WINDOW) -> Data
     Time is cut into cells of that width. If there is such a purchase in the same cell, one of the
     two merchants visited first there will do; if in the cell before, one of the two visited last.
     So a purchase is compared with four others at most, however busy its customer.
+    ``bought`` is read several times, so it should be a stored table.
     """
     cell = ["customer_id", "cell"]
     located = bought.where(filled("merchant_id"))
@@ -69,7 +67,7 @@ def rapid_switches(bought: DataFrame, within: timedelta = SWITCH_WINDOW) -> Data
     is_switch = (F.col("other_merchant") != F.col("merchant_id")) & F.col("other_ts").between(
         made - duration(within), made
     )
-    return lookup(in_cells, others, cell, "semi", where=is_switch).drop("cell")
+    return lookup(in_cells, others, cell, "semi", is_switch, HotKeys(in_cells)).drop("cell")
 
 
 @job
@@ -78,7 +76,7 @@ def impossible_travel_alerts(
 ) -> DataFrame:
     """Flag likely cloned cards: one customer buying in two towns within ten minutes."""
     sources = Sources.open(spark, data)
-    return impossible_trips(purchases(sources), sources.merchants, within)
+    return impossible_trips(purchases(sources), sources, within)
 
 
 @job
@@ -150,8 +148,9 @@ def common_point_of_purchase(
     def in_lookback(visit: str) -> Column:
         return (F.col(visit) >= struck - duration(lookback)) & (F.col(visit) < struck)
 
+    hot = HotKeys(visits, spread_by="merchant_id")
     return (
-        lookup(visits.where(filled("merchant_id")), first_frauds, "customer_id", "left")
+        lookup(visits.where(filled("merchant_id")), first_frauds, "customer_id", "left", hot=hot)
         .groupBy("merchant_id", "customer_id")
         .agg(F.bool_or(in_lookback("first") | in_lookback("last")).alias("is_later_victim"))
         .groupBy("merchant_id")

@@ -11,7 +11,7 @@ from tillwatch.functions.numbers import MONEY_TOTAL, money_total
 from tillwatch.functions.times import calendar_date, duration, time_cell
 from tillwatch.jobs import job
 from tillwatch.operators.columns import union_batches
-from tillwatch.operators.joins import lookup
+from tillwatch.operators.joins import HotKeys, lookup
 from tillwatch.operators.ordered import OrderedGroups, running_sum
 from tillwatch.operators.sessions import session_cells
 from tillwatch.plans.transactions import confirmed_frauds, fraud_flags, purchases
@@ -112,7 +112,7 @@ def purchase_bursts(
         .select("customer_id", "cell", "session_start")
     )
     return (
-        lookup(visits, burst_cells, ["customer_id", "cell"])
+        lookup(visits, burst_cells, ["customer_id", "cell"], hot=HotKeys(visits, "merchant_id"))
         .groupBy("customer_id", F.col("session_start").alias("started_at"))
         .agg(
             F.max("ended_at").alias("ended_at"),

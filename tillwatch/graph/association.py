@@ -5,27 +5,17 @@ import itertools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.graph.network import (
-    CUSTOMER,
-    MERCHANT,
-    OTHER_SIDE,
-    all_nodes,
-    as_nodes,
-    degrees,
-    fraud_links,
-    links_of,
-)
+from tillwatch.graph.network import CUSTOMER, MERCHANT, OTHER_SIDE, Network, as_nodes
 from tillwatch.jobs import job
-from tillwatch.operators.joins import lookup
 from tillwatch.plans.dimensions import suspicious_customers, with_suspicion
 from tillwatch.plans.transactions import transactions
-from tillwatch.scratch import Generations, materialize, scratch_path, store
+from tillwatch.scratch import Generations, scratch_path, store
 from tillwatch.sources.tables import Data, Sources
 
 _STEPS_PER_PLAN = 4
 
 
-def spread_risk(links: DataFrame, seeds: DataFrame, steps: int, damping: float) -> DataFrame:
+def spread_risk(network: Network, seeds: DataFrame, steps: int, damping: float) -> DataFrame:
     """Personalized PageRank: every node's ``risk`` after an even number of simultaneous steps.
 
     ``seeds`` has every customer's ``degree`` and ``seed``, the risk that it starts with. A side's
@@ -34,21 +24,20 @@ def spread_risk(links: DataFrame, seeds: DataFrame, steps: int, damping: float)
     """
     if steps < 2 or steps % 2:
         raise ValueError("steps must be even and positive")
-    traits = {
-        CUSTOMER: seeds,
-        MERCHANT: degrees(links, MERCHANT).withColumn("seed", F.lit(0.0)),
-    }
-    for side, nodes in traits.items():
-        named = nodes.withColumnsRenamed({"degree": f"{side}_degree", "seed": f"{side}_seed"})
-        links = lookup(links, named, side)
-    links = materialize(links)
+    traits = {CUSTOMER: seeds, MERCHANT: network.degrees(MERCHANT).withColumn("seed", F.lit(0.0))}
+    ends = (
+        nodes.withColumnsRenamed({"degree": f"{side}_degree", "seed": f"{side}_seed"})
+        for side, nodes in traits.items()
+    )
+    # With the receiver's traits on the link, a step needs one join instead of two.
+    described = Network(network.carrying(*ends))
 
     def send(risks: DataFrame, side: str) -> DataFrame:
         other = OTHER_SIDE[side]
         kept = F.max(f"{other}_seed") * (1 - damping)
         received = (kept + damping * F.sum(F.col(r) / F.col("degree")) for r in ("now", "next"))
         return (
-            lookup(links, risks, side)
+            described.carrying(risks)
             .groupBy(other)
             .agg(F.max(f"{other}_degree"), *received)
             .toDF(other, "degree", "now", "next")
@@ -70,13 +59,13 @@ def spread_risk(links: DataFrame, seeds: DataFrame, steps: int, damping: float)
     )
 
 
-def distances(links: DataFrame, origins: DataFrame) -> DataFrame:
+def distances(network: Network, origins: DataFrame) -> DataFrame:
     """Breadth-first search from the customers in ``origins``, for as long as it finds new nodes.
 
     Each level is stored once. Its neighbours lie in the level before or the level after, so only
     the former has to be ruled out.
     """
-    spark = links.sparkSession
+    spark = origins.sparkSession
     folder = scratch_path(spark, "levels")
     reached = origins.select(
         F.col(CUSTOMER).alias("node_id"), F.col(CUSTOMER).alias("nearest_suspicious_id")
@@ -87,7 +76,7 @@ def distances(links: DataFrame, origins: DataFrame) -> DataFrame:
         if level.isEmpty():
             break
         reached = (
-            lookup(links, level.withColumnRenamed("node_id", side), side)
+            network.carrying(level.withColumnRenamed("node_id", side))
             .groupBy(F.col(OTHER_SIDE[side]).alias("node_id"))
             .agg(F.min("nearest_suspicious_id").alias("nearest_suspicious_id"))
             .join(level_before, "node_id", "anti")
@@ -103,18 +92,18 @@ def propagate_risk(
 ) -> DataFrame:
     """Spread risk from suspicious customers to the merchants they use, and onward."""
     sources = Sources.open(spark, data)
-    links = links_of(transactions(sources.records, sources.metadata))
-    seeds = with_suspicion(degrees(links, CUSTOMER), sources).select(
+    network = Network.of_sales(transactions(sources.records, sources.metadata))
+    seeds = with_suspicion(network.degrees(CUSTOMER), sources).select(
         CUSTOMER, "degree", F.col("is_suspicious").cast("double").alias("seed")
     )
-    return spread_risk(links, seeds, steps, damping)
+    return spread_risk(network, seeds, steps, damping)
 
 
 @job
 def hops_from_suspicious(spark: SparkSession, data: Data) -> DataFrame:
     """Count the confirmed frauds between each party and the nearest suspicious customer."""
     sources = Sources.open(spark, data)
-    links = fraud_links(sources)
+    network = Network.of_frauds(sources)
     node = ["node_type", "node_id"]
-    traced = all_nodes(links).join(distances(links, suspicious_customers(sources)), node, "left")
+    traced = network.nodes().join(distances(network, suspicious_customers(sources)), node, "left")
     return traced.select(*node, "hops", "nearest_suspicious_id")

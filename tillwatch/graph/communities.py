@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwatch.graph.network import CUSTOMER, MERCHANT, all_nodes, fraud_links
+from tillwatch.graph.network import CUSTOMER, MERCHANT, Network
 from tillwatch.jobs import job
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.ranking import number_rows, top_per_group
@@ -11,7 +11,7 @@ from tillwatch.scratch import Generations, materialize
 from tillwatch.sources.tables import Data, Sources
 
 
-def find_communities(links: DataFrame, max_size: int) -> DataFrame:
+def find_communities(network: Network, max_size: int) -> DataFrame:
     """Put every node in a connected community of at most ``max_size`` nodes.
 
     Nodes start alone. In each pass, many communities at once join the neighbour to which they are
@@ -19,13 +19,13 @@ def find_communities(links: DataFrame, max_size: int) -> DataFrame:
     so passes get cheaper, until no such move is left. Someone whose only tie is to a community
     that is full, like most victims of a web shop, stays alone.
     """
-    nodes = materialize(number_rows(all_nodes(links), "community", ["node_type", "node_id"]))
-    total_volume = 2 * links.count()
+    nodes = materialize(number_rows(network.nodes(), "community", ["node_type", "node_id"]))
+    total_volume = 2 * network.links.count()
     tie_generations, member_generations = Generations("ties"), Generations("members")
     move_generations = Generations("moves")
 
     members = nodes
-    ties = tie_generations.advance(_initial_ties(links, nodes))
+    ties = tie_generations.advance(_initial_ties(network, nodes))
     while True:
         wishes = move_generations.advance(_best_neighbours(ties, total_volume, max_size))
         if wishes.isEmpty():
@@ -38,16 +38,18 @@ def find_communities(links: DataFrame, max_size: int) -> DataFrame:
     return lookup(members, sizes, "community").withColumnRenamed("community", "community_id")
 
 
-def _initial_ties(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    for side, node_type, end in ((CUSTOMER, "customer", "a"), (MERCHANT, "merchant", "b")):
-        ends = nodes.where(F.col("node_type") == node_type).select(
+def _initial_ties(network: Network, nodes: DataFrame) -> DataFrame:
+    """Ties join two communities, ``a`` and ``b``, each with its size and its volume of links."""
+    ends = [
+        nodes.where(F.col("node_type") == node_type).select(
             F.col("node_id").alias(side),
             F.col("community").alias(end),
             F.lit(1).cast("bigint").alias(f"{end}_size"),
             F.col("degree").alias(f"{end}_volume"),
         )
-        links = lookup(links, ends, side).drop(side)
-    return links.withColumn("weight", F.lit(1))
+        for side, node_type, end in ((CUSTOMER, "customer", "a"), (MERCHANT, "merchant", "b"))
+    ]
+    return network.carrying(*ends).drop(CUSTOMER, MERCHANT).withColumn("weight", F.lit(1))
 
 
 def _best_neighbours(ties: DataFrame, total_volume: int, max_size: int) -> DataFrame:
@@ -119,4 +121,4 @@ def _contract(ties: DataFrame, moves: DataFrame, members: DataFrame, max_size: i
 @job
 def fraud_communities(spark: SparkSession, data: Data, max_size: int = 50) -> DataFrame:
     """Split the web of defrauded customers and merchants into communities small enough to probe."""
-    return find_communities(fraud_links(Sources.open(spark, data)), max_size)
+    return find_communities(Network.of_frauds(Sources.open(spark, data)), max_size)

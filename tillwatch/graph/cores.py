@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwatch.graph.network import CUSTOMER, MERCHANT, OTHER_SIDE, as_nodes, degrees, fraud_links
+from tillwatch.graph.network import CUSTOMER, MERCHANT, OTHER_SIDE, Network, as_nodes
 from tillwatch.jobs import job
-from tillwatch.operators.joins import lookup
 from tillwatch.scratch import Generations
 from tillwatch.sources.tables import Data, Sources
 
 
-def _tighten(links: DataFrame, bounds: DataFrame, side: str) -> DataFrame:
+def _tighten(network: Network, bounds: DataFrame, side: str) -> DataFrame:
     """Give each node of the other side the greatest k such that k neighbours have a bound >= k.
 
     Neighbours are counted per bound first. Different bounds need different degrees to support
@@ -19,7 +18,7 @@ def _tighten(links: DataFrame, bounds: DataFrame, side: str) -> DataFrame:
     other = OTHER_SIDE[side]
     from_the_top = Window.partitionBy(other).orderBy(F.desc("core_number"))
     return (
-        lookup(links, bounds.select(side, "core_number"), side)
+        network.carrying(bounds.select(side, "core_number"))
         .groupBy(other, "core_number")
         .agg(F.count("*").alias("neighbours"))
         .withColumn("support", F.sum("neighbours").over(from_the_top))
@@ -31,25 +30,25 @@ def _tighten(links: DataFrame, bounds: DataFrame, side: str) -> DataFrame:
     )
 
 
-def core_numbers(links: DataFrame) -> DataFrame:
+def core_numbers(network: Network) -> DataFrame:
     """Every node's degree and exact core number.
 
     Degrees are upper bounds, and tightening them until nothing changes ends at the core numbers
     (Montresor et al., "Distributed k-Core Decomposition", 2013).
     """
     generations = Generations("cores")
-    customers = degrees(links, CUSTOMER).withColumn("core_number", F.col("degree"))
-    total_before, total = -1, links.count()
+    customers = network.degrees(CUSTOMER).withColumn("core_number", F.col("degree"))
+    total_before, total = -1, network.links.count()
     while total != total_before:
-        merchants = _tighten(links, customers, CUSTOMER)
-        customers = generations.advance(_tighten(links, merchants, MERCHANT))
+        merchants = _tighten(network, customers, CUSTOMER)
+        customers = generations.advance(_tighten(network, merchants, MERCHANT))
         # Bounds only fall, so an equal total means that none has moved.
         total_before, total = total, customers.agg(F.sum("core_number")).first()[0] or 0
-    nodes = as_nodes(customers, _tighten(links, customers, CUSTOMER))
+    nodes = as_nodes(customers, _tighten(network, customers, CUSTOMER))
     return nodes.withColumn("core_number", F.col("core_number").cast("int"))
 
 
 @job
 def dense_fraud_core(spark: SparkSession, data: Data) -> DataFrame:
     """Find the customers and merchants that share frauds again and again, by their core number."""
-    return core_numbers(fraud_links(Sources.open(spark, data)))
+    return core_numbers(Network.of_frauds(Sources.open(spark, data)))

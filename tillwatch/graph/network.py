@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.columns import union_labelled
+from tillwatch.operators.joins import HotKeys, lookup
 from tillwatch.plans.transactions import confirmed_frauds
 from tillwatch.scratch import materialize
 from tillwatch.sources.tables import Sources
@@ -17,19 +18,6 @@ MERCHANT = "merchant_id"
 OTHER_SIDE = {CUSTOMER: MERCHANT, MERCHANT: CUSTOMER}
 
 
-def links_of(sales: DataFrame) -> DataFrame:
-    """The distinct pairs of customer and merchant, stored for repeated reading."""
-    return materialize(sales.select(CUSTOMER, MERCHANT).dropna().distinct())
-
-
-def fraud_links(sources: Sources) -> DataFrame:
-    return links_of(confirmed_frauds(sources, sources.records, sources.metadata))
-
-
-def degrees(links: DataFrame, side: str) -> DataFrame:
-    return links.groupBy(side).agg(F.count("*").alias("degree"))
-
-
 def as_nodes(customers: DataFrame, merchants: DataFrame) -> DataFrame:
     """Both sides in one table, named by ``node_type`` and ``node_id``."""
     sides = {
@@ -39,6 +27,32 @@ def as_nodes(customers: DataFrame, merchants: DataFrame) -> DataFrame:
     return union_labelled(sides, "node_type")
 
 
-def all_nodes(links: DataFrame) -> DataFrame:
-    """Every end of a link, with its ``degree``."""
-    return as_nodes(degrees(links, CUSTOMER), degrees(links, MERCHANT))
+class Network:
+    """Distinct pairs of customer and merchant, stored for repeated reading."""
+
+    def __init__(self, links: DataFrame):
+        self.links = materialize(links)
+        self._hubs = HotKeys(self.links, spread_by=F.struct(CUSTOMER, MERCHANT))
+
+    @classmethod
+    def of_sales(cls, sales: DataFrame) -> "Network":
+        return cls(sales.select(CUSTOMER, MERCHANT).dropna().distinct())
+
+    @classmethod
+    def of_frauds(cls, sources: Sources) -> "Network":
+        return cls.of_sales(confirmed_frauds(sources, sources.records, sources.metadata))
+
+    def degrees(self, side: str) -> DataFrame:
+        return self.links.groupBy(side).agg(F.count("*").alias("degree"))
+
+    def nodes(self) -> DataFrame:
+        """Every end of a link, with its ``degree``."""
+        return as_nodes(self.degrees(CUSTOMER), self.degrees(MERCHANT))
+
+    def carrying(self, *values: DataFrame) -> DataFrame:
+        """The links with the values of their ends; each table is keyed by one of the two sides."""
+        links = self.links
+        for table in values:
+            side = CUSTOMER if CUSTOMER in table.columns else MERCHANT
+            links = lookup(links, table, side, hot=self._hubs)
+        return links

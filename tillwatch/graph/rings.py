@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.times import calendar_date
 from tillwatch.jobs import job
 from tillwatch.operators.fragments import merge_by_key
-from tillwatch.operators.joins import lookup
+from tillwatch.operators.joins import HotKeys, lookup
 from tillwatch.plans.transactions import confirmed_frauds
 from tillwatch.scratch import Generations, materialize
 from tillwatch.sources.tables import Data, Sources
@@ -23,7 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     generations = Generations("components")
     edges = generations.advance(edges.distinct())
     while not _is_forest_of_stars(edges):
-        edges = generations.advance(_small_star(_large_star(_large_star(edges))))
+        hubs = HotKeys(edges, spread_by="high")
+        edges = generations.advance(_small_star(_large_star(_large_star(edges, hubs), hubs)))
     return edges
 
 
@@ -31,9 +32,9 @@ def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
     return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Reattach each node's larger neighbours to its smallest one."""
-    hopped = lookup(edges, _lowest_neighbours(edges, "low"), "low", "left")
+    hopped = lookup(edges, _lowest_neighbours(edges, "low"), "low", "left", hot=hubs)
     return hopped.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
@@ -59,7 +60,7 @@ def _link_sharers(traits: DataFrame) -> DataFrame:
     trait = [name for name in traits.columns if name != "customer_id"]
     smallest = traits.groupBy(*trait).agg(F.min("customer_id").alias("low"))
     return (
-        lookup(traits, smallest, trait)
+        lookup(traits, smallest, trait, hot=HotKeys(traits, spread_by="customer_id"))
         .select(F.col("customer_id").alias("high"), "low")
         .where(F.col("high") != F.col("low"))
     )
@@ -85,4 +86,5 @@ def fraud_rings(spark: SparkSession, data: Data) -> DataFrame:
     members = connected_components(by_incident.union(by_address)).toDF("customer_id", "ring_id")
     rings = members.groupBy("ring_id").agg((F.count("*") + 1).alias("ring_size"))
     founders = rings.select(F.col("ring_id").alias("customer_id"), "ring_id", "ring_size")
-    return lookup(members, rings, "ring_id").unionByName(founders)
+    hot = HotKeys(members, spread_by="customer_id")
+    return lookup(members, rings, "ring_id", hot=hot).unionByName(founders)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.nulls import filled
 from tillwatch.jobs import job
 from tillwatch.models.features import TRAINING_ENDS, charged_amount, is_before
-from tillwatch.operators.joins import lookup
+from tillwatch.operators.joins import HotKeys, lookup
 from tillwatch.plans.transactions import transactions
 from tillwatch.scratch import materialize
 from tillwatch.sources.tables import Data, Sources
@@ -61,8 +61,10 @@ class CategoryModel:
     def predict(self, sales: DataFrame) -> DataFrame:
         """Add ``predicted_category``. A merchant without history gets the mix of all merchants."""
         banded = sales.withColumn("band", _amount_band())
-        guessed = lookup(banded, self._per_merchant, ["merchant_id", "band"], "left")
-        return lookup(guessed, self._overall, "band", "left").select(
+        hot = HotKeys(banded)
+        guessed = lookup(banded, self._per_merchant, ["merchant_id", "band"], "left", hot=hot)
+        # One row per amount band, whatever the data.
+        return guessed.join(F.broadcast(self._overall), "band", "left").select(
             *sales.columns, F.coalesce("guess", "overall_guess").alias("predicted_category")
         )
 

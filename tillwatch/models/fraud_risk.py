@@ -18,7 +18,13 @@ from tillwatch.jobs import job
 from tillwatch.models.features import TRAINING_ENDS, charged_amount, is_before
 from tillwatch.operators.ordered import OrderedGroups, previous
 from tillwatch.plans.dimensions import with_suspicion
-from tillwatch.plans.transactions import PURCHASE_ORDER, dated_sales, labelled_scores, purchases
+from tillwatch.plans.transactions import (
+    PURCHASE_ORDER,
+    busy_parties,
+    dated_sales,
+    labelled_scores,
+    purchases,
+)
 from tillwatch.scratch import materialize, scratch_path
 from tillwatch.sources.tables import Data, Sources
 
@@ -51,7 +57,7 @@ def classifier_inputs(sources: Sources) -> DataFrame:
         "is_rapid": gap <= 10,
         "follows_probe": (gap <= 60) & (F.col("previous_amount") < TINY_AMOUNT),
     }
-    return with_suspicion(chained, sources).select(
+    return with_suspicion(chained, sources, busy_parties(sources)).select(
         *_NOT_FEATURES,
         *(F.coalesce(x.cast("double"), F.lit(0.0)).alias(name) for name, x in features.items()),
     )
@@ -129,9 +135,8 @@ def fraud_risk_factors(spark: SparkSession, data: Data) -> DataFrame:
     usable = purchases(sources, sources.amounts, sources.scores, sources.flags).where(
         is_labelled() & is_valid_score() & charged_amount().isNotNull()
     )
-    sales = materialize(
-        with_suspicion(usable, sources).withColumns(terms).select("fraud_indicator", *terms)
-    )
+    described = with_suspicion(usable, sources, busy_parties(sources)).withColumns(terms)
+    sales = materialize(described.select("fraud_indicator", *terms))
     outcomes = sales.agg(F.count_distinct("fraud_indicator")).first()[0]
     coefficients = [None] * (len(terms) + 1)
     if outcomes == 2:

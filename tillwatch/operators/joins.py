@@ -5,6 +5,46 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.nulls import filled
+from tillwatch.session import shuffle_partitions
+
+_HOT_SHARE = 0.01
+_SAMPLED_SHARE = 0.01
+_SALTS_PER_TASK = 4
+
+
+class HotKeys:
+    """Spreads the rows of keys that hold over 1% of a stored table, by a value that varies in them.
+
+    Such keys are at most a hundred. They are estimated from a sample, and only when a join needs
+    them; a wrong estimate costs time, never rows.
+    """
+
+    def __init__(self, stored: DataFrame, spread_by: Column | str = "transaction_id"):
+        self._stored = stored
+        self._spread_by = spread_by
+        self._hashes: dict[tuple[str, ...], list[int]] = {}
+
+    def salt(self, rows: DataFrame, table: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+        """Give each row of a hot key one of many values of ``_salt``, and its table row all."""
+        if keys not in self._hashes:
+            sample = self._stored.select(F.xxhash64(*keys).alias("key")).sample(_SAMPLED_SHARE, 0)
+            self._hashes[keys] = sample.freqItems(["key"], _HOT_SHARE).first()[0]
+        # Both sides must hash the same types, or they would disagree on what is hot.
+        key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
+        many = shuffle_partitions(rows.sparkSession) * _SALTS_PER_TASK
+        salts = F.when(key.isin(self._hashes[keys]), many).otherwise(1)
+        return (
+            rows.withColumn("_salt", F.pmod(F.hash(self._spread_by), salts)),
+            table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+        )
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's estimate of the table's size is within the session's broadcast limit."""
+    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
 
 def lookup(
     rows: DataFrame,
@@ -12,25 +52,28 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     where: Column | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table with few rows per key. Null keys match nothing.
 
-    Nothing is forced: Spark broadcasts ``table`` only if it measures as small, and otherwise
-    adaptive execution splits the partitions of hot keys. It declines to split, though, when the
-    join reuses the partitioning of an aggregation before or after it, as it would for any
-    deduplicated dimension. Comparing null-safely gives the join shuffles of its own, so that the
-    split always applies.
-
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``; ``where`` is a further join condition.
+
+    Spark broadcasts ``table`` if it measures as small. Beyond that the ``hot`` keys are salted,
+    and adaptive execution splits whatever skew remains. It declines to when a join reuses the
+    partitioning of an aggregation before or after it, as it would for any deduplicated dimension;
+    comparing null-safely gives the join shuffles of its own, so that the split always applies.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    table = table.where(filled(*keys))
+    if hot and not _fits_broadcast(table):
+        rows, table = hot.salt(rows, table, *keys)
+        keys.append("_salt")
     theirs = {key: f"_lookup_{key}" for key in keys}
-    for key in keys:
-        table = table.where(F.col(key).isNotNull())
     conditions = [F.col(key).eqNullSafe(F.col(theirs[key])) for key in keys]
     if where is not None:
         conditions.append(where)
-    return rows.join(table.withColumnsRenamed(theirs), conditions, how).drop(*theirs.values())
+    joined = rows.join(table.withColumnsRenamed(theirs), conditions, how)
+    return joined.drop("_salt", *theirs.values())
 
 
 def value_range(rows: DataFrame, column: str) -> tuple[Column, Column]:

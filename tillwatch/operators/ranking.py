@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.operators.joins import lookup
+from tillwatch.operators.joins import HotKeys, lookup
 from tillwatch.operators.ordered import OrderedGroups, group_sum, row_number, running_sum
 from tillwatch.scratch import materialize
 
@@ -32,7 +32,8 @@ def rank_descending(rows: DataFrame, measure: str) -> DataFrame:
         _through=running_sum("_ties"), cumulative=running_sum("_total")
     )
     rank = F.col("_through") - F.col("_ties") + 1
-    return lookup(rows, ranks.select(measure, rank.alias("rank"), "cumulative"), measure)
+    hot = HotKeys(rows, spread_by=F.struct(*rows.columns))
+    return lookup(rows, ranks.select(measure, rank.alias("rank"), "cumulative"), measure, hot=hot)
 
 
 def top_per_group(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numbers import to_money
 from tillwatch.operators.columns import default_flags, rename_aliases, union_batches
 from tillwatch.operators.fragments import assemble, expand_repeats
-from tillwatch.operators.joins import lookup
+from tillwatch.operators.joins import HotKeys, lookup
 from tillwatch.sources.layouts import WAREHOUSE_NAMES
 from tillwatch.sources.tables import Sources
 
@@ -43,10 +43,10 @@ def suspicious_customers(sources: Sources) -> DataFrame:
     return sources.suspicious.where(F.col("suspicious_flag") == 1).select("customer_id").distinct()
 
 
-def with_suspicion(rows: DataFrame, sources: Sources) -> DataFrame:
+def with_suspicion(rows: DataFrame, sources: Sources, hot: HotKeys | None = None) -> DataFrame:
     """Add ``is_suspicious``, never null, to rows with a ``customer_id``."""
     flagged = suspicious_customers(sources).withColumn("is_suspicious", F.lit(True))
-    return lookup(rows, flagged, "customer_id", "left").fillna({"is_suspicious": False})
+    return lookup(rows, flagged, "customer_id", "left", hot=hot).fillna({"is_suspicious": False})
 
 
 def current_customers(sources: Sources) -> DataFrame:
@@ -65,7 +65,8 @@ def join_customer_profile(sources: Sources) -> DataFrame:
     snapshots = _variants(sources.activity, sources.customers, "_snapshot_rows")
     flags = _variants(sources.suspicious, sources.customers, "_flag_rows")
     profiles = lookup(flags, assemble(sources.customers, key="customer_id"), "customer_id")
-    joined = lookup(snapshots, profiles, "customer_id").withColumns(
+    hot = HotKeys(sources.activity, spread_by=F.struct("last_login", "account_balance"))
+    joined = lookup(snapshots, profiles, "customer_id", hot=hot).withColumns(
         {
             "account_balance": to_money("account_balance"),
             "repeats": F.col("repeats") * F.col("_snapshot_rows") * F.col("_flag_rows"),

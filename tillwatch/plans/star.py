@@ -15,6 +15,7 @@ from tillwatch.operators.fragments import expand_repeats
 from tillwatch.operators.joins import lookup
 from tillwatch.plans.dimensions import distinct_merchants
 from tillwatch.plans.staging import staged_transactions
+from tillwatch.plans.transactions import busy_parties
 from tillwatch.sources.layouts import WAREHOUSE_NAMES
 from tillwatch.sources.tables import Data, Sources
 
@@ -56,12 +57,14 @@ class SourceStar:
 
     def __init__(self, sources: Sources):
         customers = sources.customers.dropDuplicates(["customer_id"])
+        customers = rename_aliases(customers, WAREHOUSE_NAMES)
         loadable = (
             staged_transactions(sources)
             .where(filled("fecha_completa") & fits("monto", MONEY))
             .withColumns({"monto": to_money("monto"), "anomaly_score": to_score("anomaly_score")})
         )
-        self._sales = lookup(loadable, rename_aliases(customers, WAREHOUSE_NAMES), "customer_id")
+        self._hot = busy_parties(sources)
+        self._sales = lookup(loadable, customers, "customer_id", hot=self._hot)
         self._merchants = rename_aliases(distinct_merchants(sources), WAREHOUSE_NAMES)
 
     @classmethod
@@ -71,7 +74,7 @@ class SourceStar:
     def flat_facts(self) -> DataFrame:
         ids = ("transaction_id", "customer_id", "merchant_id")
         return (
-            lookup(self._sales, self._merchants, "merchant_id")
+            lookup(self._sales, self._merchants, "merchant_id", hot=self._hot)
             .withColumn("transaccion_key", F.col("transaction_id"))
             .withColumns({name: F.col(name).cast("string") for name in ids})
             .withColumns(date_parts("fecha_completa"))

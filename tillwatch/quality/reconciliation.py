@@ -14,12 +14,14 @@ from tillwatch.operators.fragments import merge_by_key
 from tillwatch.operators.ordered import OrderedGroups, running_max
 from tillwatch.plans.screening import match_to_sources, rejection_reason
 from tillwatch.plans.staging import staged_transactions
-from tillwatch.plans.transactions import dated_sales
+from tillwatch.plans.transactions import busy_parties, dated_sales
 from tillwatch.sources.tables import Data, Sources
 
 
 def _screened(sources: Sources) -> DataFrame:
-    matched = match_to_sources(staged_transactions(sources), sources.customers, sources.merchants)
+    matched = match_to_sources(
+        staged_transactions(sources), sources.customers, sources.merchants, busy_parties(sources)
+    )
     return matched.withColumn("reason", rejection_reason())
 
 

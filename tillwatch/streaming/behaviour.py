@@ -9,7 +9,7 @@ from tillwatch.alerts.cloning import SWITCH_WINDOW, rapid_switches
 from tillwatch.functions.nulls import filled
 from tillwatch.functions.times import duration, time_cell
 from tillwatch.jobs import job
-from tillwatch.operators.joins import lookup, value_range
+from tillwatch.operators.joins import HotKeys, lookup, value_range
 from tillwatch.operators.sessions import as_spans, merge_sessions
 from tillwatch.scratch import materialize
 from tillwatch.sources import layouts
@@ -50,7 +50,9 @@ class VelocityAlerts(StreamJob):
             .where(F.col("transaction_ts").between(earliest - reach, latest + reach))
             .withColumn("cell", cell)
         )
-        affected = materialize(lookup(nearby, around.distinct(), ["customer_id", "cell"], "semi"))
+        affected = materialize(
+            lookup(nearby, around.distinct(), ["customer_id", "cell"], "semi", hot=HotKeys(nearby))
+        )
         switches = materialize(rapid_switches(affected, self.within))
         self.alerts.admit(switches, batch_no, "transaction_id")
 

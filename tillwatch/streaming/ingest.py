@@ -7,7 +7,7 @@ from tillwatch.functions.nulls import filled
 from tillwatch.functions.numbers import MONEY, to_money
 from tillwatch.jobs import job
 from tillwatch.operators.columns import default_flags, rename_aliases, without_nans
-from tillwatch.operators.joins import in_range_of, known_keys
+from tillwatch.operators.joins import HotKeys, in_range_of, known_keys
 from tillwatch.plans.screening import match_to_sources, rejection_reason
 from tillwatch.scratch import materialize
 from tillwatch.sources import layouts
@@ -46,6 +46,7 @@ class FactLoader(StreamJob):
             staged,
             known_keys(sources.customers, staged, ["customer_id"]),
             known_keys(sources.merchants, staged, ["merchant_id"]),
+            HotKeys(staged),
         )
         screened = materialize(
             matched.withColumns({"reason": rejection_reason(), "monto": to_money("monto")})

@@ -12,6 +12,7 @@ from tillwatch.operators.fragments import assemble
 from tillwatch.plans.dimensions import current_merchants
 from tillwatch.plans.screening import match_to_sources
 from tillwatch.plans.staging import StagedStar
+from tillwatch.plans.transactions import busy_parties
 from tillwatch.scratch import materialize
 from tillwatch.sources.tables import Data, Sources
 from tillwatch.warehouse.load import Load
@@ -48,7 +49,9 @@ def constraint_violations(staged: StagedStar) -> DataFrame:
         merchant_bounds=_has_long_text(MERCHANTS),
     )
     matched = filled("cliente_key", "comercio_key")
-    keyed = match_to_sources(staged.transactions, sources.customers, sources.merchants)
+    keyed = match_to_sources(
+        staged.transactions, sources.customers, sources.merchants, busy_parties(sources)
+    )
     facts = _count_violations(
         staged.multiply(keyed),
         F.col("repeats"),
