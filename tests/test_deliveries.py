@@ -6,18 +6,24 @@ import io
 import re
 from collections import Counter, defaultdict
 from datetime import datetime
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from tests.support import read_table, rows_of, sort_rows, write_tables
+from tests.support import loaded_warehouse, read_table, rows_of, sort_rows, write_tables
 from tillwatch.deliveries.inspection import check_deliveries, infer_csv_types
+from tillwatch.deliveries.loading import load_deliveries
 from tillwatch.deliveries.parsing import (
     csv_scan,
     harmonize_keys,
     tokenize_text_ids,
     union_aliased_files,
 )
+from tillwatch.plans.staging import StagedStar
 from tillwatch.sources.layouts import WAREHOUSE_SOURCES
+from tillwatch.sources.tables import Sources
+from tillwatch.warehouse.incremental import append_increment
+from tillwatch.warehouse.schema import QUARANTINE
 
 # Deliberately untidy files, made up for the test.
 UNTIDY_FILES = [
@@ -92,6 +98,11 @@ def read_time(text):
     return None
 
 
+def read_id(text):
+    number = re.fullmatch(r"(\d{1,18})(\.0)?", (text or "").strip(" "), re.ASCII)
+    return number and str(int(number[1]))
+
+
 def test_csv_scan(spark, data_dir):
     expected = []
     for file, number, fields in records_of(data_dir, "transaction_metadata"):
@@ -148,9 +159,7 @@ def test_harmonize_keys(spark, data_dir):
     expected = []
     for raw_id, count in spellings.items():
         if raw_id is not None:
-            number = re.fullmatch(r"(\d{1,18})(\.0)?", raw_id.strip(" "), re.ASCII)
-            merchant_id = number and str(int(number[1]))
-            expected.append((raw_id, merchant_id, count, merchant_id in known))
+            expected.append((raw_id, read_id(raw_id), count, read_id(raw_id) in known))
     assert rows_of(harmonize_keys(spark, data_dir)) == sort_rows(expected)
 
 
@@ -191,3 +200,59 @@ def test_a_delivery_needs_each_source_exactly_once(spark, tables):
         (1, 10, "", "", True),
         (2, 9, "transaction_metadata,transaction_records", "amount_data", False),
     ]
+
+
+def delivery(delivery_id, **bodies):
+    """Ten files with proper headers; a body of None leaves its file out."""
+    for n, layout in enumerate(WAREHOUSE_SOURCES):
+        header, body = ",".join(f.header for f in layout.fields), bodies.get(layout.name, "")
+        if body is not None:
+            yield delivery_id * 10 + n, delivery_id, layout.name, f"{header}\n{body}"
+
+
+def test_delivered_sales_join_a_loaded_warehouse(spark, five_sales_dir, tables):
+    noon = "2024-01-01 12:00:00"
+    first = delivery(
+        1,
+        transaction_records="TXa,1,10\nTXa,1,10\nTXz,1,009\nTX1,1,9\nNA,1,9",
+        transaction_metadata=f"TXa,{noon}, 1\nTXz,{noon},44.0\nTX1,soon,1",
+        amount_data="TXa,1\nTXz,2\nTX1,3",
+        anomaly_scores="TXa,0.8",
+        merchant_data="44,Kiosk,East",
+    )
+    correction = delivery(2, amount_data="TXa,1.005")
+    incomplete = delivery(3, amount_data="TXz,99", merchant_data=None)
+    data_dir = tables(csv_deliveries=[*first, *correction, *incomplete])
+
+    warehouse = loaded_warehouse(spark, five_sales_dir)
+    for _ in range(2):
+        facts = rows_of(load_deliveries(spark, data_dir, warehouse.location))
+    assert [(*row[:3], row[4], row[-1]) for row in facts[4:]] == [
+        ("TXa", "10", "1", Decimal("1.01"), "753064C9989FCEDB"),
+        ("TXz", "9", "44", Decimal("2.00"), None),
+    ]
+    append_increment(warehouse, StagedStar.of(Sources.open(spark, five_sales_dir)), load_no=2)
+    quarantined = warehouse.read(QUARANTINE).select("transaction_id", "reason")
+    assert rows_of(quarantined) == [("8", "unknown_customer"), ("TX1", "no_time")]
+
+
+def test_every_sound_delivered_sale_is_loaded(spark, sample_dir):
+    complete = {row.delivery_id for row in check_deliveries(spark, sample_dir).collect() if row[-1]}
+    latest = defaultdict(dict)
+    for file, _, fields in sorted(records_of(sample_dir), key=lambda r: r[0]["delivery_id"]):
+        if fields and file["delivery_id"] in complete:
+            key = fields["transactionid"] or read_id(fields["customerid"] or fields["merchantid"])
+            latest[file["source_name"]][key] = fields
+
+    expected = []
+    for key, record in latest["transaction_records"].items():
+        place, amount = (latest[name].get(key) for name in ("transaction_metadata", "amount_data"))
+        if record["transactionid"] and place and amount and amount["transactionamount"]:
+            customer, merchant = read_id(record["customerid"]), read_id(place["merchantid"])
+            cents = Decimal(amount["transactionamount"]).quantize(Decimal("0.01"), ROUND_HALF_UP)
+            sale = (key, customer, merchant, read_time(place["timestamp"]), cents)
+            is_known = customer in latest["customer_data"] and merchant in latest["merchant_data"]
+            if is_known and None not in sale and abs(cents) < 10**10:
+                expected.append(sale)
+    assert [row[:5] for row in rows_of(load_deliveries(spark, sample_dir))] == sorted(expected)
+    assert any(key.startswith("TX") for key, *_ in expected)

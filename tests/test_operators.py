@@ -32,6 +32,11 @@ def test_repeats_multiply_across_fragments(spark):
     assert rows_of(assemble(base, other)) == [(1, "x", 5, 6), (2, None, None, 1)]
 
 
+def test_repeats_beyond_64_bits_do_not_fail_the_join(spark):
+    hot = spark.range(100_000).select(F.lit(1).alias("transaction_id"))
+    assert rows_of(assemble(hot, hot, hot, hot)) == [(1, 2**63 - 1)]
+
+
 def test_a_heavily_repeated_row_is_expanded_by_many_tasks(spark):
     rows = frame(spark, "id int, repeats bigint", [(1, 320_001), (2, 10_000), (3, 1)])
     expanded = expand_repeats(rows, numbered=True)

@@ -77,7 +77,7 @@ def test_a_load_reports_issues_and_quarantines_facts(spark, tables):
         ("fact_transacciones", "repeated_key", "transaction_id", "2", 2),
     ]
     quarantined = warehouse.read(schema.QUARANTINE).select("transaction_id", "reason")
-    assert rows_of(quarantined) == [(8, "unknown_customer"), (10, "no_time")]
+    assert rows_of(quarantined) == [("10", "no_time"), ("8", "unknown_customer")]
 
 
 def test_the_etl_accounts_for_every_staged_fact(spark, awkward_dir, tmp_path):
@@ -209,4 +209,4 @@ def test_an_increment_keeps_stored_rows_and_keys(spark, five_sales_dir, tables,
         "transaccion_key", "transaction_id", storing_load(warehouse)
     )
     assert rows_of(facts)[3:] == [(4, "6", None), (5, "8", 2)]
-    assert warehouse.read(schema.QUARANTINE).where("transaction_id = 10").count() == 1
+    assert warehouse.read(schema.QUARANTINE).where("transaction_id = '10'").count() == 1

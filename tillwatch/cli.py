@@ -9,6 +9,7 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.deliveries.loading import delivered_sources
 from tillwatch.jobs import Job, all_jobs
 from tillwatch.operators.augment import COPIES
 from tillwatch.plans.staging import StagedStar
@@ -57,7 +58,12 @@ STREAMS = {
     "sessions": CustomerSessions,
 }
 
-SOURCE_FORMATS = {"parquet": Sources.open, "csv": extract, "catalog": Sources.catalog}
+SOURCE_FORMATS = {
+    "parquet": Sources.open,
+    "csv": extract,
+    "catalog": Sources.catalog,
+    "deliveries": delivered_sources,
+}
 
 # How a job parameter of each type is written; a duration is a number of seconds.
 _PARAMETER_READERS: dict[type, Callable[[str], object]] = {

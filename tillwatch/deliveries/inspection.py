@@ -23,17 +23,15 @@ def _type_width(value: Column) -> Column:
     )
 
 
-@job
-def check_deliveries(spark: SparkSession, data: Data) -> DataFrame:
-    """Decide which deliveries can be extracted: each of the ten sources must be there once."""
+def delivery_completeness(deliveries: DataFrame) -> DataFrame:
+    """Per delivery, the sources that it lacks or repeats. An empty file counts as none."""
     required = sorted(layout.name for layout in WAREHOUSE_SOURCES)
     source = F.when(F.col("csv_text") != "", F.col("source_name"))
     files = {name: F.count_if(source == name) for name in required}
     missing = (F.when(count == 0, name) for name, count in files.items())
     repeated = (F.when(count > 1, name) for name, count in files.items())
     return (
-        Sources.open(spark, data)
-        .deliveries.groupBy("delivery_id")
+        deliveries.groupBy("delivery_id")
         .agg(
             F.count_if(source.isin(required)).alias("file_count"),
             F.concat_ws(",", *missing).alias("missing_sources"),
@@ -43,6 +41,12 @@ def check_deliveries(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+@job
+def check_deliveries(spark: SparkSession, data: Data) -> DataFrame:
+    """Decide which deliveries can be extracted: each of the ten sources must be there once."""
+    return delivery_completeness(Sources.open(spark, data).deliveries)
+
+
 @job
 def infer_csv_types(spark: SparkSession, data: Data) -> DataFrame:
     """Infer each delivered file's column types from all its records, to spot drifting exports."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.nulls import filled
 from tillwatch.functions.times import parse_timestamp
-from tillwatch.functions.tokens import card_seed, short_md5, text_id_is_even
+from tillwatch.functions.tokens import text_id_card_token
 from tillwatch.jobs import job
 from tillwatch.operators.joins import lookup
 from tillwatch.scratch import scratch_path, store
@@ -18,12 +18,12 @@ _NUMERIC_ID = r"\A *([0-9]{1,18})(\.0)? *\z"
 _NUMBER = r"\A *[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)? *\z"
 
 
-def _files(sources: Sources, *of: Layout) -> DataFrame:
+def files_of(sources: Sources, *of: Layout) -> DataFrame:
     return sources.deliveries.where(F.col("source_name").isin([layout.name for layout in of]))
 
 
-def _sound_records(files: DataFrame, **headers: str) -> DataFrame:
-    """A record with surplus fields has probably slipped, so none of its values is trusted."""
+def sound_records(files: DataFrame, **headers: str) -> DataFrame:
+    """``parse_records`` less those with surplus fields, whose values have probably slipped."""
     return parse_records(files, **headers).where(~F.col("has_extra_fields"))
 
 
@@ -32,6 +32,11 @@ def canonical_id(raw_id: Column | str) -> Column:
     return F.nullif(F.regexp_extract(raw_id, _NUMERIC_ID, 1), F.lit("")).cast("bigint")
 
 
+def parse_number(text: str) -> Column:
+    """A column's decimal number; null for other text, such as the words that a cast would take."""
+    return F.when(F.col(text).rlike(_NUMBER), F.col(text).cast("double"))
+
+
 @job
 def csv_scan(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Parse delivered metadata files into typed rows with a status.
@@ -40,7 +45,7 @@ def csv_scan(spark: SparkSession, data: Data, target: str | None = None) -> Data
     """
     target = target or scratch_path(spark, "csv-scan")
     records = parse_records(
-        _files(Sources.open(spark, data), layouts.METADATA),
+        files_of(Sources.open(spark, data), layouts.METADATA),
         **{field.name: field.header for field in layouts.METADATA.fields},
     ).withColumn("parsed_ts", parse_timestamp("transaction_ts"))
     is_sound = ~F.col("has_extra_fields")
@@ -73,7 +78,7 @@ def union_aliased_files(spark: SparkSession, data: Data) -> DataFrame:
         for layout in kinds
         for field in layout.fields
     }
-    records = _sound_records(_files(Sources.open(spark, data), *kinds), **headers)
+    records = sound_records(files_of(Sources.open(spark, data), *kinds), **headers)
     return records.select("file_id", "record_no", "source_name", *headers)
 
 
@@ -82,7 +87,7 @@ def harmonize_keys(spark: SparkSession, data: Data) -> DataFrame:
     """Map every delivered spelling of a merchant id to one form, and say whether it is known."""
     sources = Sources.open(spark, data)
     spellings = (
-        _sound_records(_files(sources, layouts.METADATA), raw_id="MerchantID")
+        sound_records(files_of(sources, layouts.METADATA), raw_id="MerchantID")
         .groupBy("raw_id")
         .agg(F.count("raw_id").alias("record_count"))
         .where(F.col("record_count") > 0)
@@ -106,23 +111,20 @@ def tokenize_text_ids(spark: SparkSession, data: Data, target: str | None = None
     target = target or scratch_path(spark, "text-tokens")
     sources = Sources.open(spark, data)
     sale = ["delivery_id", "transaction_id"]
-    sales = _sound_records(
-        _files(sources, layouts.RECORDS), transaction_id="TransactionID", customer_id="CustomerID"
+    sales = sound_records(
+        files_of(sources, layouts.RECORDS), transaction_id="TransactionID", customer_id="CustomerID"
     )
-    scores = _sound_records(
-        _files(sources, layouts.SCORES), transaction_id="TransactionID", score="AnomalyScore"
+    scores = sound_records(
+        files_of(sources, layouts.SCORES), transaction_id="TransactionID", score="AnomalyScore"
     )
-    number = F.when(F.col("score").rlike(_NUMBER), F.col("score").cast("double"))
     scored = lookup(
         sales.select(*sale, "customer_id").dropna().distinct(),
-        scores.groupBy(*sale).agg(F.max(number).alias("score")),
+        scores.groupBy(*sale).agg(F.max(parse_number("score")).alias("anomaly_score")),
         sale,
         "left",
     )
-    is_even = text_id_is_even("transaction_id")
-    token = F.when(is_even.isNotNull(), short_md5(card_seed("customer_id", is_even, "score")))
-    tokenized = scored.select(*sale, "customer_id", token.alias("tarjeta_simulada_hash"))
-    tokens = store(tokenized, f"{target}/tokens")
+    token = text_id_card_token().alias("tarjeta_simulada_hash")
+    tokens = store(scored.select(*sale, "customer_id", token), f"{target}/tokens")
     unreadable = tokens.where(F.col("tarjeta_simulada_hash").isNull()).select(*sale).distinct()
     store(unreadable, f"{target}/unreadable_ids")
     return tokens

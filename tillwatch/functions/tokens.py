@@ -43,3 +43,10 @@ def card_token(threshold: float = HIGH_SCORE) -> Column:
     """The token of a row with ``transaction_id``, ``customer_id`` and an unrounded score."""
     is_even = id_is_even("transaction_id")
     return short_md5(card_seed("customer_id", is_even, "anomaly_score", threshold))
+
+
+def text_id_card_token(threshold: float = HIGH_SCORE) -> Column:
+    """``card_token`` for a textual ``transaction_id``; null if its parity cannot be read."""
+    is_even = text_id_is_even("transaction_id")
+    seed = card_seed("customer_id", is_even, "anomaly_score", threshold)
+    return F.when(is_even.isNotNull(), short_md5(seed))

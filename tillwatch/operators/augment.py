@@ -61,6 +61,8 @@ class Augmentation:
 
     def apply(self, rows: DataFrame, time: str, amount: str) -> DataFrame:
         """All copies of all rows, numbered by ``copy_no``. Needs no shuffle."""
+        if self.copies == 1:
+            return rows.withColumn("copy_no", F.lit(0))
         copy_no = F.col("copy_no")
         copied = rows.withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.lit(self.copies - 1))))
         return copied.withColumns(

@@ -8,7 +8,6 @@ the ``repeats`` column, so totals can weigh by it and only row-level outputs nee
 
 from collections.abc import Mapping
 from functools import reduce
-from operator import mul
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +35,9 @@ def merge_by_key(fragments: Mapping[str, DataFrame], key: str) -> DataFrame:
 def assemble(base: DataFrame, *others: DataFrame, key: str = "transaction_id") -> DataFrame:
     """Left-join ``base`` to the other fragments, as one row per key with its ``repeats``."""
     fragments = {f"_rows_{n}": rows for n, rows in enumerate((base, *others))}
-    repeats = reduce(mul, (F.greatest(count, F.lit(1)) for count in fragments))
+    product = reduce(F.try_multiply, (F.greatest(count, F.lit(1)) for count in fragments))
+    # A key that is hot in several tables must not fail the jobs that only report its repeats.
+    repeats = F.coalesce(product, F.lit(2**63 - 1))
     return (
         merge_by_key(fragments, key)
         .where(F.col("_rows_0") > 0)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import total
 from tillwatch.functions.times import date_parts
-from tillwatch.functions.tokens import card_token
+from tillwatch.functions.tokens import card_token, text_id_card_token
 from tillwatch.jobs import job
 from tillwatch.operators.augment import COPIES, Augmentation
 from tillwatch.operators.columns import default_flags, rename_aliases, union_labelled
@@ -19,6 +19,18 @@ from tillwatch.scratch import materialize, scratch_path, store
 from tillwatch.sources.layouts import WAREHOUSE_NAMES
 from tillwatch.sources.tables import Data, Sources
 
+STAGED_COLUMNS = (
+    "transaction_id",
+    "customer_id",
+    "merchant_id",
+    "fecha_completa",
+    "monto",
+    "anomaly_score",
+    "categoria",
+    "es_fraude",
+    "tarjeta_simulada_hash",
+)
+
 
 def staged_transactions(sources: Sources) -> DataFrame:
     """One row per transaction in the fact's names, tokenized and unrounded, with its ``repeats``.
@@ -26,18 +38,9 @@ def staged_transactions(sources: Sources) -> DataFrame:
     ``monto`` is the settled amount; the amount at the till doesn't enter the warehouse.
     """
     named = default_flags(rename_aliases(transaction_core(sources), WAREHOUSE_NAMES), "es_fraude")
-    return named.select(
-        "transaction_id",
-        "customer_id",
-        "merchant_id",
-        "fecha_completa",
-        "monto",
-        "anomaly_score",
-        "categoria",
-        "es_fraude",
-        card_token().alias("tarjeta_simulada_hash"),
-        "repeats",
-    )
+    has_text_ids = ("transaction_id", "string") in named.dtypes
+    token = text_id_card_token() if has_text_ids else card_token()
+    return named.withColumn("tarjeta_simulada_hash", token).select(*STAGED_COLUMNS, "repeats")
 
 
 def time_dimension(transactions: DataFrame, augmentation: Augmentation) -> DataFrame:

@@ -45,6 +45,10 @@ def _append_members(warehouse: Warehouse, sources: Sources) -> None:
     )
 
 
+def _append_unseen(warehouse: Warehouse, table: Table, rows: DataFrame, *keys: str) -> None:
+    warehouse.append(table, unseen(table.conform(rows), warehouse.read(table), keys))
+
+
 def _unstored(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
     stored_id = F.col("transaction_id").cast("string").alias("stored_id")
     offered = materialize(transactions.select("*", stored_id))
@@ -66,13 +70,11 @@ def append_increment(warehouse: Warehouse, offered: StagedStar, load_no: int) ->
         warehouse.key_map(CUSTOMERS),
         warehouse.key_map(MERCHANTS),
     )
-    rejected = unseen(rejected_facts(new), warehouse.read(QUARANTINE), ["transaction_id", "reason"])
-    warehouse.append(QUARANTINE, rejected)
+    _append_unseen(warehouse, QUARANTINE, rejected_facts(new), "transaction_id", "reason")
     if new.transactions.where(F.col("reason").isNull()).isEmpty():
         return
 
-    times = with_time_key(new.times())
-    warehouse.append(TIMES, unseen(times, warehouse.read(TIMES), ["tiempo_key"]))
+    _append_unseen(warehouse, TIMES, with_time_key(new.times()), "tiempo_key")
     last_key = warehouse.last_key(FACTS)
     warehouse.append_row(INCREMENTS, load_no=load_no, after_key=last_key)
     warehouse.append(FACTS, keyed_facts(new, after=last_key))
