@@ -13,7 +13,7 @@ from tillwatch.sources.tables import Sources
 from tillwatch.warehouse import schema
 from tillwatch.warehouse.etl import etl
 from tillwatch.warehouse.incremental import append_increment, storing_load
-from tillwatch.warehouse.load import create_star_schema, load_merchants
+from tillwatch.warehouse.load import load_merchants
 from tillwatch.warehouse.resume import PENDING, BrokenStarError, load_in_steps
 from tillwatch.warehouse.store import Warehouse
 from tillwatch.warehouse.strict import load_strictly
@@ -100,12 +100,12 @@ def test_the_etl_accounts_for_every_staged_fact(spark, awkward_dir, tmp_path):
 
 
 def test_a_reset_leaves_four_empty_tables(spark, five_sales_dir):
-    location = loaded_warehouse(spark, five_sales_dir).location
-    described = rows_of(create_star_schema(spark, five_sales_dir, location))
-    assert len(described) == 31 and {row[-1] for row in described} == {0}
-    assert ("fact_transacciones", "monto", 6, "decimal(12,2)", 0) in described
-    assert rows_of(create_star_schema(spark, five_sales_dir, location)) == described
-    assert rows_of(create_star_schema(spark, five_sales_dir)) == described
+    loaded = loaded_warehouse(spark, five_sales_dir)
+    for warehouse in (Warehouse(spark, loaded.location), loaded, Warehouse(spark)):
+        warehouse.reset()
+        described = rows_of(warehouse.describe())
+        assert len(described) == 31 and {row[-1] for row in described} == {0}
+        assert ("fact_transacciones", "monto", 6, "decimal(12,2)", 0) in described
 
 
 def test_a_warehouse_can_be_opened_under_another_name(spark, five_sales_dir, tmp_path):

@@ -133,7 +133,9 @@ def _load(args: argparse.Namespace) -> None:
 
 
 def _reset(args: argparse.Namespace) -> None:
-    _warehouse(args).reset()
+    warehouse = _warehouse(args)
+    warehouse.reset()
+    _emit(warehouse.describe())
 
 
 def _report(args: argparse.Namespace) -> None:
