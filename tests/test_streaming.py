@@ -130,6 +130,20 @@ def test_an_overturned_loss_leaves_the_ranking(spark, five_sales_dir, tmp_path):
     assert harness.run().result().isEmpty()
 
 
+def test_a_loss_that_was_never_counted_is_not_taken_back(spark, tables, tmp_path):
+    known, late = (1, at(8, 0), 7), (2, at(8, 0), 7)
+    amounts = [(1, 10.0), (2, 99.0)]
+    before = tables(transaction_metadata=[known], amount_data=amounts)
+    harness = Harness(spark, ReviewedLosses, before, tmp_path)
+    harness.deliver(layouts.REVIEWS, [(1, 1, 1, at(9, 0)), (2, 2, 1, at(9, 0))])
+    harness.run()
+
+    after = tables(transaction_metadata=[known, late], amount_data=amounts)
+    harness = Harness(spark, ReviewedLosses, after, tmp_path)
+    harness.deliver(layouts.REVIEWS, [(3, 2, 0, at(10, 0))])
+    assert rows_of(harness.run().result()) == [(7, 1, 10, 1)]
+
+
 def test_a_day_is_published_once_and_later_sales_become_corrections(spark, tables, tmp_path):
     data_dir = tables(amount_data=[(n, 10.0) for n in range(9)], fraud_indicators=[(4, 1)])
     harness = Harness(spark, DailyClose, data_dir, tmp_path)
@@ -139,6 +153,7 @@ def test_a_day_is_published_once_and_later_sales_become_corrections(spark, table
     harness.deliver(layouts.METADATA, [(0, at(9, 0), 1), (1, within_grace, 1), (8, wrong_clock, 2)])
     assert harness.run().published.read().isEmpty()
     harness.deliver(layouts.METADATA, [(2, at(10, 0), 1), (3, after_grace, 1)])
+    harness.die_before_saving_progress()
     published = [(1, date(2024, 1, 1), 20, 2, 0, 0)]
     assert rows_of(harness.run().published.read()) == published
 

@@ -108,7 +108,7 @@ class ReviewedLosses(StreamJob):
             self.spark,
             f"{folder}/verdicts",
             "transaction_id bigint, reviewed_at timestamp_ntz, review_id bigint, verdict int, "
-            "fraud_change int",
+            f"merchant_id bigint, monto {MONEY}",
             keys=["transaction_id"],
         )
         self._ranking = BatchTable(
@@ -118,16 +118,25 @@ class ReviewedLosses(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        self._upsert_verdicts(latest_verdicts(batch), batch_no)
-        change = F.col("fraud_change")
-        changed = self.verdicts.batch(batch_no).where(change != 0).select("transaction_id", change)
-        deltas = enrich(changed, self.sources.metadata, self.sources.amounts).select(
-            "merchant_id", change.alias("frauds"), (change * F.col("monto")).alias("fraud_loss")
+        offered = materialize(latest_verdicts(batch))
+        nearby = in_range_of(offered, "transaction_id")
+        stored = materialize(self.verdicts.matching(offered, batch_no, nearby))
+        newer = materialize(
+            offered.alias("offered")
+            .join(stored.alias("stored"), "transaction_id", "left")
+            .where(supersedes("offered", "stored"))
+            .select("offered.*")
         )
+        self.verdicts.write(enrich(newer, self.sources.metadata, self.sources.amounts), batch_no)
+
+        # A verdict is stored with its merchant and amount, so exactly that can be taken back.
+        current = self.verdicts.batch(batch_no)
+        superseded = stored.join(current, "transaction_id", "semi")
+        deltas = self._losses(current, sign=1).union(self._losses(superseded, sign=-1))
         losses = (
             self._ranking.batch(batch_no - 1)
             .drop("loss_rank")
-            .unionByName(deltas.where(filled("merchant_id")))
+            .unionByName(deltas)
             .groupBy("merchant_id")
             .agg(F.sum("frauds").alias("frauds"), money_total("fraud_loss").alias("fraud_loss"))
             .where(F.col("frauds") > 0)
@@ -136,22 +145,15 @@ class ReviewedLosses(StreamJob):
         ranked = rank_descending(losses, "fraud_loss").withColumnRenamed("rank", "loss_rank")
         self._ranking.write(ranked, batch_no)
 
-    def _upsert_verdicts(self, offered: DataFrame, batch_no: int) -> None:
-        offered = materialize(offered)
-        nearby = in_range_of(offered, "transaction_id")
-        stored = self.verdicts.matching(offered, batch_no, nearby)
-        change = is_fraud("offered.verdict").cast("int") - is_fraud("stored.verdict").cast("int")
-        newer = (
-            offered.alias("offered")
-            .join(stored.alias("stored"), "transaction_id", "left")
-            .where(supersedes("offered", "stored"))
-            .select("offered.*", change.alias("fraud_change"))
-        )
-        self.verdicts.write(newer, batch_no)
-
     def result(self) -> DataFrame:
         return self._ranking.batch(self._ranking.next_batch_no() - 1)
 
+    @staticmethod
+    def _losses(verdicts: DataFrame, sign: int) -> DataFrame:
+        return verdicts.where(is_fraud("verdict") & filled("merchant_id")).select(
+            "merchant_id", F.lit(sign).alias("frauds"), (F.col("monto") * sign).alias("fraud_loss")
+        )
+
 
 class DailyClose(StreamJob):
     """Merchant totals that are published once per day and never restated.
@@ -188,13 +190,14 @@ class DailyClose(StreamJob):
         credible = new.where(F.col("transaction_ts") <= F.localtimestamp() + duration(self.grace))
         horizon = calendar_date(F.max("transaction_ts") - duration(self.grace))
         open_from = max(was_open_from, credible.agg(horizon).first()[0] or date.min)
-        closing = was_open & (F.col("sale_date") < open_from.isoformat())
-        self.published.write(self._accrued_totals(batch_no + 1).where(closing), batch_no)
         self._clock.write_row(batch_no, open_from=open_from.isoformat())
+        # Read back, because a batch that is run again must close the days that it first chose.
+        closing = was_open & (F.col("sale_date") < self._open_from(batch_no + 1).isoformat())
+        self.published.write(self._accrued_totals().where(closing), batch_no)
 
     def result(self) -> DataFrame:
         """Totals by ``status``: published, correction or open. Each sale is in exactly one."""
-        is_open = F.col("sale_date") >= self._open_from(self._clock.next_batch_no()).isoformat()
+        is_open = F.col("sale_date") >= self._open_from(self.published.next_batch_no()).isoformat()
         parts = {
             "published": self.published.read(),
             "correction": self._totals(self.corrections.read()),
@@ -213,9 +216,9 @@ class DailyClose(StreamJob):
             money_total("monto").alias("total_amount"), *fraud_measures()
         )
 
-    def _accrued_totals(self, before: int | None = None) -> DataFrame:
+    def _accrued_totals(self) -> DataFrame:
         return (
-            self._accrued.read(before)
+            self._accrued.read()
             .groupBy("merchant_id", "sale_date")
             .agg(
                 money_total("total_amount").alias("total_amount"),
