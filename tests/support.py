@@ -79,7 +79,7 @@ def loaded_warehouse(spark: SparkSession, data_dir: str, location: str | None =
 def duckdb_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for layout in ALL_LAYOUTS:
-        connection.read_parquet(f"{data_dir}/{layout.name}.parquet").create(layout.name)
+        connection.execute(f"CREATE VIEW {layout.name} AS FROM '{data_dir}/{layout.name}.parquet'")
     return connection
 
 

@@ -63,8 +63,10 @@ def test_the_backtest_scores_what_each_detector_defines(spark, awkward_dir):
     frauds = {sale.transaction_id for sale in bought if sale.fraud_indicator == 1}
 
     database, definitions = duckdb_tables(awkward_dir), sql_definitions()
+    # The backtest sees only dated sales, which matters to the quartiles of the outlier rule.
     database.execute(
-        "DELETE FROM transaction_records WHERE transaction_id NOT IN "
+        "CREATE OR REPLACE VIEW transaction_records AS "
+        f"FROM '{awkward_dir}/transaction_records.parquet' WHERE transaction_id IN "
         "(SELECT transaction_id FROM transaction_metadata WHERE transaction_ts IS NOT NULL)"
     )
     jobs = {

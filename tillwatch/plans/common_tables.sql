@@ -1,11 +1,13 @@
 -- The tables that the jobs' SQL definitions share.
 -- Doubles become decimals through text, so that the printed value is what gets rounded.
+-- NaN is found with isnan: Parquet statistics omit it, so DuckDB may skip a comparison with it.
 WITH
 -- The six fragments joined as they are: repeats multiply, and NaN is null.
 joined AS (
-    SELECT transaction_id, nullif(amount, 'NaN') AS amount, customer_id, transaction_ts,
-           merchant_id, nullif(transaction_amount, 'NaN') AS transaction_amount,
-           nullif(anomaly_score, 'NaN') AS anomaly_score, fraud_indicator, category
+    SELECT transaction_id, if(isnan(amount), NULL, amount) AS amount, customer_id, transaction_ts,
+           merchant_id,
+           if(isnan(transaction_amount), NULL, transaction_amount) AS transaction_amount,
+           if(isnan(anomaly_score), NULL, anomaly_score) AS anomaly_score, fraud_indicator, category
     FROM transaction_records
     LEFT JOIN transaction_metadata USING (transaction_id)
     LEFT JOIN amount_data USING (transaction_id)
@@ -46,7 +48,7 @@ selected_facts AS (
     SELECT 'some', * FROM facts
     WHERE category IN ('Web', 'Trips', 'Electronics') OR category IS NULL
 ),
--- One row per transaction that any fragment knows.
+-- One row per transaction, whatever fragments it lacks.
 sales AS (
     SELECT *,
            TRY_CAST(transaction_amount::VARCHAR AS DECIMAL(12, 2)) AS monto,
@@ -55,7 +57,9 @@ sales AS (
     FROM (SELECT DISTINCT *, true AS is_recorded FROM transaction_records)
     FULL JOIN (SELECT DISTINCT * FROM transaction_metadata) USING (transaction_id)
     FULL JOIN (SELECT DISTINCT * FROM amount_data) USING (transaction_id)
-    FULL JOIN (SELECT DISTINCT * FROM anomaly_scores) USING (transaction_id)
+    FULL JOIN (
+        SELECT DISTINCT * FROM anomaly_scores WHERE NOT isnan(anomaly_score)
+    ) USING (transaction_id)
     FULL JOIN (SELECT DISTINCT * FROM fraud_indicators) USING (transaction_id)
     FULL JOIN (SELECT DISTINCT * FROM transaction_category_labels) USING (transaction_id)
 ),
