@@ -10,10 +10,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import tillwatch
-
 Job = Callable[..., DataFrame]
 
+_PACKAGES_WITH_JOBS = (
+    *("alerts", "deliveries", "estimates", "graph", "models"),
+    *("plans", "quality", "reports", "streaming", "warehouse"),
+)
+
 _jobs: dict[str, Job] = {}
 
 
@@ -23,7 +26,9 @@ def job(function: Job) -> Job:
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job in the package, by name."""
-    for module in pkgutil.walk_packages(tillwatch.__path__, "tillwatch."):
-        importlib.import_module(module.name)
+    """Every job on the sales, by name."""
+    for name in _PACKAGES_WITH_JOBS:
+        package = importlib.import_module(f"tillwatch.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
     return dict(sorted(_jobs.items()))

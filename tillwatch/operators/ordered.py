@@ -124,16 +124,23 @@ class OrderedGroups:
     """Rows grouped ``by`` some columns (or none) and sorted ascending by ``order``.
 
     Rows that tie on ``order`` stay in one slice, so end it with a column that tells them apart.
+    Columns too large to sample can be given as ``ties``, which only sort within a slice.
     The input is read several times and is therefore computed once into scratch, unless ``stored``
     says that it is a plain scan already.
     """
 
     def __init__(
-        self, rows: DataFrame, by: Sequence[str], order: Sequence[str], stored: bool = False
+        self,
+        rows: DataFrame,
+        by: Sequence[str],
+        order: Sequence[str],
+        stored: bool = False,
+        ties: Sequence[str] = (),
     ):
         self._rows = rows if stored else materialize(rows)
         self._by = list(by)
         self._order = list(order)
+        self._sorting = [*order, *ties]
         self._group = F.xxhash64(F.lit(0), *by)
         self._position = F.struct(self._group.alias("_group"), *order)
 
@@ -141,7 +148,7 @@ class OrderedGroups:
         """The rows with a column added or replaced for each keyword."""
         cuts = self._sample_cuts()
         if not cuts:
-            window = Window.partitionBy(*self._by).orderBy(*self._order)
+            window = Window.partitionBy(*self._by).orderBy(*self._sorting)
             return self._rows.withColumns(
                 {name: s.combine(s.within(window), F.lit(None)) for name, s in scans.items()}
             )
@@ -151,7 +158,7 @@ class OrderedGroups:
         # At most two rows per cut, so _MAX_SLICES bounds the broadcast.
         carried = F.broadcast(self._carry(sliced.where(is_cut), scans))
         own_slice = F.when(is_cut, F.struct(*self._by, "_slice"))
-        window = Window.partitionBy(*self._by, "_slice").orderBy(*self._order)
+        window = Window.partitionBy(*self._by, "_slice").orderBy(*self._sorting)
         return (
             sliced.withColumns({name: s.within(window) for name, s in scans.items()})
             .join(carried, own_slice == F.col("_carried_to"), "left")
