@@ -45,8 +45,9 @@ _TYPICAL_WORDS = 100
 
 _LONGEST_TERM = 40
 _LEAST_PRECISION = 0.6
-_LEAST_WEIGHT = 0.15
+_LEAST_WEIGHT = 0.2
 _RIDGE = 0.02
+_POOLING = 0.99
 _STEPS = 400
 
 
@@ -166,8 +167,13 @@ def _telling_words(counts: DataFrame, base_rate: float, most: int) -> list[str]:
     return [row.word for row in leaning.orderBy(surprise.desc(), "word").take(most)]
 
 
-def _refit(lexicon: Lexicon, examples: DataFrame, totals: Mapping[bool, int]) -> Lexicon:
-    """Fit non-negative weights by ridge logistic regression, on the examples' hits alone."""
+def _refit(
+    lexicon: Lexicon, examples: DataFrame, totals: Mapping[bool, int], pooling: float = 0.0
+) -> Lexicon:
+    """Fit non-negative weights by ridge logistic regression, on the examples' hits alone.
+
+    The ridge pulls each weight towards ``pooling`` times the mean of all weights.
+    """
 
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = _Matcher(lexicon)
@@ -196,8 +202,9 @@ def _refit(lexicon: Lexicon, examples: DataFrame, totals: Mapping[bool, int]) ->
     for step in range(1, _STEPS + 1):
         weights, bias = point[:-1], point[-1]
         errors = _sigmoid(np.bincount(rows, weights[terms] * strengths) + bias) - labels
+        prior = pooling * weights.sum() / max(size, 1)
         slope = np.r_[
-            np.bincount(terms, errors[rows] * strengths, size) + _RIDGE * weights,
+            np.bincount(terms, errors[rows] * strengths, size) + _RIDGE * (weights - prior),
             errors.sum() + silent * _sigmoid(bias) - silent_toxic,
         ]
         momentum, scale = 0.8 * momentum + 0.2 * slope, 0.9 * scale + 0.1 * slope**2
@@ -254,7 +261,9 @@ def learn_lexicon(
     looks_alike = map_batches("word", lambda: _Matcher(lexicon).is_misspelling, "boolean")
     ordinary = counts.where(F.col("clean") > F.col("toxic")).where(looks_alike)
     harmless = ordinary.orderBy(F.desc("clean"), "word").take(16 * max_terms)
-    return _refit(replace(lexicon, harmless=[row.word for row in harmless]), examples, totals)
+    lexicon = replace(lexicon, harmless=[row.word for row in harmless])
+    # A term that has come this far is presumed as bad as the others, even if it is rare.
+    return _refit(lexicon, examples, totals, _POOLING)
 
 
 def toxicity_score(text: Column | str, lexicon: Lexicon) -> Column:
