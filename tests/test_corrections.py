@@ -12,13 +12,25 @@ from tillwatch.sources import layouts
 from tillwatch.sources.batch_tables import BatchTable, KeyedTable
 from tillwatch.sources.tables import Sources
 from tillwatch.warehouse.accounts import (
-    LATEST_SNAPSHOTS_SQL,
     BalanceHistory,
     merge_outcomes,
     merge_snapshots,
     upsert_customer_dim,
 )
 from tillwatch.warehouse.reviews import FraudFlags
+from tillwatch.warehouse.schema import CUSTOMERS
+
+LATEST_SNAPSHOTS_SQL = """
+SELECT customer_id::VARCHAR AS customer_id, customer_name AS nombre,
+       TRY_CAST(account_balance::VARCHAR AS DECIMAL(12, 2)) AS saldo_cuenta,
+       last_login AS ultimo_login,
+       CASE WHEN customer_data.customer_id IS NULL THEN 'inserted'
+            WHEN account_activity.customer_id IS NULL THEN 'untouched' ELSE 'updated' END AS outcome
+FROM customer_data FULL JOIN account_activity USING (customer_id)
+QUALIFY row_number() OVER (
+    PARTITION BY customer_id ORDER BY last_login DESC NULLS LAST, saldo_cuenta DESC NULLS LAST
+) = 1
+"""
 
 
 def day(number):
@@ -62,6 +74,25 @@ def test_an_older_snapshot_overwrites_nothing_and_keys_stay(spark, five_sales_di
     ]
 
 
+def test_a_merge_writes_only_what_changes_and_a_failure_loses_nothing(spark, five_sales_dir):
+    warehouse = loaded_warehouse(spark, five_sales_dir)
+    loaded_files = set(warehouse.read(CUSTOMERS).inputFiles())
+    batch = [(9, 1.0, datetime(2000, 1, 1)), (10, 2.0, day(1))]
+    for _ in range(2):
+        merge_snapshots(warehouse, frame(spark, layouts.ACTIVITY.ddl, batch))
+    assert rows_of(warehouse.read(CUSTOMERS.patches).select("customer_id")) == [("10",)]
+    assert loaded_files <= set(warehouse.read(CUSTOMERS).inputFiles())
+
+    merged = rows_of(warehouse.read(CUSTOMERS))
+    failing = warehouse.read(CUSTOMERS).where(F.assert_true(F.col("cliente_key") < 2).isNull())
+    with pytest.raises(PySparkException):
+        warehouse.patch(CUSTOMERS, failing)
+    assert rows_of(spark.table(f"{warehouse.namespace}.dim_clientes")) == merged
+    warehouse.replace(CUSTOMERS, warehouse.read(CUSTOMERS))
+    assert warehouse.read(CUSTOMERS.patches).isEmpty()
+    assert rows_of(spark.table(f"{warehouse.namespace}.dim_clientes")) == merged
+
+
 def test_late_snapshots_split_and_join_versions(spark, tmp_path):
     history = BalanceHistory(spark, str(tmp_path))
     first = [(1, 5, day(1)), (1, 5, day(3)), (2, 8, day(1)), (2, 4, day(2)), (3, 1, day(1))]

@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import executed_plan, rows_of
-from tillwatch.plans.transactions import purchases, transaction_core
+from tests.support import executed_plan, frame, rows_of, settings
+from tillwatch.operators.joins import in_range_of
+from tillwatch.plans.transactions import join_transaction_core, purchases, transaction_core
 from tillwatch.reports.categories import fraud_rate_by_category
 from tillwatch.reports.merchants import top_vulnerable_merchants
 from tillwatch.reports.trends import fraud_by_weekday_hour
@@ -15,8 +16,17 @@ from tillwatch.sources.tables import Sources
 from tillwatch.warehouse.reviews import restate_daily_losses
 
 
-def test_six_fragments_meet_in_one_shuffle(spark, awkward_dir):
-    assert executed_plan(transaction_core(Sources.open(spark, awkward_dir))).count("Exchange") == 1
+def test_each_fragment_is_shuffled_once_and_only_text_is_sorted(spark, awkward_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(join_transaction_core(spark, awkward_dir))
+    assert len(re.findall(r"- Exchange ", plan)) == len(layouts.FRAGMENTS)
+    assert all("max(category" in line for line in plan.splitlines() if "SortAggregate" in line)
+
+
+def test_a_distant_repeat_does_not_widen_the_scan_of_a_history(spark):
+    wanted = [7, *range(5_000_000, 5_000_100), *range(9_000_000, 9_000_100)]
+    nearby = in_range_of(frame(spark, "id bigint", [(n,) for n in [*wanted, None]]), "id")
+    assert rows_of(spark.range(10_000_000).where(nearby)) == [(n,) for n in wanted]
 
 
 def test_a_report_reads_only_the_columns_that_it_needs(spark, awkward_dir):
@@ -29,14 +39,15 @@ def test_a_report_reads_only_the_columns_that_it_needs(spark, awkward_dir):
 def test_filters_reach_the_scans(spark, awkward_dir):
     plan = executed_plan(fraud_by_weekday_hour(spark, awkward_dir))
     assert "PushedFilters: [IsNotNull(transaction_ts)]" in plan
-    assert "PushedFilters: [EqualNullSafe(fraud_indicator,1)]" in plan
+    assert "PushedFilters: [EqualNullSafe(fraud_indicator,1), IsNotNull(transaction_id)]" in plan
 
 
 def test_bucketed_fragments_meet_without_a_shuffle(spark, awkward_dir):
     tables = (*layouts.WAREHOUSE_SOURCES, layouts.REVIEWS)
     bucketed = Sources.open(spark, awkward_dir).save_bucketed("bucketed", 8, tables)
-    assert "Exchange" not in executed_plan(transaction_core(bucketed))
-    assert "Exchange" not in executed_plan(purchases(bucketed, bucketed.amounts))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Exchange" not in executed_plan(transaction_core(bucketed))
+        assert "Exchange" not in executed_plan(purchases(bucketed, bucketed.amounts))
     for job in (fraud_rate_by_category, restate_daily_losses):
         assert rows_of(job(spark, bucketed)) == rows_of(job(spark, awkward_dir))
 

@@ -4,7 +4,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tillwatch.filesystem import OwnFolder
+from tillwatch.filesystem import Folder, OwnFolder
 from tillwatch.parallel import map_concurrently
 from tillwatch.scratch import Generations, materialize, scratch_path, scratch_scope
 
@@ -41,5 +41,6 @@ def test_a_scope_reclaims_only_its_own_tables(spark):
 def test_a_given_folder_is_never_the_one_removed(spark, tmp_path):
     given = tmp_path / "given"
     given.mkdir()
-    OwnFolder(spark, str(given)).remove()
+    OwnFolder(spark, str(given)).remove_if_own()
+    Folder(spark, str(given)).remove_if_own()
     assert list(tmp_path.iterdir()) == [given]

@@ -1,22 +1,32 @@
 """Folder operations on whichever file system a path names (HDFS, object store or local disk)."""
 
+import re
 import uuid
+from contextlib import closing
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+# The folders that this run has made. Nothing else is ever moved or removed.
+_own_folders: set[str] = set()
+
 
 def unique_path(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex}"
 
 
+def has_unique_name(path: str) -> bool:
+    return bool(re.search(r"-[0-9a-f]{32}$", path))
+
+
 class Folder:
     """A path as Spark's own readers and writers resolve it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._filesystem = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    @property
+    @cached_property
     def uri(self) -> str:
         return self._filesystem.makeQualified(self._path).toString()
 
@@ -29,20 +39,37 @@ class Folder:
     def create(self) -> None:
         self._filesystem.mkdirs(self._path)
 
+    def read_text(self, name: str) -> str:
+        with closing(self._filesystem.open(self._path.suffix(f"/{name}"))) as file:
+            return bytes(file.readAllBytes()).decode()
+
+    def remove_if_own(self) -> None:
+        """Remove the folder if this run made it. What earlier runs wrote is left to its owner."""
+        if self.uri in _own_folders:
+            self._filesystem.delete(self._path, True)
+            inside = f"{self.uri}/"
+            gone = [uri for uri in _own_folders.copy() if f"{uri}/".startswith(inside)]
+            _own_folders.difference_update(gone)
+
 
 class OwnFolder(Folder):
-    """A new folder with a unique name. Only these, which this run made, are moved or removed."""
+    """A new folder with a unique name."""
 
     def __init__(self, spark: SparkSession, prefix: str):
         super().__init__(spark, unique_path(prefix))
         self.create()
+        _own_folders.add(self.uri)
+
+    def write_text(self, name: str, text: str) -> None:
+        with closing(self._filesystem.create(self._path.suffix(f"/{name}"), False)) as file:
+            file.write(bytearray(text.encode()))
 
     def rename(self, destination: Folder) -> None:
-        if not self._filesystem.rename(self._path, destination._path):
+        """Give the folder its final name, which must be free."""
+        if destination.exists() or not self._filesystem.rename(self._path, destination._path):
             raise OSError(f"cannot rename {self.uri} to {destination.uri}")
-
-    def remove(self) -> None:
-        self._filesystem.delete(self._path, True)
+        _own_folders.remove(self.uri)
+        _own_folders.add(destination.uri)
 
     def remove_at_exit(self) -> None:
         self._filesystem.deleteOnExit(self._path)

@@ -1,20 +1,25 @@
 """Join tables that each hold a few columns of the same entity.
 
-The exports overlap, so a key can be repeated in any table, and in a join repeats multiply. Rather
-than join, the tables are stacked and grouped by key: one shuffle whatever their number, and the
-repeats of a key collapse before it. The multiplicity that a join would have produced travels on as
-the ``repeats`` column, so totals can weigh by it and only row-level outputs need to expand it.
+The exports overlap, so a key can be repeated in any table, and in a join repeats multiply. Each
+table is therefore grouped by key first, which collapses repeats before the one shuffle that the
+join needs as well. The multiplicity that a plain join would have produced travels on as the
+``repeats`` column, so totals can weigh by it and only row-level outputs need to expand it.
 """
 
 from collections.abc import Mapping
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.columns import union_batches
+from tillwatch.scratch import materialize_observing
 from tillwatch.session import shuffle_partitions
 
+# Stands for any number of repeats that 64 bits cannot hold.
+COUNTLESS = 2**63 - 1
+
 _REPEATS_PER_BLOCK = 10_000
 
 
@@ -32,35 +37,50 @@ def merge_by_key(fragments: Mapping[str, DataFrame], key: str) -> DataFrame:
     return stacked.groupBy(key).agg(*values, *counts)
 
 
+def _collapse(rows: DataFrame, key: str, count: str) -> DataFrame:
+    values = (F.max(name).alias(name) for name in rows.columns if name != key)
+    return rows.groupBy(key).agg(*values, F.count("*").alias(count))
+
+
 def assemble(base: DataFrame, *others: DataFrame, key: str = "transaction_id") -> DataFrame:
     """Left-join ``base`` to the other fragments, as one row per key with its ``repeats``."""
     fragments = {f"_rows_{n}": rows for n, rows in enumerate((base, *others))}
-    product = reduce(F.try_multiply, (F.greatest(count, F.lit(1)) for count in fragments))
+    collapsed = (_collapse(rows, key, count) for count, rows in fragments.items())
+    joined = reduce(lambda left, right: left.join(right, key, "left"), collapsed)
+    product = reduce(F.try_multiply, (F.coalesce(count, F.lit(1)) for count in fragments))
     # A key that is hot in several tables must not fail the jobs that only report its repeats.
-    repeats = F.coalesce(product, F.lit(2**63 - 1))
-    return (
-        merge_by_key(fragments, key)
-        .where(F.col("_rows_0") > 0)
-        .withColumn("repeats", repeats)
-        .drop(*fragments)
-    )
+    return joined.withColumn("repeats", F.coalesce(product, F.lit(COUNTLESS))).drop(*fragments)
+
+
+class Extent(NamedTuple):
+    """The size of a table of rows with ``repeats``."""
+
+    rows: int
+    most_repeats: int
 
 
-def most_repeats(rows: DataFrame) -> int:
-    return rows.agg(F.max("repeats")).first()[0] or 1
+def store_with_extent(rows: DataFrame) -> tuple[DataFrame, Extent]:
+    most = F.coalesce(F.max("repeats"), F.lit(1))
+    stored, observed = materialize_observing(rows, size=F.count("*"), most=most)
+    return stored, Extent(observed["size"], observed["most"])
 
 
 def expand_repeats(rows: DataFrame, numbered: bool = False, most: int | None = None) -> DataFrame:
     """Emit every row ``repeats`` times; with ``numbered``, ``repeat_no`` counts them from 0.
 
-    Repeats are dealt to tasks in blocks, so that a key with millions of them is expanded
-    everywhere. That shuffle is left out if the ``most_repeats`` are known to fit one block.
+    Ordinary rows are expanded where they are. Only a row with more repeats than fill a block is
+    shuffled, so that its blocks are expanded everywhere. The search for such rows is left out if
+    the ``most`` repeats are known to be fewer.
     """
     start, last = F.col("_block_start"), F.col("repeats") - 1
-    starts = F.sequence(F.lit(0), last, F.lit(_REPEATS_PER_BLOCK))
-    blocks = rows.withColumn("_block_start", F.explode(starts))
+    blocks = rows.withColumn("_block_start", F.lit(0).cast("bigint"))
     if most is None or most > _REPEATS_PER_BLOCK:
-        blocks = blocks.repartition(shuffle_partitions(rows.sparkSession), *blocks.columns)
+        block = F.lit(_REPEATS_PER_BLOCK)
+        further = rows.where(last >= block).withColumn(
+            "_block_start", F.explode(F.sequence(block, last, block))
+        )
+        tasks = shuffle_partitions(rows.sparkSession)
+        blocks = blocks.union(further.repartition(tasks, *further.columns))
     in_block = F.sequence(start, F.least(start + (_REPEATS_PER_BLOCK - 1), last))
     expanded = blocks.withColumn("repeat_no", F.explode(in_block)).drop("_block_start", "repeats")
     return expanded if numbered else expanded.drop("repeat_no")

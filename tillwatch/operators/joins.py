@@ -1,26 +1,37 @@
 """Joins for tables in which one customer or merchant can hold a third of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, TimestampNTZType
 
 from tillwatch.functions.nulls import filled
+from tillwatch.functions.times import epoch_micros
 from tillwatch.session import shuffle_partitions
 
 _HOT_SHARE = 0.01
 _SAMPLED_SHARE = 0.01
 _SALTS_PER_TASK = 4
 
+# Values further apart than this on average are sorted into cells, and those joined into ranges.
+_DENSE_SPACING = 100
+_CELLS = 4096
+_RANGES = 16
+
 
 class HotKeys:
     """Spreads the rows of keys that hold over 1% of a stored table, by a value that varies in them.
 
     Such keys are at most a hundred. They are estimated from a sample, and only when a join needs
-    them; a wrong estimate costs time, never rows.
+    them; a wrong estimate costs time, never rows. Of several tables, each key is sampled from the
+    first that has it.
     """
 
-    def __init__(self, stored: DataFrame, spread_by: Column | str = "transaction_id"):
+    def __init__(self, *stored: DataFrame, spread_by: Column | str = "transaction_id"):
         self._stored = stored
         self._spread_by = spread_by
         self._hashes: dict[tuple[str, ...], list[int]] = {}
@@ -28,7 +39,8 @@ class HotKeys:
     def salt(self, rows: DataFrame, table: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
         """Give each row of a hot key one of many values of ``_salt``, and its table row all."""
         if keys not in self._hashes:
-            sample = self._stored.select(F.xxhash64(*keys).alias("key")).sample(_SAMPLED_SHARE, 0)
+            source = next(stored for stored in self._stored if set(keys) <= set(stored.columns))
+            sample = source.select(F.xxhash64(*keys).alias("key")).sample(_SAMPLED_SHARE, 0)
             self._hashes[keys] = sample.freqItems(["key"], _HOT_SHARE).first()[0]
         # Both sides must hash the same types, or they would disagree on what is hot.
         key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
@@ -88,7 +100,30 @@ def value_range(rows: DataFrame, column: str) -> tuple[Column, Column]:
 
 
 def in_range_of(batch: DataFrame, column: str) -> Column:
-    return F.col(column).between(*value_range(batch, column))
+    """A filter, fit for pushing into a scan, that passes at least the values that a batch has.
+
+    Scattered ids and times are covered by several ranges, so that one distant repeat or stray date
+    does not make the scan read all that lies between.
+    """
+    value, kind = F.col(column), batch.schema[column].dataType
+    number = {LongType(): value, TimestampNTZType(): epoch_micros(value)}.get(kind, F.lit(0))
+    number = number.cast("double")
+    measures = (
+        *(bound(value).cast("string").alias(bound.__name__) for bound in (F.min, F.max)),
+        F.min(number).alias("start"),
+        F.max(number).alias("end"),
+        F.count(value).alias("values"),
+    )
+    cells = batch.agg(*measures).collect()
+    (whole,) = cells
+    if whole.values and whole.end - whole.start > _DENSE_SPACING * whole.values:
+        cell = F.floor((number - whole.start) / (whole.end - whole.start) * _CELLS)
+        found = batch.where(filled(column)).groupBy(cell).agg(*measures).collect()
+        cells = sorted(found, key=lambda row: row.start)
+    by_gap = sorted(range(1, len(cells)), key=lambda n: cells[n - 1].end - cells[n].start)
+    cuts = [0, *sorted(by_gap[: _RANGES - 1]), len(cells)]
+    bounds = ((cells[first].min, cells[after - 1].max) for first, after in pairwise(cuts))
+    return reduce(or_, (value.between(*(F.lit(end).cast(kind) for end in ends)) for ends in bounds))
 
 
 def known_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

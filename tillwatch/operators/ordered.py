@@ -74,10 +74,11 @@ def group_sum(value: Column | str) -> Scan:
     )
 
 
-def running_max(value: Column | str) -> Scan:
-    """The greatest non-null value through the current row."""
+def running_max(value: Column | str, including_own: bool = True) -> Scan:
+    """The greatest non-null value through the current row, or before it."""
+    frame = _through_current if including_own else _before_current
     return Scan(
-        within=lambda window: F.max(value).over(_through_current(window)),
+        within=lambda window: F.max(value).over(frame(window)),
         summary=lambda position: F.max(value),
         across=lambda summary, window: F.max(summary).over(_before_current(window)),
         combine=F.greatest,
@@ -126,7 +127,7 @@ class OrderedGroups:
     Rows that tie on ``order`` stay in one slice, so end it with a column that tells them apart.
     Columns too large to sample can be given as ``ties``, which only sort within a slice.
     The input is read several times and is therefore computed once into scratch, unless ``stored``
-    says that it is a plain scan already.
+    says that it is a plain scan already. A rough ``size``, if known, spares counting it.
     """
 
     def __init__(
@@ -136,8 +137,10 @@ class OrderedGroups:
         order: Sequence[str],
         stored: bool = False,
         ties: Sequence[str] = (),
+        size: int | None = None,
     ):
         self._rows = rows if stored else materialize(rows)
+        self._size = size
         self._by = list(by)
         self._order = list(order)
         self._sorting = [*order, *ties]
@@ -171,8 +174,9 @@ class OrderedGroups:
         tasks = shuffle_partitions(self._rows.sparkSession)
         wanted = min(tasks * _SLICES_PER_TASK, _MAX_SLICES) * _SAMPLES_PER_SLICE
         as_text = (F.col("at")[name].cast("string") for name in ("_group", *self._order))
+        size = self._rows.count() if self._size is None else self._size
         sample = (
-            self._rows.sample(wanted / max(self._rows.count(), wanted), seed=0)
+            self._rows.sample(wanted / max(size, wanted), seed=0)
             .select(self._position.alias("at"))
             .orderBy("at")
             .limit(2 * wanted)

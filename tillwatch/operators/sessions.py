@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tillwatch.functions.times import duration, time_cell
 
 
-def as_spans(purchases: DataFrame) -> DataFrame:
+def as_spans(purchases: DataFrame, *keep: str) -> DataFrame:
     """Each purchase as a session of its own."""
     return purchases.select(
+        *keep,
         "customer_id",
         F.col("transaction_ts").alias("started_at"),
         F.col("transaction_ts").alias("ended_at"),

@@ -62,11 +62,17 @@ def current_customers(sources: Sources) -> DataFrame:
 
 def join_customer_profile(sources: Sources) -> DataFrame:
     """Customers left-joined to their snapshots and audit flags, with every combination kept."""
-    snapshots = _variants(sources.activity, sources.customers, "_snapshot_rows")
-    flags = _variants(sources.suspicious, sources.customers, "_flag_rows")
-    profiles = lookup(flags, assemble(sources.customers, key="customer_id"), "customer_id")
+    profiles = assemble(sources.customers, key="customer_id").join(
+        _variants(sources.suspicious, "_flag_rows"), "customer_id", "left"
+    )
+    # Snapshots are the side on which one customer can have any number of rows, so they lead.
+    snapshots = _variants(sources.activity, "_snapshot_rows")
     hot = HotKeys(sources.activity, spread_by=F.struct("last_login", "account_balance"))
-    joined = lookup(snapshots, profiles, "customer_id", hot=hot).withColumns(
+    active = lookup(snapshots, profiles, "customer_id", hot=hot)
+    logged_in = sources.activity.select("customer_id").distinct()
+    inactive = profiles.join(logged_in, "customer_id", "anti")
+    joined = union_batches(active, inactive).fillna(1, ["_snapshot_rows", "_flag_rows"])
+    joined = joined.withColumns(
         {
             "account_balance": to_money("account_balance"),
             "repeats": F.col("repeats") * F.col("_snapshot_rows") * F.col("_flag_rows"),
@@ -76,13 +82,9 @@ def join_customer_profile(sources: Sources) -> DataFrame:
     return expand_repeats(named.select(*CUSTOMER_COLUMNS, "repeats"))
 
 
-def _variants(rows: DataFrame, customers: DataFrame, count: str) -> DataFrame:
-    """The distinct rows with their count, and one row of nulls for a customer who has none."""
-    absent = customers.select("customer_id").subtract(rows.select("customer_id").distinct())
-    return union_batches(
-        rows.groupBy(*rows.columns).agg(F.count("*").alias(count)),
-        absent.withColumn(count, F.lit(1)),
-    )
+def _variants(rows: DataFrame, count: str) -> DataFrame:
+    """The distinct rows with their count."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias(count))
 
 
 def distinct_merchants(sources: Sources) -> DataFrame:

@@ -11,11 +11,11 @@ from tillwatch.functions.tokens import card_token, text_id_card_token
 from tillwatch.jobs import job
 from tillwatch.operators.augment import COPIES, Augmentation
 from tillwatch.operators.columns import default_flags, rename_aliases, union_labelled
-from tillwatch.operators.fragments import assemble, expand_repeats
+from tillwatch.operators.fragments import Extent, assemble, expand_repeats, store_with_extent
 from tillwatch.parallel import map_concurrently
 from tillwatch.plans.dimensions import current_customers, join_customer_profile
 from tillwatch.plans.transactions import transaction_core
-from tillwatch.scratch import materialize, scratch_path, store
+from tillwatch.scratch import scratch_path, store
 from tillwatch.sources.layouts import WAREHOUSE_NAMES
 from tillwatch.sources.tables import Data, Sources
 
@@ -60,6 +60,8 @@ class StagedStar:
     sources: Sources
     transactions: DataFrame
     augmentation: Augmentation
+    extent: Extent | None = None
+    """Known once the transactions are stored."""
 
     @classmethod
     def of(cls, sources: Sources, copies: int = 1, stride: int | None = None) -> "StagedStar":
@@ -67,7 +69,12 @@ class StagedStar:
         return cls(sources, staged_transactions(sources), augmentation)
 
     def with_transactions(self, transactions: DataFrame) -> "StagedStar":
-        return replace(self, transactions=transactions)
+        return replace(self, transactions=transactions, extent=None)
+
+    def stored(self) -> "StagedStar":
+        """The same with the transactions computed once, for the several plans that read them."""
+        transactions, extent = store_with_extent(self.transactions)
+        return replace(self, transactions=transactions, extent=extent)
 
     def multiply(self, rows: DataFrame) -> DataFrame:
         return self.augmentation.apply(rows, "fecha_completa", "monto")
@@ -77,20 +84,24 @@ class StagedStar:
 
     def tables(self) -> dict[str, DataFrame]:
         """The staged rows by warehouse table, before anything is merged, rounded or rejected."""
+        repeated = expand_repeats(self.transactions, most=self.extent and self.extent.most_repeats)
         return {
             "dim_clientes": join_customer_profile(self.sources),
             "dim_comercios": rename_aliases(self.sources.merchants, WAREHOUSE_NAMES),
             "dim_tiempo": self.times(),
-            "fact_transacciones": self.multiply(expand_repeats(self.transactions)).drop("copy_no"),
+            "fact_transacciones": self.multiply(repeated).drop("copy_no"),
         }
 
-    def row_counts(self) -> DataFrame:
-        """The size (``filas``) of each of ``tables``, worked out without expanding any rows."""
+    def row_counts(self, customers: DataFrame, times: DataFrame) -> DataFrame:
+        """The size (``filas``) of each of ``tables``, worked out without expanding any rows.
+
+        It takes the ``current_customers`` and the time dimension, which a load has stored already.
+        """
         rows = F.count("*")
         counts = {
-            "dim_clientes": current_customers(self.sources).agg(total("repeats")),
+            "dim_clientes": customers.agg(total("repeats")),
             "dim_comercios": self.sources.merchants.agg(rows),
-            "dim_tiempo": self.times().agg(rows),
+            "dim_tiempo": times.agg(rows),
             "fact_transacciones": self.transactions.agg(
                 total("repeats") * self.augmentation.copies
             ),
@@ -104,8 +115,7 @@ def stage_star(
 ) -> DataFrame:
     """Stage the fact and its three dimensions under ``target``, and return the staged fact."""
     target = target or scratch_path(spark, "staging")
-    staged = StagedStar.of(Sources.open(spark, data), copies)
-    tables = staged.with_transactions(materialize(staged.transactions)).tables()
+    tables = StagedStar.of(Sources.open(spark, data), copies).stored().tables()
     stored = map_concurrently(spark, lambda name: store(tables[name], f"{target}/{name}"), tables)
     return dict(zip(tables, stored))["fact_transacciones"]
 
@@ -129,4 +139,5 @@ def build_time_dim(spark: SparkSession, data: Data, copies: int = COPIES) -> Dat
 def etl_row_counts(spark: SparkSession, data: Data, copies: int = COPIES) -> DataFrame:
     """Summarize a run: the row counts of the four staged tables."""
     sources = Sources.open(spark, data)
-    return StagedStar(sources, staged_transactions(sources), Augmentation(copies)).row_counts()
+    staged = StagedStar(sources, staged_transactions(sources), Augmentation(copies))
+    return staged.row_counts(current_customers(sources), staged.times())

@@ -8,7 +8,7 @@ from tillwatch.functions.numbers import to_money
 from tillwatch.functions.tokens import card_token
 from tillwatch.jobs import job
 from tillwatch.operators.augment import COPIES, Augmentation
-from tillwatch.operators.columns import union_batches, without_nans
+from tillwatch.operators.columns import without_nans
 from tillwatch.operators.fragments import assemble, expand_repeats
 from tillwatch.operators.joins import HotKeys
 from tillwatch.sources.layouts import FRAGMENTS
@@ -54,7 +54,7 @@ def fraud_flags(sources: Sources) -> DataFrame:
 
 def busy_parties(sources: Sources) -> HotKeys:
     """The customers and merchants whose sales a join has to spread, found in the raw fragments."""
-    return HotKeys(union_batches(sources.records, sources.metadata))
+    return HotKeys(sources.records, sources.metadata)
 
 
 def transaction_core(sources: Sources) -> DataFrame:

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.times import minutes_between
 from tillwatch.jobs import job
-from tillwatch.operators.fragments import expand_repeats, most_repeats
+from tillwatch.operators.fragments import expand_repeats, store_with_extent
 from tillwatch.operators.ordered import OrderedGroups, previous
 from tillwatch.plans.star import SourceStar, Star
-from tillwatch.scratch import materialize
 from tillwatch.sources.tables import Data
 
 _COLUMNS = ("transaction_id", "customer_id", "nombre_comercio", "fecha_completa", "monto")
@@ -23,11 +22,11 @@ def _with_minutes(facts: DataFrame) -> DataFrame:
 
 def purchase_gaps(star: Star) -> DataFrame:
     """Every fact with the time of its customer's previous one and the minutes since."""
-    facts = materialize(star.flat_facts().select(*_COLUMNS, "transaccion_key", "repeats"))
-    chained = OrderedGroups(facts, ["customer_id"], _TIME_ORDER, stored=True).scan(
-        earlier=previous("fecha_completa")
-    )
-    repeated = expand_repeats(chained, numbered=True, most=most_repeats(facts))
+    facts = star.flat_facts().select(*_COLUMNS, "transaccion_key", "repeats")
+    facts, extent = store_with_extent(facts)
+    by_customer = OrderedGroups(facts, ["customer_id"], _TIME_ORDER, stored=True, size=extent.rows)
+    chained = by_customer.scan(earlier=previous("fecha_completa"))
+    repeated = expand_repeats(chained, numbered=True, most=extent.most_repeats)
     # A repeat follows the fact that it repeats.
     earlier = F.when(F.col("repeat_no") == 0, F.col("earlier")).otherwise(F.col("fecha_completa"))
     return _with_minutes(repeated.withColumn(_PREVIOUS, earlier))

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillwatch.filesystem import OwnFolder, unique_path
 
@@ -60,7 +60,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope_folder.reset(outer)
-        folder.remove()
+        folder.remove_if_own()
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -74,6 +74,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store(rows, scratch_path(rows.sparkSession, "rows"))
 
 
+def materialize_observing(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, and take some aggregates on the way instead of in a further scan."""
+    observation = Observation()
+    named = (measure.alias(name) for name, measure in measures.items())
+    return materialize(rows.observe(observation, *named)), observation.get
+
+
 class Generations:
     """The successive states of an iteration; only the newest two stay on disk."""
 
@@ -87,5 +94,5 @@ class Generations:
         stored = store(state, f"{folder.uri}/state")
         self._folders.append(folder)
         if len(self._folders) > 2:
-            self._folders.popleft().remove()
+            self._folders.popleft().remove_if_own()
         return stored

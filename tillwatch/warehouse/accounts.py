@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.nulls import filled
 from tillwatch.functions.numbers import MONEY
 from tillwatch.jobs import job
-from tillwatch.operators.columns import default_flags, union_batches
-from tillwatch.operators.joins import lookup
+from tillwatch.operators.columns import default_flags
+from tillwatch.operators.joins import HotKeys, lookup
 from tillwatch.operators.ordered import OrderedGroups, following, previous, row_number
 from tillwatch.plans.dimensions import account_snapshot, current_customers, dated_balances
 from tillwatch.scratch import materialize, scratch_path
@@ -15,42 +14,33 @@ from tillwatch.sources import layouts
 from tillwatch.sources.batch_tables import BatchTable, split_into_batches
 from tillwatch.sources.tables import Data, Sources
 from tillwatch.warehouse.incremental import new_members
+from tillwatch.warehouse.keys import keyed_dimension
 from tillwatch.warehouse.schema import CUSTOMER_MERGES, CUSTOMERS
 from tillwatch.warehouse.store import Warehouse
 
-# What upsert_customer_dim returns apart from the keys, in DuckDB's SQL.
-LATEST_SNAPSHOTS_SQL = """
-SELECT customer_id::VARCHAR AS customer_id, customer_name AS nombre,
-       TRY_CAST(account_balance::VARCHAR AS DECIMAL(12, 2)) AS saldo_cuenta,
-       last_login AS ultimo_login,
-       CASE WHEN customer_data.customer_id IS NULL THEN 'inserted'
-            WHEN account_activity.customer_id IS NULL THEN 'untouched' ELSE 'updated' END AS outcome
-FROM customer_data FULL JOIN account_activity USING (customer_id)
-QUALIFY row_number() OVER (
-    PARTITION BY customer_id ORDER BY last_login DESC NULLS LAST, saldo_cuenta DESC NULLS LAST
-) = 1
-"""
-
 
 def merge_snapshots(warehouse: Warehouse, activity: DataFrame) -> None:
     """Upsert a batch of account snapshots into the customer dimension.
 
     The newer of the stored and the offered snapshot wins, so batches can come in any order and
-    more than once. Unknown customers are inserted under new keys; stored keys never change.
+    more than once. Unknown customers are inserted under new keys; stored keys never change. Only
+    the rows that change are written, and a merge that fails changes none.
     """
     offered = activity.groupBy(F.col("customer_id").cast("string").alias("customer_id")).agg(
         F.max(account_snapshot()).alias("offered")
     )
-    inserts = new_members(warehouse, CUSTOMERS, offered).withColumn("inserted", F.lit(True))
-    updates = warehouse.read(CUSTOMERS).join(offered, "customer_id", "left")
-    winner = F.greatest("offered", F.struct("ultimo_login", "saldo_cuenta"))
-    merged = default_flags(union_batches(updates, inserts), "es_sospechoso").withColumns(
-        {"ultimo_login": winner["ultimo_login"], "saldo_cuenta": winner["saldo_cuenta"]}
+    stored = F.struct("ultimo_login", "saldo_cuenta")
+    matched = materialize(
+        offered.join(warehouse.read(CUSTOMERS), "customer_id", "left").withColumns(
+            {"inserted": F.isnull("cliente_key"), "is_newer": F.col("offered") > stored}
+        )
     )
-    # Stored aside first, because the table that it replaces is also its input.
-    merged = materialize(merged.fillna({"inserted": False}))
-    warehouse.append(CUSTOMER_MERGES, merged.where(filled("offered")))
-    warehouse.replace(CUSTOMERS, merged)
+    unknown = default_flags(matched.where("inserted"), "es_sospechoso")
+    inserts = keyed_dimension(unknown, CUSTOMERS, after=warehouse.last_key(CUSTOMERS))
+    changed = inserts.unionByName(matched.where(F.col("is_newer") & ~F.col("inserted")))
+    warehouse.append(CUSTOMER_MERGES, matched)
+    patch = changed.drop("ultimo_login", "saldo_cuenta").select("*", "offered.*")
+    warehouse.patch(CUSTOMERS, patch)
 
 
 def merge_outcomes(warehouse: Warehouse) -> DataFrame:
@@ -101,8 +91,10 @@ class BalanceHistory:
         batch_no = self._snapshots.next_batch_no()
         self._snapshots.write(dated_balances(activity), batch_no)
         touched = self._snapshots.batch(batch_no).select("customer_id").distinct()
+        snapshots = self._snapshots.read()
+        hot = HotKeys(snapshots, spread_by="last_login")
         balances = (
-            lookup(self._snapshots.read(), touched, "customer_id", "semi")
+            lookup(snapshots, touched, "customer_id", "semi", hot=hot)
             .groupBy("customer_id", "last_login")
             .agg(F.max("saldo_cuenta").alias("saldo_cuenta"))
         )
@@ -112,7 +104,9 @@ class BalanceHistory:
         """Each customer's versions as last written."""
         written = self._versions.history()
         newest = written.groupBy("customer_id").agg(F.max("batch_no").alias("batch_no"))
-        return lookup(written, newest, ["customer_id", "batch_no"], "semi").drop("batch_no")
+        hot = HotKeys(written, spread_by="version_no")
+        current = lookup(written, newest, ["customer_id", "batch_no"], "semi", hot=hot)
+        return current.drop("batch_no")
 
 
 @job

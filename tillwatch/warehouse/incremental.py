@@ -1,25 +1,28 @@
 """Add new sales to a loaded warehouse without rewriting it or changing any stored key."""
 
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import wall_clock
 from tillwatch.jobs import job
-from tillwatch.operators.joins import unseen
+from tillwatch.operators.columns import union_batches
+from tillwatch.operators.joins import lookup, unseen
+from tillwatch.operators.ordered import OrderedGroups, following
 from tillwatch.parallel import map_concurrently
-from tillwatch.plans.dimensions import current_customers, current_merchants
 from tillwatch.plans.staging import StagedStar
 from tillwatch.scratch import materialize
 from tillwatch.sources.tables import Data, Sources
 from tillwatch.warehouse.keys import keyed_dimension, keyed_facts, with_time_key
-from tillwatch.warehouse.load import rejected_facts, screen
+from tillwatch.warehouse.load import dimension_members, find_issues, rejected_facts, screen
 from tillwatch.warehouse.resume import has_unfinished_load
 from tillwatch.warehouse.schema import (
     CUSTOMERS,
     FACTS,
     INCREMENTS,
+    ISSUES,
     MERCHANTS,
     QUARANTINE,
     TIMES,
@@ -27,6 +30,8 @@ from tillwatch.warehouse.schema import (
 )
 from tillwatch.warehouse.store import Warehouse
 
+_KEY_BLOCK_BITS = 18
+
 
 def new_members(warehouse: Warehouse, dimension: Table, rows: DataFrame) -> DataFrame:
     """The rows whose natural key the dimension lacks, numbered on from its last key."""
@@ -36,17 +41,26 @@ def new_members(warehouse: Warehouse, dimension: Table, rows: DataFrame) -> Data
     return keyed_dimension(new, dimension, after=warehouse.last_key(dimension))
 
 
+def append_unseen(warehouse: Warehouse, table: Table, rows: DataFrame, *keys: str) -> None:
+    """Append the rows whose keys the table lacks, so that appending them again does nothing."""
+    warehouse.append(table, unseen(table.conform(rows), warehouse.read(table), keys))
+
+
 def _append_members(warehouse: Warehouse, sources: Sources) -> None:
-    members = {CUSTOMERS: current_customers(sources), MERCHANTS: current_merchants(sources)}
-    map_concurrently(
+    members = dimension_members(sources)
+    found = map_concurrently(
         warehouse.spark,
-        lambda table: warehouse.append(table, new_members(warehouse, table, members[table])),
+        lambda table: materialize(new_members(warehouse, table, members[table])),
         members,
     )
+    new = dict(zip(members, found))
+    _report_issues(warehouse, new)
+    map_concurrently(warehouse.spark, lambda table: warehouse.append(table, new[table]), new)
 
 
-def _append_unseen(warehouse: Warehouse, table: Table, rows: DataFrame, *keys: str) -> None:
-    warehouse.append(table, unseen(table.conform(rows), warehouse.read(table), keys))
+def _report_issues(warehouse: Warehouse, rows: Mapping[Table, DataFrame]) -> None:
+    issues = union_batches(*(find_issues(table, rows[table]) for table in rows))
+    append_unseen(warehouse, ISSUES, issues, "key_value", "tabla", "issue", "column_name")
 
 
 def _unstored(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
@@ -70,24 +84,34 @@ def append_increment(warehouse: Warehouse, offered: StagedStar, load_no: int) ->
         warehouse.key_map(CUSTOMERS),
         warehouse.key_map(MERCHANTS),
     )
-    _append_unseen(warehouse, QUARANTINE, rejected_facts(new), "transaction_id", "reason")
-    if new.transactions.where(F.col("reason").isNull()).isEmpty():
+    append_unseen(warehouse, QUARANTINE, rejected_facts(new), "transaction_id", "reason")
+    accepted = new.transactions.where(F.col("reason").isNull())
+    if accepted.isEmpty():
         return
 
-    _append_unseen(warehouse, TIMES, with_time_key(new.times()), "tiempo_key")
+    _report_issues(warehouse, {FACTS: accepted})
+    append_unseen(warehouse, TIMES, with_time_key(new.times()), "tiempo_key")
     last_key = warehouse.last_key(FACTS)
     warehouse.append_row(INCREMENTS, load_no=load_no, after_key=last_key)
     warehouse.append(FACTS, keyed_facts(new, after=last_key))
 
 
-def storing_load(warehouse: Warehouse) -> Column:
-    """The increment that stored a fact, told by its key; null for a fact of the full load.
+def with_storing_load(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
+    """Add ``load_no``: the increment that stored a fact, or null for a fact of the full load.
 
-    The log that this reads has one row per increment.
+    An increment is a range of keys. Cut into blocks, the ranges can be joined on equality.
     """
-    log = warehouse.read(INCREMENTS).orderBy(F.desc("after_key"), F.desc("load_no")).collect()
-    choices = (F.when(F.col("transaccion_key") > row.after_key, row.load_no) for row in log)
-    return F.coalesce(*choices, F.lit(None).cast("int"))
+    log = OrderedGroups(warehouse.read(INCREMENTS), [], ["after_key", "load_no"], stored=True)
+    key, after, through = map(F.col, ("transaccion_key", "after_key", "through_key"))
+    block, first, last = (F.shiftright(value, _KEY_BLOCK_BITS) for value in (key, after, through))
+    blocks = (
+        log.scan(through_key=following("after_key"))
+        .fillna({"through_key": warehouse.last_key(FACTS)})
+        .withColumn("block", F.explode(F.sequence(first, last)))
+    )
+    in_range = key.between(after + 1, through)
+    found = lookup(facts.withColumn("block", block), blocks, "block", "left", where=in_range)
+    return found.drop("block", "after_key", "through_key")
 
 
 @job
@@ -106,12 +130,12 @@ def append_new_transactions(
     second = sales.where(F.col("fecha_completa") >= wall_clock(second_load_starts))
     for load_no, offered in ((1, first), (2, second), (2, second)):
         append_increment(warehouse, staged.with_transactions(offered), load_no)
-    return warehouse.joined_star().select(
+    return with_storing_load(warehouse, warehouse.joined_star()).select(
         "transaction_id",
         "customer_id",
         "merchant_id",
         "fecha_completa",
         "monto",
         "es_fraude",
-        storing_load(warehouse).alias("load_no"),
+        "load_no",
     )

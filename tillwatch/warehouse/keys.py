@@ -13,7 +13,7 @@ from tillwatch.functions.numbers import MONEY, fits
 from tillwatch.functions.times import epoch_micros, timestamp_text
 from tillwatch.jobs import job
 from tillwatch.operators.columns import union_labelled
-from tillwatch.operators.fragments import expand_repeats, most_repeats
+from tillwatch.operators.fragments import expand_repeats
 from tillwatch.operators.ordered import OrderedGroups, row_number, running_sum
 from tillwatch.operators.ranking import number_rows
 from tillwatch.plans.staging import StagedStar
@@ -39,12 +39,13 @@ def keyed_facts(screened: StagedStar, after: int = 0) -> DataFrame:
     transactions that are sorted, not the facts. A copy whose amount overflows is left out.
     """
     accepted = screened.transactions.where(F.col("reason").isNull())
+    size, most_repeats = screened.extent
     reserved = (
-        OrderedGroups(accepted, by=[], order=["transaction_id"], stored=True)
+        OrderedGroups(accepted, by=[], order=["transaction_id"], stored=True, size=size)
         .scan(rows_through=running_sum("repeats"))
         .withColumn("rows_before", F.col("rows_through") - F.col("repeats"))
     )
-    repeated = expand_repeats(reserved, numbered=True, most=most_repeats(accepted))
+    repeated = expand_repeats(reserved, numbered=True, most=most_repeats)
     facts = screened.multiply(repeated).where(fits("monto", MONEY))
     row = (F.col("rows_before") + F.col("repeat_no")) * screened.augmentation.copies
     return with_time_key(facts).withColumn("transaccion_key", row + F.col("copy_no") + (after + 1))

@@ -13,10 +13,9 @@ from tillwatch.functions.fraud import is_fraud
 from tillwatch.functions.numbers import money_total
 from tillwatch.functions.times import calendar_date
 from tillwatch.jobs import job
-from tillwatch.parallel import map_concurrently
 from tillwatch.plans.staging import StagedStar
 from tillwatch.sources.tables import Data, Sources
-from tillwatch.warehouse.load import Load, replace_dimensions
+from tillwatch.warehouse.load import Load, replace_star
 from tillwatch.warehouse.schema import FACTS, ISSUES, LOAD_PROGRESS, QUARANTINE, STAR
 from tillwatch.warehouse.store import Warehouse
 
@@ -53,7 +52,7 @@ def load_in_steps(
             finished.add(name)
     is_complete = _LAST_STEP in finished
     if is_complete:
-        map_concurrently(warehouse.spark, warehouse.truncate, PENDING.values())
+        warehouse.truncate(*PENDING.values())
     return is_complete
 
 
@@ -68,7 +67,7 @@ def _steps(
     """The named steps. Each is worked out only once those before it have run."""
     yield "preparation", lambda: _prepare(stage(), warehouse)
     prepared = {table: warehouse.read(pending) for table, pending in PENDING.items()}
-    yield "dimensions", partial(replace_dimensions, warehouse, prepared)
+    yield "dimensions", partial(replace_star, warehouse, {**prepared, FACTS: None})
     keys = warehouse.last_key(PENDING[FACTS])
     for part in range(fact_parts):
         first, last = keys * part // fact_parts + 1, keys * (part + 1) // fact_parts
@@ -78,9 +77,8 @@ def _steps(
 
 def _prepare(staged: StagedStar, warehouse: Warehouse) -> None:
     rows = Load.prepare(staged).rows
-    # Any other unfinished load is given up, as its pending tables are about to be replaced.
-    warehouse.truncate(LOAD_PROGRESS)
-    map_concurrently(warehouse.spark, lambda t: warehouse.replace(PENDING[t], rows[t]), PENDING)
+    # Any other unfinished load is given up, as its pending tables are replaced.
+    warehouse.replace_all({LOAD_PROGRESS: None, **{PENDING[t]: rows[t] for t in PENDING}})
 
 
 def _append_missing(warehouse: Warehouse, first: int, last: int) -> None:

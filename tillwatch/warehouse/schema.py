@@ -28,6 +28,11 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{name} {type_}" for name, type_ in self.types.items())
 
+    @property
+    def patches(self) -> "Table":
+        """Where changed rows wait, numbered by the version that they came after."""
+        return Table(f"{self.name}_patches", {**self.types, "patch_no": "bigint"})
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` in this table's columns, order and types."""
         return coerce_to_schema(rows, self.types)
@@ -117,6 +122,17 @@ ISSUES = Table(
         "row_count": "bigint",
     },
 )
+REFUSED_RECORDS = Table(
+    "refused_records",
+    {
+        "file_id": "bigint",
+        "record_no": "bigint",
+        "source_name": "string",
+        "key_value": "string",
+        "reason": "string",
+        "raw_record": "string",
+    },
+)
 STAGED_COUNTS = Table("staged_row_counts", {"tabla": "string", "filas": "bigint"})
 
 # The steps that a resumable load has finished.
@@ -125,4 +141,5 @@ LOAD_PROGRESS = Table("load_progress", {"load_id": "string", "step": "string"})
 # What has been changed since the last full load.
 INCREMENTS = Table("fact_increments", {"load_no": "int", "after_key": "bigint"})
 CUSTOMER_MERGES = Table("customer_merges", {"customer_id": "string", "inserted": "boolean"})
-CHANGE_LOGS = (INCREMENTS, CUSTOMER_MERGES)
+PLACEHOLDERS = Table("placeholders", {"tabla": "string", "natural_key": "string"})
+CHANGE_LOGS = (INCREMENTS, CUSTOMER_MERGES, PLACEHOLDERS, REFUSED_RECORDS)
