@@ -3,21 +3,46 @@ from decimal import Decimal
 from functools import partial
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.datasets import FIVE_SALES
-from tests.support import frame, in_order, loaded_warehouse, rows_of
+from tests.support import (
+    assert_matches_sql,
+    duckdb_tables,
+    frame,
+    in_order,
+    loaded_warehouse,
+    rows_of,
+)
+from tillwatch import filesystem
+from tillwatch.operators.fragments import COUNTLESS
 from tillwatch.plans.staging import StagedStar, stage_star
 from tillwatch.sources.csv_files import SourceError, export_sources
 from tillwatch.sources.tables import Sources
+from tillwatch.sql_definitions import sql_definitions
 from tillwatch.warehouse import schema
 from tillwatch.warehouse.etl import etl
-from tillwatch.warehouse.incremental import append_increment, storing_load
-from tillwatch.warehouse.load import load_merchants
+from tillwatch.warehouse.incremental import append_increment, with_storing_load
+from tillwatch.warehouse.late_members import load_late_dimensions, merge_master_data
+from tillwatch.warehouse.load import Load, find_issues, load_merchants
 from tillwatch.warehouse.resume import PENDING, BrokenStarError, load_in_steps
 from tillwatch.warehouse.store import Warehouse
 from tillwatch.warehouse.strict import load_strictly
 
+FACTS_WITH_PENDING_SQL = """
+SELECT transaction_id::VARCHAR AS transaction_id, customer_id::VARCHAR AS customer_id,
+       customer_name AS nombre, customer.customer_id IS NULL AS customer_pending,
+       merchant_id::VARCHAR AS merchant_id, merchant_name AS nombre_comercio,
+       merchant.merchant_id IS NULL AS merchant_pending, transaction_ts AS fecha_completa,
+       TRY_CAST(transaction_amount::VARCHAR AS DECIMAL(12, 2)) AS monto,
+       coalesce(fraud_indicator, 0) AS es_fraude
+FROM ({joined})
+LEFT JOIN (SELECT DISTINCT * FROM customer_data) AS customer USING (customer_id)
+LEFT JOIN (SELECT DISTINCT * FROM merchant_data) AS merchant USING (merchant_id)
+WHERE customer_id + merchant_id IS NOT NULL AND transaction_ts IS NOT NULL AND monto IS NOT NULL
+"""
+
 
 def staged(spark, data_dir):
     return StagedStar.of(Sources.open(spark, data_dir))
@@ -62,6 +87,51 @@ def test_a_reload_discards_the_earlier_content(spark, awkward_dir, five_sales_di
     assert content(loaded_warehouse(spark, five_sales_dir, location)) == five_sales_star
 
 
+def test_a_reload_that_fails_leaves_the_old_star(spark, five_sales_dir, tables, five_sales_star):
+    warehouse = loaded_warehouse(spark, five_sales_dir)
+    load = Load.prepare(staged(spark, tables(**five_sales_and(customer_data=[(1, "", 1, "")]))))
+    failing = load.rows[schema.FACTS].where(F.assert_true(F.col("transaccion_key") < 4).isNull())
+    with pytest.raises(PySparkException):
+        Load(load.screened, {**load.rows, schema.FACTS: failing}).write(warehouse)
+    assert content(Warehouse(spark, warehouse.location)) == five_sales_star
+    assert spark.table(f"{warehouse.namespace}.fact_transacciones").count() == 4
+    assert warehouse.superseded() == []
+
+
+def test_replaced_content_is_removed_only_by_the_run_that_wrote_it(spark, monkeypatch):
+    warehouse = Warehouse(spark)
+    warehouse.append_row(schema.INCREMENTS, load_no=1, after_key=0)
+    (earlier_file,) = warehouse.read(schema.INCREMENTS).inputFiles()
+    monkeypatch.setattr(filesystem, "_own_folders", set())
+    for _ in range(3):
+        warehouse.replace(schema.INCREMENTS, warehouse.read(schema.INCREMENTS))
+    (left_over,) = warehouse.superseded()
+    assert spark.read.parquet(left_over).inputFiles() == [earlier_file]
+
+
+def test_repeats_beyond_counting_are_not_reported_as_a_count(spark):
+    rows = frame(spark, "customer_id string, nombre string, repeats bigint", [("1", "", COUNTLESS)])
+    assert rows_of(find_issues(schema.CUSTOMERS, rows)) == [
+        ("dim_clientes", "countless_repeats", "customer_id", "1", None)
+    ]
+
+
+def test_late_master_data_fill_placeholders_and_touch_no_fact(spark, awkward_dir, tmp_path):
+    facts = load_late_dimensions(spark, awkward_dir, str(tmp_path))
+    expected = FACTS_WITH_PENDING_SQL.format(joined=sql_definitions()["join_transaction_core"])
+    database = duckdb_tables(awkward_dir)
+    assert_matches_sql(facts.drop("cliente_key", "comercio_key"), database, expected)
+
+    warehouse = Warehouse(spark, str(tmp_path))
+    star, files = content(warehouse), warehouse.read(schema.FACTS).inputFiles()
+    for rows in (star["dim_clientes"], star["dim_comercios"]):
+        assert len({row[0] for row in rows}) == len({row[1] for row in rows}) == len(rows)
+    merge_master_data(warehouse, Sources.open(spark, awkward_dir))
+    assert (content(warehouse), warehouse.read(schema.FACTS).inputFiles()) == (star, files)
+    still_unknown = rows_of(warehouse.read(schema.PLACEHOLDERS))
+    assert {("dim_clientes", "9999"), ("dim_comercios", "9999")} <= set(still_unknown)
+
+
 def test_a_load_reports_issues_and_quarantines_facts(spark, tables):
     data_dir = tables(
         **five_sales_and(
@@ -194,7 +264,7 @@ def test_an_increment_keeps_stored_rows_and_keys(spark, five_sales_dir, tables,
     warehouse = loaded_warehouse(spark, five_sales_dir)
     later = tables(
         **five_sales_and(
-            customer_data=[(77, "Late", 50, None), (1, "First", 20, None)],
+            customer_data=[(77, "L" * 101, 50, None), (1, "First", 20, None)],
             transaction_records=[(10, 5.0, 9)],
         )
     )
@@ -205,8 +275,9 @@ def test_an_increment_keeps_stored_rows_and_keys(spark, five_sales_dir, tables,
         assert set(five_sales_star[name]) <= set(rows)
     customer_keys = warehouse.key_map(schema.CUSTOMERS)
     assert rows_of(customer_keys) == [(1, "10"), (2, "9"), (3, "1"), (4, "77")]
-    facts = warehouse.joined_star().select(
-        "transaccion_key", "transaction_id", storing_load(warehouse)
-    )
+    facts = with_storing_load(warehouse, warehouse.key_map(schema.FACTS))
     assert rows_of(facts)[3:] == [(4, "6", None), (5, "8", 2)]
     assert warehouse.read(schema.QUARANTINE).where("transaction_id = '10'").count() == 1
+    assert rows_of(warehouse.read(schema.ISSUES)) == [
+        ("dim_clientes", "text_too_long", "nombre", "77", 1)
+    ]
