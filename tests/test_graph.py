@@ -8,10 +8,12 @@ from datetime import datetime, timedelta
 import pytest
 
 from tests.support import read_sales, read_table, rows_of, sort_rows, write_tables
+from tillwatch.graph import shared_victims
 from tillwatch.graph.association import hops_from_suspicious, propagate_risk
 from tillwatch.graph.communities import fraud_communities
 from tillwatch.graph.cores import dense_fraud_core
 from tillwatch.graph.rings import fraud_rings
+from tillwatch.scratch import materialize
 
 
 def frauds_between(pairs):
@@ -136,32 +138,62 @@ def test_cores(spark, data_dir):
     assert rows_of(dense_fraud_core(spark, data_dir)) == sorted(expected)
 
 
-def communities_of(result):
+def communities_of(rows):
     members = defaultdict(set)
-    rows = result.collect()
     for row in rows:
         members[row.community_id].add((row.node_type, row.node_id))
     assert all(row.community_size == len(members[row.community_id]) for row in rows)
-    return list(members.values())
+    return dict(members)
 
 
 def test_communities_are_small_connected_and_cover_the_network(spark, data_dir, sample_dir):
     neighbours = network(data_dir)
-    communities = communities_of(fraud_communities(spark, data_dir, max_size=25))
-    assert Counter(node for members in communities for node in members) == Counter(list(neighbours))
+    rows = fraud_communities(spark, data_dir, max_size=25).collect()
+    communities = communities_of(rows)
+    assert Counter((row.node_type, row.node_id) for row in rows) == Counter(list(neighbours))
 
     volume, modularity = sum(map(len, neighbours.values())), 0
-    for members in communities:
+    for community, overflow_of in {(row.community_id, row.overflow_of) for row in rows}:
+        members = communities[community]
         inside = {node: neighbours[node] & members for node in members}
-        assert len(members) <= 25 and reachable(min(members), inside) == members
+        if overflow_of is None:
+            assert 1 < len(members) <= 25 and reachable(min(members), inside) == members
+        else:
+            common_neighbours = set.intersection(*(neighbours[node] for node in members))
+            assert len(members) <= 25 and common_neighbours & communities[overflow_of]
         modularity += sum(map(len, inside.values())) / volume
         modularity -= (sum(len(neighbours[node]) for node in members) / volume) ** 2
     assert modularity > (0.6 if data_dir == sample_dir else 0)
 
 
+def test_those_whom_a_hub_has_no_room_for_are_grouped_and_marked(spark, tables):
+    data_dir = tables(**frauds_between([(customer, 1) for customer in range(34)]))
+    rows = fraud_communities(spark, data_dir, max_size=10).collect()
+    (shop,) = (row.community_id for row in rows if row.node_type == "merchant")
+    groups = {(row.community_id, row.community_size, row.overflow_of) for row in rows}
+    assert Counter(group[1:] for group in groups) == {(10, None): 1, (10, shop): 2, (5, shop): 1}
+
+
+def test_accounts_defrauded_everywhere_count_without_pairing_everyone(spark, tables, monkeypatch):
+    stored_rows = []
+
+    def counting(rows):
+        stored = materialize(rows)
+        stored_rows.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(shared_victims, "materialize", counting)
+    everywhere = [(customer, merchant) for customer in (0, 1) for merchant in range(300)]
+    data_dir = tables(**frauds_between([*everywhere, (2, 7), (2, 8), (3, 8)]))
+    pairs = shared_victims.merchants_sharing_victims(spark, data_dir)
+    assert rows_of(pairs) == [(7, 8, 3, 4, 3, 0.75)]
+    assert max(stored_rows) <= len(everywhere)
+
+
 def test_planted_gangs_are_told_apart(spark, tables):
     gangs = [range(start, start + 4) for start in range(0, 50, 10)]
     inside = [(customer, merchant) for gang in gangs for customer in gang for merchant in gang]
     bridges = [(gang[0], other[1]) for gang, other in zip(gangs, gangs[1:])]
-    found = communities_of(fraud_communities(spark, tables(**frauds_between(inside + bridges))))
+    data_dir = tables(**frauds_between(inside + bridges))
+    found = communities_of(fraud_communities(spark, data_dir).collect()).values()
     assert sorted(sorted({n for _, n in members}) for members in found) == [list(g) for g in gangs]

@@ -192,6 +192,22 @@ def test_a_freak_day_does_not_bend_the_forecast(spark, tables):
         assert (sales, frauds) == (pytest.approx(20 if day.isoweekday() == 6 else 10, rel=0.05), 0)
 
 
+@pytest.mark.parametrize("weeks", [1, 21])
+@pytest.mark.parametrize("week", [(50, 50, 50, 50, 250, 250, 250), (*[100] * 6, 20)])
+def test_regularly_busy_and_quiet_days_are_learned_from_any_history(spark, tables, week, weeks):
+    days = [datetime(2024, 2, 26) - timedelta(days=n) for n in range(7 * weeks)]
+    moments = [day for day in days for _ in range(week[day.weekday()])]
+    data_dir = tables(transaction_metadata=[(n, moment, 1) for n, moment in enumerate(moments)])
+    for day, sales, _ in rows_of(forecast_daily_fraud(spark, data_dir)):
+        assert sales == pytest.approx(week[day.weekday()], rel=0.1)
+
+
+def test_every_sale_with_a_merchant_counts_for_its_habits(spark, awkward_dir):
+    sold = Counter(s.merchant_id for s in read_sales(awkward_dir) if s.merchant_id is not None)
+    result = detect_unusual_merchants(spark, awkward_dir)
+    assert dict(result.select("merchant_id", "transactions").collect()) == sold
+
+
 def test_planted_oddities_are_the_unusual_merchants(spark, tables):
     rng = random.Random(0)
     owl, refunder, dear, newcomer = 1, 2, 4, 41

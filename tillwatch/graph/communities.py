@@ -5,19 +5,25 @@ from pyspark.sql import functions as F
 
 from tillwatch.graph.network import CUSTOMER, MERCHANT, Network
 from tillwatch.jobs import job
-from tillwatch.operators.joins import lookup
+from tillwatch.operators.columns import union_batches
+from tillwatch.operators.joins import HotKeys, lookup
+from tillwatch.operators.ordered import OrderedGroups, row_number
 from tillwatch.operators.ranking import number_rows, top_per_group
 from tillwatch.scratch import Generations, materialize
 from tillwatch.sources.tables import Data, Sources
 
+_NODE = ["node_type", "node_id"]
+
 
 def find_communities(network: Network, max_size: int) -> DataFrame:
-    """Put every node in a connected community of at most ``max_size`` nodes.
+    """Put every node in a community of at most ``max_size`` nodes.
 
     Nodes start alone. In each pass, many communities at once join the neighbour to which they are
     most densely tied, if that raises modularity and there is room. The graph is then contracted,
-    so passes get cheaper, until no such move is left. Someone whose only tie is to a community
-    that is full, like most victims of a web shop, stays alone.
+    so passes get cheaper, until no such move is left.
+
+    Some find no room, like most victims of a web shop. They are grouped by the hub that turned them
+    away, through which alone they are connected, and ``overflow_of`` names that hub's community.
     """
     nodes = materialize(number_rows(network.nodes(), "community", ["node_type", "node_id"]))
     total_volume = 2 * network.links.count()
@@ -31,13 +37,48 @@ def find_communities(network: Network, max_size: int) -> DataFrame:
         if wishes.isEmpty():
             break
         moves = move_generations.advance(_granted(wishes, max_size))
-        members = member_generations.advance(_relabel(members, moves, "community"))
+        members = member_generations.advance(_relabel(members, moves, "community", None))
         ties = tie_generations.advance(_contract(ties, moves, members, max_size))
 
+    members = materialize(_gather_overflow(network, members, max_size))
     sizes = members.groupBy("community").agg(F.count("*").alias("community_size"))
     return lookup(members, sizes, "community").withColumnRenamed("community", "community_id")
 
 
+def _gather_overflow(network: Network, members: DataFrame, max_size: int) -> DataFrame:
+    """Group the nodes that are still alone by their busiest neighbour, ``max_size`` at a time."""
+    is_alone = F.count("*").over(Window.partitionBy("community")) == 1
+    members = materialize(members.withColumn("is_alone", is_alone))
+    ends = [
+        members.where(F.col("node_type") == node_type).select(
+            F.col("node_id").alias(side), F.struct("degree", *_NODE, "is_alone").alias(node_type)
+        )
+        for side, node_type in ((CUSTOMER, "customer"), (MERCHANT, "merchant"))
+    ]
+    views = (
+        F.struct(F.col(own).alias("own"), F.col(other).alias("other"))
+        for own, other in (("customer", "merchant"), ("merchant", "customer"))
+    )
+    hubs = (
+        network.carrying(*ends)
+        .select(F.inline(F.array(*views)))
+        .where("own.is_alone")
+        .groupBy("own.node_type", "own.node_id")
+        .agg(F.max("other").dropFields("degree", "is_alone").alias("hub"))
+    )
+    queues = OrderedGroups(members.join(hubs, _NODE), ["hub"], ["community"])
+    cohort = Window.partitionBy("hub", F.ceil(F.col("place") / max_size))
+    gathered = materialize(
+        queues.scan(place=row_number()).withColumn("community", F.min("community").over(cohort))
+    )
+    settled = members.where(~F.col("is_alone"))
+    homes = union_batches(settled, gathered).select(
+        F.struct(*_NODE).alias("hub"), F.col("community").alias("overflow_of")
+    )
+    marked = lookup(gathered, homes, "hub", hot=HotKeys(gathered, spread_by="node_id"))
+    return union_batches(settled, marked).select(*_NODE, "degree", "community", "overflow_of")
+
+
 def _initial_ties(network: Network, nodes: DataFrame) -> DataFrame:
     """Ties join two communities, ``a`` and ``b``, each with its size and its volume of links."""
     ends = [
@@ -99,22 +140,24 @@ def _granted(wishes: DataFrame, max_size: int) -> DataFrame:
     )
 
 
-def _relabel(rows: DataFrame, moves: DataFrame, column: str) -> DataFrame:
-    moved = lookup(rows, moves.toDF(column, "target"), column, "left")
+def _relabel(rows: DataFrame, moves: DataFrame, column: str, hot: HotKeys | None) -> DataFrame:
+    moved = lookup(rows, moves.toDF(column, "target"), column, "left", hot=hot)
     return moved.withColumn(column, F.coalesce("target", column)).drop("target")
 
 
 def _contract(ties: DataFrame, moves: DataFrame, members: DataFrame, max_size: int) -> DataFrame:
     """The ties between the merged communities, less those between two that can never merge."""
-    merged = (
-        _relabel(_relabel(ties, moves, "a"), moves, "b")
+    hubs = HotKeys(ties, spread_by=F.struct("a", "b"))
+    merged = materialize(
+        _relabel(_relabel(ties, moves, "a", hubs), moves, "b", hubs)
         .where(F.col("a") != F.col("b"))
         .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .agg(F.sum("weight").alias("weight"))
     )
     measures = members.groupBy("community").agg(F.count("*"), F.sum("degree"))
+    hubs = HotKeys(merged, spread_by=F.struct("a", "b"))
     for end in "ab":
-        merged = lookup(merged, measures.toDF(end, f"{end}_size", f"{end}_volume"), end)
+        merged = lookup(merged, measures.toDF(end, f"{end}_size", f"{end}_volume"), end, hot=hubs)
     return merged.where(F.col("a_size") + F.col("b_size") <= max_size)
 
 

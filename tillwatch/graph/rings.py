@@ -23,8 +23,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     generations = Generations("components")
     edges = generations.advance(edges.distinct())
     while not _is_forest_of_stars(edges):
-        hubs = HotKeys(edges, spread_by="high")
-        edges = generations.advance(_small_star(_large_star(_large_star(edges, hubs), hubs)))
+        hubs = HotKeys(edges, spread_by=F.struct("high", "low"))
+        hopped = _large_star(_large_star(edges, hubs), hubs)
+        edges = generations.advance(_small_star(hopped, hubs))
     return edges
 
 
@@ -38,11 +39,11 @@ def _large_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     return hopped.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Reattach each node and its smaller neighbours to the smallest of them."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return (
-        lookup(edges, _lowest_neighbours(edges, "high"), "high")
+        lookup(edges, _lowest_neighbours(edges, "high"), "high", hot=hubs)
         .select(moved.alias("high"), F.col("lowest").alias("low"))
         .distinct()
     )
@@ -80,7 +81,9 @@ def fraud_rings(spark: SparkSession, data: Data) -> DataFrame:
         "customer_id", "merchant_id", calendar_date("transaction_ts").alias("sale_date")
     )
     known = sources.customers.select("customer_id").distinct()
-    by_incident = _link_sharers(lookup(incidents, known, "customer_id", "semi"))
+    incidents = materialize(incidents.dropna().distinct())
+    hot = HotKeys(incidents, spread_by=F.struct("merchant_id", "sale_date"))
+    by_incident = _link_sharers(lookup(incidents, known, "customer_id", "semi", hot=hot))
     by_address = _link_sharers(sources.customers.select("customer_id", normalized_address()))
 
     members = connected_components(by_incident.union(by_address)).toDF("customer_id", "ring_id")

@@ -2,8 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,37 +11,65 @@ from tillwatch.functions.times import calendar_date, is_payday, iso_weekday
 from tillwatch.jobs import job
 from tillwatch.models.features import TRAINING_ENDS, is_before
 from tillwatch.plans.transactions import fraud_flags, transactions
-from tillwatch.scratch import materialize
 from tillwatch.sources.tables import Data, Sources
 
-# With less history than two of each weekday, patterns would be noise and the mean is used.
-_MIN_DAYS = 14
-# A day this many times above or below the median is a bulk booking or an outage, not a pattern.
-_FREAK_FACTOR = 4
+# As much as this many sales of evidence that a calendar feature makes no difference.
+_RIDGE = 1.0
+# A day whose log count is this far from what the calendar explains keeps a quarter of its weight.
+_SURPRISE = 0.7
+_ITERATIONS = 50
 
 
 def _calendar_features() -> list[Column]:
     day = F.col("sale_date")
-    return [
-        *(iso_weekday(day) == weekday for weekday in range(2, 8)),
+    conditions = [
+        *(iso_weekday(day) == weekday for weekday in range(1, 8)),
         is_payday(day),
         is_payday(F.date_sub(day, 1)),
         F.month(day) == 12,
         (F.month(day) == 12) & F.dayofmonth(day).between(15, 24),
     ]
+    return [F.lit(1.0), *(condition.cast("double") for condition in conditions)]
 
 
-def _poisson_fit(days: DataFrame, count: str, features: list[Column]) -> Column:
-    """Regress a daily count on ``features``, and return the expected count as an expression."""
-    history = days.agg(F.count("*").alias("days"), F.avg(count).alias("mean")).first()
-    if history.days < _MIN_DAYS or not history.mean:
-        return F.lit(history.mean or 0.0)
-    named = {f"x{n}": feature.cast("double") for n, feature in enumerate(features)}
-    vectors = VectorAssembler(inputCols=list(named), outputCol="features")
-    regression = GeneralizedLinearRegression(family="poisson", labelCol=count, regParam=1e-3)
-    model = regression.fit(vectors.transform(days.withColumns(named)))
-    weights = model.coefficients.toArray().tolist()
-    return F.exp(sum(x * weight for x, weight in zip(named.values(), weights)) + model.intercept)
+def _penalty(features: np.ndarray) -> np.ndarray:
+    """The ridge on every coefficient but the first, the intercept."""
+    return np.diag([1e-9] + [_RIDGE] * (features.shape[1] - 1))
+
+
+def _poisson_step(
+    features: np.ndarray, counts: np.ndarray, exposure: float, weights: np.ndarray, at: np.ndarray
+) -> np.ndarray:
+    """A damped Newton step of the weighted ridge regression, from the coefficients ``at``."""
+    expected, penalty = exposure * np.exp(features @ at), _penalty(features)
+    slope = features.T @ (weights * (counts - expected)) - penalty @ at
+    step = np.linalg.solve(features.T * (weights * expected) @ features + penalty, slope)
+    return at + step / max(np.abs(step).max(), 1)
+
+
+def _fit_sales(calendar: np.ndarray, sales: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The calendar's coefficients, and how much each day was trusted.
+
+    Every day counts, but the less the further it is from the fit, so that a bulk booking or an
+    outage bends nothing, while days that are regularly busy or quiet are fitted in full.
+    """
+    fit = np.linalg.lstsq(calendar, np.log(sales), rcond=None)[0]
+    for _ in range(_ITERATIONS):
+        trust = (1 + ((np.log(sales) - calendar @ fit) / _SURPRISE) ** 2) ** -2
+        fit = _poisson_step(calendar, sales, 1.0, trust, fit)
+    return fit, trust
+
+
+def _expected_frauds(
+    level: Column, levels: np.ndarray, frauds: np.ndarray, trust: np.ndarray
+) -> Column:
+    """Regress the frauds on the log of the expected sales, and apply that to another ``level``."""
+    usual_level, usual_frauds = (float(trust @ x / (trust.sum() or 1)) for x in (levels, frauds))
+    features, fit = np.c_[np.ones(len(levels)), levels - usual_level], np.zeros(2)
+    for _ in range(_ITERATIONS):
+        fit = _poisson_step(features, frauds, usual_frauds, trust, fit)
+    intercept, slope = fit.tolist()
+    return F.exp((level - usual_level) * slope + intercept) * usual_frauds
 
 
 @job
@@ -51,18 +78,22 @@ def forecast_daily_fraud(
 ) -> DataFrame:
     """Forecast daily sales from weekdays, paydays and Christmas, and daily frauds from those sales.
 
-    Fraud comes in waves that the calendar doesn't explain, so it gets a single slope to fit.
+    Fraud comes in waves that the calendar doesn't explain, so it gets a single slope to fit. Spark
+    reduces the sales to one row per calendar day, on which the regressions are run.
     """
-    sources = Sources.open(spark, data)
-    days = materialize(
+    sources, features = Sources.open(spark, data), _calendar_features()
+    days = (
         transactions(sources.metadata.where(is_before(cutoff)), fraud_flags(sources))
         .groupBy(calendar_date("transaction_ts").alias("sale_date"))
         .agg(F.count("*").alias("transactions"), F.count_if(is_fraud()).alias("frauds"))
+        .select("transactions", "frauds", *features)
     )
-    median = days.agg(F.median("transactions")).first()[0] or 0.0
-    days = days.where(F.col("transactions").between(median / _FREAK_FACTOR, median * _FREAK_FACTOR))
-    sales = _poisson_fit(days, "transactions", _calendar_features())
-    frauds = _poisson_fit(days, "frauds", [F.ln(sales)])
+    history = np.array(sorted(days.collect()), float).reshape(-1, len(days.columns))
+    calendar = history[:, 2:]
+    fit, trust = _fit_sales(calendar, history[:, 0])
+    level = sum(feature * weight for feature, weight in zip(features, fit.tolist()))
+    sales = F.exp(level) if len(history) else F.lit(0.0)
+    frauds = _expected_frauds(level, calendar @ fit, history[:, 1], trust)
     ahead = F.date_add(F.lit(cutoff.isoformat()).cast("date"), F.col("id").cast("int"))
     return (
         spark.range(days_ahead, numPartitions=1)

@@ -11,13 +11,14 @@ from tillwatch.functions.nulls import filled
 from tillwatch.functions.times import is_night
 from tillwatch.jobs import job
 from tillwatch.models.features import charged_amount
-from tillwatch.operators.joins import lookup
+from tillwatch.operators.joins import HotKeys, lookup
 from tillwatch.plans.dimensions import distinct_merchants
-from tillwatch.plans.transactions import dated_sales
+from tillwatch.plans.transactions import transactions
 from tillwatch.scratch import materialize
 from tillwatch.sources.tables import Data, Sources
 
-_MIN_PEERS = 8
+# The norms of all merchants count as much as this many peers.
+_PRIOR_PEERS = 2
 _IQR_PER_SIGMA = 1.349
 # The least variance assumed between two sales, for habits that no peer shows at all.
 _MIN_SALE_VARIANCE = 0.01
@@ -34,7 +35,7 @@ def _habits() -> dict[str, Column]:
 
 
 def merchant_habits(sales: DataFrame) -> DataFrame:
-    """Per merchant: its sales, its commonest category, and each habit's mean and variance."""
+    """Per merchant: its sales and commonest category, and each habit's sales, mean and variance."""
     habits = _habits()
     moments = {
         f"{name}_{power}": F.sum(F.pow(value, power))
@@ -53,6 +54,7 @@ def merchant_habits(sales: DataFrame) -> DataFrame:
     return per_category.groupBy("merchant_id").agg(
         F.max(labelled)["category"].alias("main_category"),
         F.sum("sales").alias("transactions"),
+        *(F.sum(f"{name}_0").alias(f"{name}_sales") for name in habits),
         *(mean(name, 1).alias(name) for name in habits),
         *((mean(name, 2) - mean(name, 1) ** 2).alias(f"{name}_variance") for name in habits),
     )
@@ -73,31 +75,37 @@ def _norms() -> Column:
 
 def _deviation(habit: str) -> Column:
     """Distance from the peers' median, in units of their spread plus this merchant's noise."""
-    quartiles = F.col(f"norms.{habit}.quartiles")
-    spread = (quartiles[2] - quartiles[0]) / _IQR_PER_SIGMA
-    noise = F.col(f"norms.{habit}.variance") / F.col("transactions")
-    return F.coalesce((F.col(habit) - quartiles[1]) / F.sqrt(spread * spread + noise), F.lit(0.0))
+    others = F.zeroifnull(F.col("peers") - 1)
+    trust = others / (others + _PRIOR_PEERS)
+
+    def norm(field: str) -> Column:
+        ours, overall = (F.expr(f"{norms}.{habit}.{field}") for norms in ("norms", "overall"))
+        return overall + trust * F.zeroifnull(ours - overall)
+
+    spread = (norm("quartiles[2]") - norm("quartiles[0]")) / _IQR_PER_SIGMA
+    noise = norm("variance") / F.col(f"{habit}_sales")
+    return F.zeroifnull((F.col(habit) - norm("quartiles[1]")) / F.sqrt(spread**2 + noise))
 
 
 @job
 def detect_unusual_merchants(spark: SparkSession, data: Data, threshold: float = 4.0) -> DataFrame:
     """Score how unlike its peers each merchant is in hours, amounts and refunds.
 
-    Peers mostly sell the same category; where there are too few, all merchants are. The score is
-    the length of the vector of robust z-scores, and ``main_reason`` names its largest part.
+    Every sale with a merchant counts, for the habits that it says anything about, and a merchant
+    need not be in the master data. Peers mostly sell the same category; the fewer they are, the
+    more their norms lean on those of all merchants. The score is the length of the vector of robust
+    z-scores, and ``main_reason`` names its largest part.
     """
     sources = Sources.open(spark, data)
-    sales = dated_sales(sources, sources.amounts, sources.categories)
-    merchants = materialize(distinct_merchants(sources).join(merchant_habits(sales), "merchant_id"))
-    peer_norms = (
-        merchants.groupBy("main_category")
-        .agg(_norms(), F.count("*").alias("peers"))
-        .where(F.col("peers") >= _MIN_PEERS)
-    )
-    compared = lookup(merchants, peer_norms, "main_category", "left").withColumns(
+    placed = sources.metadata.where(filled("merchant_id"))
+    habits = merchant_habits(transactions(placed, sources.amounts, sources.categories))
+    merchants = materialize(habits.join(distinct_merchants(sources), "merchant_id", "left"))
+    peer_norms = merchants.groupBy("main_category").agg(_norms(), F.count("*").alias("peers"))
+    hot = HotKeys(merchants, spread_by="merchant_id")
+    compared = lookup(merchants, peer_norms, "main_category", "left", hot=hot).withColumns(
         {
-            "peer_group": F.when(F.col("peers").isNull(), "all").otherwise(F.col("main_category")),
-            "norms": F.coalesce("norms", merchants.agg(_norms()).scalar()),
+            "peer_group": F.coalesce("main_category", F.lit("all")),
+            "overall": merchants.agg(_norms()).scalar(),
         }
     )
     squares = {habit: _deviation(habit) ** 2 for habit in _habits()}
