@@ -1,12 +1,15 @@
 """The edges of the detectors' windows, and the backtest that compares the detectors."""
 
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from tests.support import duckdb_tables, read_sales, rows_of
+from tests.support import duckdb_tables, read_sales, rows_of, settings
 from tillwatch.alerts.amounts import card_testing_alerts, uncovered_refunds
 from tillwatch.alerts.backtest import alert_backtest
+from tillwatch.alerts.limits import velocity_limit_declines
 from tillwatch.alerts.pace import rolling_customer_velocity
 from tillwatch.sql_definitions import sql_definitions
 
@@ -57,37 +60,67 @@ def test_a_refund_is_covered_only_by_earlier_purchases_at_that_merchant(spark, o
     ]
 
 
-def test_the_backtest_scores_what_each_detector_defines(spark, awkward_dir):
+def test_a_covered_refund_is_not_blamed_for_an_earlier_one(spark, one_customer):
+    data_dir = one_customer((0, 1, -100.0), (1, 1, 50.0), (2, 1, -50.0))
+    refunds = uncovered_refunds(spark, data_dir)
+    assert rows_of(refunds.select("transaction_id", "uncovered")) == [(0, 100)]
+
+
+@pytest.mark.parametrize("limit, minutes", [(2, 10), (5, 45)])
+def test_a_velocity_limit_declines_as_a_till_would(spark, awkward_dir, tmp_path, limit, minutes):
+    window, accepted, expected = timedelta(minutes=minutes), defaultdict(list), []
     bought = [s for s in read_sales(awkward_dir) if s.transaction_ts and s.customer_id is not None]
-    labelled = {sale.transaction_id for sale in bought if sale.fraud_indicator in (0, 1)}
-    frauds = {sale.transaction_id for sale in bought if sale.fraud_indicator == 1}
+    for sale in sorted(bought, key=lambda sale: (sale.transaction_ts, sale.transaction_id)):
+        recent = [at for at in accepted[sale.customer_id] if at > sale.transaction_ts - window]
+        if len(recent) < limit:
+            accepted[sale.customer_id].append(sale.transaction_ts)
+        else:
+            expected.append((sale.transaction_id, recent[0] + window, sale.fraud_indicator == 1))
+
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        declined = velocity_limit_declines(spark, awkward_dir, limit, window, str(tmp_path))
+    assert rows_of(declined["transaction_id", "blocked_until", "is_fraud"]) == sorted(expected)
+    summary = spark.read.parquet(str(tmp_path / "summary")).drop("amount")
+    assert dict(summary.collect()) == Counter(is_fraud for *_, is_fraud in expected)
+
+
+def test_the_backtest_scores_what_each_detector_defines(spark, awkward_dir):
+    sales = read_sales(awkward_dir)
+    labelled = {sale.transaction_id for sale in sales if sale.fraud_indicator in (0, 1)}
+    frauds = {sale.transaction_id for sale in sales if sale.fraud_indicator == 1}
+    losses = {
+        sale.transaction_id: Decimal(str(amount)).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        for sale in sales
+        if (amount := sale.transaction_amount) and abs(amount) < 9999999999.995
+    }
 
     database, definitions = duckdb_tables(awkward_dir), sql_definitions()
-    # The backtest sees only dated sales, which matters to the quartiles of the outlier rule.
-    database.execute(
-        "CREATE OR REPLACE VIEW transaction_records AS "
-        f"FROM '{awkward_dir}/transaction_records.parquet' WHERE transaction_id IN "
-        "(SELECT transaction_id FROM transaction_metadata WHERE transaction_ts IS NOT NULL)"
-    )
-    jobs = {
-        "impossible_travel": "impossible_travel_alerts",
-        "rapid_switch": "stream_velocity_alerts",
-        "card_testing": "card_testing_alerts",
-        "double_charge": "double_charges",
-        "amount_outlier": "amount_outliers",
+    statements = {
+        "impossible_travel": definitions["impossible_travel_alerts"],
+        "rapid_switch": definitions["stream_velocity_alerts"],
+        "card_testing": definitions["card_testing_alerts"],
+        "double_charge": definitions["double_charges"],
+        "amount_outlier": definitions["amount_outliers"],
+        "uncovered_refund": definitions["uncovered_refunds"],
+        "over_balance": f"{definitions['balance_at_purchase']} WHERE exceeds_balance",
+        "burst": f"""
+            SELECT transaction_id
+            FROM transaction_records JOIN transaction_metadata USING (transaction_id)
+            JOIN ({definitions["purchase_bursts"]}) USING (customer_id)
+            WHERE transaction_ts BETWEEN started_at AND ended_at""",
     }
     alerts = {
-        detector: {row[0] for row in database.sql(definitions[job]).fetchall()} & labelled
-        for detector, job in jobs.items()
+        detector: {row[0] for row in database.sql(statement).fetchall()} & labelled
+        for detector, statement in statements.items()
     }
-    high = {sale.transaction_id for sale in bought if 0.75 < (sale.anomaly_score or 0) <= 1}
+    high = {sale.transaction_id for sale in sales if 0.75 < (sale.anomaly_score or 0) <= 1}
     alerts["high_score"] = high & labelled
     sole = {n for n in frauds if sum(n in alerted for alerted in alerts.values()) == 1}
     alerts["any"] = set().union(*alerts.values())
 
     expected = []
     for detector, alerted in sorted(alerts.items()):
-        caught = len(alerted & frauds)
+        caught, loss = len(alerted & frauds), sum(losses.get(n, 0) for n in alerted & frauds)
         rates = (caught / len(alerted), caught / len(frauds))
-        expected.append((detector, len(alerted), caught, len(alerted & sole), *rates))
-    assert rows_of(alert_backtest(spark, awkward_dir).drop("loss_caught")) == expected
+        expected.append((detector, len(alerted), caught, len(alerted & sole), loss, *rates))
+    assert rows_of(alert_backtest(spark, awkward_dir)) == expected

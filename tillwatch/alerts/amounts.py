@@ -64,7 +64,8 @@ def _count_probes(charges: DataFrame, probes: DataFrame, within: timedelta) -> D
         (F.col("so_far") - F.col("probes_now")).alias("before"),
         F.col("moment").alias("first_probe_ts"),
     )
-    return lookup(windows, numbered, ["customer_id", "before"]).drop("before")
+    hot = HotKeys(counted.withColumnRenamed("so_far", "before"))
+    return lookup(windows, numbered, ["customer_id", "before"], hot=hot).drop("before")
 
 
 def charges_after_probes(bought: DataFrame, within: timedelta = PROBE_WINDOW) -> DataFrame:
@@ -115,6 +116,57 @@ def outlying_amounts(sales: DataFrame, spreads: int = OUTLIER_SPREADS) -> DataFr
     return lookup(spending, quartiles, "customer_id", where=is_outlier, hot=HotKeys(spending))
 
 
+def with_balances(bought: DataFrame, activity: DataFrame) -> DataFrame:
+    """The purchases with the balance known at their time, and whether they exceed it.
+
+    Snapshots and purchases share one timeline, along which the latest snapshot is carried forward.
+    """
+    snapshots = dated_balances(activity).select(
+        "customer_id",
+        F.col("last_login").alias("transaction_ts"),
+        F.struct("last_login", "saldo_cuenta").alias("snapshot"),
+    )
+    # A snapshot has no transaction id, so it sorts before the purchases of the same instant.
+    timeline = union_batches(bought.select(*_PURCHASE), snapshots)
+    return (
+        OrderedGroups(timeline, ["customer_id"], PURCHASE_ORDER)
+        .scan(snapshot=running_max("snapshot"))
+        .where(filled("transaction_id"))
+        .select(*_PURCHASE, "snapshot.*")
+        .withColumn("exceeds_balance", F.col("monto") > F.col("saldo_cuenta"))
+    )
+
+
+def refunds_beyond_credit(bought: DataFrame) -> DataFrame:
+    """The refunds that exceed what the customer has paid the merchant and not yet got back.
+
+    That credit, ``paid_before``, never falls below zero, so a refund is ``uncovered`` by just as
+    much as it takes the balance of payments and refunds below its lowest point so far.
+    """
+    account = ["customer_id", "merchant_id"]
+    movements = bought.where(filled("merchant_id", "monto")).select(*_PURCHASE, "merchant_id")
+    refund, debt = -F.col("monto"), -F.col("net")
+    in_debt = (
+        OrderedGroups(movements, account, PURCHASE_ORDER)
+        .scan(net=running_sum("monto"))
+        .where((refund > 0) & (debt > 0))
+    )
+    uncovered = debt - F.zeroifnull("earlier_debt")
+    return (
+        OrderedGroups(in_debt, account, PURCHASE_ORDER)
+        .scan(earlier_debt=running_max(debt, including_own=False))
+        .where(uncovered > 0)
+        .select(
+            "transaction_id",
+            *account,
+            "transaction_ts",
+            refund.alias("refund"),
+            (refund - uncovered).cast(MONEY_TOTAL).alias("paid_before"),
+            uncovered.cast(MONEY).alias("uncovered"),
+        )
+    )
+
+
 @job
 def card_testing_alerts(
     spark: SparkSession, data: Data, within: timedelta = PROBE_WINDOW
@@ -142,48 +194,13 @@ def amount_outliers(spark: SparkSession, data: Data, spreads: int = OUTLIER_SPRE
 
 @job
 def balance_at_purchase(spark: SparkSession, data: Data) -> DataFrame:
-    """Attach the balance known at the time of each purchase, and flag spending beyond it.
-
-    Snapshots and purchases share one timeline, along which the latest snapshot is carried forward.
-    """
+    """Attach the balance known at the time of each purchase, and flag spending beyond it."""
     sources = Sources.open(spark, data)
-    snapshots = dated_balances(sources.activity).select(
-        "customer_id",
-        F.col("last_login").alias("transaction_ts"),
-        F.struct("last_login", "saldo_cuenta").alias("snapshot"),
-    )
-    # A snapshot has no transaction id, so it sorts before the purchases of the same instant.
-    timeline = union_batches(purchases(sources, sources.amounts).select(*_PURCHASE), snapshots)
-    return (
-        OrderedGroups(timeline, ["customer_id"], PURCHASE_ORDER)
-        .scan(snapshot=running_max("snapshot"))
-        .where(filled("transaction_id"))
-        .select(*_PURCHASE, "snapshot.*")
-        .withColumn("exceeds_balance", F.col("monto") > F.col("saldo_cuenta"))
-    )
+    return with_balances(purchases(sources, sources.amounts), sources.activity)
 
 
 @job
 def uncovered_refunds(spark: SparkSession, data: Data) -> DataFrame:
-    """Flag refunds of more than the customer has paid that merchant, a common theft at the till.
-
-    ``paid_before`` is the customer's earlier purchases there less earlier refunds, and
-    ``uncovered`` the part of this refund that exceeds it.
-    """
+    """Flag refunds of more than the customer has paid that merchant, a common theft at the till."""
     sources = Sources.open(spark, data)
-    account = ["customer_id", "merchant_id"]
-    movements = purchases(sources, sources.amounts).where(filled("merchant_id", "monto"))
-    ledger = OrderedGroups(movements.select(*_PURCHASE, "merchant_id"), account, PURCHASE_ORDER)
-    amount, net = F.col("monto"), F.col("net")
-    return (
-        ledger.scan(net=running_sum("monto"))
-        .where((amount < 0) & (net < 0))
-        .select(
-            "transaction_id",
-            *account,
-            "transaction_ts",
-            (-amount).alias("refund"),
-            (net - amount).cast(MONEY_TOTAL).alias("paid_before"),
-            (-F.greatest(amount, net)).cast(MONEY).alias("uncovered"),
-        )
-    )
+    return refunds_beyond_credit(purchases(sources, sources.amounts))

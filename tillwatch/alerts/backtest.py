@@ -3,24 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.alerts.amounts import charges_after_probes, outlying_amounts, repeated_charges
+from tillwatch.alerts.amounts import (
+    charges_after_probes,
+    outlying_amounts,
+    refunds_beyond_credit,
+    repeated_charges,
+    with_balances,
+)
 from tillwatch.alerts.cloning import impossible_trips, rapid_switches
+from tillwatch.alerts.pace import purchases_in_bursts
 from tillwatch.functions.fraud import is_fraud, is_high_score, is_labelled, is_valid_score
+from tillwatch.functions.nulls import filled
 from tillwatch.functions.numbers import money_total
 from tillwatch.jobs import job
 from tillwatch.operators.fragments import merge_by_key
-from tillwatch.plans.transactions import purchases
+from tillwatch.parallel import map_concurrently
+from tillwatch.plans.transactions import transactions
 from tillwatch.scratch import materialize
 from tillwatch.sources.tables import Data, Sources
 
 
-def score_detectors(bought: DataFrame, alerts: dict[str, DataFrame]) -> DataFrame:
+def score_detectors(outcomes: DataFrame, alerts: dict[str, DataFrame]) -> DataFrame:
     """Score each detector's alerts, and all of them together as ``any``, by the known outcomes.
 
     ``sole_catches`` counts the frauds that exactly one detector caught.
     """
     fragments = {name: alerted.select("transaction_id") for name, alerted in alerts.items()}
-    fragments["_outcomes"] = bought.select("transaction_id", "fraud_indicator", "monto")
+    fragments["_outcomes"] = outcomes.select("transaction_id", "fraud_indicator", "monto")
     detectors = sum(F.col(name) for name in alerts)
     fired = {**{name: F.col(name) > 0 for name in alerts}, "any": detectors > 0}
 
@@ -45,16 +54,25 @@ def score_detectors(bought: DataFrame, alerts: dict[str, DataFrame]) -> DataFram
 
 @job
 def alert_backtest(spark: SparkSession, data: Data) -> DataFrame:
-    """Replay the detectors over past purchases, to see what each catches and what it costs."""
+    """Replay the detectors over past purchases, to see what each catches and what it costs.
+
+    Every detector that flags single sales takes part, on the same input as in its own job.
+    """
     sources = Sources.open(spark, data)
-    bought = purchases(sources, sources.amounts, sources.scores, sources.flags)
-    bought = materialize(bought.drop("amount", "transaction_amount"))
-    alerts = {
-        "high_score": bought.where(is_valid_score() & is_high_score()),
-        "impossible_travel": impossible_trips(bought, sources),
-        "rapid_switch": rapid_switches(bought),
-        "card_testing": charges_after_probes(bought),
-        "double_charge": repeated_charges(bought),
-        "amount_outlier": outlying_amounts(bought),
+    sales = transactions(sources.records, sources.metadata, sources.amounts)
+    sales = materialize(sales.drop("amount", "transaction_amount"))
+    bought = sales.where(filled("customer_id", "transaction_ts"))
+    detectors = {
+        "high_score": lambda: sources.scores.where(is_valid_score() & is_high_score()).distinct(),
+        "impossible_travel": lambda: impossible_trips(bought, sources),
+        "rapid_switch": lambda: rapid_switches(bought),
+        "burst": lambda: purchases_in_bursts(bought),
+        "card_testing": lambda: charges_after_probes(bought),
+        "double_charge": lambda: repeated_charges(bought),
+        "amount_outlier": lambda: outlying_amounts(sales),
+        "over_balance": lambda: with_balances(bought, sources.activity).where("exceeds_balance"),
+        "uncovered_refund": lambda: refunds_beyond_credit(bought),
     }
-    return score_detectors(bought, alerts)
+    alerts = map_concurrently(spark, lambda detect: detect(), detectors.values())
+    outcomes = transactions(sources.flags, sources.amounts)
+    return score_detectors(outcomes, dict(zip(detectors, alerts)))

@@ -13,11 +13,15 @@ from tillwatch.jobs import job
 from tillwatch.operators.columns import union_batches
 from tillwatch.operators.joins import HotKeys, lookup
 from tillwatch.operators.ordered import OrderedGroups, running_sum
-from tillwatch.operators.sessions import session_cells
+from tillwatch.operators.sessions import as_spans, session_cells
 from tillwatch.plans.transactions import confirmed_frauds, fraud_flags, purchases
 from tillwatch.scratch import materialize
 from tillwatch.sources.tables import Data, Sources
 
+# A burst has at least this many purchases, each within this time of the one before.
+BURST_PURCHASES = 3
+BURST_GAP = timedelta(minutes=10)
+
 _HOUR = timedelta(hours=1)
 _DAY = timedelta(hours=24)
 
@@ -83,12 +87,32 @@ def rolling_customer_velocity(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+def _in_bursts(spans: DataFrame, gap: timedelta, min_purchases: int, hot: HotKeys) -> DataFrame:
+    """The spans, each within one ``cell``, that are part of a burst, with its ``session_start``."""
+    burst = Window.partitionBy("customer_id", "session_start")
+    burst_cells = (
+        session_cells(spans, gap)
+        .withColumn("size", F.sum("purchases").over(burst))
+        .where(F.col("size") >= min_purchases)
+        .select("customer_id", "cell", "session_start")
+    )
+    return lookup(spans, burst_cells, ["customer_id", "cell"], hot=hot)
+
+
+def purchases_in_bursts(
+    bought: DataFrame, gap: timedelta = BURST_GAP, min_purchases: int = BURST_PURCHASES
+) -> DataFrame:
+    """The single purchases of which the ``purchase_bursts`` consist."""
+    spans = as_spans(bought, "transaction_id").withColumn("cell", time_cell("started_at", gap))
+    return _in_bursts(spans, gap, min_purchases, HotKeys(spans))
+
+
 @job
 def purchase_bursts(
     spark: SparkSession,
     data: Data,
-    gap: timedelta = timedelta(minutes=10),
-    min_purchases: int = 3,
+    gap: timedelta = BURST_GAP,
+    min_purchases: int = BURST_PURCHASES,
 ) -> DataFrame:
     """Chain each customer's rapid purchases into bursts, and show the fraud in each."""
     sources = Sources.open(spark, data)
@@ -104,15 +128,8 @@ def purchase_bursts(
         )
         .withColumnRenamed("transactions", "purchases")
     )
-    burst = Window.partitionBy("customer_id", "session_start")
-    burst_cells = (
-        session_cells(visits, gap)
-        .withColumn("size", F.sum("purchases").over(burst))
-        .where(F.col("size") >= min_purchases)
-        .select("customer_id", "cell", "session_start")
-    )
     return (
-        lookup(visits, burst_cells, ["customer_id", "cell"], hot=HotKeys(visits, "merchant_id"))
+        _in_bursts(visits, gap, min_purchases, HotKeys(visits, spread_by="merchant_id"))
         .groupBy("customer_id", F.col("session_start").alias("started_at"))
         .agg(
             F.max("ended_at").alias("ended_at"),

@@ -1,12 +1,16 @@
-SELECT transaction_id, customer_id, merchant_id, transaction_ts, -monto AS refund,
-       paid_before::DECIMAL(22, 2) AS paid_before,
-       (-monto - greatest(paid_before, 0))::DECIMAL(12, 2) AS uncovered
-FROM (
-    SELECT *, coalesce(sum(monto) OVER (
+WITH balances AS (
+    SELECT *, sum(monto) OVER (
         PARTITION BY customer_id, merchant_id ORDER BY transaction_ts, transaction_id
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-    ), 0) AS paid_before
+    ) - monto AS net_before
     FROM bought
-    WHERE merchant_id IS NOT NULL
+    WHERE merchant_id IS NOT NULL AND monto IS NOT NULL
+), credits AS (
+    SELECT *, net_before - min(net_before) OVER (
+        PARTITION BY customer_id, merchant_id ORDER BY transaction_ts, transaction_id
+    ) AS credit
+    FROM balances
 )
-WHERE -monto > greatest(paid_before, 0)
+SELECT transaction_id, customer_id, merchant_id, transaction_ts, -monto AS refund,
+       credit::DECIMAL(22, 2) AS paid_before, (-monto - credit)::DECIMAL(12, 2) AS uncovered
+FROM credits
+WHERE -monto > credit
