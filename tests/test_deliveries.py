@@ -23,7 +23,8 @@ from tillwatch.plans.staging import StagedStar
 from tillwatch.sources.layouts import WAREHOUSE_SOURCES
 from tillwatch.sources.tables import Sources
 from tillwatch.warehouse.incremental import append_increment
-from tillwatch.warehouse.schema import QUARANTINE
+from tillwatch.warehouse.schema import QUARANTINE, REFUSED_RECORDS
+from tillwatch.warehouse.store import Warehouse
 
 # Deliberately untidy files, made up for the test.
 UNTIDY_FILES = [
@@ -236,13 +237,46 @@ def test_delivered_sales_join_a_loaded_warehouse(spark, five_sales_dir, tables):
     assert rows_of(quarantined) == [("8", "unknown_customer"), ("TX1", "no_time")]
 
 
-def test_every_sound_delivered_sale_is_loaded(spark, sample_dir):
+def test_a_refused_fragment_holds_its_sale_back(spark, tables, tmp_path):
+    files = delivery(
+        1,
+        transaction_records="1,1,9\n2,1,9\n3,1,9,x\n4,1,9\n,1,9",
+        transaction_metadata="\n".join(f"{n},2024-01-01 12:00:00,1" for n in range(1, 5)),
+        amount_data="1,1\n2,2\n3,3\n4,4,x\n4,4",
+        fraud_indicators="1,1,0\n2,yes",
+        customer_data="9,Nine,30,",
+        merchant_data="1,Shop,North",
+    )
+    facts = load_deliveries(spark, tables(csv_deliveries=list(files)), str(tmp_path))
+    warehouse = Warehouse(spark, str(tmp_path))
+    assert [row.transaction_id for row in facts.collect()] == ["4"]
+    assert rows_of(warehouse.read(QUARANTINE).select("reason", "transaction_id", "monto")) == [
+        ("refused_record", str(n), n) for n in (1, 2, 3)
+    ]
+    assert rows_of(warehouse.read(REFUSED_RECORDS)) == [
+        (10, 3, "transaction_records", "3", "extra_fields", "3,1,9,x"),
+        (10, 5, "transaction_records", None, "no_key", ",1,9"),
+        (12, 4, "amount_data", "4", "extra_fields", "4,4,x"),
+        (14, 1, "fraud_indicators", "1", "extra_fields", "1,1,0"),
+        (14, 2, "fraud_indicators", "2", "unreadable_flag", "2,yes"),
+    ]
+
+
+def test_every_delivered_sale_is_stored_or_quarantined(spark, sample_dir, tmp_path):
     complete = {row.delivery_id for row in check_deliveries(spark, sample_dir).collect() if row[-1]}
     latest = defaultdict(dict)
-    for file, _, fields in sorted(records_of(sample_dir), key=lambda r: r[0]["delivery_id"]):
-        if fields and file["delivery_id"] in complete:
-            key = fields["transactionid"] or read_id(fields["customerid"] or fields["merchantid"])
-            latest[file["source_name"]][key] = fields
+    for file in sorted(read_table(sample_dir, "csv_deliveries"), key=lambda f: f["delivery_id"]):
+        if file["csv_text"] and file["delivery_id"] in complete:
+            text = io.StringIO(file["csv_text"].removeprefix("\ufeff"), newline="")
+            header, *records = filter(None, csv.reader(text))
+            for record in records:
+                fields = defaultdict(lambda: None, refused=len(record) > len(header))
+                values = (None if v in ("", "NA", "N/A", "NULL", "NaN") else v for v in record)
+                fields.update(zip(map(str.lower, header), values))
+                fields["refused"] |= not (fields["fraudindicator"] or "0").isdigit()
+                party = not fields["refused"] and (fields["customerid"] or fields["merchantid"])
+                latest[file["source_name"]][fields["transactionid"] or read_id(party)] = fields
+    held = {key for rows in latest.values() for key, fields in rows.items() if fields["refused"]}
 
     expected = []
     for key, record in latest["transaction_records"].items():
@@ -252,7 +286,13 @@ def test_every_sound_delivered_sale_is_loaded(spark, sample_dir):
             cents = Decimal(amount["transactionamount"]).quantize(Decimal("0.01"), ROUND_HALF_UP)
             sale = (key, customer, merchant, read_time(place["timestamp"]), cents)
             is_known = customer in latest["customer_data"] and merchant in latest["merchant_data"]
-            if is_known and None not in sale and abs(cents) < 10**10:
+            if is_known and None not in sale and abs(cents) < 10**10 and key not in held:
                 expected.append(sale)
-    assert [row[:5] for row in rows_of(load_deliveries(spark, sample_dir))] == sorted(expected)
+    stored = rows_of(load_deliveries(spark, sample_dir, str(tmp_path)))
+    assert [row[:5] for row in stored] == sorted(expected)
     assert any(key.startswith("TX") for key, *_ in expected)
+
+    delivered = {fields["transactionid"] for fields in latest["transaction_records"].values()}
+    quarantine = Warehouse(spark, str(tmp_path)).read(QUARANTINE)
+    unstored = (delivered | held) - {None, *(row[0] for row in stored)}
+    assert sorted(row.transaction_id for row in quarantine.collect()) == sorted(unstored)

@@ -1,26 +1,33 @@
 """Bring the sales that branches deliver into a warehouse."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.deliveries.inspection import delivery_completeness
-from tillwatch.deliveries.parsing import canonical_id, files_of, parse_number, sound_records
+from tillwatch.deliveries.parsing import canonical_id, files_of, parse_number
 from tillwatch.functions.nulls import filled
 from tillwatch.functions.times import parse_timestamp
 from tillwatch.jobs import job
+from tillwatch.operators.columns import union_batches
 from tillwatch.operators.joins import HotKeys, lookup
 from tillwatch.operators.ranking import top_per_group
 from tillwatch.parallel import map_concurrently
-from tillwatch.plans.staging import STAGED_COLUMNS, StagedStar
+from tillwatch.plans.staging import STAGED_COLUMNS, StagedStar, staged_transactions
 from tillwatch.scratch import materialize
 from tillwatch.sources import layouts
+from tillwatch.sources.csv_text import parse_records
 from tillwatch.sources.layouts import Field, Layout
 from tillwatch.sources.tables import Data, Sources
-from tillwatch.warehouse.incremental import append_increment
+from tillwatch.warehouse.incremental import append_increment, append_unseen
+from tillwatch.warehouse.schema import QUARANTINE, REFUSED_RECORDS
 from tillwatch.warehouse.store import Warehouse
 
 # In these tables a customer rightly has several different rows.
 _HISTORIES = (layouts.ACTIVITY, layouts.SUSPICIOUS)
+# A load takes a missing flag for 0, so one that cannot be read must not pass as missing.
+_FLAGS = ("fraud_indicator", "suspicious_flag")
 
 
 def _typed(field: Field) -> Column:
@@ -30,29 +37,76 @@ def _typed(field: Field) -> Column:
     return readers.get(field.type, F.col)(field.name).try_cast(field.type).alias(field.name)
 
 
-def delivered_sources(spark: SparkSession, data: Data) -> Sources:
-    """The ten source tables as the complete deliveries state them. Transaction ids stay text.
+def _typed_records(files: DataFrame, layout: Layout) -> DataFrame:
+    """Every record, with its ``position`` and, if it cannot be trusted, its ``refusal``."""
+    reason = F.when(F.col("has_extra_fields"), "extra_fields")
+    reason = reason.when(_typed(layout.fields[0]).isNull(), "no_key")
+    for field in layout.fields:
+        if field.name in _FLAGS:
+            reason = reason.when(filled(field.name) & _typed(field).isNull(), "unreadable_flag")
+    records = parse_records(files, **{field.name: field.header for field in layout.fields})
+    return records.withColumns({"reason": reason, "key_value": F.col(layout.key)}).select(
+        *map(_typed, layout.fields),
+        F.struct("delivery_id", "record_no").alias("position"),
+        F.when(filled("reason"), F.struct(*REFUSED_RECORDS.types)).alias("refusal"),
+    )
+
 
-    A value that cannot be read is null, so that a load quarantines the sale if it needs it. Of
-    several records about one sale, customer or merchant, the last delivered counts.
+@dataclass(frozen=True)
+class Delivered:
+    """What the complete deliveries state. Every record in them is accounted for.
+
+    Transaction ids stay text. Of several records about one sale, customer or merchant, the last
+    delivered counts. A value that cannot be read is null, so that a load quarantines the sale if it
+    needs it.
     """
-    sources = Sources.open(spark, data)
-    complete = delivery_completeness(sources.deliveries).where("loadable").select("delivery_id")
-    complete = materialize(complete)
-    hot = HotKeys(sources.deliveries, spread_by="file_id")
 
-    def open_table(layout: Layout) -> DataFrame:
-        files = lookup(files_of(sources, layout), complete, "delivery_id", "semi", hot=hot)
-        records = sound_records(files, **{field.name: field.header for field in layout.fields})
-        position = F.struct("delivery_id", "record_no").alias("position")
-        typed = records.select(position, *map(_typed, layout.fields)).where(filled(layout.key))
-        if layout in _HISTORIES:
-            return materialize(typed.drop("position").distinct())
-        last = top_per_group(typed, [layout.key], [F.desc("position")], 1)
-        return materialize(last.drop("position", "place"))
+    sources: Sources
+    """The ten source tables, without the sales that are held back."""
+    refused: DataFrame
+    """The records with surplus fields, no readable key or an unreadable flag, as delivered."""
+    held_back: DataFrame
+    """The staged sales of which a fragment was refused, and not delivered again soundly."""
+
+    @classmethod
+    def read(cls, spark: SparkSession, data: Data) -> "Delivered":
+        given = Sources.open(spark, data)
+        complete = delivery_completeness(given.deliveries).where("loadable").select("delivery_id")
+        complete = materialize(complete)
+        hot = HotKeys(given.deliveries, spread_by="file_id")
+        is_sound = F.isnull("refusal")
+
+        def read_records(layout: Layout) -> tuple[DataFrame, DataFrame]:
+            files = lookup(files_of(given, layout), complete, "delivery_id", "semi", hot=hot)
+            records = materialize(_typed_records(files, layout))
+            if layout in _HISTORIES:
+                return records, records.where(is_sound).drop("position").distinct()
+            # The refusal of a master record leaves the one before it in force.
+            counts = filled(layout.key) if layout in layouts.FRAGMENTS else is_sound
+            last = top_per_group(records.where(counts), [layout.key], [F.desc("position")], 1)
+            return records, materialize(last.drop("position", "place"))
+
+        records, latest = zip(*map_concurrently(spark, read_records, layouts.WAREHOUSE_SOURCES))
+        latest = dict(zip(layouts.WAREHOUSE_SOURCES, latest))
+        sound = {layout: rows.where(is_sound).drop("refusal") for layout, rows in latest.items()}
+        doubtful = (latest[layout].where(~is_sound) for layout in layouts.FRAGMENTS)
+        held = materialize(union_batches(*doubtful).select("transaction_id").distinct())
+
+        def with_records(rows: DataFrame) -> Sources:
+            return Sources(spark, {**sound, layouts.RECORDS: rows}.__getitem__)
+
+        recorded = sound[layouts.RECORDS]
+        return cls(
+            with_records(materialize(recorded.join(held, "transaction_id", "anti"))),
+            union_batches(*(rows.where(~is_sound).select("refusal.*") for rows in records)),
+            staged_transactions(with_records(held.join(recorded, "transaction_id", "left"))),
+        )
 
-    tables = map_concurrently(spark, open_table, layouts.WAREHOUSE_SOURCES)
-    return Sources(spark, dict(zip(layouts.WAREHOUSE_SOURCES, tables)).__getitem__)
+    def report_to(self, warehouse: Warehouse) -> None:
+        """Keep the refused records, and quarantine the sales that they hold back, each once."""
+        append_unseen(warehouse, REFUSED_RECORDS, self.refused, "file_id", "record_no")
+        held_back = materialize(self.held_back.withColumn("reason", F.lit("refused_record")))
+        append_unseen(warehouse, QUARANTINE, held_back, "transaction_id", "reason")
 
 
 @job
@@ -60,6 +114,7 @@ def load_deliveries(
     spark: SparkSession, data: Data, target: str | None = None, load_no: int = 1
 ) -> DataFrame:
     """Append the sales of all complete deliveries to a warehouse, and return its facts."""
-    warehouse = Warehouse(spark, target)
-    append_increment(warehouse, StagedStar.of(delivered_sources(spark, data)), load_no)
+    warehouse, delivered = Warehouse(spark, target), Delivered.read(spark, data)
+    append_increment(warehouse, StagedStar.of(delivered.sources), load_no)
+    delivered.report_to(warehouse)
     return warehouse.flat_facts().select(*STAGED_COLUMNS)
