@@ -8,12 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.datasets import awkward_tables
-from tests.support import arrow_table, assert_matches_sql, duckdb_tables, read_sales, rows_of
+from tests.support import arrow_table, assert_matches_sql, duckdb_tables, frame, read_sales, rows_of
+from tillwatch import filesystem
 from tillwatch.sources import layouts
 from tillwatch.sources.tables import Sources
 from tillwatch.sql_definitions import sql_definitions
 from tillwatch.streaming.behaviour import CustomerSessions, VelocityAlerts
 from tillwatch.streaming.ingest import FactLoader, FragmentJoiner
+from tillwatch.streaming.runner import CompactionError, Ledger, StreamJob
 from tillwatch.streaming.totals import (
     CategoryIndicators,
     DailyClose,
@@ -33,11 +35,27 @@ STREAMS = {
 }
 
 
+class DistinctSales(StreamJob):
+    """The least that a stream can do."""
+
+    feeds = (layouts.RECORDS,)
+
+    def __init__(self, sources, folder):
+        super().__init__(sources, folder)
+        self.seen = Ledger(self.spark, f"{folder}/seen", "transaction_id bigint")
+
+    def process(self, batch, batch_no):
+        self.seen.admit(batch, batch_no, "transaction_id")
+
+    def result(self):
+        return self.seen.read()
+
+
 class Harness:
     """Drops files into an inbox, and runs a new instance of the job on them each time."""
 
     def __init__(self, spark, kind, data_dir, folder):
-        self._new_job = lambda: kind(Sources.open(spark, data_dir), str(folder / "job"))
+        self.new_job = lambda: kind(Sources.open(spark, data_dir), str(folder / "job"))
         self._inbox = folder / "inbox"
 
     def deliver(self, feed, rows):
@@ -46,12 +64,12 @@ class Harness:
         pq.write_table(arrow_table(feed, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
 
     def run(self):
-        stream_job = self._new_job()
+        stream_job = self.new_job()
         stream_job.catch_up(str(self._inbox))
         return stream_job
 
     def die_before_saving_progress(self):
-        stream_job = self._new_job()
+        stream_job = self.new_job()
         process = stream_job.process
 
         def process_then_die(batch, batch_no):
@@ -64,7 +82,7 @@ class Harness:
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_arrival_and_a_crash_change_nothing(spark, awkward_dir, tmp_path, name):
+def test_shuffled_arrival_a_crash_and_compaction_change_nothing(spark, awkward_dir, tmp_path, name):
     harness = Harness(spark, STREAMS[name], awkward_dir, tmp_path)
     tables = awkward_tables()
     for rows in tables.values():
@@ -72,10 +90,11 @@ def test_shuffled_arrival_and_a_crash_change_nothing(spark, awkward_dir, tmp_pat
     for portion in range(3):
         for feed in STREAMS[name].feeds:
             harness.deliver(feed, tables[feed.name][portion::3])
-        if portion == 1:
+        if portion == 2:
             harness.die_before_saving_progress()
-        else:
-            stream_job = harness.run()
+            harness.new_job().compact()
+        stream_job = harness.run()
+    assert all(table.segments() == [(0, 1), (2, 2)] for table in stream_job.tables())
     assert_matches_sql(stream_job.result(), duckdb_tables(awkward_dir), sql_definitions()[name])
 
 
@@ -144,22 +163,67 @@ def test_a_loss_that_was_never_counted_is_not_taken_back(spark, tables, tmp_path
     assert rows_of(harness.run().result()) == [(7, 1, 10, 1)]
 
 
-def test_a_day_is_published_once_and_later_sales_become_corrections(spark, tables, tmp_path):
+def test_a_compaction_that_stops_halfway_can_be_run_again(spark, tables, tmp_path, monkeypatch):
+    data_dir = tables(transaction_records=[(n, 5.0, 9) for n in range(4)])
+    harness = Harness(spark, CustomerSessions, data_dir, tmp_path)
+    for sale in [(0, at(9, 0), 1), (1, at(9, 20), 1)]:
+        harness.deliver(layouts.METADATA, [sale])
+        sessions = harness.run()
+    sessions.tables()[1].fold(0, 1)
+    assert rows_of(sessions.result()) == [(9, at(9, 0), at(9, 20), 2)]
+
+    # From here on it is another run, which removes only what it writes itself.
+    monkeypatch.setattr(filesystem, "_own_folders", set())
+    assert len(sessions.compact()) == 4
+    harness.deliver(layouts.METADATA, [(0, at(9, 0), 1), (2, at(8, 30), 1)])
+    assert len(harness.run().compact()) == 5
+    assert [table.segments() for table in sessions.tables()] == [[(0, 2)]] * 2
+    assert rows_of(sessions.tables()[1].history()) == [(9, at(8, 30), at(9, 20), 3, 1, 2)]
+
+
+def test_a_compaction_that_would_change_the_result_is_taken_back(spark, tmp_path, monkeypatch):
+    harness = Harness(spark, DistinctSales, "", tmp_path)
+    for sale in range(2):
+        harness.deliver(layouts.RECORDS, [(sale, 5.0, 9)])
+        distinct = harness.run()
+    monkeypatch.setattr(distinct.seen, "_still_needed", lambda segments: segments[1:])
+    with pytest.raises(CompactionError):
+        distinct.compact()
+    assert rows_of(distinct.result()) == [(0,), (1,)]
+
+
+def test_the_folders_that_a_batch_opens_stay_few(spark, tmp_path):
+    distinct, folders = DistinctSales(Sources.open(spark, ""), str(tmp_path)), []
+    distinct.fan_in = 3
+    for batch_no in range(30):
+        distinct.apply(frame(spark, "transaction_id bigint", [(batch_no,), (0,)]), batch_no)
+        folders.append(len(list((tmp_path / "seen").iterdir())))
+    assert max(folders) == 7
+    assert distinct.seen.segments() == [(0, 26), (27, 27), (28, 28), (29, 29)]
+    assert rows_of(distinct.result()) == [(n,) for n in range(30)]
+
+
+@pytest.mark.parametrize("wrong_clock", [datetime(2025, 1, 1), datetime(2999, 1, 1)])
+def test_a_day_is_published_once_and_later_sales_become_corrections(
+    spark, tables, tmp_path, wrong_clock
+):
     data_dir = tables(amount_data=[(n, 10.0) for n in range(9)], fraud_indicators=[(4, 1)])
     harness = Harness(spark, DailyClose, data_dir, tmp_path)
     within_grace, after_grace = datetime(2024, 1, 2, 23, 59), datetime(2024, 1, 3)
-    wrong_clock = datetime(2999, 1, 1)
 
-    harness.deliver(layouts.METADATA, [(0, at(9, 0), 1), (1, within_grace, 1), (8, wrong_clock, 2)])
-    assert harness.run().published.read().isEmpty()
+    others = [(10, wrong_clock, 2), (11, within_grace, 3), (12, datetime(1999, 1, 1), 4)]
+    harness.deliver(layouts.METADATA, [(0, at(9, 0), 1), (1, within_grace, 1), *others])
+    assert harness.run().published.read().where("merchant_id = 1").isEmpty()
+    harness.deliver(layouts.METADATA, [(13, after_grace, 2), (14, after_grace, 3)])
+    assert harness.run().published.read().where("merchant_id = 1").isEmpty()
     harness.deliver(layouts.METADATA, [(2, at(10, 0), 1), (3, after_grace, 1)])
     harness.die_before_saving_progress()
     published = [(1, date(2024, 1, 1), 20, 2, 0, 0)]
-    assert rows_of(harness.run().published.read()) == published
+    assert rows_of(harness.run().published.read().where("merchant_id = 1")) == published
 
     harness.deliver(layouts.METADATA, [(4, at(11, 0), 1), (0, at(9, 0), 1), (5, within_grace, 1)])
     close = harness.run()
-    assert rows_of(close.published.read()) == published
+    assert rows_of(close.published.read().where("merchant_id = 1")) == published
     assert rows_of(close.result().where("merchant_id = 1")) == [
         ("correction", 1, date(2024, 1, 1), 10, 1, 1, 10),
         ("open", 1, date(2024, 1, 2), 20, 2, 0, 0),

@@ -1,12 +1,17 @@
 """Parquet tables that grow batch by batch.
 
-A batch is written aside and then renamed to the partition ``batch_no=N``, so it appears whole or
-not at all, and it is never rewritten. A step that is run again after a crash finds its batch there
-and skips it, which is all that streams and merges need in order to lose and double nothing. Like
+A batch is written aside and then renamed to the segment ``batches-N-N``, so it appears whole or not
+at all, and it is never rewritten. A step that is run again after a crash finds its batch there and
+skips it, which is all that streams and merges need in order to lose and double nothing. Like
 Structured Streaming's own progress log, this relies on the file system renaming atomically.
+
+Consecutive segments can be folded into one, ``batches-A-B``, which appears in the same way and from
+then on hides them. So a compaction can stop at any point and leave the table as good as before.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +20,7 @@ from pyspark.sql.types import StructType
 from tillwatch.filesystem import Folder, OwnFolder
 from tillwatch.operators.columns import single_row
 
-_PARTITION = "batch_no="
+_SEGMENT = re.compile(r"batches-(\d+)-(\d+)")
 
 
 def split_into_batches(rows: DataFrame, count: int) -> list[DataFrame]:
@@ -24,64 +29,150 @@ def split_into_batches(rows: DataFrame, count: int) -> list[DataFrame]:
     return [rows.where(batch == number) for number in range(1, count + 1)]
 
 
+class Segment(NamedTuple):
+    """The batches that one folder holds."""
+
+    first: int
+    last: int
+
+
 class BatchTable:
-    """A table to which every batch adds rows."""
+    """A table to which every batch adds rows.
+
+    Folded segments are sorted by ``sort_by``, by default the first column, so that a search for a
+    range of it skips most of their files.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, ddl: str):
+    def __init__(self, spark: SparkSession, path: str, ddl: str, sort_by: str | None = None):
         self.path = path
         self._spark = spark
         self._ddl = ddl
         self._schema = StructType.fromDDL(ddl)
+        self._sort_by = sort_by or self._schema.names[0]
         Folder(spark, path).create()
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
         """Store ``rows``, matched by column name, as a batch, unless that batch is stored."""
-        destination = Folder(self._spark, self._batch_path(batch_no))
-        if destination.exists():
-            return
-        columns = (F.col(field.name).cast(field.dataType) for field in self._schema)
-        # Readers skip folders whose names begin with an underscore.
-        draft = OwnFolder(self._spark, f"{self.path}/_draft")
-        rows.select(*columns).write.parquet(draft.uri, mode="append")
-        draft.rename(destination)
+        if not self._holding(batch_no):
+            self._store(rows.withColumn("batch_no", F.lit(batch_no)), Segment(batch_no, batch_no))
 
     def write_row(self, batch_no: int, **values: int | str) -> None:
         self.write(single_row(self._spark, **values), batch_no)
 
     def next_batch_no(self) -> int:
-        names = Folder(self._spark, self.path).children()
-        stored = (int(n.removeprefix(_PARTITION)) for n in names if n.startswith(_PARTITION))
-        return max(stored, default=-1) + 1
+        return max((segment.last for segment in self.segments()), default=-1) + 1
 
     def history(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before one, with their ``batch_no``."""
-        rows = self._spark.read.schema(f"{self._ddl}, batch_no bigint").parquet(self.path)
-        return rows if before is None else rows.where(F.col("batch_no") < before)
+        return self._scan([s for s in self.segments() if before is None or s.first < before])
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self.history(before).drop("batch_no")
+        return self._fold(self.history(before)).drop("batch_no")
 
     def batch(self, batch_no: int) -> DataFrame:
-        """The rows of one batch; none if it isn't stored."""
-        path = self._batch_path(batch_no)
-        paths = [path] if Folder(self._spark, path).exists() else []
-        return self._spark.read.schema(self._schema).parquet(*paths)
-
-    def _batch_path(self, batch_no: int) -> str:
-        return f"{self.path}/{_PARTITION}{batch_no}"
+        """The rows of one batch, as far as folding has left them; none if it isn't stored."""
+        rows = self._scan(self._holding(batch_no))
+        return rows.where(F.col("batch_no") == batch_no).drop("batch_no")
+
+    def segments(self) -> list[Segment]:
+        """The segments that readers open, oldest first."""
+        live: list[Segment] = []
+        for segment in sorted(self._stored_segments(), key=lambda s: (s.first, -s.last)):
+            if not live or segment.last > live[-1].last:
+                live.append(segment)
+        return live
+
+    def fold(self, first: int, last: int) -> Folder | None:
+        """Write the segments within these batches as one, and return it if there were several.
+
+        Their batches must be final: none of them may be run again afterwards.
+        """
+        parts = [s for s in self.segments() if first <= s.first and s.last <= last]
+        if len(parts) < 2:
+            return None
+        whole = Segment(parts[0].first, parts[-1].last)
+        rows = self._fold(self._scan(self._still_needed(parts)))
+        return self._store(rows.orderBy(self._sort_by), whole)
+
+    def remove_folded(self) -> list[str]:
+        """Remove the hidden segments that this run wrote, and return those of earlier runs."""
+        hidden = [self._folder(s) for s in set(self._stored_segments()) - set(self.segments())]
+        for folder in hidden:
+            folder.remove_if_own()
+        return sorted(folder.uri for folder in hidden if folder.exists())
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        """The fewest rows, with their ``batch_no``, that say the same as these."""
+        return rows
+
+    def _still_needed(self, segments: list[Segment]) -> list[Segment]:
+        return segments
+
+    def _stored_segments(self) -> list[Segment]:
+        names = map(_SEGMENT.fullmatch, Folder(self._spark, self.path).children())
+        return [Segment(int(name[1]), int(name[2])) for name in names if name]
+
+    def _holding(self, batch_no: int) -> list[Segment]:
+        return [s for s in self.segments() if s.first <= batch_no <= s.last]
+
+    def _path(self, segment: Segment) -> str:
+        return f"{self.path}/batches-{segment.first}-{segment.last}"
+
+    def _folder(self, segment: Segment) -> Folder:
+        return Folder(self._spark, self._path(segment))
+
+    def _scan(self, segments: list[Segment]) -> DataFrame:
+        reader = self._spark.read.schema(f"{self._ddl}, batch_no bigint")
+        return reader.parquet(*map(self._path, segments))
+
+    def _store(self, rows: DataFrame, segment: Segment) -> Folder:
+        columns = (F.col(field.name).cast(field.dataType) for field in self._schema)
+        draft, final = OwnFolder(self._spark, f"{self.path}/_draft"), self._folder(segment)
+        typed = rows.select(*columns, F.col("batch_no").cast("bigint"))
+        typed.write.parquet(draft.uri, mode="append")
+        draft.rename(final)
+        return final
 
 
-class KeyedTable(BatchTable):
-    """A table in which a batch's row supersedes earlier rows with the same key."""
+class Editions(BatchTable):
+    """A table that every batch replaces. Folding keeps only the last edition."""
 
-    def __init__(self, spark: SparkSession, path: str, ddl: str, keys: Sequence[str]):
-        super().__init__(spark, path, ddl)
+    def read(self, before: int | None = None) -> DataFrame:
+        return self.batch((self.next_batch_no() if before is None else before) - 1)
+
+    def _still_needed(self, segments: list[Segment]) -> list[Segment]:
+        return segments[-1:]
+
+
+class _TableWithKeys(BatchTable):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        ddl: str,
+        keys: Sequence[str],
+        sort_by: str | None = None,
+    ):
+        super().__init__(spark, path, ddl, sort_by)
         self._keys = list(keys)
         self._values = [name for name in self._schema.names if name not in keys]
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The newest row of every key. Filters on key columns reach the scan."""
-        return self._newest(self.history(before))
+    def _per_key(self, rows: DataFrame, combine: Callable[[str], Column]) -> DataFrame:
+        values = (combine(name).alias(name) for name in self._values)
+        combined = rows.groupBy(*self._keys).agg(*values, F.max("batch_no").alias("batch_no"))
+        return combined.select(*self._schema.names, "batch_no")
+
+
+class SummedTable(_TableWithKeys):
+    """A table of changes, which add up per key. A key whose sums are all zero has no row."""
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        is_nonzero = F.greatest(F.lit(False), *(F.col(name) != 0 for name in self._values))
+        return self._per_key(rows, F.sum).where(is_nonzero)
+
+
+class KeyedTable(_TableWithKeys):
+    """A table in which a batch's row supersedes earlier rows with the same key."""
 
     def matching(self, batch: DataFrame, before: int, within: Column | None = None) -> DataFrame:
         """The newest rows of just the keys in ``batch``; ``within`` narrows the scan by key."""
@@ -89,7 +180,8 @@ class KeyedTable(BatchTable):
         if within is not None:
             rows = rows.where(within)
         wanted = batch.select(F.struct(*self._keys).alias("_wanted")).distinct()
-        return self._newest(rows.join(wanted, F.struct(*self._keys) == F.col("_wanted"), "semi"))
+        rows = rows.join(wanted, F.struct(*self._keys) == F.col("_wanted"), "semi")
+        return self._fold(rows).drop("batch_no")
 
     def add(self, deltas: DataFrame, batch_no: int, within: Column | None = None) -> None:
         """Raise the running totals of the keys in ``deltas`` by its other columns."""
@@ -101,6 +193,5 @@ class KeyedTable(BatchTable):
         )
         self.write(totals, batch_no)
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        newest = (F.max_by(name, "batch_no").alias(name) for name in self._values)
-        return rows.groupBy(*self._keys).agg(*newest).select(*self._schema.names)
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        return self._per_key(rows, lambda name: F.max_by(name, "batch_no"))

@@ -2,20 +2,31 @@
 
 Beside a job's module lies ``<job name>.sql``: the same result written the obvious way, in DuckDB's
 dialect, with no care for scale. It documents the job, and the tests hold the job to it. The
-statements may use the tables that ``plans/common_tables.sql`` defines.
+statements may use the tables that ``plans/common_tables.sql`` defines, and other jobs' results.
 """
 
+import re
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
 _COMMON_TABLES = _PACKAGE / "plans" / "common_tables.sql"
+_TABLE_REFERENCE = re.compile(r"FROM (\w+)")
 
 
 def sql_definitions() -> dict[str, str]:
     """A self-contained statement over the source tables for each job that has one."""
     common = _COMMON_TABLES.read_text(encoding="utf-8")
-    return {
-        path.stem: f"{common}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+    statements = {
+        path.stem: path.read_text(encoding="utf-8")
         for path in sorted(_PACKAGE.rglob("*.sql"))
         if path != _COMMON_TABLES
     }
+
+    def inline(reference: re.Match) -> str:
+        other = statements.get(reference[1])
+        return f"FROM (\n{other})" if other else reference[0]
+
+    return {
+        name: f"{common}SELECT * FROM (\n{_TABLE_REFERENCE.sub(inline, statement)})"
+        for name, statement in statements.items()
+    }

@@ -3,5 +3,6 @@
 Offline terminals book sales up to ten days late and exports repeat rows at any distance, yet no
 sale may be dropped or counted twice. No watermark could therefore ever empty a state store. The
 jobs keep their state in tables instead, and each micro-batch reads only the ranges of ids and
-times that it touches and writes only what it changes.
+times that it touches and writes only what it changes. Old batches are folded together as new ones
+arrive, so the number of folders that a batch opens grows only with the logarithm of the history.
 """

@@ -13,7 +13,7 @@ from tillwatch.operators.joins import HotKeys, lookup, value_range
 from tillwatch.operators.sessions import as_spans, merge_sessions
 from tillwatch.scratch import materialize
 from tillwatch.sources import layouts
-from tillwatch.sources.batch_tables import BatchTable
+from tillwatch.sources.batch_tables import BatchTable, SummedTable
 from tillwatch.sources.tables import Data, Sources
 from tillwatch.streaming.runner import Ledger, StreamJob, enrich
 
@@ -32,7 +32,7 @@ class VelocityAlerts(StreamJob):
     def __init__(self, sources: Sources, folder: str):
         super().__init__(sources, folder)
         self._seen = Ledger(self.spark, f"{folder}/seen", layouts.METADATA.ddl)
-        self._purchases = BatchTable(self.spark, f"{folder}/purchases", _PURCHASE)
+        self._purchases = BatchTable(self.spark, f"{folder}/purchases", _PURCHASE, "transaction_ts")
         self.alerts = Ledger(self.spark, f"{folder}/alerts", _PURCHASE)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
@@ -71,11 +71,13 @@ class CustomerSessions(StreamJob):
         self._seen = Ledger(
             self.spark, f"{folder}/seen", "transaction_id bigint, transaction_ts timestamp_ntz"
         )
-        self._sessions = BatchTable(
+        self._sessions = SummedTable(
             self.spark,
             f"{folder}/sessions",
             "customer_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, "
             "purchases bigint, sign int",
+            keys=_SESSION,
+            sort_by="ended_at",
         )
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
@@ -89,13 +91,15 @@ class CustomerSessions(StreamJob):
             & (F.col("started_at") <= latest + duration(self.gap))
         )
         customers = spans.select("customer_id").distinct()
-        before = materialize(self._net(lookup(within_reach, customers, "customer_id", "semi")))
+        hot = HotKeys(within_reach, spread_by="started_at")
+        affected = lookup(within_reach, customers, "customer_id", "semi", hot=hot)
+        before = materialize(self._net(affected))
         after = merge_sessions(before.drop("sign").unionByName(spans), self.gap)
         issued, withdrawn = after.withColumn("sign", F.lit(1)), before.withColumn("sign", F.lit(-1))
         self._sessions.write(self._net(issued.unionByName(withdrawn)), batch_no)
 
     def result(self) -> DataFrame:
-        return self._net(self._sessions.read()).drop("sign")
+        return self._sessions.read().drop("sign")
 
     @staticmethod
     def _net(signed: DataFrame) -> DataFrame:
@@ -114,3 +118,9 @@ def stream_customer_sessions(
 ) -> DataFrame:
     """Maintain shopping sessions from a stream, merging those that a late sale connects."""
     return CustomerSessions.replay(spark, data, target)
+
+
+@job
+def stream_compact_state(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
+    """Maintain the shopping sessions with their state compacted midway and at the end."""
+    return CustomerSessions.replay(spark, data, target, portions=4, compact_after=(2, 4))

@@ -65,7 +65,7 @@ class FragmentJoiner(StreamJob):
 
     def __init__(self, sources: Sources, folder: str):
         super().__init__(sources, folder)
-        self._fragments = Ledger(self.spark, f"{folder}/fragments", f"feed string, {_ASSEMBLED}")
+        self._fragments = Ledger(self.spark, f"{folder}/fragments", f"{_ASSEMBLED}, feed string")
         self.completed = BatchTable(self.spark, f"{folder}/transactions", _ASSEMBLED)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:

@@ -1,14 +1,16 @@
 """What all streaming jobs share: reading the feeds, admitting each row once, and replays."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.filesystem import Folder
 from tillwatch.operators.columns import union_labelled
 from tillwatch.operators.joins import in_range_of, unseen
+from tillwatch.parallel import map_concurrently
 from tillwatch.plans.transactions import transactions
 from tillwatch.scratch import scratch_path, scratch_scope
 from tillwatch.sources.batch_tables import BatchTable
@@ -16,6 +18,10 @@ from tillwatch.sources.layouts import Layout
 from tillwatch.sources.tables import Data, Sources
 
 
+class CompactionError(Exception):
+    """Folding a stream's state would have changed its result, and was taken back."""
+
+
 class Ledger(BatchTable):
     """A table that takes each key once, in the batch in which it first appears."""
 
@@ -41,6 +47,8 @@ class StreamJob(ABC):
     """
 
     feeds: tuple[Layout, ...]
+    fan_in = 8
+    """As soon as a table has so many segments of equally many batches, they are folded into one."""
 
     def __init__(self, sources: Sources, folder: str):
         self.spark = sources.spark
@@ -67,7 +75,7 @@ class StreamJob(ABC):
             streams[feed.name] = reader.parquet(f"{inbox}/{feed.name}")
         return (
             union_labelled(streams, "feed")
-            .writeStream.foreachBatch(self._process_in_scope)
+            .writeStream.foreachBatch(self.apply)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**(trigger or {"processingTime": "1 minute"}))
             .start()
@@ -77,19 +85,60 @@ class StreamJob(ABC):
         """Process whatever has arrived since the last run, then stop."""
         self.start(inbox, availableNow=True).awaitTermination()
 
-    def _process_in_scope(self, batch: DataFrame, batch_no: int) -> None:
+    def tables(self) -> list[BatchTable]:
+        return [table for table in vars(self).values() if isinstance(table, BatchTable)]
+
+    def compact(self) -> list[str]:
+        """Fold all finished batches of each table into one segment, while the job is stopped.
+
+        The result is compared before and after. The folded segments that this run wrote are then
+        removed; those of earlier runs are never read again, and are returned for their owner.
+        """
+        commits = Folder(self.spark, f"{self.folder}/progress/commits")
+        names = commits.children() if commits.exists() else []
+        finished = max((int(name) for name in names if name.isdigit()), default=-1)
+        before = self._checksum()
+        folded = map_concurrently(self.spark, lambda table: table.fold(0, finished), self.tables())
+        if self._checksum() != before:
+            for segment in filter(None, folded):
+                segment.remove_if_own()
+            raise CompactionError(f"the state in {self.folder} is unchanged")
+        return [path for table in self.tables() for path in table.remove_folded()]
+
+    def apply(self, batch: DataFrame, batch_no: int) -> None:
+        """Process a micro-batch. All earlier ones are final now, so fold those that are due."""
+        due = 1
+        while batch_no and batch_no % (due * self.fan_in) == 0:
+            due *= self.fan_in
+
+        def fold(table: BatchTable) -> None:
+            table.fold(batch_no - due, batch_no - 1)
+            table.remove_folded()
+
+        if due > 1:
+            map_concurrently(self.spark, fold, self.tables())
         self.sources.refresh()
         with scratch_scope(self.spark):
             self.process(batch, batch_no)
 
+    def _checksum(self) -> Row:
+        digests = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)")
+        return self.result().agg(F.count("*"), F.sum(digests)).first()
+
     @classmethod
     def replay(
-        cls, spark: SparkSession, data: Data, target: str | None, portions: int = 3
+        cls,
+        spark: SparkSession,
+        data: Data,
+        target: str | None,
+        portions: int = 3,
+        compact_after: Collection[int] = (),
     ) -> DataFrame:
         """Backfill the job from stored tables, and return its result.
 
         The feeds are delivered in booking order, in ``portions``, each feed lagging behind the one
         before it. After every portion the job is started from its saved progress and stopped again.
+        Its state is compacted after the portions that ``compact_after`` lists, counting from 1.
         """
         sources = Sources.open(spark, data)
         stream_job = cls(sources, target or scratch_path(spark, "stream"))
@@ -98,10 +147,12 @@ class StreamJob(ABC):
             _in_portions(sources[feed], feed.key, portions, lag)
             for lag, feed in enumerate(cls.feeds)
         ]
-        for deliveries in zip(*schedules):
+        for portion, deliveries in enumerate(zip(*schedules), start=1):
             for feed, rows in zip(cls.feeds, deliveries):
                 rows.write.parquet(f"{inbox}/{feed.name}", mode="append")
             stream_job.catch_up(inbox)
+            if portion in compact_after:
+                stream_job.compact()
         return stream_job.result()
 
 

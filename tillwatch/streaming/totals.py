@@ -17,7 +17,7 @@ from tillwatch.plans.transactions import fraud_flags
 from tillwatch.plans.verdicts import latest_verdicts, supersedes
 from tillwatch.scratch import materialize
 from tillwatch.sources import layouts
-from tillwatch.sources.batch_tables import BatchTable, KeyedTable
+from tillwatch.sources.batch_tables import BatchTable, Editions, KeyedTable, SummedTable
 from tillwatch.sources.tables import Data, Sources
 from tillwatch.streaming.runner import Ledger, StreamJob, enrich
 
@@ -80,6 +80,7 @@ class MerchantWindows(StreamJob):
             f"{folder}/windows",
             f"merchant_id bigint, window_start timestamp_ntz, {_FRAUD_MEASURES}",
             keys=["merchant_id", "window_start"],
+            sort_by="window_start",
         )
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
@@ -111,7 +112,7 @@ class ReviewedLosses(StreamJob):
             f"merchant_id bigint, monto {MONEY}",
             keys=["transaction_id"],
         )
-        self._ranking = BatchTable(
+        self._ranking = Editions(
             self.spark,
             f"{folder}/ranking",
             f"merchant_id bigint, frauds bigint, fraud_loss {MONEY_TOTAL}, loss_rank bigint",
@@ -134,7 +135,7 @@ class ReviewedLosses(StreamJob):
         superseded = stored.join(current, "transaction_id", "semi")
         deltas = self._losses(current, sign=1).union(self._losses(superseded, sign=-1))
         losses = (
-            self._ranking.batch(batch_no - 1)
+            self._ranking.read(before=batch_no)
             .drop("loss_rank")
             .unionByName(deltas)
             .groupBy("merchant_id")
@@ -146,7 +147,7 @@ class ReviewedLosses(StreamJob):
         self._ranking.write(ranked, batch_no)
 
     def result(self) -> DataFrame:
-        return self._ranking.batch(self._ranking.next_batch_no() - 1)
+        return self._ranking.read()
 
     @staticmethod
     def _losses(verdicts: DataFrame, sign: int) -> DataFrame:
@@ -158,18 +159,24 @@ class ReviewedLosses(StreamJob):
 class DailyClose(StreamJob):
     """Merchant totals that are published once per day and never restated.
 
-    A day closes when a sale has been seen that is ``grace`` later than the day's end. Sales that
-    arrive for a closed day go to ``corrections``. Those without merchant or time count nowhere.
+    A day closes when the merchants have reached a time that is ``grace`` later than its end: a
+    tenth of those that a batch hears from, and at least a ``quorum``. So a terminal with a wrong
+    clock closes nothing, and it doesn't matter when the job runs. Sales that arrive for a closed
+    day go to ``corrections``. Those without merchant or time count nowhere.
     """
 
     feeds = (layouts.METADATA,)
     grace = timedelta(hours=24)
+    quorum = 3
 
     def __init__(self, sources: Sources, folder: str):
         super().__init__(sources, folder)
         self._seen = Ledger(self.spark, f"{folder}/seen", layouts.METADATA.ddl)
-        self._clock = BatchTable(self.spark, f"{folder}/clock", "open_from date")
-        self._accrued = BatchTable(self.spark, f"{folder}/accrued", _DAY_TOTALS)
+        self._clock = Editions(self.spark, f"{folder}/clock", "open_from date")
+        self._votes = Editions(self.spark, f"{folder}/votes", "merchant_id bigint, open_from date")
+        self._accrued = SummedTable(
+            self.spark, f"{folder}/accrued", _DAY_TOTALS, ["merchant_id", "sale_date"], "sale_date"
+        )
         self.published = BatchTable(self.spark, f"{folder}/published", _DAY_TOTALS)
         self.corrections = BatchTable(
             self.spark,
@@ -186,14 +193,11 @@ class DailyClose(StreamJob):
         self.corrections.write(sales.where(~was_open), batch_no)
         self._accrued.write(self._totals(sales.where(was_open)), batch_no)
 
-        # A terminal whose clock runs years ahead must not close every day at once.
-        credible = new.where(F.col("transaction_ts") <= F.localtimestamp() + duration(self.grace))
-        horizon = calendar_date(F.max("transaction_ts") - duration(self.grace))
-        open_from = max(was_open_from, credible.agg(horizon).first()[0] or date.min)
+        open_from = max(was_open_from, self._vote(new, batch_no))
         self._clock.write_row(batch_no, open_from=open_from.isoformat())
         # Read back, because a batch that is run again must close the days that it first chose.
         closing = was_open & (F.col("sale_date") < self._open_from(batch_no + 1).isoformat())
-        self.published.write(self._accrued_totals().where(closing), batch_no)
+        self.published.write(self._accrued.read().where(closing), batch_no)
 
     def result(self) -> DataFrame:
         """Totals by ``status``: published, correction or open. Each sale is in exactly one."""
@@ -201,13 +205,34 @@ class DailyClose(StreamJob):
         parts = {
             "published": self.published.read(),
             "correction": self._totals(self.corrections.read()),
-            "open": self._accrued_totals().where(is_open),
+            "open": self._accrued.read().where(is_open),
         }
         return union_labelled(parts, "status")
 
+    def _vote(self, new: DataFrame, batch_no: int) -> date:
+        """The first day that the merchants' latest sales leave open.
+
+        Votes that are too few for a quorum decide nothing, and are kept for the next batch.
+        """
+        horizon = calendar_date(F.col("transaction_ts") - duration(self.grace))
+        votes = materialize(
+            self._votes.read(before=batch_no)
+            .union(new.select("merchant_id", horizon))
+            .groupBy("merchant_id")
+            .agg(F.max("open_from").alias("open_from"))
+        )
+        furthest = votes.orderBy(F.desc("open_from")).take(self.quorum)
+        has_quorum = len(furthest) == self.quorum
+        self._votes.write(votes.where(F.lit(not has_quorum)), batch_no)
+        if not has_quorum:
+            return date.min
+        decile = F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY unix_date(open_from))")
+        reached = votes.agg(F.date_from_unix_date(decile.cast("int"))).first()[0]
+        return min(reached, furthest[-1].open_from)
+
     def _open_from(self, batch_no: int) -> date:
         """The first day that is still open when a batch begins."""
-        clock = self._clock.batch(batch_no - 1).first()
+        clock = self._clock.read(before=batch_no).first()
         return clock.open_from if clock else date.min
 
     @staticmethod
@@ -216,18 +241,6 @@ class DailyClose(StreamJob):
             money_total("monto").alias("total_amount"), *fraud_measures()
         )
 
-    def _accrued_totals(self) -> DataFrame:
-        return (
-            self._accrued.read()
-            .groupBy("merchant_id", "sale_date")
-            .agg(
-                money_total("total_amount").alias("total_amount"),
-                F.sum("transactions").alias("transactions"),
-                F.sum("frauds").alias("frauds"),
-                money_total("fraud_loss").alias("fraud_loss"),
-            )
-        )
-
 
 @job
 def stream_dashboard_kpis(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
