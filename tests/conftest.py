@@ -31,9 +31,23 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _given_tables(name: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / name
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(_given_tables("sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """A copy of the sample with more nulls, repeated rows and repeated keys."""
+    if not _given_tables("odd").exists():
+        pytest.skip("TEST_DATA_DIR has no folder named odd")
+    return str(_given_tables("odd"))
 
 
 @pytest.fixture(scope="session")

@@ -30,6 +30,8 @@ def test_from_csv_files_to_reports(spark, run, five_sales_dir, tmp_path):
     assert "|Food|3|2|66.67|" in run("report", warehouse, "categories")
     assert "|32.02|3|2|" in run("dashboard", warehouse, "--category", "Food")
     assert "|20.00|1|0|" in run("dashboard", warehouse, "--uncategorized")
+    run("dashboard", warehouse, "--category", "Food", "--output", tmp_path / "tiles")
+    assert spark.read.parquet(str(tmp_path / "tiles" / "category_rates")).count() == 1
     with Database.embedded(spark) as database:
         assert "|fact_transacciones|4|52.02|" in run("publish", warehouse, database.url)
 
@@ -37,6 +39,18 @@ def test_from_csv_files_to_reports(spark, run, five_sales_dir, tmp_path):
     assert "|0|" in run("sql", warehouse, "SELECT count(*) FROM dim_clientes")
 
 
+def test_sales_of_unknown_parties_can_wait_for_their_master_data(run, five_sales_dir, tmp_path):
+    run("load", tmp_path, five_sales_dir, "--placeholders")
+    assert "|151.02|" in run("sql", tmp_path, "SELECT sum(monto) FROM fact_transacciones")
+    assert "|dim_clientes|1|" in run("load", tmp_path, five_sales_dir, "--master-data")
+    assert not run("superseded", tmp_path).strip()
+
+
+def test_any_csv_file_is_imported(run, tmp_path):
+    (tmp_path / "any.csv").write_text("Price\n1.5\nN/A\n")
+    assert "|Price|double|2|1|" in run("import-csv", tmp_path / "any.csv", tmp_path / "table")
+
+
 @pytest.mark.parametrize("mode", [(), ("--strict",), ("--resumable", "monday"), ("--increment", 1)])
 def test_every_kind_of_load_fills_an_empty_warehouse(run, five_sales_dir, tmp_path, mode):
     run("load", tmp_path, five_sales_dir, *mode)

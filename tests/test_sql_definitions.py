@@ -2,6 +2,8 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
+from itertools import product
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -13,7 +15,7 @@ from tillwatch.sql_definitions import sql_definitions
 JOBS = all_jobs()
 DEFINITIONS = sql_definitions()
 CASES = [
-    *((name, dataset) for name in DEFINITIONS for dataset in ("awkward_dir", "sample_dir")),
+    *product(DEFINITIONS, ("awkward_dir", "sample_dir", "odd_dir")),
     *((name, "empty_dir") for name in JOBS),
 ]
 
@@ -47,7 +49,8 @@ def runs(request, spark):
 
     def start(pool, name, dataset):
         session = as_if_large if dataset == "awkward_dir" else spark
-        return pool.submit(run_and_compare, session, name, request.getfixturevalue(dataset))
+        with suppress(pytest.skip.Exception):
+            return pool.submit(run_and_compare, session, name, request.getfixturevalue(dataset))
 
     tests = request.session.items
     selected = [test.callspec.params for test in tests if "runs" in test.fixturenames]
@@ -62,5 +65,6 @@ def test_every_definition_belongs_to_a_job():
 
 
 @pytest.mark.parametrize("name, dataset", CASES)
-def test_job(runs, name, dataset):
+def test_job(request, runs, name, dataset):
+    request.getfixturevalue(dataset)
     runs[name, dataset].result()

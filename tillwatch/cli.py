@@ -9,17 +9,18 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.deliveries.loading import delivered_sources
+from tillwatch.deliveries.loading import Delivered
 from tillwatch.jobs import Job, all_jobs
 from tillwatch.operators.augment import COPIES
 from tillwatch.plans.staging import StagedStar
 from tillwatch.plans.star import audit_table
+from tillwatch.quality.profiles import profile_columns
 from tillwatch.reports.categories import category_fraud_rates
 from tillwatch.reports.dashboard import Dashboard
 from tillwatch.reports.merchants import most_vulnerable_merchants, ranked_merchant_losses
 from tillwatch.reports.velocity import first_purchase_gaps, purchase_gaps
 from tillwatch.session import build_session
-from tillwatch.sources.csv_files import SourceError, extract
+from tillwatch.sources.csv_files import SourceError, extract, import_csv
 from tillwatch.sources.jdbc import Database
 from tillwatch.sources.tables import Sources
 from tillwatch.streaming.behaviour import CustomerSessions, VelocityAlerts
@@ -32,10 +33,11 @@ from tillwatch.streaming.totals import (
 )
 from tillwatch.warehouse.etl import etl
 from tillwatch.warehouse.incremental import append_increment
+from tillwatch.warehouse.late_members import load_with_placeholders, merge_master_data
 from tillwatch.warehouse.load import Load
 from tillwatch.warehouse.publish import publish, published_totals
 from tillwatch.warehouse.resume import load_in_steps
-from tillwatch.warehouse.schema import STAR
+from tillwatch.warehouse.schema import PLACEHOLDERS, STAR
 from tillwatch.warehouse.store import Warehouse
 from tillwatch.warehouse.strict import load_strictly
 
@@ -62,7 +64,7 @@ SOURCE_FORMATS = {
     "parquet": Sources.open,
     "csv": extract,
     "catalog": Sources.catalog,
-    "deliveries": delivered_sources,
+    "deliveries": lambda spark, data: Delivered.read(spark, data).sources,
 }
 
 # How a job parameter of each type is written; a duration is a number of seconds.
@@ -115,9 +117,10 @@ def _etl(args: argparse.Namespace) -> None:
 
 def _load(args: argparse.Namespace) -> None:
     warehouse = _warehouse(args)
+    delivered = Delivered.read(warehouse.spark, args.data) if args.format == "deliveries" else None
 
     def stage() -> StagedStar:
-        return StagedStar.of(_sources(args))
+        return StagedStar.of(delivered.sources if delivered else _sources(args))
 
     if args.strict:
         report = load_strictly(stage(), warehouse)
@@ -128,8 +131,23 @@ def _load(args: argparse.Namespace) -> None:
         load_in_steps(stage, warehouse, args.resumable)
     elif args.increment is not None:
         append_increment(warehouse, stage(), args.increment)
+    elif args.placeholders:
+        load_with_placeholders(stage(), warehouse)
+    elif args.master_data:
+        merge_master_data(warehouse, stage().sources)
+        _emit(warehouse.read(PLACEHOLDERS).groupBy("tabla").count())
     else:
         Load.prepare(stage()).write(warehouse)
+    if delivered:
+        delivered.report_to(warehouse)
+
+
+def _superseded(args: argparse.Namespace) -> None:
+    print(*_warehouse(args).superseded(), sep="\n")
+
+
+def _import_csv(args: argparse.Namespace) -> None:
+    _emit(profile_columns(import_csv(_session(args), args.path, args.target)))
 
 
 def _reset(args: argparse.Namespace) -> None:
@@ -148,21 +166,27 @@ def _sql(args: argparse.Namespace) -> None:
 
 def _dashboard(args: argparse.Namespace) -> None:
     dashboard = Dashboard(_warehouse(args))
-    for tile in (dashboard.indicators, dashboard.top_merchants, dashboard.category_rates):
-        _emit(tile(args.selection))
+    if args.output:
+        dashboard.save(args.selection, args.output)
+    else:
+        for tile in (dashboard.indicators, dashboard.top_merchants, dashboard.category_rates):
+            _emit(tile(args.selection))
 
 
 def _publish(args: argparse.Namespace) -> None:
     warehouse = _warehouse(args)
     lines = args.properties.read_text(encoding="utf-8").splitlines() if args.properties else []
-    database = Database(warehouse.spark, args.url, dict(_setting(line) for line in lines if line))
+    properties = dict(_setting(line) for line in lines if line)
+    database = Database(warehouse.spark, args.url, properties, schema=args.schema)
     publish({table: warehouse.read(table) for table in STAR}, database)
     _emit(published_totals(database))
 
 
 def _stream(args: argparse.Namespace) -> None:
     stream_job = STREAMS[args.stream](_sources(args), args.folder)
-    if args.once:
+    if args.compact:
+        print(*stream_job.compact(), sep="\n")
+    elif args.once:
         stream_job.catch_up(args.inbox)
         _emit(stream_job.result(), args.output)
     else:
@@ -227,8 +251,15 @@ def _parser() -> argparse.ArgumentParser:
     mode.add_argument("--strict", action="store_true", help="refuse sources that break a rule")
     mode.add_argument("--resumable", metavar="ID", help="continue the load of this name, if begun")
     mode.add_argument("--increment", metavar="NO", type=int, help="append only the new sales")
+    mode.add_argument("--placeholders", action="store_true", help="keep sales of unknown parties")
+    mode.add_argument("--master-data", action="store_true", help="only fill in those parties")
 
     command("reset", _reset, "drop a warehouse's star and create it empty", stored)
+    command("superseded", _superseded, "list the folders that a warehouse no longer uses", stored)
+
+    any_csv = command("import-csv", _import_csv, "store any header CSV as a typed table")
+    any_csv.add_argument("path", help="a CSV file, or a folder of files with equal headers")
+    any_csv.add_argument("target", help="a new Parquet folder")
 
     report = command("report", _report, "run a standing report on a warehouse", stored, emitting)
     report.add_argument("report", choices=REPORTS)
@@ -236,12 +267,13 @@ def _parser() -> argparse.ArgumentParser:
     sql = command("sql", _sql, "query a warehouse's tables with Spark SQL", stored, emitting)
     sql.add_argument("statement")
 
-    dashboard = command("dashboard", _dashboard, "print the dashboard's numbers", stored)
+    dashboard = command("dashboard", _dashboard, "get the dashboard's numbers", stored, emitting)
     dashboard.add_argument("--category", dest="selection", action="append", help="default: all")
     dashboard.add_argument("--uncategorized", dest="selection", action="append_const", const=None)
 
     copy = command("publish", _publish, "copy a warehouse to a relational database", stored)
     copy.add_argument("url", help="a JDBC URL")
+    copy.add_argument("--schema", help="an existing schema; default: the connection's own")
     copy.add_argument("--properties", type=Path, help="a file of NAME=VALUE connection settings")
 
     stream = command("stream", _stream, "run a streaming job", emitting)
@@ -250,6 +282,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("inbox", help="holds a folder of arriving Parquet files for each feed")
     stream.add_argument("folder", help="where the job keeps its tables and progress")
     stream.add_argument("--once", action="store_true", help="catch up, emit the result and stop")
+    stream.add_argument("--compact", action="store_true", help="only fold the stopped job's state")
 
     run = command("run", _run, "run any job on the source tables", emitting)
     run.add_argument("job", choices=all_jobs(), metavar="job")

@@ -25,6 +25,7 @@ from tillwatch.warehouse.store import Warehouse
 
 # The categories to show. None among them selects uncategorized sales; None itself selects all.
 Selection = Collection[str | None] | None
+Tile = Callable[[Selection], DataFrame]
 
 STANDARD_SELECTIONS: Mapping[str, Selection] = {
     "all": None,
@@ -94,6 +95,18 @@ class Dashboard:
         whole_pie = rates.agg(F.sum("pct_fraude")).scalar()
         return rates.withColumn("participacion", float_percentage("pct_fraude", whole_pie))
 
+    def save(self, selection: Selection, output: str) -> dict[str, DataFrame]:
+        """Write all rows of every tile for a selection under ``output``, and return them."""
+        return self.save_tiles(lambda tile: tile(selection), output)
+
+    def save_tiles(self, ask: Callable[[Tile], DataFrame], output: str) -> dict[str, DataFrame]:
+        """Write the categories, and what ``ask`` gets of each tile, to ``<output>/<name>``."""
+        tiles = (self.indicators, self.top_merchants, self.category_rates)
+        rows = {tile.__name__: ask(tile) for tile in tiles} | {"categories": self.categories()}
+        spark = self._totals.sparkSession
+        stored = map_concurrently(spark, lambda name: store(rows[name], f"{output}/{name}"), rows)
+        return dict(zip(rows, stored))
+
     def _per_category(self, selection: Selection, *measures: str) -> DataFrame:
         selected = filter_categories(self._totals, selection)
         return selected.groupBy("categoria").agg(*(F.sum(name).alias(name) for name in measures))
@@ -121,8 +134,7 @@ class WideView:
 
 
 def for_selections(
-    tile: Callable[[Selection], DataFrame],
-    selections: Mapping[str, Selection] = STANDARD_SELECTIONS,
+    tile: Tile, selections: Mapping[str, Selection] = STANDARD_SELECTIONS
 ) -> DataFrame:
     """A tile's rows for several selections, told apart by ``seleccion``."""
     return union_labelled({name: tile(chosen) for name, chosen in selections.items()}, "seleccion")
@@ -142,15 +154,7 @@ def dashboard_base(spark: SparkSession, data: Data) -> DataFrame:
 def dashboard_report(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Store every dashboard tile for the standard selections, and return the indicators."""
     target = target or scratch_path(spark, "dashboard-report")
-    dashboard = Dashboard(SourceStar.open(spark, data))
-    tiles = {
-        "indicators": for_selections(dashboard.indicators),
-        "top_merchants": for_selections(dashboard.top_merchants),
-        "category_rates": for_selections(dashboard.category_rates),
-        "categories": dashboard.categories(),
-    }
-    stored = map_concurrently(spark, lambda name: store(tiles[name], f"{target}/{name}"), tiles)
-    return dict(zip(tiles, stored))["indicators"]
+    return Dashboard(SourceStar.open(spark, data)).save_tiles(for_selections, target)["indicators"]
 
 
 @job
