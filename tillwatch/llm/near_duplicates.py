@@ -131,7 +131,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
         .agg(F.min("node").alias("pivot"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
     )
-    return materialize(lookup(members, shared, "bucket"))
+    return materialize(lookup(members, shared, "bucket", hot=HotKeys(members, spread_by="node")))
 
 
 def _around_pivots(members: DataFrame) -> DataFrame:
@@ -156,7 +156,7 @@ def _unsettled(members: DataFrame, stars: DataFrame) -> DataFrame:
         .agg(F.min("bucket").alias("bucket"))
     )
     is_outsider = F.col("root") != F.col("main_class")
-    return lookup(rooted, buckets, "bucket").select(
+    return lookup(rooted, buckets, "bucket", hot=HotKeys(rooted, spread_by="node")).select(
         F.col("bucket").alias("group"), "node", "load", is_outsider.alias("active")
     )
 
