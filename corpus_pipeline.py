@@ -16,7 +16,7 @@ from tillwatch.llm.near_duplicates import drop_near_duplicates
 from tillwatch.llm.secret_scan import common_identifiers, redact_secrets
 from tillwatch.llm.tables import read_table
 from tillwatch.llm.toxicity import corpus_lexicon, drop_toxic
-from tillwatch.scratch import materialize
+from tillwatch.scratch import scratch_path, scratch_scope, store
 from tillwatch.session import build_session
 
 
@@ -58,10 +58,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents in ``sf_dir``."""
+    """Apply the stages to the documents in ``sf_dir``; each frees its working tables as it ends."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            docs = store(stage(spark, docs, sf_dir), path)
     return docs
 
 
