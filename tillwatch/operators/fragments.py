@@ -77,7 +77,7 @@ def expand_repeats(rows: DataFrame, numbered: bool = False, most: int | None = N
     if most is None or most > _REPEATS_PER_BLOCK:
         block = F.lit(_REPEATS_PER_BLOCK)
         further = rows.where(last >= block).withColumn(
-            "_block_start", F.explode(F.sequence(block, last, block))
+            "_block_start", F.explode(F.sequence(block, F.greatest(last, block), block))
         )
         tasks = shuffle_partitions(rows.sparkSession)
         blocks = blocks.union(further.repartition(tasks, *further.columns))

@@ -8,7 +8,7 @@ WITH stored AS (
                AS minutos_desde_ultima_compra
     FROM stored
     WINDOW in_time AS (PARTITION BY customer_id ORDER BY fecha_completa, transaction_id)
-    ORDER BY customer_id, row_number() OVER in_time
+    ORDER BY customer_id, fecha_completa, transaction_id, fecha_transaccion_anterior NULLS FIRST
     LIMIT 100
 ), worst AS (
     SELECT nombre_comercio, ubicacion,
