@@ -9,6 +9,7 @@ from tests.llm.corpora import DOCUMENTS, document, edited, prose
 from tests.support import frame, rows_of
 from tillwatch.llm import near_duplicates
 from tillwatch.llm.bag_minhash import bag_signatures
+from tillwatch.llm.linking import deal_into_tiles
 from tillwatch.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 
 
@@ -69,6 +70,22 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, monkeypatch):
     assert rows_of(near_duplicate_classes(docs)) == [(n, c, sizes[c]) for n, c in expected.items()]
 
 
+def test_texts_that_share_only_boilerplate_are_not_compared_in_pairs(spark, monkeypatch):
+    largest = []
+
+    def counting(members, block_load):
+        largest.append(max(row["count"] for row in members.groupBy("group").count().collect()))
+        return deal_into_tiles(members, block_load)
+
+    monkeypatch.setattr(near_duplicates, "deal_into_tiles", counting)
+    monkeypatch.setattr(near_duplicates, "_BLOCK_TEXTS", 16)
+    rows = [document(n, f"{prose(0, 100)} {prose(n, 20)}") for n in range(1, 3000)]
+    classes = near_duplicate_classes(frame(spark, DOCUMENTS, rows))
+    assert classes.where("class_size > 1").isEmpty()
+    around_a_pivot, in_pairs = largest
+    assert around_a_pivot > 1000 and in_pairs <= 2 * 16
+
+
 def test_odd_rows_each_get_a_class(odd_docs):
     assert rows_of(near_duplicate_classes(odd_docs)) == [
         *[(None, None, 1), (None, 1, 4), (None, 6, 4), (-(2**63), -(2**63), 1)],

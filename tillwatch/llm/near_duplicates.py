@@ -2,15 +2,17 @@
 
 1. Equal texts collapse to one node, whose BagMinHash signature is cut into bands. Nodes that agree
    in a band share a bucket.
-2. Every member of a bucket is verified against the bucket's first. That links nearly all of a group
-   of near copies with work in proportion to its size.
+2. Every member of a bucket is verified against the bucket's first, and in a large bucket also its
+   shortest. That links nearly all of a group of near copies with work in proportion to its size.
 3. Where a bucket still spans several classes, the members outside its largest class are verified
-   against all the others, in tiles.
+   against all the others, in tiles. A crowded bucket first loses the members that have too many
+   shingles of their own to reach the threshold, such as texts that share only some boilerplate.
 
 So the classes are exactly those that verifying every pair of every bucket would give. No bucket is
 capped, and verifying means the true multiset overlap of the whole texts.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -52,8 +54,9 @@ from tillwatch.operators.joins import HotKeys, lookup
 from tillwatch.operators.ranking import top_per_group
 from tillwatch.scratch import materialize
 
-_BLOCK_BYTES = 2 << 20
+_BLOCK_SHINGLES = 320_000
 _BLOCK_TEXTS = 512
+_LARGE_BUCKET = 64
 _SIGNED_AT_ONCE = 128
 
 
@@ -96,39 +99,47 @@ class Similarity:
         is_new[offsets[:-1]] = True
         return owners_of(offsets), hashes, is_new
 
-    def signatures(self, texts: pa.Array) -> np.ndarray:
+    def numbered_shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Numbering the repeats of a shingle turns multisets into sets with the same overlaps."""
+        owners, hashes, is_new = self.shingles(texts)
+        return owners, (hashes ^ mix(occurrence_numbers(is_new))).view(np.int64)
+
+    def signatures(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's number of shingles, and its signature."""
         owners, hashes, is_new = self.shingles(texts)
         weights = np.diff(np.flatnonzero(is_new), append=len(is_new))
-        size = self.bands * self.band_size
-        return bag_signatures(len(texts), owners[is_new], hashes[is_new], weights, size)
+        bags = owners[is_new], hashes[is_new], weights
+        return np.bincount(owners), bag_signatures(len(texts), *bags, self.bands * self.band_size)
 
-    def buckets(self, texts: pa.Array) -> pa.Array:
-        """For each text, a hash of each band of its signature."""
+    def sign(self, texts: pa.Array) -> pa.Array:
+        """For each text, its ``size`` and as ``buckets`` a hash of each band of its signature."""
         starts = range(0, len(texts), _SIGNED_AT_ONCE)
-        signatures = np.vstack([self.signatures(texts.slice(n, _SIGNED_AT_ONCE)) for n in starts])
+        parts = (self.signatures(texts.slice(start, _SIGNED_AT_ONCE)) for start in starts)
+        sizes, signatures = map(np.concatenate, zip(*parts))
         hashed = mix(np.arange(self.bands, dtype=np.uint64))
         for components_of_bands in np.split(signatures, self.band_size, axis=1):
             hashed = mix(hashed ^ components_of_bands)
-        return to_lists(np.arange(len(texts) + 1) * self.bands, hashed.view(np.int64).ravel())
+        buckets = to_lists(np.arange(len(texts) + 1) * self.bands, hashed.view(np.int64).ravel())
+        return pa.StructArray.from_arrays([sizes, buckets], ["size", "buckets"])
 
     def verify(self, tile: pa.Table) -> pa.Table:
         """Links that connect all texts of a tile whose multiset overlap reaches the threshold."""
-        owners, hashes, is_new = self.shingles(tile["text"].combine_chunks())
+        owners, elements = self.numbered_shingles(tile["text"].combine_chunks())
         left, right = tile_sides(tile)
-        # Numbering the repeats of a shingle turns the multisets into sets with the same overlaps.
-        common = overlaps(owners, hashes ^ mix(occurrence_numbers(is_new)), left, right)
-        sizes = np.bincount(owners)
+        common, sizes = overlaps(owners, elements, left, right), np.bincount(owners)
         alike = common / (sizes[left, None] + sizes[right] - common) >= self.threshold
         first, second = np.nonzero(alike)
         return spanning_forest(tile["node"].to_numpy(), left[first], right[second])
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """The members of all buckets that have several, each with its bucket's first as ``pivot``."""
-    members = nodes.select(F.explode("buckets").alias("bucket"), "node", "load")
+    """The members of all buckets that have several, each with its bucket's ``pivots``."""
+    members = nodes.select(F.explode("buckets").alias("bucket"), "node", "size")
+    shortest = F.when(F.count("*") > _LARGE_BUCKET, F.min_by("node", "size"))
+    pivots = F.array_compact(F.array(F.min("node"), shortest))
     shared = materialize(
         members.groupBy("bucket")
-        .agg(F.min("node").alias("pivot"), F.count("*").alias("members"))
+        .agg(pivots.alias("pivots"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
     )
     return materialize(lookup(members, shared, "bucket", hot=HotKeys(members, spread_by="node")))
@@ -136,46 +147,89 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
 
 def _around_pivots(members: DataFrame) -> DataFrame:
     """One group per pivot, of all nodes that share any bucket with it."""
-    is_pivot = F.col("node") == F.col("pivot")
-    stars = members.select(F.col("pivot").alias("group"), "node", "load", is_pivot.alias("active"))
-    return stars.distinct()
+    stars = members.select(F.explode("pivots").alias("group"), "node", "size").distinct()
+    return stars.withColumn("active", F.col("node") == F.col("group"))
+
+
+def _private_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each node that has any, the number of its shingles that none of the other texts has."""
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners, elements = similarity.numbered_shingles(batch["text"])
+            yield pa.record_batch({"shingle": elements, "node": batch["node"].take(owners)})
+
+    return (
+        texts.mapInArrow(shingle, "shingle long, node long")
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .where(F.col("holders") == 1)
+        .groupBy("node")
+        .agg(F.count("*").alias("private"))
+    )
+
+
+def _thin_out_crowds(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Take the members out of crowded buckets that can be shown to have no link in them.
+
+    A text shares at most the shingles that are not its alone, and its partner is at least as long
+    as that overlap and as the bucket's shortest text. This bounds their similarity from above.
+    """
+    is_crowded = F.col("members") > 2 * _BLOCK_TEXTS
+    crowd = members.where(is_crowded)
+    if crowd.isEmpty():
+        return members
+    private = _private_shingles(texts.join(crowd, "node", "semi"), similarity)
+    shortest = crowd.groupBy("bucket").agg(F.min("size").alias("shortest"))
+    overlap = F.col("size") - F.zeroifnull("private")
+    best = overlap / (F.col("size") + F.greatest("shortest", overlap) - overlap)
+    hopeful = lookup(
+        crowd.join(private, "node", "left"),
+        shortest,
+        "bucket",
+        where=best >= similarity.threshold,
+        hot=HotKeys(crowd, spread_by="node"),
+    )
+    return members.where(~is_crowded).union(hopeful.select(members.columns))
 
 
 def _unsettled(members: DataFrame, stars: DataFrame) -> DataFrame:
     """The buckets that may hide further links; members outside the largest class are active."""
     rooted = materialize(with_root(members.where(F.col("members") > 2), stars))
-    main_class = F.max_by("root", F.struct("size", "root")).alias("main_class")
+    main_class = F.max_by("root", F.struct("nodes", "root")).alias("main_class")
     buckets = (
         rooted.groupBy("bucket", "root")
-        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("cast"))
+        .agg(F.count("*").alias("nodes"), F.bit_xor(F.xxhash64("node")).alias("roster"))
         .groupBy("bucket")
-        .agg(main_class, F.count("*").alias("classes"), F.bit_xor("cast").alias("cast"))
+        .agg(main_class, F.count("*").alias("classes"), F.bit_xor("roster").alias("roster"))
         .where(F.col("classes") > 1)
         # The same nodes tend to meet in many bands, and once is enough.
-        .groupBy("cast", "main_class")
+        .groupBy("roster", "main_class")
         .agg(F.min("bucket").alias("bucket"))
     )
     is_outsider = F.col("root") != F.col("main_class")
     return lookup(rooted, buckets, "bucket", hot=HotKeys(rooted, spread_by="node")).select(
-        F.col("bucket").alias("group"), "node", "load", is_outsider.alias("active")
+        F.col("bucket").alias("group"), "node", "size", is_outsider.alias("active")
     )
 
 
 def _verified_links(groups: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    tiles = lookup(deal_into_tiles(materialize(groups), _BLOCK_BYTES), texts, "node")
+    load = F.greatest("size", F.lit(_BLOCK_SHINGLES // _BLOCK_TEXTS))
+    tiles = deal_into_tiles(materialize(groups.withColumn("load", load)), _BLOCK_SHINGLES)
     return materialize(
-        tiles.groupBy(*TILE).applyInArrow(lambda tile: similarity.verify(tile), LINKS)
+        lookup(tiles, texts, "node")
+        .groupBy(*TILE)
+        .applyInArrow(lambda tile: similarity.verify(tile), LINKS)
     )
 
 
 def _classify(rows: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """From ``(id, text)``: the stored ``(id, key)`` of all rows, and the class of each key."""
     rows = rows.withColumn("key", content_key("text"))
-    load = F.greatest(F.octet_length("text"), F.lit(_BLOCK_BYTES // _BLOCK_TEXTS)).alias("load")
-    buckets = map_batches("text", lambda: similarity.buckets, "array<long>").alias("buckets")
+    signature = map_batches("text", lambda: similarity.sign, "size long, buckets array<long>")
     with short_lived_shuffles(rows.sparkSession):
-        signed = materialize(rows.select("id", "key", load, buckets))
-        nodes = collapse_copies(signed, "load", "buckets")
+        signed = materialize(rows.withColumn("signed", signature).select("id", "key", "signed.*"))
+        nodes = collapse_copies(signed, "size", "buckets")
         members = _bucket_members(nodes)
 
         candidates = nodes.join(members.select("node").distinct(), "node", "semi")
@@ -186,8 +240,8 @@ def _classify(rows: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
             .dropDuplicates(["node"])
         )
         stars = components(_verified_links(_around_pivots(members), texts, similarity))
-        further = _verified_links(_unsettled(members, stars), texts, similarity)
-        stars = components(stars.union(further))
+        unsettled = _unsettled(_thin_out_crowds(members, texts, similarity), stars)
+        stars = components(stars.union(_verified_links(unsettled, texts, similarity)))
         return signed, materialize(with_class(nodes.select("node", "id", "key", "copies"), stars))
 
 
