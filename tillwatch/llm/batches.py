@@ -25,6 +25,9 @@ def map_batches(values: Column | str, make_kernel: Callable[[], Kernel], returns
         for batch in batches:
             kernel = kernel or make_kernel()
             yield kernel(batch)
+        # The worker lives on, and would keep all memory that its largest task has needed.
+        del kernel
+        pa.default_memory_pool().release_unused()
 
     limit_batches(SparkSession.active())
     return F.arrow_udf(evaluate, returns)(values)

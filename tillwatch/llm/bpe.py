@@ -11,6 +11,7 @@ import os
 import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from hashlib import sha256
 from itertools import pairwise
 from pathlib import Path
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillwatch.llm.arrays import from_lists, offsets_of, ranges, split_words, to_lists
+from tillwatch.llm.arrays import from_lists, offsets_of, split_words, to_lists
 from tillwatch.llm.batches import map_batches
 from tillwatch.llm.tables import content_key, read_table, whole_text
 
@@ -31,9 +32,9 @@ DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
 _FIRST_WINDOW = 48
 _AGREEING_TOKENS = 6
-_CACHED_WORDS = 500_000
+_CACHE_BYTES = 24 << 20
 _WORDS_PER_CALL = 256
-_ID_BYTES = 4
+_IDS = pa.list_(pa.int32())
 
 
 @dataclass(frozen=True)
@@ -91,7 +92,7 @@ class TreeEncoder:
             and not len(self._ids(" \t\n\v\f\r"))
             and all(token.split() == [token] for token in specials)
         )
-        self._word_ids: dict[str, bytes] = {}
+        self._forget_words()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Halve each text down to leaves, encode all leaves at once, and join them."""
@@ -118,7 +119,7 @@ class TreeEncoder:
         ]
         bounds = pairwise(offsets_of(lists.value_lengths().to_numpy()))
         joined = [self._join_all(spans[start:end]).ids for start, end in bounds]
-        return pa.array(joined, pa.list_(pa.int32()))
+        return pa.array(joined, _IDS)
 
     def _join_all(self, spans: Sequence[_Span]) -> _Span:
         if len(spans) == 1:
@@ -152,26 +153,31 @@ class TreeEncoder:
     def _encode_leaves(self, leaves: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not self._words_are_independent:
             encoded = [self._ids(leaf) for leaf in leaves.to_pylist()]
-            return from_lists(pa.array(encoded, pa.list_(pa.int32())))
+            return from_lists(pa.array(encoded, _IDS))
         words = split_words(leaves, pc.ascii_split_whitespace)
-        packed = self._encode_words(words.vocabulary.to_pylist())
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // _ID_BYTES
-        in_text = lengths[words.codes]
-        places = ranges(offsets_of(lengths)[words.codes], in_text)
-        return offsets_of(in_text)[words.offsets], np.frombuffer(b"".join(packed), np.int32)[places]
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        if len(self._word_ids) > _CACHED_WORDS:
-            self._word_ids.clear()
-        unseen = [word for word in words if word not in self._word_ids]
+        places = self._learn_words(words.vocabulary)
+        offsets, ids = from_lists(self._word_ids.take(places[words.codes]))
+        return offsets[words.offsets], ids
+
+    def _forget_words(self) -> None:
+        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _IDS)
+
+    def _learn_words(self, words: pa.Array) -> np.ndarray:
+        """Encode the distinct words that are new to this task; return where each is cached."""
+        if self._words.nbytes + self._word_ids.nbytes > _CACHE_BYTES:
+            self._forget_words()
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        unseen = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(unseen))
+        encoded = [self._word_ids]
         for first in range(0, len(unseen), _WORDS_PER_CALL):
-            some = unseen[first : first + _WORDS_PER_CALL]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoded.ids, np.int32).tobytes()
-            bounds = np.searchsorted(encoded.word_ids, range(len(some) + 1)) * _ID_BYTES
-            pieces = (ids[start:end] for start, end in pairwise(bounds.tolist()))
-            self._word_ids.update(zip(some, pieces))
-        return [self._word_ids[word] for word in words]
+            some = unseen.slice(first, _WORDS_PER_CALL).to_pylist()
+            tokens = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            bounds = np.searchsorted(tokens.word_ids, range(len(some) + 1))
+            encoded.append(to_lists(bounds, np.array(tokens.ids, np.int32)))
+        self._words = pa.concat_arrays([self._words, unseen])
+        self._word_ids = pa.concat_arrays(encoded)
+        return places
 
 
 class _Decoder:
@@ -248,19 +254,25 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     return map_batches(ids, lambda: _Decoder(vocabulary), "string")
 
 
-def _digest_ids(lists: pa.Array) -> pa.Array:
+def _digests(decoder: _Decoder, lists: pa.Array) -> pa.Array:
+    """Of each list of ids as unsigned 32-bit integers, and of the text that it decodes to."""
     offsets, ids = from_lists(lists)
     packed = ids.astype("<u4")
-    digests = [sha256(packed[start:end]).hexdigest() for start, end in pairwise(offsets)]
-    return pa.array(digests, pa.string())
+    of_ids = [sha256(packed[start:end]).hexdigest() for start, end in pairwise(offsets)]
+    of_texts = [sha256(text.as_buffer()).hexdigest() for text in decoder(lists)]
+    return pa.StructArray.from_arrays([of_ids, of_texts], ["ids_sha256", "decoded_sha256"])
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode every document, and return digests of both results."""
     vocabulary = Vocabulary.load(tokenizer)
-    return encode(read_table(spark, data_dir, "documents"), vocabulary).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        map_batches("ids", lambda: _digest_ids, "string").alias("ids_sha256"),
-        F.sha2(decode("ids", vocabulary), 256).alias("decoded_sha256"),
+    digests = map_batches(
+        "ids",
+        lambda: partial(_digests, _Decoder(vocabulary)),
+        "ids_sha256 string, decoded_sha256 string",
+    )
+    return (
+        encode(read_table(spark, data_dir, "documents"), vocabulary)
+        .withColumn("digests", digests)
+        .select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "digests.*")
     )
