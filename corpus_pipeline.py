@@ -31,9 +31,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Redact every secret. The documents stay, with their lengths counted anew."""
-    redacted = redact_secrets(docs, common_identifiers(docs))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    """Redact every secret. All documents stay, and ``n_chars`` changes by as much as the text."""
+    n_chars, length = F.col("n_chars"), F.zeroifnull(F.length("text"))
+    identifiers = common_identifiers(docs)
+    redacted = redact_secrets(docs.withColumn("n_chars", n_chars - length), identifiers)
+    return redacted.withColumn("n_chars", n_chars + length)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
