@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import edited, prose
 from tests.support import frame
-from tillwatch.llm.fingerprints import OrderMinHash, fingerprint, likeness, with_fingerprints
+from tillwatch.llm.fingerprints import OrderMinHash, fingerprints, likeness, with_fingerprints
 
 
 def measured(spark, pairs, shape):
     texts = frame(spark, "a string, b string", pairs).coalesce(1)
-    prints = texts.select(*(fingerprint(side, shape).alias(side) for side in "ab"))
-    return [row[0] for row in prints.select(likeness(F.col("a"), F.col("b"))).collect()]
+    prints = fingerprints("a", "b", shape=shape)
+    return [row[0] for row in texts.select(likeness(prints[0], prints[1])).collect()]
 
 
 def collision_chance(first, second, k):

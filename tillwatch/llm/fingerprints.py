@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import GOLDEN, mix, occurrence_numbers, run_starts
+from tillwatch.llm.arrays import GOLDEN, mix, occurrence_numbers, offsets_of, run_starts, to_lists
 from tillwatch.llm.batches import map_batches
 from tillwatch.llm.tables import whole_text
 
@@ -45,8 +45,10 @@ class _Sketcher:
         # Multiplying by an odd number permutes the 32-bit integers.
         self._permutations = (draws.astype(np.uint32) | 1)[:, None]
 
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        return pa.array([self._sketch(text) for text in texts.to_pylist()], pa.binary())
+    def __call__(self, lists: pa.Array) -> pa.Array:
+        texts = lists.flatten().dictionary_encode()
+        sketches = pa.array(map(self._sketch, texts.dictionary.to_pylist()), pa.binary())
+        return to_lists(offsets_of(lists.value_lengths().to_numpy()), sketches.take(texts.indices))
 
     def _sketch(self, text: str) -> bytes:
         kmers, places = self._numbered_kmers(text)
@@ -92,9 +94,12 @@ class _Sketcher:
         return chosen
 
 
-def fingerprint(text: Column | str, shape: OrderMinHash = OrderMinHash()) -> Column:
-    """The fingerprint of a whole text, four bytes per tuple. Null is taken as the empty text."""
-    return map_batches(whole_text(text), lambda: _Sketcher(shape), "binary")
+def fingerprints(*texts: Column | str, shape: OrderMinHash = OrderMinHash()) -> Column:
+    """An array with the fingerprint of each whole text, four bytes per tuple.
+
+    Null is taken as the empty text. Equal texts in the same or nearby rows are sketched only once.
+    """
+    return map_batches(F.array(*map(whole_text, texts)), lambda: _Sketcher(shape), "array<binary>")
 
 
 def with_fingerprints(
@@ -105,7 +110,7 @@ def with_fingerprints(
     It depends on the text alone: repeated rows and nulls elsewhere pass through, null and empty
     texts share one fingerprint, texts of any length are read whole, and no rows give no rows.
     """
-    return docs.withColumn("fingerprint", fingerprint(text, shape))
+    return docs.withColumn("fingerprint", fingerprints(text, shape=shape)[0])
 
 
 def likeness(first: Column, second: Column) -> Column:
