@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.nulls import filled
-from tillwatch.functions.numbers import MONEY, fits
+from tillwatch.functions.numbers import MONEY, fits, to_score
 from tillwatch.functions.times import epoch_micros, timestamp_text
 from tillwatch.jobs import job
 from tillwatch.operators.columns import union_labelled
@@ -44,6 +44,7 @@ def keyed_facts(screened: StagedStar, after: int = 0) -> DataFrame:
         OrderedGroups(accepted, by=[], order=["transaction_id"], stored=True, size=size)
         .scan(rows_through=running_sum("repeats"))
         .withColumn("rows_before", F.col("rows_through") - F.col("repeats"))
+        .withColumn("anomaly_score", to_score("anomaly_score"))
     )
     repeated = expand_repeats(reserved, numbered=True, most=most_repeats)
     facts = screened.multiply(repeated).where(fits("monto", MONEY))
