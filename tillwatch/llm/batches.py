@@ -1,5 +1,7 @@
 """Column functions that run on Arrow batches of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -12,9 +14,16 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def limit_batches(spark: SparkSession) -> None:
-    """Keep batches to 4 MB unless the session says otherwise; kernels need some 30 times that."""
+    """Keep batches to 2 MB unless the session says otherwise; kernels need some 20 times that."""
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "4m")
+        spark.conf.set(_BATCH_BYTES, "2m")
+
+
+def _release_memory() -> None:
+    """A worker lives on, and its allocators would keep all that its largest batch has needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
 
 
 def map_batches(values: Column | str, make_kernel: Callable[[], Kernel], returns: str) -> Column:
@@ -25,9 +34,9 @@ def map_batches(values: Column | str, make_kernel: Callable[[], Kernel], returns
         for batch in batches:
             kernel = kernel or make_kernel()
             yield kernel(batch)
-        # The worker lives on, and would keep all memory that its largest task has needed.
+            _release_memory()
         del kernel
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     limit_batches(SparkSession.active())
     return F.arrow_udf(evaluate, returns)(values)

@@ -166,7 +166,10 @@ class TreeEncoder:
         """Encode the distinct words that are new to this task; return where each is cached."""
         if self._words.nbytes + self._word_ids.nbytes > _CACHE_BYTES:
             self._forget_words()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # The hash table is built of the batch's words, which are far fewer than those cached.
+        in_batch = pc.index_in(self._words, words)
+        places = np.full(len(words), -1, np.int32)
+        places[in_batch.drop_null()] = pc.indices_nonzero(in_batch.is_valid())
         unseen = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(unseen))
         encoded = [self._word_ids]
