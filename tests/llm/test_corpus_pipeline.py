@@ -63,3 +63,9 @@ def test_the_small_source_is_repeated_and_every_row_is_encoded(results, odd_docs
 
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     assert run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
+
+
+def test_a_corpus_without_any_text_comes_down_to_one_empty_document(spark, tmp_path):
+    blank = [document(n, None, None) for n in range(20)]
+    folder = write_corpus(spark, tmp_path, blank[:16], blank[16:])
+    assert run(spark, folder).collect() == [(0, "en", None, [], 0)]
