@@ -5,6 +5,7 @@ import numpy as np
 from tests.llm.brute_force import least_reachable
 from tests.support import frame, rows_of
 from tillwatch.llm import similar_vectors
+from tillwatch.llm.linking import deal_into_tiles
 from tillwatch.llm.similar_vectors import Forest, link_vectors
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
@@ -47,6 +48,21 @@ def test_pairs_right_at_the_threshold_are_found(spark):
     assert np.mean([n_links == 1 for _, n_links, _, _ in rows]) >= 0.999
 
 
+def test_vectors_without_a_partner_are_not_sent_to_their_leaves(spark, monkeypatch):
+    sent = []
+
+    def recording(members, block_load):
+        sent.append(members.count())
+        return deal_into_tiles(members, block_load)
+
+    monkeypatch.setattr(similar_vectors, "deal_into_tiles", recording)
+    draw = np.random.default_rng(2)
+    apart = unit(draw.normal(size=(3000, 64)))
+    rows = linked(spark, np.vstack([apart, at_cosine(apart[:10], 0.96, draw)]), Forest())
+    assert [n for n, n_links, _, _ in rows if n_links] == [*range(10), *range(3000, 3010)]
+    assert sent[0] < len(rows)
+
+
 def test_unusable_vectors_link_with_nothing_and_repeats_with_each_other(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     usable = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300, 1e298]), (None, [1e-320, 0.0])]

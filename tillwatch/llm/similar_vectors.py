@@ -5,12 +5,16 @@ to both sides, so that near neighbours seldom part. A branch's plane follows fro
 so no tree is stored and every vector finds its own way down. Branches that stay crowded are split
 further, and what no plane separates is compared in tiles.
 
+A vector is in many leaves, and has no partner in most. So leaves first compare 16-byte sketches,
+and a whole vector travels only to the leaves in which another's sketch is near its own.
+
 A pair that shares several leaves is counted only in the first of them, which lets link counts be
 added up without ever listing the pairs.
 """
 
 import math
 from dataclasses import dataclass
+from itertools import accumulate
 from statistics import NormalDist
 
 import numpy as np
@@ -39,6 +43,9 @@ _FURTHER_LEVELS = (3, 3)
 _BLOCK_VECTORS = 1024
 _CELLS_AT_ONCE = 1 << 20
 _SCREENING_SLACK = 1e-3
+_SKETCH_BITS = 128
+# Of the pairs that the recall allows to be missed, so many may be lost to their sketches.
+_SKETCH_SHARE = 0.001
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -81,8 +88,25 @@ class Forest:
         zone = 2 * self.spill / gap
         excess = gap * (normal.pdf(zone) - zone * normal.cdf(-zone))
         parted = 2 * excess * NormalDist(0, math.sqrt((1 + self.threshold) / 2)).pdf(0)
-        missed = max(1 - (1 - parted) ** levels, 1 - self.recall)
-        return math.ceil(math.log(1 - self.recall, missed))
+        allowed = (1 - self.recall) * (1 - _SKETCH_SHARE)
+        return math.ceil(math.log(allowed, max(1 - (1 - parted) ** levels, allowed)))
+
+    def sketch_reach(self) -> int:
+        """In how many bits the sketches of a link may differ; each does by its angle over pi."""
+        flip, bits = math.acos(self.threshold) / math.pi, _SKETCH_BITS
+        chances = (math.comb(bits, n) * flip**n * (1 - flip) ** (bits - n) for n in range(bits))
+        allowed = (1 - self.recall) * _SKETCH_SHARE
+        return sum(1 - within > allowed for within in accumulate(chances))
+
+    def shortlist(self, leaf: pa.Table, reach: int) -> pa.Table:
+        """The members of a leaf whose sketch is within ``reach`` bits of another member's."""
+        size = len(leaf)
+        words = np.frombuffer(b"".join(leaf["sketch"].to_pylist()), np.uint64).reshape(size, -1)
+        step, neighbours = max(_CELLS_AT_ONCE // size, 1), []
+        for start in range(0, size, step):
+            apart = sum(np.bitwise_count(w[start : start + step, None] ^ w) for w in words.T.copy())
+            neighbours.append(np.count_nonzero(apart <= reach, axis=1) - 1)
+        return leaf.select(["node", "group"]).filter(np.concatenate(neighbours) > 0)
 
     def compare(self, tile: pa.Table) -> pa.Table:
         """For each vector of a tile with new links: their number, and a ``hub`` they lead to."""
@@ -110,7 +134,10 @@ class Forest:
 
 
 class _Descent:
-    """Takes each vector from its ``branches`` some levels further down."""
+    """Takes each vector from its ``branches`` some levels further down, and sketches it.
+
+    A sketch says on which side of each of some planes, none of them a tree's, the vector lies.
+    """
 
     def __init__(self, forest: Forest, levels: int):
         self._forest = forest
@@ -119,21 +146,26 @@ class _Descent:
     def __call__(self, batch: pa.Array) -> pa.Array:
         vectors = batch.field("vector")
         lengths = vectors.value_lengths().to_numpy()
-        reached = []
+        sketches, reached = np.empty((len(batch), _SKETCH_BITS // 8), np.uint8), []
         for length in np.unique(lengths):
             chosen = np.flatnonzero(lengths == length)
             offsets, branches = from_lists(batch.field("branches").take(chosen))
             units = _unit(_matrix(vectors.take(chosen)))
-            owners, branches = self._descend(units, owners_of(offsets), branches.view(np.uint64))
+            shape = _DIRECTIONS + _SKETCH_BITS, length
+            normals = np.random.RandomState(self._forest.seed).normal(size=shape).astype(np.float32)
+            sketches[chosen] = np.packbits(units @ normals[_DIRECTIONS:].T > 0, axis=1)
+            owners, branches = self._descend(
+                units, normals[:_DIRECTIONS], owners_of(offsets), branches.view(np.uint64)
+            )
             reached.append((chosen[owners], branches.view(np.int64)))
         owners, branches = map(np.concatenate, zip(*reached))
-        return to_lists(offsets_of(np.bincount(owners)), branches[owners.argsort()])
+        leaves = to_lists(offsets_of(np.bincount(owners)), branches[owners.argsort()])
+        packed = pa.array(map(bytes, sketches), pa.binary())
+        return pa.StructArray.from_arrays([packed, leaves], ["sketch", "leaves"])
 
     def _descend(
-        self, units: np.ndarray, owners: np.ndarray, branches: np.ndarray
+        self, units: np.ndarray, directions: np.ndarray, owners: np.ndarray, branches: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        shape = _DIRECTIONS, units.shape[1]
-        directions = np.random.RandomState(self._forest.seed).normal(size=shape).astype(np.float32)
         step = max(_CELLS_AT_ONCE // units.shape[1], 1)
         for _ in range(self._levels):
             planes, heights = branches % np.uint64(_DIRECTIONS), np.empty(len(owners))
@@ -148,19 +180,24 @@ class _Descent:
 
 def _descend(rows: DataFrame, branches: Column, forest: Forest, levels: int) -> DataFrame:
     start = F.struct("vector", branches.alias("branches"))
-    leaves = map_batches(start, lambda: _Descent(forest, levels), "array<long>")
-    return rows.select("node", F.explode_outer(leaves).alias("group"))
+    ends = map_batches(start, lambda: _Descent(forest, levels), "sketch binary, leaves array<long>")
+    reached = rows.select("node", ends.alias("ends"))
+    return reached.select("node", "ends.sketch", F.explode_outer("ends.leaves").alias("group"))
+
 
+def _crowded(members: DataFrame, forest: Forest) -> DataFrame:
+    sizes = members.groupBy("group").count()
+    return materialize(sizes.where(F.col("count") > 4 * forest.leaf_size).select("group"))
 
-def _leaf_members(nodes: DataFrame, forest: Forest) -> DataFrame:
-    """Grow the forest, and return each ``node`` with each leaf (``group``) that it ends in."""
+
+def _grow(nodes: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
+    """Each ``node`` with each leaf (``group``) that it ends in; and the leaves left crowded."""
     levels = forest.levels_for(nodes.count())
     trees = range(forest.trees_for(levels + sum(_FURTHER_LEVELS)))
     trunks = F.array(*(F.xxhash64(F.lit([forest.seed, tree]), F.size("vector")) for tree in trees))
     members = materialize(_descend(nodes, trunks, forest, levels))
+    crowded = _crowded(members, forest)
     for further in _FURTHER_LEVELS:
-        sizes = members.groupBy("group").count()
-        crowded = materialize(sizes.where(F.col("count") > 4 * forest.leaf_size).select("group"))
         if crowded.isEmpty():
             break
         going_on = (
@@ -171,11 +208,23 @@ def _leaf_members(nodes: DataFrame, forest: Forest) -> DataFrame:
         )
         deeper = _descend(going_on, F.col("branches"), forest, further)
         members = materialize(lookup(members, crowded, "group", "anti").union(deeper))
-    return members
+        crowded = _crowded(members, forest)
+    return members, crowded
+
+
+def _shortlisted(members: DataFrame, crowded: DataFrame, forest: Forest) -> DataFrame:
+    """The members that may have a link in their leaf. A crowded leaf goes to the tiles whole."""
+    reach = forest.sketch_reach()
+    hopeful = (
+        lookup(members, crowded, "group", "anti")
+        .groupBy("group")
+        .applyInArrow(lambda leaf: forest.shortlist(leaf, reach), "node long, group long")
+    )
+    return materialize(hopeful.union(lookup(members, crowded, "group", "semi").drop("sketch")))
 
 
 def _compare_leaves(nodes: DataFrame, forest: Forest) -> DataFrame:
-    members = _leaf_members(nodes, forest)
+    members = _shortlisted(*_grow(nodes, forest), forest)
     leaves = members.groupBy("node").agg(F.collect_list("group").alias("leaves"))
     everyone = members.withColumns({"load": F.lit(1), "active": F.lit(True)})
     contents = nodes.select("node", "copies", "vector").join(leaves, "node")
