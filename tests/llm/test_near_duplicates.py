@@ -70,7 +70,8 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, monkeypatch):
     assert rows_of(near_duplicate_classes(docs)) == [(n, c, sizes[c]) for n, c in expected.items()]
 
 
-def test_texts_that_share_only_boilerplate_are_not_compared_in_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("endings", [[""], ["", " again"]])
+def test_texts_that_share_only_boilerplate_are_not_compared_in_pairs(spark, monkeypatch, endings):
     largest = []
 
     def counting(members, block_load):
@@ -79,9 +80,10 @@ def test_texts_that_share_only_boilerplate_are_not_compared_in_pairs(spark, monk
 
     monkeypatch.setattr(near_duplicates, "deal_into_tiles", counting)
     monkeypatch.setattr(near_duplicates, "_BLOCK_TEXTS", 16)
-    rows = [document(n, f"{prose(0, 100)} {prose(n, 20)}") for n in range(1, 3000)]
+    texts = [f"{prose(0, 100)} {prose(n, 20)}{end}" for n in range(1, 3000) for end in endings]
+    rows = [document(*pair) for pair in enumerate(texts)]
     classes = near_duplicate_classes(frame(spark, DOCUMENTS, rows))
-    assert classes.where("class_size > 1").isEmpty()
+    assert classes.where(f"class_size != {len(endings)}").isEmpty()
     around_a_pivot, in_pairs = largest
     assert around_a_pivot > 1000 and in_pairs <= 2 * 16
 

@@ -5,8 +5,8 @@
 2. Every member of a bucket is verified against the bucket's first, and in a large bucket also its
    shortest. That links nearly all of a group of near copies with work in proportion to its size.
 3. Where a bucket still spans several classes, the members outside its largest class are verified
-   against all the others, in tiles. A crowded bucket first loses the members that have too many
-   shingles of their own to reach the threshold, such as texts that share only some boilerplate.
+   against all the others, in tiles. A crowded bucket first loses the members whose class shares too
+   few shingles with the others to reach the threshold, as where all they share is boilerplate.
 
 So the classes are exactly those that verifying every pair of every bucket would give. No bucket is
 capped, and verifying means the true multiset overlap of the whole texts.
@@ -151,40 +151,45 @@ def _around_pivots(members: DataFrame) -> DataFrame:
     return stars.withColumn("active", F.col("node") == F.col("group"))
 
 
-def _private_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each node that has any, the number of its shingles that none of the other texts has."""
+def _shared_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each class (``root``) of the texts, how many of its shingles another class has too."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owners, elements = similarity.numbered_shingles(batch["text"])
-            yield pa.record_batch({"shingle": elements, "node": batch["node"].take(owners)})
+            yield pa.record_batch({"shingle": elements, "root": batch["root"].take(owners)})
 
-    return (
-        texts.mapInArrow(shingle, "shingle long, node long")
-        .groupBy("shingle")
-        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+    held = texts.select("root", "text").mapInArrow(shingle, "shingle long, root long").distinct()
+    private = (
+        held.groupBy("shingle")
+        .agg(F.min("root").alias("root"), F.count("*").alias("holders"))
         .where(F.col("holders") == 1)
-        .groupBy("node")
-        .agg(F.count("*").alias("private"))
     )
+    entries = held.select("root", F.lit(1).alias("shared")).union(private.select("root", F.lit(-1)))
+    return entries.groupBy("root").agg(F.sum("shared").alias("shared"))
 
 
-def _thin_out_crowds(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Take the members out of crowded buckets that can be shown to have no link in them.
+def _thin_out_crowds(
+    members: DataFrame, stars: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Take the members out of crowded buckets that can be shown to have no new link in them.
 
-    A text shares at most the shingles that are not its alone, and its partner is at least as long
-    as that overlap and as the bucket's shortest text. This bounds their similarity from above.
+    A text has no more in common with one of another class than its whole class has with all others,
+    and its partner is at least as long as that overlap and as the bucket's shortest text. This
+    bounds their similarity from above.
     """
     is_crowded = F.col("members") > 2 * _BLOCK_TEXTS
     crowd = members.where(is_crowded)
     if crowd.isEmpty():
         return members
-    private = _private_shingles(texts.join(crowd, "node", "semi"), similarity)
+    nodes = materialize(with_root(crowd.select("node").distinct(), stars))
+    shared = materialize(_shared_shingles(texts.join(nodes, "node"), similarity))
+    bounds = lookup(nodes, shared, "root", hot=HotKeys(nodes, spread_by="node"))
     shortest = crowd.groupBy("bucket").agg(F.min("size").alias("shortest"))
-    overlap = F.col("size") - F.zeroifnull("private")
+    overlap = F.least("size", "shared")
     best = overlap / (F.col("size") + F.greatest("shortest", overlap) - overlap)
     hopeful = lookup(
-        crowd.join(private, "node", "left"),
+        crowd.join(bounds, "node"),
         shortest,
         "bucket",
         where=best >= similarity.threshold,
@@ -240,7 +245,7 @@ def _classify(rows: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
             .dropDuplicates(["node"])
         )
         stars = components(_verified_links(_around_pivots(members), texts, similarity))
-        unsettled = _unsettled(_thin_out_crowds(members, texts, similarity), stars)
+        unsettled = _unsettled(_thin_out_crowds(members, stars, texts, similarity), stars)
         stars = components(stars.union(_verified_links(unsettled, texts, similarity)))
         return signed, materialize(with_class(nodes.select("node", "id", "key", "copies"), stars))
 
