@@ -48,6 +48,14 @@ def test_the_automaton_finds_the_nearest_term(allowed, words):
     assert list(zip(edits, terms)) == [nearest(word) for word in words]
 
 
+@settings(deadline=None)
+@given(st.text("abé", min_size=1, max_size=4), st.integers(0, 2), st.text("abéz*", max_size=8))
+def test_a_stem_is_as_near_as_the_nearest_beginning_of_a_word(stem, most, word):
+    nearest = min(distance(word[:n], stem) for n in range(len(word) + 1))
+    terms, edits = LexiconAutomaton([f"{stem}*"], [most]).match(pa.array([word]))
+    assert (terms[0], edits[0]) == ((0, nearest) if nearest <= most else (NO_TERM, 0))
+
+
 def test_misspelled_and_disguised_terms_count_but_lookalikes_do_not(spark):
     caught = ["You n1tw1t!", "you nittwit", "NITWIT,oaf", "nincmpop, nincompooop"]
     assert min(scores(spark, LEXICON, *caught)) > 0.5
@@ -83,6 +91,21 @@ def test_words_that_only_accompany_abuse_are_not_learned(spark):
     assert (set(lexicon.weights), lexicon.harmless) == ({"nitwit", "oaf"}, ["nitwet"])
 
 
+def test_forms_that_no_example_has_are_caught_by_their_stem(spark):
+    forms = ["nitwit", "nitwits", "nitwitty", "nitwitted"]
+    texts = [
+        *((f"{prose(n, 40)} {forms[n % 4]}", 1) for n in range(80)),
+        *((f"{prose(n, 40)} nitwitch", 0) for n in range(80, 84)),
+        *((prose(n, 40), 0) for n in range(100, 500)),
+    ]
+    docs = frame(spark, DOCUMENTS, [document(n, text) for n, (text, _) in enumerate(texts)])
+    labels = frame(spark, LABELS, [(n, label) for n, (_, label) in enumerate(texts)])
+    unseen, misspelled, harmless = scores(
+        spark, learn_lexicon(docs, labels), "such nitwittery", "you nytwits", "you nitwitch"
+    )
+    assert min(unseen, misspelled) > 0.5 > harmless
+
+
 def test_held_out_documents_are_classified_well(spark, sample_dir):
     larger = sample_dir.replace("sf0.01", "sf0.1")
     truth = {row["doc_id"]: row["toxic"] for row in read_table(larger, "labels")}

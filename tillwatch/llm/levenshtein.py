@@ -14,17 +14,20 @@ import pyarrow.compute as pc
 from tillwatch.llm.arrays import offsets_of
 
 NO_TERM = -1
+ANY_ENDING = "*"
 
 _State = frozenset[tuple[int, int]]
 _DEAD, _START = 0, 1
 _UNKNOWN = -1
 _FOREIGN_LETTER = 0
+_ENDING = -1
 
 
 class LexiconAutomaton:
     """Finds the nearest term that a word is within the allowed edits of.
 
-    ``disguises`` maps characters to the letters that they stand for, at no cost.
+    ``disguises`` maps characters to the letters that they stand for, at no cost. A term that closes
+    with ``ANY_ENDING`` is a stem: whatever follows it in a word costs nothing.
     """
 
     def __init__(
@@ -41,8 +44,13 @@ class LexiconAutomaton:
         self._children: list[dict[int, int]] = [{}]
         self._slack = [max(edits, default=0)]
         self._ends: dict[int, int] = {}
+        self._endings: set[int] = set()
         for number, term in enumerate(terms):
-            self._add_to_trie(number, [letters[char] for char in term])
+            path = [letters[char] for char in term]
+            if term.endswith(ANY_ENDING):
+                self._endings.add(self._add_to_trie(number, [*path[:-1], _ENDING]))
+            else:
+                self._add_to_trie(number, path)
 
         self._states: list[_State] = []
         self._numbers: dict[_State, int] = {}
@@ -65,7 +73,7 @@ class LexiconAutomaton:
         edits, terms = np.array(self._accepts)[states].T
         return terms, edits
 
-    def _add_to_trie(self, number: int, letters: list[int]) -> None:
+    def _add_to_trie(self, number: int, letters: list[int]) -> int:
         node = 0
         for letter in letters:
             node = self._children[node].setdefault(letter, len(self._children))
@@ -74,6 +82,7 @@ class LexiconAutomaton:
                 self._slack.append(0)
             self._slack[node] = max(self._slack[node], self._edits[number])
         self._ends.setdefault(node, number)
+        return node
 
     def _advance(self, states: np.ndarray, letters: np.ndarray) -> np.ndarray:
         is_new = self._table[states, letters] == _UNKNOWN
@@ -86,7 +95,7 @@ class LexiconAutomaton:
     def _step(self, state: _State, letter: int) -> _State:
         reached: dict[int, int] = {}
         for node, edits in state:
-            moves = [(node, edits + 1)]
+            moves = [(node, edits + (node not in self._endings))]
             moves += [(child, edits + (on != letter)) for on, child in self._children[node].items()]
             for target, cost in moves:
                 if cost < reached.get(target, self._slack[target] + 1):
@@ -98,9 +107,10 @@ class LexiconAutomaton:
         while pending:
             node, edits = pending.pop()
             for child in self._children[node].values():
-                if edits + 1 < reached.get(child, self._slack[child] + 1):
-                    reached[child] = edits + 1
-                    pending.append((child, edits + 1))
+                cost = edits + (child not in self._endings)
+                if cost < reached.get(child, self._slack[child] + 1):
+                    reached[child] = cost
+                    pending.append((child, cost))
         return frozenset(reached.items())
 
     def _number(self, state: _State) -> int:

@@ -3,6 +3,7 @@
 Each use of a term is evidence: less for each edit, less if it is quoted or reported, and more if it
 is aimed at the reader. A document's score is a logistic function of the evidence for each term.
 The terms, their weights, and the harmless words that merely look like them are learned from labels.
+Where several forms of a word are abusive, so is their stem, which also catches forms not yet seen.
 """
 
 import string
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import Words, owners_of, run_starts, split_words
 from tillwatch.llm.batches import limit_batches, map_batches
-from tillwatch.llm.levenshtein import NO_TERM, LexiconAutomaton
+from tillwatch.llm.levenshtein import ANY_ENDING, NO_TERM, LexiconAutomaton
 from tillwatch.llm.tables import read_table, whole_text
 from tillwatch.scratch import materialize
 
@@ -44,7 +45,8 @@ _PER_EDIT, _IF_QUOTED, _IF_REPORTED, _IF_ADDRESSED = 0.7, 0.2, 0.5, 1.5
 _TYPICAL_WORDS = 100
 
 _LONGEST_TERM = 40
-_LEAST_PRECISION = 0.6
+_LEAST_PRECISION, _LEAST_STEM_PRECISION = 0.6, 0.8
+_SHORTEST_STEM, _LONGEST_ENDING, _LEAST_FORMS = 4, 5, 3
 _LEAST_WEIGHT = 0.2
 _RIDGE = 0.02
 _POOLING = 0.99
@@ -98,14 +100,18 @@ class Lexicon:
     """A toxicity model. It can be learned with ``learn_lexicon`` or written by hand."""
 
     weights: Mapping[str, float]
-    """What one plain use of each lower-case term adds to the log odds of a short text."""
+    """What one plain use of each lower-case term adds to the log odds of a short text.
+
+    A term like ``nitwit*`` is a stem, which takes any ending but no misspelling.
+    """
     bias: float = -4.0
     harmless: Sequence[str] = ()
-    """Ordinary words that are not to be taken for misspelled terms."""
+    """Ordinary words that are not to be taken for misspelled or inflected terms."""
     max_edits: int = 2
 
     def automaton(self) -> LexiconAutomaton:
-        tolerated = np.searchsorted(_LENGTHS_FOR_EDITS, list(map(len, self.weights)), "right")
+        lengths = [0 if term.endswith(ANY_ENDING) else len(term) for term in self.weights]
+        tolerated = np.searchsorted(_LENGTHS_FOR_EDITS, lengths, "right")
         edits = np.minimum(tolerated, self.max_edits).tolist()
         return LexiconAutomaton(list(self.weights), edits, _DISGUISES)
 
@@ -134,9 +140,11 @@ class _Matcher:
         log_odds = np.bincount(owners, weights[terms] * strengths, len(texts)) + self._lexicon.bias
         return pa.array(_sigmoid(log_odds))
 
-    def is_misspelling(self, words: pa.Array) -> pa.Array:
+    def is_variant(self, words: pa.Array) -> pa.Array:
+        """Whether each word matches only as a misspelling, or by its stem."""
         terms, edits = self._automaton.match(words)
-        return pa.array((terms != NO_TERM) & (edits > 0))
+        stems = [n for n, term in enumerate(self._lexicon.weights) if term.endswith(ANY_ENDING)]
+        return pa.array((terms != NO_TERM) & (edits > 0) | np.isin(terms, stems))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,19 +160,40 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([plain.dictionary, *counts], ["word", "toxic", "clean"])
 
 
+def _count_stems(counts: DataFrame) -> DataFrame:
+    """The word counts summed by stem, for the stems of which toxic examples have several forms."""
+    length = F.length("word")
+    lengths = F.sequence(F.greatest(length - _LONGEST_ENDING, F.lit(_SHORTEST_STEM)), length)
+    return (
+        counts.where(length.between(_SHORTEST_STEM, _LONGEST_TERM))
+        .withColumn("length", F.explode(lengths))
+        .groupBy(F.concat(F.left("word", "length"), F.lit(ANY_ENDING)).alias("word"))
+        .agg(
+            F.sum("toxic").alias("toxic"),
+            F.sum("clean").alias("clean"),
+            F.count_if(F.col("toxic") > F.col("clean")).alias("forms"),
+        )
+        .where(F.col("forms") >= _LEAST_FORMS)
+        .where(F.col("toxic") >= _LEAST_STEM_PRECISION * (F.col("toxic") + F.col("clean") + 1))
+        .drop("forms")
+    )
+
+
 def _telling_words(counts: DataFrame, base_rate: float, most: int) -> list[str]:
-    """The words whose lean towards toxic examples is least likely to be chance."""
+    """The words and stems whose lean towards toxic examples is least likely to be chance."""
     toxic, clean = F.col("toxic"), F.col("clean")
     precision = (toxic + base_rate) / (toxic + clean + 1)
     surprise = toxic * F.log(precision / base_rate) + clean * F.log(
         (1 - precision) / (1 - base_rate)
     )
-    leaning = counts.where(
+    leaning = counts.union(_count_stems(counts)).where(
         (toxic > 1)
         & (precision >= max(_LEAST_PRECISION, base_rate))
         & F.length("word").between(1, _LONGEST_TERM)
     )
-    return [row.word for row in leaning.orderBy(surprise.desc(), "word").take(most)]
+    # Of stems with the same forms, the longest claims the least.
+    ranked = leaning.orderBy(surprise.desc(), F.length("word").desc(), "word")
+    return [row.word for row in ranked.take(most)]
 
 
 def _refit(
@@ -225,8 +254,8 @@ def learn_lexicon(
     """Learn from the documents whose ``toxic`` label is 0 or 1.
 
     At most ``max_examples`` labelled ids are used, chosen by hash, which bounds all that is
-    broadcast or collected. The ``max_terms`` most telling words are fitted together, so that words
-    which only keep bad company get next to no weight and are dropped.
+    broadcast or collected. The ``max_terms`` most telling words and stems are fitted together, so
+    that words which only keep bad company get next to no weight and are dropped.
 
     Null ids and labels are ignored, and of repeated labels the greatest counts. Without toxic
     examples the lexicon is empty and finds nothing toxic.
@@ -250,16 +279,19 @@ def learn_lexicon(
         examples.mapInArrow(_count_words, "word string, toxic long, clean long")
         .groupBy("word")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where(F.greatest("toxic", "clean") > 1)
     )
     suspects = _telling_words(counts, totals[True] / (sum(totals.values()) + 1), max_terms)
     weights = _refit(Lexicon(dict.fromkeys(suspects, 0.0), max_edits=0), examples, totals).weights
     least = _LEAST_WEIGHT * max(weights.values(), default=0)
     strongest = sorted(weights, key=weights.get, reverse=True)
-    lexicon = Lexicon({term: weights[term] for term in strongest if weights[term] > least})
+    stems = tuple(t[:-1] for t in strongest if t.endswith(ANY_ENDING) and weights[t] > least)
+    # A stem takes all the weight of its forms, but only as terms can they be found misspelled.
+    lexicon = Lexicon(
+        {t: weights[t] for t in strongest if weights[t] > least or t.startswith(stems)}
+    )
 
-    looks_alike = map_batches("word", lambda: _Matcher(lexicon).is_misspelling, "boolean")
-    ordinary = counts.where(F.col("clean") > F.col("toxic")).where(looks_alike)
+    looks_alike = map_batches("word", lambda: _Matcher(lexicon).is_variant, "boolean")
+    ordinary = counts.where(F.col("clean") > F.greatest("toxic", F.lit(1))).where(looks_alike)
     harmless = ordinary.orderBy(F.desc("clean"), "word").take(16 * max_terms)
     lexicon = replace(lexicon, harmless=[row.word for row in harmless])
     # A term that has come this far is presumed as bad as the others, even if it is rare.
