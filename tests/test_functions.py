@@ -28,6 +28,15 @@ def test_money_rounds_the_printed_value_half_away_from_zero(evaluate):
     assert evaluate(numbers.to_money("x"), "double", values) == expected
 
 
+def test_doubles_round_to_the_same_money_without_being_printed(evaluate):
+    ties = [float(f"{whole}.{n:02}5") for whole in (0, 1, 8191, 10**10 - 1) for n in range(100)]
+    near = [math.nextafter(tie, side) for tie in ties for side in (0, tie, INF)]
+    clear = [tie + step for tie in ties for step in (-2e-5, 2e-5, 0.005)]
+    values = [sign * value for value in (*near, *clear, 0.0, 1e300, INF, NAN) for sign in (1, -1)]
+    same = numbers.double_to_money("x").eqNullSafe(numbers.to_money("x"))
+    assert all(evaluate(same, "double", [*values, None]))
+
+
 @pytest.mark.parametrize(
     "type_, edge", [(numbers.MONEY, 9999999999.995), (numbers.SCORE, 99.99995)]
 )

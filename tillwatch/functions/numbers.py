@@ -1,6 +1,7 @@
 """Money, scores and percentages."""
 
 import re
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +27,15 @@ def to_money(amount: Column | str) -> Column:
     return as_column(amount).try_cast(MONEY)
 
 
+def double_to_money(amount: Column | str) -> Column:
+    """``to_money`` for a double, which is printed only if it lies too near half a cent to tell."""
+    cents = as_column(amount) * 100
+    nearest = F.rint(cents)
+    is_clear = (F.abs(cents - nearest) < 0.499) & fits(amount, MONEY)
+    rounded = nearest.cast("bigint").cast("decimal(12,0)") * F.lit(Decimal("0.01"))
+    return F.when(is_clear, rounded.cast(MONEY)).otherwise(to_money(amount))
+
+
 def to_score(score: Column | str) -> Column:
     """Round a score to the four places that the warehouse keeps; null if NaN or too large."""
     return as_column(score).try_cast(SCORE)

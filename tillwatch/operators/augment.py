@@ -15,6 +15,7 @@ STRIDE_UNIT = 50_000
 AMOUNT_STEP = 0.005
 
 _MAX_ID = 2**63 - 1
+_MICROS_PER_DAY = 86_400_000_000
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,9 @@ class Augmentation:
     def offset_id(self, transaction_id: Column, copy_no: Column) -> Column:
         return transaction_id + copy_no.cast("bigint") * self.stride
 
+    def shift_micros(self, micros: Column, copy_no: Column) -> Column:
+        return micros + copy_no * (self.day_step * _MICROS_PER_DAY)
+
     def scale_amount(self, amount: Column, copy_no: Column) -> Column:
         return amount * (1 + copy_no * self.amount_step)
 
@@ -83,7 +87,7 @@ class Augmentation:
         if self.copies == 1:
             return times
         step = timedelta(days=self.day_step)
-        phase = F.pmod(epoch_micros(time), F.lit(step // timedelta(microseconds=1)))
+        phase = F.pmod(epoch_micros(time), F.lit(self.day_step * _MICROS_PER_DAY))
         next_time = F.lead(time).over(Window.partitionBy("_phase").orderBy(time))
         shifts = F.least(periods_between(time, next_time, step), F.lit(self.copies)).cast("int")
         # A stated number of tasks, because adaptive execution cannot foresee the expansion.

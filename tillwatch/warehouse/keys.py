@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.nulls import filled
-from tillwatch.functions.numbers import MONEY, fits, to_score
+from tillwatch.functions.numbers import MONEY, double_to_money, fits, to_score
 from tillwatch.functions.times import epoch_micros, timestamp_text
 from tillwatch.jobs import job
 from tillwatch.operators.columns import union_labelled
@@ -39,17 +39,24 @@ def keyed_facts(screened: StagedStar, after: int = 0) -> DataFrame:
     transactions that are sorted, not the facts. A copy whose amount overflows is left out.
     """
     accepted = screened.transactions.where(F.col("reason").isNull())
+    # Ahead of the shuffle, since generated code would put these off and redo them for every copy.
+    accepted = with_time_key(accepted).withColumn("anomaly_score", to_score("anomaly_score"))
     size, most_repeats = screened.extent
     reserved = (
         OrderedGroups(accepted, by=[], order=["transaction_id"], stored=True, size=size)
         .scan(rows_through=running_sum("repeats"))
         .withColumn("rows_before", F.col("rows_through") - F.col("repeats"))
-        .withColumn("anomaly_score", to_score("anomaly_score"))
     )
     repeated = expand_repeats(reserved, numbered=True, most=most_repeats)
     facts = screened.multiply(repeated).where(fits("monto", MONEY))
     row = (F.col("rows_before") + F.col("repeat_no")) * screened.augmentation.copies
-    return with_time_key(facts).withColumn("transaccion_key", row + F.col("copy_no") + (after + 1))
+    return facts.withColumns(
+        {
+            "transaccion_key": row + F.col("copy_no") + (after + 1),
+            "tiempo_key": screened.augmentation.shift_micros(F.col("tiempo_key"), F.col("copy_no")),
+            "monto": double_to_money("monto"),
+        }
+    )
 
 
 @job
