@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.brute_force import least_reachable
 from tests.llm.corpora import DOCUMENTS, document, edited, prose
-from tests.support import frame, rows_of
+from tests.support import executed_plan, frame, rows_of, settings
 from tillwatch.llm import near_duplicates
 from tillwatch.llm.bag_minhash import bag_signatures
 from tillwatch.llm.linking import deal_into_tiles
@@ -103,5 +103,12 @@ def test_exactly_one_whole_row_of_each_class_stays(odd_docs):
     assert set(kept) <= set(odd_docs.collect())
 
 
+def test_the_documents_are_shuffled_once_to_pick_those_that_stay(spark, odd_docs):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(drop_near_duplicates(odd_docs))
+    # One for the documents, and one for the names of the classes' leaders.
+    assert plan.count("- Exchange ") == 2
+
+
 def test_an_empty_table_stays_empty(no_docs):
     assert near_duplicate_classes(no_docs).collect() == []

@@ -19,7 +19,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -270,6 +270,14 @@ def near_duplicate_classes(
     return labelled.select(F.col("id").alias(id_column), "class_id", "class_size")
 
 
+def _row_name(identity: Column, key: Column) -> list[Column]:
+    """An id and a content key as two numbers that are never null.
+
+    A window and a join on these share one shuffle, which they don't on a struct or a nullable id.
+    """
+    return [F.xxhash64(key[half], identity).alias(half) for half in ("high", "low")]
+
+
 def drop_near_duplicates(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
@@ -283,12 +291,13 @@ def drop_near_duplicates(
     """
     identity = F.col(id_column).alias("id")
     _, classes = _classify(docs.select(identity, whole_text(text).alias("text")), similarity)
-    leaders = classes.where("leads").select(F.struct("id", "key").alias("name"))
-    name = F.struct(identity, content_key(whole_text(text)).alias("key")).alias("name")
+    leaders = classes.where("leads").select(*_row_name(F.col("id"), F.col("key")))
+    name = _row_name(F.col(id_column), content_key(whole_text(text)))
     tie = F.xxhash64(F.to_json(F.struct(docs.drop(text)["*"]))).alias("tie")
-    once = top_per_group(docs.select(F.struct("*").alias("row"), name, tie), ["name"], ["tie"], 1)
+    named = docs.select(F.struct("*").alias("row"), *name, tie)
+    once = top_per_group(named, leaders.columns, ["tie"], 1)
     # As a semi join this would be moved below the window, and the texts shuffled twice.
-    return once.join(leaders, "name").select("row.*")
+    return once.join(leaders, leaders.columns).select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
