@@ -33,11 +33,15 @@ class _Processes(NamedTuple):
     time: np.ndarray
 
     def take(self, chosen: np.ndarray) -> "_Processes":
-        return _Processes(*(field[chosen] for field in self))
+        if chosen.all():
+            return self
+        places = np.flatnonzero(chosen)
+        return _Processes(*(field.take(places) for field in self))
 
 
 def _together(parts: list[_Processes]) -> _Processes:
-    return _Processes(*map(np.concatenate, zip(*parts)))
+    filled = [part for part in parts if len(part.bag)]
+    return filled[0] if len(filled) == 1 else _Processes(*map(np.concatenate, zip(*parts)))
 
 
 def _waiting_time(state: np.ndarray) -> np.ndarray:

@@ -80,7 +80,7 @@ class Similarity:
     def shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All shingles, sorted within each text: its number, their hash, and whether it is new."""
         words = split_words(pc.utf8_lower(texts))
-        spellings = words.vocabulary.cast(pa.binary()).to_pylist()
+        spellings = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
         lengths = np.diff(words.offsets)
         padded = offsets_of(np.maximum(lengths, self.shingle_words))
         sequence = np.zeros(padded[-1], np.uint64)
