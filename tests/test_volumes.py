@@ -3,11 +3,13 @@
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
 from tests.support import rows_of, settings, write_tables
+from tillwatch.reports.velocity import first_purchase_gaps
 from tillwatch.warehouse import schema
 from tillwatch.warehouse.etl import multiplied_warehouse
 
@@ -64,3 +66,16 @@ def test_facts_are_shuffled_once_for_two_large_dimensions(spark, multiplied):
         facts = multiplied.flat_facts()
         assert sum("monto" in columns for columns, _ in shuffles(facts)) == 1
         assert rows_of(facts) == expected
+
+
+def test_the_first_purchase_gaps_shuffle_only_a_few_of_the_facts(spark, multiplied):
+    with settings(spark, NO_BROADCASTS):
+        moved = shuffles(first_purchase_gaps(multiplied))
+    assert 0 < sum(rows for columns, rows in moved if "monto" in columns) <= SALES
+
+
+@pytest.mark.parametrize("limit", [1, 100, SALES + 1])
+def test_the_leading_facts_give_the_same_gaps_as_all_facts(multiplied, limit):
+    whole = SimpleNamespace(leading_facts=lambda limit: multiplied.flat_facts())
+    expected = rows_of(first_purchase_gaps(whole, limit))
+    assert rows_of(first_purchase_gaps(multiplied, limit)) == expected

@@ -41,7 +41,7 @@ def first_purchase_gaps(star: Star, limit: int = 100) -> DataFrame:
     order = ("customer_id", *_TIME_ORDER)
     repeats_needed = F.sequence(F.lit(1), F.least("repeats", F.lit(limit)))
     first = (
-        star.flat_facts()
+        star.leading_facts(limit)
         .select(*_COLUMNS, "transaccion_key", "repeats")
         .orderBy(*order)
         .limit(limit)
