@@ -9,6 +9,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tests.support import rows_of, settings, write_tables
+from tillwatch.plans.staging import stage_star
 from tillwatch.reports.velocity import first_purchase_gaps
 from tillwatch.warehouse import schema
 from tillwatch.warehouse.etl import multiplied_warehouse
@@ -79,3 +80,8 @@ def test_the_leading_facts_give_the_same_gaps_as_all_facts(multiplied, limit):
     whole = SimpleNamespace(leading_facts=lambda limit: multiplied.flat_facts())
     expected = rows_of(first_purchase_gaps(whole, limit))
     assert rows_of(first_purchase_gaps(multiplied, limit)) == expected
+
+
+def test_staged_facts_take_few_bytes(spark, sales_dir):
+    facts = stage_star(spark, sales_dir)
+    assert sum(file.stat().st_size for file in files_of(facts)) < 8 * facts.count()

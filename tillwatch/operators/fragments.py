@@ -61,7 +61,7 @@ class Extent(NamedTuple):
 
 def store_with_extent(rows: DataFrame) -> tuple[DataFrame, Extent]:
     most = F.coalesce(F.max("repeats"), F.lit(1))
-    stored, observed = materialize_observing(rows, size=F.count("*"), most=most)
+    stored, observed = materialize_observing(rows, compact=True, size=F.count("*"), most=most)
     return stored, Extent(observed["size"], observed["most"])
 
 

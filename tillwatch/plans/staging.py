@@ -84,7 +84,9 @@ class StagedStar:
 
     def tables(self) -> dict[str, DataFrame]:
         """The staged rows by warehouse table, before anything is merged, rounded or rejected."""
-        repeated = expand_repeats(self.transactions, most=self.extent and self.extent.most_repeats)
+        # Sales at one price have equal amounts in all copies, which take no room side by side.
+        by_price = self.transactions.sortWithinPartitions("monto")
+        repeated = expand_repeats(by_price, most=self.extent and self.extent.most_repeats)
         return {
             "dim_clientes": join_customer_profile(self.sources),
             "dim_comercios": rename_aliases(self.sources.merchants, WAREHOUSE_NAMES),
@@ -116,7 +118,9 @@ def stage_star(
     """Stage the fact and its three dimensions under ``target``, and return the staged fact."""
     target = target or scratch_path(spark, "staging")
     tables = StagedStar.of(Sources.open(spark, data), copies).stored().tables()
-    stored = map_concurrently(spark, lambda name: store(tables[name], f"{target}/{name}"), tables)
+    stored = map_concurrently(
+        spark, lambda name: store(tables[name], f"{target}/{name}", compact=True), tables
+    )
     return dict(zip(tables, stored))["fact_transacciones"]
 
 

@@ -66,22 +66,27 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove_if_own()
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as Parquet to a path that must be new, and return a scan of it."""
-    rows.write.parquet(path)
+def store(rows: DataFrame, path: str, compact: bool = False) -> DataFrame:
+    """Write ``rows`` as Parquet to a path that must be new, and return a scan of it.
+
+    ``compact`` is for long tables of numbers and short texts, which it makes much smaller.
+    """
+    rows.write.options(**(COMPACT_PARQUET if compact else {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compact: bool = False) -> DataFrame:
     """Compute ``rows`` once, into a scratch table."""
-    return store(rows, scratch_path(rows.sparkSession, "rows"))
+    return store(rows, scratch_path(rows.sparkSession, "rows"), compact)
 
 
-def materialize_observing(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_observing(
+    rows: DataFrame, compact: bool = False, **measures: Column
+) -> tuple[DataFrame, dict]:
     """``materialize``, and take some aggregates on the way instead of in a further scan."""
     observation = Observation()
     named = (measure.alias(name) for name, measure in measures.items())
-    return materialize(rows.observe(observation, *named)), observation.get
+    return materialize(rows.observe(observation, *named), compact), observation.get
 
 
 class Generations:
