@@ -11,8 +11,10 @@ import pytest
 from tests.support import rows_of, settings, write_tables
 from tillwatch.plans.staging import stage_star
 from tillwatch.reports.velocity import first_purchase_gaps
+from tillwatch.sources.csv_files import extract
+from tillwatch.sources.tables import Sources
 from tillwatch.warehouse import schema
-from tillwatch.warehouse.etl import multiplied_warehouse
+from tillwatch.warehouse.etl import _export, multiplied_warehouse
 
 SALES = 2000
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -85,3 +87,11 @@ def test_the_leading_facts_give_the_same_gaps_as_all_facts(multiplied, limit):
 def test_staged_facts_take_few_bytes(spark, sales_dir):
     facts = stage_star(spark, sales_dir)
     assert sum(file.stat().st_size for file in files_of(facts)) < 8 * facts.count()
+
+
+def test_the_export_of_a_batch_job_is_compressed_and_loses_nothing(spark, sales_dir):
+    folder = _export(spark, sales_dir)
+    files = Path(urlparse(folder).path).glob("transaction_metadata.csv/part-*")
+    assert 0 < sum(file.stat().st_size for file in files) < 15 * SALES
+    expected = rows_of(Sources.open(spark, sales_dir).metadata)
+    assert rows_of(extract(spark, folder).metadata) == expected
