@@ -1,4 +1,4 @@
-"""How much the jobs shuffle, write and hold in one task. All sales here are made up."""
+"""How much the jobs shuffle and write. All sales here are made up."""
 
 import random
 from datetime import datetime, timedelta

@@ -15,7 +15,8 @@ from tillwatch.operators.fragments import Extent, assemble, expand_repeats, stor
 from tillwatch.parallel import map_concurrently
 from tillwatch.plans.dimensions import current_customers, join_customer_profile
 from tillwatch.plans.transactions import transaction_core
-from tillwatch.scratch import scratch_path, store
+from tillwatch.scratch import materialize, scratch_path, store
+from tillwatch.session import small_tasks
 from tillwatch.sources.layouts import WAREHOUSE_NAMES
 from tillwatch.sources.tables import Data, Sources
 
@@ -144,4 +145,6 @@ def etl_row_counts(spark: SparkSession, data: Data, copies: int = COPIES) -> Dat
     """Summarize a run: the row counts of the four staged tables."""
     sources = Sources.open(spark, data)
     staged = StagedStar(sources, staged_transactions(sources), Augmentation(copies))
-    return staged.row_counts(current_customers(sources), staged.times())
+    customers = current_customers(sources)
+    with small_tasks(spark, staged.transactions, customers):
+        return materialize(staged.row_counts(customers, staged.times()))

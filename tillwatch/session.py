@@ -1,8 +1,9 @@
 """The Spark settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Results never depend on these; they only make the jobs faster.
 RECOMMENDED_SETTINGS = {
@@ -24,6 +25,16 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_TASK_BYTES = 8 * 2**20
+_TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+# A row takes about twice the room in a shuffle that it takes in Parquet.
+_SHUFFLED_PER_STORED = 2
+# Spark's estimate for a table of unknown size is far above this.
+_PLAUSIBLE_BYTES = 2**50
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -41,6 +52,40 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _stored_bytes(rows: DataFrame) -> int:
+    """The size of the tables that a plan reads, as far as Spark knows it."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+    return sum(size for size in sizes if size < _PLAUSIBLE_BYTES)
+
+
+@contextmanager
+def small_tasks(spark: SparkSession, *inputs: DataFrame) -> Iterator[None]:
+    """Give the actions of a block more tasks, instead of larger ones, as their ``inputs`` grow.
+
+    Spark sizes tasks by compressed bytes. A row of a few numbers takes twenty times those in a hash
+    table or a sort, so a task of the usual size that groups such rows by id holds gigabytes.
+    Settings that are finer already stay, and the others are put back as the block ends.
+    """
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    wanted = {n: _TASK_BYTES for n in _TASK_SIZES if in_bytes(spark.conf.get(n)) > _TASK_BYTES}
+    tasks = sum(map(_stored_bytes, inputs)) * _SHUFFLED_PER_STORED // _TASK_BYTES
+    if tasks > shuffle_partitions(spark):
+        wanted["spark.sql.shuffle.partitions"] = tasks
+        wanted["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = tasks
+    before = spark.conf.getAll
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(name, str(value))
+        yield
+    finally:
+        for name in wanted:
+            if name in before:
+                spark.conf.set(name, before[name])
+            else:
+                spark.conf.unset(name)
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """True when the tasks run inside the application's own JVM."""
     master = spark.sparkContext.master
