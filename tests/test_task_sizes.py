@@ -8,6 +8,7 @@ from tests.support import settings, write_tables
 from tillwatch import session
 from tillwatch.plans.staging import etl_row_counts
 from tillwatch.session import shuffle_partitions, small_tasks
+from tillwatch.streaming.ingest import stream_join_fragments
 
 SALES = 20_000
 TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -64,3 +65,7 @@ def test_finer_settings_stay(spark):
 
 def test_staged_rows_are_counted_in_small_tasks(most_rows_in_a_task):
     assert most_rows_in_a_task(etl_row_counts) < SALES * 0.75
+
+
+def test_streamed_fragments_are_joined_in_small_tasks(most_rows_in_a_task):
+    assert most_rows_in_a_task(stream_join_fragments) < SALES * 0.75

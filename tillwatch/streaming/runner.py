@@ -13,6 +13,7 @@ from tillwatch.operators.joins import in_range_of, unseen
 from tillwatch.parallel import map_concurrently
 from tillwatch.plans.transactions import transactions
 from tillwatch.scratch import scratch_path, scratch_scope
+from tillwatch.session import small_tasks
 from tillwatch.sources.batch_tables import BatchTable
 from tillwatch.sources.layouts import Layout
 from tillwatch.sources.tables import Data, Sources
@@ -73,13 +74,15 @@ class StreamJob(ABC):
             Folder(self.spark, f"{inbox}/{feed.name}").create()
             reader = self.spark.readStream.schema(feed.ddl).option("maxFilesPerTrigger", max_files)
             streams[feed.name] = reader.parquet(f"{inbox}/{feed.name}")
-        return (
+        writer = (
             union_labelled(streams, "feed")
             .writeStream.foreachBatch(self.apply)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**(trigger or {"processingTime": "1 minute"}))
-            .start()
         )
+        # A stream cuts its files into tasks by the settings that it was started with.
+        with small_tasks(self.spark):
+            return writer.start()
 
     def catch_up(self, inbox: str) -> None:
         """Process whatever has arrived since the last run, then stop."""
@@ -118,7 +121,12 @@ class StreamJob(ABC):
         if due > 1:
             map_concurrently(self.spark, fold, self.tables())
         self.sources.refresh()
-        with scratch_scope(self.spark):
+        # The batch belongs to the stream's own copy of the session.
+        with (
+            scratch_scope(self.spark),
+            small_tasks(self.spark, batch),
+            small_tasks(batch.sparkSession, batch),
+        ):
             self.process(batch, batch_no)
 
     def _checksum(self) -> Row:
