@@ -8,13 +8,14 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tests.support import rows_of, settings, write_tables
-from tillwatch.plans.staging import stage_star
+from tests.support import executed_plan, rows_of, settings, write_tables
+from tillwatch.plans.staging import StagedStar, stage_star
 from tillwatch.reports.velocity import first_purchase_gaps
 from tillwatch.sources.csv_files import extract
 from tillwatch.sources.tables import Sources
 from tillwatch.warehouse import schema
 from tillwatch.warehouse.etl import _export, multiplied_warehouse
+from tillwatch.warehouse.load import Load
 
 SALES = 2000
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -95,3 +96,19 @@ def test_the_export_of_a_batch_job_is_compressed_and_loses_nothing(spark, sales_
     assert 0 < sum(file.stat().st_size for file in files) < 15 * SALES
     expected = rows_of(Sources.open(spark, sales_dir).metadata)
     assert rows_of(extract(spark, folder).metadata) == expected
+
+
+def test_card_tokens_do_not_travel_through_the_key_lookups(spark, sales_dir, monkeypatch):
+    screened, stored = [], StagedStar.stored
+    monkeypatch.setattr(StagedStar, "stored", lambda star: screened.append(star) or stored(star))
+    with settings(spark, NO_BROADCASTS):
+        Load.prepare(StagedStar.of(Sources.open(spark, sales_dir)))
+        moved = {name for columns, _ in shuffles(screened[0].transactions) for name in columns}
+    assert "monto" in moved and "tarjeta_simulada_hash" not in moved
+
+
+def test_a_stored_load_does_not_number_its_facts_again(spark, sales_dir):
+    load = Load.prepare(StagedStar.of(Sources.open(spark, sales_dir)))
+    facts = load.stored().rows[schema.FACTS]
+    assert "Exchange" not in executed_plan(facts)
+    assert rows_of(facts) == rows_of(schema.FACTS.conform(load.rows[schema.FACTS]))
