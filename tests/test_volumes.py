@@ -9,13 +9,16 @@ from urllib.parse import urlparse
 import pytest
 
 from tests.support import executed_plan, rows_of, settings, write_tables
+from tillwatch.operators.joins import unseen
 from tillwatch.plans.staging import StagedStar, stage_star
 from tillwatch.reports.velocity import first_purchase_gaps
 from tillwatch.sources.csv_files import extract
 from tillwatch.sources.tables import Sources
 from tillwatch.warehouse import schema
 from tillwatch.warehouse.etl import _export, multiplied_warehouse
+from tillwatch.warehouse.incremental import with_storing_load
 from tillwatch.warehouse.load import Load
+from tillwatch.warehouse.store import Warehouse
 
 SALES = 2000
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -112,3 +115,20 @@ def test_a_stored_load_does_not_number_its_facts_again(spark, sales_dir):
     facts = load.stored().rows[schema.FACTS]
     assert "Exchange" not in executed_plan(facts)
     assert rows_of(facts) == rows_of(schema.FACTS.conform(load.rows[schema.FACTS]))
+
+
+def test_a_first_batch_is_not_joined_to_the_empty_table(spark):
+    stored = Warehouse(spark).read(schema.TIMES)
+    new = unseen(spark.range(3).toDF("tiempo_key"), stored, ["tiempo_key"])
+    assert "Join" not in new._jdf.queryExecution().optimizedPlan().toString()
+    assert rows_of(new) == [(0,), (1,), (2,)]
+
+
+def test_facts_find_their_increment_without_being_shuffled(spark, multiplied):
+    warehouse = Warehouse(spark)
+    warehouse.append(schema.FACTS, multiplied.read(schema.FACTS))
+    warehouse.append_row(schema.INCREMENTS, load_no=1, after_key=10)
+    with settings(spark, NO_BROADCASTS):
+        facts = with_storing_load(warehouse, warehouse.read(schema.FACTS))
+        assert not any("monto" in columns for columns, _ in shuffles(facts))
+        assert facts.where("load_no IS NULL").count() == 10

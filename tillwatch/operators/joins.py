@@ -138,4 +138,6 @@ def known_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
 
 def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a batch, one per key, whose keys a large table lacks."""
+    if stored.isEmpty():
+        return batch
     return batch.join(known_keys(stored, batch, keys), list(keys), "anti")

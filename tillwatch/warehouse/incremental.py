@@ -65,7 +65,7 @@ def _report_issues(warehouse: Warehouse, rows: Mapping[Table, DataFrame]) -> Non
 
 def _unstored(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
     stored_id = F.col("transaction_id").cast("string").alias("stored_id")
-    offered = materialize(transactions.select("*", stored_id))
+    offered = materialize(transactions, compact=True).select("*", stored_id)
     return unseen(offered, warehouse.read(FACTS).select(stored_id), ["stored_id"]).drop("stored_id")
 
 
@@ -110,6 +110,8 @@ def with_storing_load(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
         .withColumn("block", F.explode(F.sequence(first, last)))
     )
     in_range = key.between(after + 1, through)
+    # One row per increment and per 262,144 keys, but Spark would shuffle the facts to find out.
+    blocks = F.broadcast(blocks)
     found = lookup(facts.withColumn("block", block), blocks, "block", "left", where=in_range)
     return found.drop("block", "after_key", "through_key")
 
@@ -125,7 +127,7 @@ def append_new_transactions(
     """Load the sales as two overlapping increments, replay the second, and return the facts."""
     warehouse = Warehouse(spark, target)
     staged = StagedStar.of(Sources.open(spark, data))
-    sales = materialize(staged.transactions)
+    sales = materialize(staged.transactions, compact=True)
     first = sales.where(F.col("fecha_completa") < wall_clock(first_load_ends))
     second = sales.where(F.col("fecha_completa") >= wall_clock(second_load_starts))
     for load_no, offered in ((1, first), (2, second), (2, second)):
