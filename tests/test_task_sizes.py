@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import settings, write_tables
 from tillwatch import session
+from tillwatch.alerts.pace import purchase_bursts
 from tillwatch.plans.staging import etl_row_counts
 from tillwatch.session import shuffle_partitions, small_tasks
 from tillwatch.streaming.ingest import stream_join_fragments
@@ -69,3 +70,7 @@ def test_staged_rows_are_counted_in_small_tasks(most_rows_in_a_task):
 
 def test_streamed_fragments_are_joined_in_small_tasks(most_rows_in_a_task):
     assert most_rows_in_a_task(stream_join_fragments) < SALES * 0.75
+
+
+def test_bursts_are_found_in_small_tasks(most_rows_in_a_task):
+    assert most_rows_in_a_task(purchase_bursts) < SALES * 0.75

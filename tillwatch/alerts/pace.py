@@ -16,6 +16,7 @@ from tillwatch.operators.ordered import OrderedGroups, running_sum
 from tillwatch.operators.sessions import as_spans, session_cells
 from tillwatch.plans.transactions import confirmed_frauds, fraud_flags, purchases
 from tillwatch.scratch import materialize
+from tillwatch.session import small_tasks
 from tillwatch.sources.tables import Data, Sources
 
 # A burst has at least this many purchases, each within this time of the one before.
@@ -107,19 +108,10 @@ def purchases_in_bursts(
     return _in_bursts(spans, gap, min_purchases, HotKeys(spans))
 
 
-@job
-def purchase_bursts(
-    spark: SparkSession,
-    data: Data,
-    gap: timedelta = BURST_GAP,
-    min_purchases: int = BURST_PURCHASES,
-) -> DataFrame:
-    """Chain each customer's rapid purchases into bursts, and show the fraud in each."""
-    sources = Sources.open(spark, data)
+def _burst_totals(bought: DataFrame, gap: timedelta, min_purchases: int) -> DataFrame:
     cell = time_cell("transaction_ts", gap).alias("cell")
     visits = materialize(
-        purchases(sources, sources.amounts, fraud_flags(sources))
-        .groupBy("customer_id", cell, "merchant_id")
+        bought.groupBy("customer_id", cell, "merchant_id")
         .agg(
             F.min("transaction_ts").alias("started_at"),
             F.max("transaction_ts").alias("ended_at"),
@@ -142,6 +134,20 @@ def purchase_bursts(
     )
 
 
+@job
+def purchase_bursts(
+    spark: SparkSession,
+    data: Data,
+    gap: timedelta = BURST_GAP,
+    min_purchases: int = BURST_PURCHASES,
+) -> DataFrame:
+    """Chain each customer's rapid purchases into bursts, and show the fraud in each."""
+    sources = Sources.open(spark, data)
+    bought = purchases(sources, sources.amounts, fraud_flags(sources))
+    with small_tasks(spark, bought):
+        return materialize(_burst_totals(bought, gap, min_purchases))
+
+
 @job
 def merchant_fraud_spikes(
     spark: SparkSession,
