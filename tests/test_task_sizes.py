@@ -8,6 +8,7 @@ from tests.support import settings, write_tables
 from tillwatch import session
 from tillwatch.alerts.pace import purchase_bursts
 from tillwatch.plans.staging import etl_row_counts
+from tillwatch.quality.checks import check_unique
 from tillwatch.session import shuffle_partitions, small_tasks
 from tillwatch.streaming.ingest import stream_join_fragments
 
@@ -74,3 +75,7 @@ def test_streamed_fragments_are_joined_in_small_tasks(most_rows_in_a_task):
 
 def test_bursts_are_found_in_small_tasks(most_rows_in_a_task):
     assert most_rows_in_a_task(purchase_bursts) < SALES * 0.75
+
+
+def test_repeated_keys_are_found_in_small_tasks(most_rows_in_a_task):
+    assert most_rows_in_a_task(check_unique) < SALES * 0.75

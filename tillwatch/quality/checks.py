@@ -8,6 +8,8 @@ from tillwatch.jobs import job
 from tillwatch.operators.columns import union_batches, union_labelled, without_nans
 from tillwatch.operators.constraints import dangling_keys, out_of_bounds, repeated_keys
 from tillwatch.operators.fragments import assemble
+from tillwatch.scratch import materialize
+from tillwatch.session import small_tasks
 from tillwatch.sources import layouts
 from tillwatch.sources.tables import Data, Sources
 from tillwatch.warehouse import schema
@@ -52,7 +54,8 @@ def check_unique(spark: SparkSession, data: Data) -> DataFrame:
         layout.name: repeated_keys(sources[layout], layout.key)
         for layout in layouts.WAREHOUSE_SOURCES
     }
-    return union_labelled(repeated, "source_name")
+    with small_tasks(spark, *repeated.values()):
+        return materialize(union_labelled(repeated, "source_name"))
 
 
 @job
