@@ -19,6 +19,7 @@ from tillwatch.operators.ranking import (
     rank_descending,
     top_per_group,
 )
+from tillwatch.operators.sessions import in_close_succession
 
 
 def largest_task_share(rows) -> float:
@@ -218,3 +219,16 @@ def test_distinct_times_of_copies(spark, day_step):
     expected = {(m + timedelta(days=i * day_step),) for m in moments for i in range(15)}
     distinct = Augmentation(copies=15, day_step=day_step).distinct_timestamps(rows, "t")
     assert rows_of(distinct) == sorted(expected)
+
+
+def test_only_lone_purchases_are_not_in_close_succession(spark):
+    rng, start, gap = random.Random(1), datetime(2024, 1, 1), timedelta(minutes=10)
+    rows = [(n, rng.choice([0, n % 9]), start + rng.randrange(2000) * gap / 2) for n in range(600)]
+    expected = [
+        row
+        for row in rows
+        if any(n != row[0] and who == row[1] and abs(when - row[2]) <= gap for n, who, when in rows)
+    ]
+    ddl = "transaction_id bigint, customer_id bigint, transaction_ts timestamp_ntz"
+    assert rows_of(in_close_succession(frame(spark, ddl, rows), gap)) == expected
+    assert 0 < len(expected) < len(rows)

@@ -4,19 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.alerts.amounts import (
+    DOUBLE_CHARGE_WINDOW,
     charges_after_probes,
     outlying_amounts,
     refunds_beyond_credit,
     repeated_charges,
     with_balances,
 )
-from tillwatch.alerts.cloning import impossible_trips, rapid_switches
-from tillwatch.alerts.pace import purchases_in_bursts
+from tillwatch.alerts.cloning import SWITCH_WINDOW, TRAVEL_WINDOW, impossible_trips, rapid_switches
+from tillwatch.alerts.pace import BURST_GAP, purchases_in_bursts
 from tillwatch.functions.fraud import is_fraud, is_high_score, is_labelled, is_valid_score
 from tillwatch.functions.nulls import filled
 from tillwatch.functions.numbers import money_total
 from tillwatch.jobs import job
 from tillwatch.operators.fragments import merge_by_key
+from tillwatch.operators.sessions import in_close_succession
 from tillwatch.parallel import map_concurrently
 from tillwatch.plans.transactions import transactions
 from tillwatch.scratch import materialize
@@ -56,19 +58,22 @@ def score_detectors(outcomes: DataFrame, alerts: dict[str, DataFrame]) -> DataFr
 def alert_backtest(spark: SparkSession, data: Data) -> DataFrame:
     """Replay the detectors over past purchases, to see what each catches and what it costs.
 
-    Every detector that flags single sales takes part, on the same input as in its own job.
+    Every detector that flags single sales takes part, and flags the same as in its own job.
     """
     sources = Sources.open(spark, data)
     sales = transactions(sources.records, sources.metadata, sources.amounts)
-    sales = materialize(sales.drop("amount", "transaction_amount"))
+    sales = materialize(sales.drop("amount", "transaction_amount"), compact=True)
     bought = sales.where(filled("customer_id", "transaction_ts"))
+    # Four detectors compare purchases minutes apart: a lone one neither raises nor stops an alert.
+    reach = max(TRAVEL_WINDOW, SWITCH_WINDOW, BURST_GAP, DOUBLE_CHARGE_WINDOW)
+    close = materialize(in_close_succession(bought, reach), compact=True)
     detectors = {
         "high_score": lambda: sources.scores.where(is_valid_score() & is_high_score()).distinct(),
-        "impossible_travel": lambda: impossible_trips(bought, sources),
-        "rapid_switch": lambda: rapid_switches(bought),
-        "burst": lambda: purchases_in_bursts(bought),
+        "impossible_travel": lambda: impossible_trips(close, sources),
+        "rapid_switch": lambda: rapid_switches(close),
+        "burst": lambda: purchases_in_bursts(close),
         "card_testing": lambda: charges_after_probes(bought),
-        "double_charge": lambda: repeated_charges(bought),
+        "double_charge": lambda: repeated_charges(close),
         "amount_outlier": lambda: outlying_amounts(sales),
         "over_balance": lambda: with_balances(bought, sources.activity).where("exceeds_balance"),
         "uncovered_refund": lambda: refunds_beyond_credit(bought),

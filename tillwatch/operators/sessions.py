@@ -6,6 +6,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import duration, time_cell
+from tillwatch.operators.ordered import OrderedGroups, following, previous
+
+
+def in_close_succession(purchases: DataFrame, gap: timedelta) -> DataFrame:
+    """The purchases at most ``gap`` before or after another of the same customer.
+
+    ``purchases`` is read several times, so it should be a stored table.
+    """
+    order = ["transaction_ts", "transaction_id"]
+    made, reach = F.col("transaction_ts"), duration(gap)
+    return (
+        OrderedGroups(purchases, ["customer_id"], order, stored=True)
+        .scan(_earlier=previous(made), _later=following(made))
+        .where((made <= F.col("_earlier") + reach) | (F.col("_later") <= made + reach))
+        .drop("_earlier", "_later")
+    )
 
 
 def as_spans(purchases: DataFrame, *keep: str) -> DataFrame:
