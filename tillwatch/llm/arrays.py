@@ -79,7 +79,10 @@ class Words(NamedTuple):
 
 
 def split_words(texts: pa.Array, split: Callable = pc.utf8_split_whitespace) -> Words:
-    pieces = split(texts)
+    # Arrow reads one character past white space that ends a text, and doesn't split there if that
+    # is invalid UTF-8. So a valid one has to follow the last text, instead of stray memory.
+    padded = pa.concat_arrays([texts, pa.array(["."], texts.type)])
+    pieces = split(padded).slice(0, len(texts))
     flat = pieces.flatten()
     is_word = pc.binary_length(flat).to_numpy() > 0
     offsets = offsets_of(is_word)[offsets_of(pieces.value_lengths().to_numpy())]
